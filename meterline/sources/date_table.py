@@ -1,0 +1,78 @@
+"""Parquet tables with one folder per date, so that an update reads and writes only the dates it concerns."""
+
+import secrets
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from meterline.operators.joins import join_null_safe
+from meterline.sources.files import Files, child
+
+# Dates as yyyy-MM-dd text; None stands for the rows without a date.
+Dates = Collection[str | None]
+
+_NO_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def pickup_dates(records: DataFrame) -> Dates:
+    """The pickup dates that occur in `records`. The calendar bounds their number, however many rows there are."""
+    dates = records.select(F.to_date("pickup_datetime").alias("date")).distinct()
+    return {row[0] for row in dates.select(F.col("date").cast("string")).collect()}
+
+
+class DateTable:
+    """A table at `path`, partitioned by `date_column`, with one writer at a time.
+
+    Unless `schema` has the date column, it is added as the date of `pickup_datetime`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = "pickup_date"):
+        self.spark = spark
+        self.path = path
+        self.date_column = date_column
+        self._derives_date = date_column not in schema.names
+        self.schema = StructType([*schema, StructField(date_column, DateType())]) if self._derives_date else schema
+
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The stored rows, or those of some `dates` only; other dates' files are not even listed."""
+        folders = Files(self.spark).names_in(self.path)
+        if dates is not None:
+            wanted = {f"{self.date_column}={date or _NO_DATE_FOLDER}" for date in dates}
+            folders = [name for name in folders if name in wanted]
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+        paths = [self.path] if dates is None else [child(self.path, name) for name in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths, basePath=self.path).select(*self.schema.names)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Replace the dates that occur in `rows` and leave the others alone."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        # Under the default attempt number, Hadoop would also publish the files that a killed writer left behind.
+        attempt = 1 + secrets.randbelow(2**31 - 2)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
+
+    def append_missing(self, rows: DataFrame, dates: Dates, identity: Sequence[str] | None = None) -> None:
+        """Add those of the distinct `rows`, all from `dates`, that are not stored yet.
+
+        Rows are the same if they agree in the `identity` columns, by default all, with null equal to null.
+        Repeating the call, also after it failed halfway, therefore stores no row twice.
+        """
+        identity = list(identity or rows.columns)
+        # Narrowing the stored side first means that a small delivery never causes the table to be shuffled.
+        known = join_null_safe(self.read(dates).select(*identity), rows.select(*identity), identity, "left_semi")
+        self.append(join_null_safe(rows, known, identity, "left_anti"))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._derives_date:
+            rows = rows.withColumn(self.date_column, F.to_date("pickup_datetime"))
+        # Rebalancing gives a quiet date one file and splits a busy date between many writers.
+        return rows.select(*self.schema.names).hint("rebalance", self.date_column).write.partitionBy(self.date_column)

@@ -1,0 +1,15 @@
+"""Every plan with an exact answer agrees with its SQL on ordinary, awkward and empty tables."""
+
+import inspect
+
+import pytest
+
+from meterline.plans import queries, sql
+from tests.support import assert_matches_sql
+
+EXACT = [name for name, _ in inspect.getmembers(queries, inspect.isfunction) if hasattr(sql, name.upper())]
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_sql(spark, data_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), getattr(sql, name.upper()), data_dir)
