@@ -62,3 +62,8 @@ def distance_band(short_below: float = 2, long_above: float = 10) -> Column:
     """'Short', 'Medium' or 'Long'. Both limits belong to 'Medium'; an unknown distance counts as 'Long'."""
     miles = F.col("trip_distance")
     return F.when(miles < short_below, "Short").when(miles <= long_above, "Medium").otherwise("Long")
+
+
+def rate_class() -> Column:
+    """The rate code if it is one of the five in use, and 0 for any other or none."""
+    return F.when(F.col("rate_code").between(1, 5), F.col("rate_code")).otherwise(0)

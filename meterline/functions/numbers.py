@@ -26,3 +26,8 @@ def magnitude_band(value: Column, resolution: int) -> Column:
 def band_middle(band: Column, resolution: int) -> Column:
     """The value in the middle of a `magnitude_band`."""
     return F.signum(band) * F.expm1(F.abs(band) / resolution)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """`value`, or the nearer limit if it lies outside. NaN becomes `high` and null becomes `low`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -44,7 +44,8 @@ class DateTable:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
         paths = [self.path] if dates is None else [child(self.path, name) for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths, basePath=self.path).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

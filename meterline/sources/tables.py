@@ -19,3 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw trips and the raw fares of a data folder."""
     return read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "fares")
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path` with `df`, and return the stored rows."""
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
