@@ -5,11 +5,10 @@ per combination, which loses nothing, so MLlib's passes cost the same however lo
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import RFormula
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,102 +35,82 @@ def split_by_date(records: DataFrame, held_out_days: int) -> tuple[DataFrame, Da
     return records.where(pickup_date() <= last_of_history), records.where(pickup_date() > last_of_history)
 
 
-def _with_categories(records: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
-    return records.withColumns({name: F.coalesce(x.cast("string"), F.lit("unknown")) for name, x in categories.items()})
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A ridge regression that estimates a value as the sum of one effect per category.
+
+    A category value that is missing or was never seen adds nothing. Without `pipeline` there was no history.
+    """
 
+    categories: Mapping[str, Column]
+    pipeline: PipelineModel | None
+
+    @classmethod
+    def fit(cls, history: DataFrame, target: Column, categories: Mapping[str, Column]) -> "AdditiveModel":
+        cells = materialise(
+            _with_categories(history, categories)
+            .groupBy(*categories)
+            .agg(F.mean(target).alias("target"), F.count("*").alias("weight"))
+        )
+        if cells.isEmpty():
+            return cls(categories, None)
+        encoder = RFormula(formula=f"target ~ {' + '.join(categories)}", handleInvalid="keep")
+        learner = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
+        return cls(categories, Pipeline(stages=[encoder, learner]).fit(cells))
+
+    def predict(self, records: DataFrame) -> DataFrame:
+        """Add the column `prediction`. A model without history returns no rows."""
+        if self.pipeline is None:
+            return records.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+        return self.pipeline.transform(_with_categories(records, self.categories)).select(*records.columns, "prediction")
 
-def _fit(cells: DataFrame, categories: Mapping[str, Column], learner: Estimator) -> PipelineModel | None:
-    """Fit `learner` to cells with a `target` and a `weight`; None if there are no cells."""
-    cells = materialise(cells)
-    if cells.isEmpty():
-        return None
-    encoder = RFormula(formula=f"target ~ {' + '.join(categories)}", handleInvalid="keep")
-    return Pipeline(stages=[encoder, learner]).fit(cells)
 
+def _with_categories(records: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
+    return records.withColumns({name: value.cast("string") for name, value in categories.items()})
 
-def _miles() -> Column:
-    return clamp(F.col("trip_distance"), *_MILES_RANGE)
 
+def trip_time_prediction(clean_trips: DataFrame, held_out_days: int = 14) -> DataFrame:
+    """The trips of the last two weeks, with the durations that the earlier ones predict in `predicted_secs`.
 
-def _traffic_categories() -> dict[str, Column]:
-    return {
-        "length": F.floor(F.log2(_miles()) * 2),
+    The model learns how the pace depends on length, time of week and rate code. Its target is the logarithm of
+    the seconds per mile, so that effects multiply and a wild duration weighs little.
+    """
+    miles = clamp(F.col("trip_distance"), *_MILES_RANGE)
+    categories = {
+        "length": F.floor(F.log2(miles) * 2),
         "time_of_week": pickup_hour() + F.when(on_weekend(), 24).otherwise(0),
         "rate": rate_class(),
     }
-
-
-def fit_trip_time(history: DataFrame) -> PipelineModel | None:
-    """Learn from clean trips how their pace depends on length, time of week and rate code.
-
-    The target is the logarithm of the seconds per mile: effects multiply, and a wild duration weighs little.
-    """
-    categories = _traffic_categories()
-    cells = (
-        _with_categories(history, categories)
-        .groupBy(*categories)
-        .agg(F.mean(F.log(F.col("trip_time_in_secs") / _miles())).alias("target"), F.count("*").alias("weight"))
-    )
-    learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False)
-    return _fit(cells, categories, learner)
-
-
-def predict_trip_time(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add `predicted_secs`, which uses nothing that is unknown while the trip is planned."""
-    predicted = clamp(_miles() * F.exp("prediction"), 1.0, float(MAX_TRIP_SECS))
-    scored = model.transform(_with_categories(trips, _traffic_categories()))
-    return scored.select(*trips.columns, predicted.alias("predicted_secs"))
-
-
-def trip_time_prediction(clean_trips: DataFrame, held_out_days: int = 14) -> DataFrame:
-    """The trips of the last two weeks with the durations that the earlier ones predict; empty without history."""
     history, recent = split_by_date(clean_trips, held_out_days)
-    model = fit_trip_time(history)
-    if model is None:
-        return recent.limit(0).withColumn("predicted_secs", F.lit(None).cast("double"))
-    return predict_trip_time(model, recent)
-
+    model = AdditiveModel.fit(history, F.log(F.col("trip_time_in_secs") / miles), categories)
+    predicted = clamp(miles * F.exp("prediction"), 1.0, float(MAX_TRIP_SECS))
+    return model.predict(recent).select(*recent.columns, predicted.alias("predicted_secs"))
 
-def _tipping_categories() -> dict[str, Column]:
-    """The licence is left out on purpose: the model says what to expect of anyone who had these rides."""
 
-    def code(column: str) -> Column:
-        return F.pmod(F.xxhash64(F.upper(F.trim(column))), F.lit(_CODE_VALUES))
+def untipped_ride_prediction(rides: DataFrame, held_out_days: int = 14) -> DataFrame:
+    """Whether each ride of the last two weeks went `untipped`, and the `probability` that earlier rides gave it.
 
-    return {
-        "payment": code("payment_type"),
-        "vendor": code("vendor_id"),
+    Cash tips are hardly ever recorded, so vendor, length and time of day get their own effects for each payment
+    type. The licence is left out on purpose: the model says what to expect of anyone who had these rides.
+    """
+    payment = _hashed_code("payment_type")
+    circumstances = {
+        "vendor": _hashed_code("vendor_id"),
         "length": distance_band(),
         "time_of_day": F.floor(pickup_hour() / 6),
     }
-
-
-def fit_untipped(history: DataFrame) -> PipelineModel | None:
-    """Learn from rides with a recorded tip how payment type, vendor, length and time bear on going untipped."""
-    categories = _tipping_categories()
-    cells = _with_categories(history, categories).groupBy(*categories, untipped().cast("double").alias("target"))
-    learner = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
-    return _fit(cells.agg(F.count("*").alias("weight")), categories, learner)
-
-
-def predict_untipped(model: PipelineModel, rides: DataFrame) -> DataFrame:
-    """Add the `probability` that a ride goes untipped."""
-    scored = model.transform(_with_categories(rides, _tipping_categories()))
-    # A model that never saw an untipped ride knows only one class.
-    probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    return scored.select(*rides.columns, probability.alias("probability"))
-
-
-def untipped_ride_prediction(rides: DataFrame, held_out_days: int = 14) -> DataFrame:
-    """Whether each ride of the last two weeks went untipped, and how likely earlier rides made that look."""
+    categories = {"payment": payment, **{name: F.concat_ws(":", payment, x) for name, x in circumstances.items()}}
     known = rides.where(filled("tip_amount")).select(*RIDE_KEY, "payment_type", "trip_distance", "tip_amount")
     history, recent = split_by_date(known, held_out_days)
-    model = fit_untipped(history)
-    if model is None:
-        scored = recent.limit(0).withColumn("probability", F.lit(None).cast("double"))
-    else:
-        scored = predict_untipped(model, recent)
-    return scored.select(*RIDE_KEY, "payment_type", untipped().alias("untipped"), "probability")
+    model = AdditiveModel.fit(history, untipped().cast("double"), categories)
+    probability = clamp(F.col("prediction"), 0.0, 1.0)
+    return model.predict(recent).select(
+        *RIDE_KEY, "payment_type", untipped().alias("untipped"), probability.alias("probability")
+    )
+
+
+def _hashed_code(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.upper(F.trim(column))), F.lit(_CODE_VALUES))
 
 
 def hourly_demand_forecast(clean_trips: DataFrame, half_life_weeks: float = 8, pooling_weeks: float = 2) -> DataFrame:
