@@ -7,8 +7,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meterline.functions.rules import all_of, fare_rules, filled
 from meterline.plans.rides import clean_fares
 from meterline.schemas import FARE_SCHEMA, RIDE_KEY
-from meterline.sources.date_table import DateTable, pickup_dates
 from meterline.sources.files import Files, child
+from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise
 
 CURRENT_FARE_SCHEMA = StructType([*FARE_SCHEMA, StructField("source_file", StringType())])
@@ -28,15 +28,15 @@ def latest_corrections(delivered: DataFrame) -> DataFrame:
 
 
 class FareTable:
-    """The fares in `<folder>/current`, partitioned by pickup date. `source_file` is null for uncorrected ones.
+    """The fares in `<folder>/current`, partitioned by week. `source_file` is null for uncorrected ones.
 
-    Replacing a date's files is not atomic. So the new content of the corrected dates is first written in full
+    Replacing a week's files is not atomic. So the new content of the corrected weeks is first written in full
     to `<folder>/pending`, and an upsert that was cut off is completed from there by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.current = DateTable(spark, child(folder, "current"), CURRENT_FARE_SCHEMA)
+        self.current = PeriodTable(spark, child(folder, "current"), CURRENT_FARE_SCHEMA)
         self._pending = child(folder, "pending")
         self._state = child(self._pending, "_state.json")
         self._files = Files(spark)
@@ -54,7 +54,7 @@ class FareTable:
         self._apply_pending()
         key = list(RIDE_KEY)
         corrections = materialise(latest_corrections(delivered))
-        stored = self.current.read(pickup_dates(corrections)).select(*CURRENT_FARE_SCHEMA.names)
+        stored = self.current.read(self.current.periods(corrections))
         # A corrected key has exactly one stored row, so this join cannot multiply the corrections.
         corrected = stored.where(filled("source_file")).select(*key, F.col("source_file").alias("stored_file"))
         winners = (
@@ -68,9 +68,9 @@ class FareTable:
 
     def read(self) -> DataFrame:
         """The current fares."""
-        return self.current.read().select(*CURRENT_FARE_SCHEMA.names)
+        return self.current.read()
 
     def _apply_pending(self) -> None:
         if self._files.read_json(self._state) == {"waiting": True}:
-            self.current.replace_dates(self.spark.read.schema(CURRENT_FARE_SCHEMA).parquet(self._pending))
+            self.current.replace_periods(self.spark.read.schema(CURRENT_FARE_SCHEMA).parquet(self._pending))
             self._files.write_json(self._state, {"waiting": False})

@@ -10,44 +10,43 @@ from meterline.functions.rules import filled
 from meterline.plans.rides import clean_fares, clean_trips, join_halves
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.session import run_together
-from meterline.sources.date_table import Dates, DateTable, pickup_dates
 from meterline.sources.files import child
+from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise
 
 
 class HalfStore:
-    """Every clean trip and fare that could ever be part of a ride, kept by pickup date.
+    """Every clean trip and fare that could ever be part of a ride, kept by week.
 
     Matched halves stay as well as unmatched ones, because a fare that is amended later pairs with the old trip.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.trips = DateTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA)
-        self.fares = DateTable(spark, child(folder, "fares"), FARE_SCHEMA)
+        self.trips = PeriodTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA)
+        self.fares = PeriodTable(spark, child(folder, "fares"), FARE_SCHEMA)
 
     def clean(self, trips: DataFrame, fares: DataFrame) -> list[DataFrame]:
         """Raw trips and fares, cleaned and computed once. A record with a null in its key never matches and goes."""
         halves = clean_trips(trips), clean_fares(fares)
         return run_together(self.spark, [partial(materialise, half.where(filled(*RIDE_KEY))) for half in halves])
 
-    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, Dates]:
-        """Store the raw records that are new. Returns all rides of the delivered keys, and those keys' dates.
+    def add(self, trips: DataFrame, fares: DataFrame) -> DataFrame:
+        """Store the raw records that are new. Returns all rides of the delivered keys, as a temporary table.
 
         The keys are those of the whole delivery and not just of its new records, so a second try after a
         failure returns the same rides.
         """
         trips, fares = self.clean(trips, fares)
         keys = trips.select(*RIDE_KEY).union(fares.select(*RIDE_KEY))
-        dates = pickup_dates(keys)
+        weeks = self.trips.periods(keys)
 
-        def extend(table: DateTable, delivered: DataFrame) -> DataFrame:
-            stored = table.read(dates).select(*delivered.columns)
-            table.append_missing(delivered, dates)
-            return stored.join(keys, list(RIDE_KEY), "left_semi").unionByName(delivered).distinct()
+        def extend(table: PeriodTable, delivered: DataFrame) -> DataFrame:
+            table.append_missing(delivered, weeks)
+            return table.read(weeks).join(keys, list(RIDE_KEY), "left_semi")
 
         halves = run_together(self.spark, [partial(extend, self.trips, trips), partial(extend, self.fares, fares)])
-        return materialise(join_halves(*halves)), dates
+        return materialise(join_halves(*halves))
 
 
 class RideStore:
@@ -60,7 +59,7 @@ class RideStore:
         self.spark = spark
         self.halves = HalfStore(spark, folder)
         schema = StructType([*RIDE_SCHEMA, StructField("delivery", StringType())])
-        self.rides = DateTable(spark, child(folder, "rides"), schema)
+        self.rides = PeriodTable(spark, child(folder, "rides"), schema, period="date")
 
     def load(self, trips: DataFrame, fares: DataFrame) -> None:
         """Replace the store's content with the rides of these raw trips and fares."""
@@ -72,12 +71,12 @@ class RideStore:
     def merge(self, trips: DataFrame, fares: DataFrame, delivery: str) -> None:
         """Add the rides that these raw records make with each other and with the stored halves.
 
-        Only the delivery's dates are read, and nothing is rewritten. A merge that is repeated, whether it had
+        Only the delivery's weeks are read, and nothing is rewritten. A merge that is repeated, whether it had
         finished or not, adds no ride twice.
         """
-        rides, dates = self.halves.add(trips, fares)
-        self.rides.append_missing(rides.withColumn("delivery", F.lit(delivery)), dates, identity=RIDE_SCHEMA.names)
+        rides = self.halves.add(trips, fares).withColumn("delivery", F.lit(delivery))
+        self.rides.append_missing(rides, self.rides.periods(rides), identity=RIDE_SCHEMA.names)
 
     def read(self) -> DataFrame:
         """All rides, with `delivery` and `pickup_date`."""
-        return self.rides.read()
+        return self.rides.read(with_partition=True)

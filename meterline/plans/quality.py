@@ -10,7 +10,7 @@ from meterline.functions.clock import seconds
 from meterline.functions.measures import itemised_total, pickup_date
 from meterline.functions.rules import Rules, all_of, fails, fare_rules, filled, names_that_hold, trip_rules
 from meterline.operators.intervals import match_nearest
-from meterline.plans.rides import clean_fares, clean_trips
+from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import RIDE_KEY, UNUSED_TRIP_COLUMNS
 from meterline.sources.csv_files import LINE_FORMAT
 from meterline.sources.tables import trim_column_names
@@ -102,9 +102,7 @@ def join_key_conflicts(trips: DataFrame, fares: DataFrame) -> DataFrame:
 
 def near_time_fare_match(trips: DataFrame, fares: DataFrame, within_secs: int = 60) -> DataFrame:
     """For each trip key without a fare, the nearest fare key without a trip that differs only slightly in time."""
-    # Only the presence of a trip matters here, so trips need no deduplication of their own.
-    valid_trips = trim_column_names(trips).where(all_of(trip_rules().values()))
-    orphans = _key_counts(valid_trips, clean_fares(fares)).where(filled(*RIDE_KEY) & (_pairs() == 0))
+    orphans = _key_counts(valid_trips(trips), clean_fares(fares)).where(filled(*RIDE_KEY) & (_pairs() == 0))
     matches = match_nearest(
         orphans,
         by=[name for name in RIDE_KEY if name != "pickup_datetime"],

@@ -9,6 +9,7 @@ from meterline.functions import measures, rules
 from meterline.functions.clock import MINUTE, full_hour, slot_number
 from meterline.functions.measures import distance_band, pickup_date, pickup_hour
 from meterline.functions.numbers import comparable
+from meterline.operators.joins import join_null_safe
 from meterline.operators.ranking import top_distinct, top_distinct_in_small_groups
 from meterline.operators.running import running_totals
 from meterline.operators.series import moving_average, previous, rising_runs
@@ -149,9 +150,7 @@ def trip_time_deviation_by_day(rides: DataFrame) -> DataFrame:
     means = durations.groupBy("date").agg(F.mean("trip_time_in_secs").alias("daily_avg_time"))
     deviation = F.col("trip_time_in_secs") - F.col("daily_avg_time")
     # One row per calendar date is safe to broadcast, and spares the rides a shuffle on so few keys.
-    return durations.join(F.broadcast(means), "date", "left").select(
-        *durations.columns, "daily_avg_time", deviation.alias("deviation")
-    )
+    return join_null_safe(durations, F.broadcast(means), ["date"]).withColumn("deviation", deviation)
 
 
 def daily_running_totals(rides: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def clean_trips(trips: DataFrame, max_secs: int = MAX_TRIP_SECS) -> DataFrame:
     return clean(trips, trip_rules(max_secs), drop=UNUSED_TRIP_COLUMNS)
 
 
+def valid_trips(trips: DataFrame) -> DataFrame:
+    """The trips that `clean_trips` keeps, with their copies: it saves a shuffle where copies change nothing."""
+    return trim_column_names(trips).where(all_of(trip_rules().values()))
+
+
 def clean_fares(fares: DataFrame) -> DataFrame:
     """Distinct fares with a positive total."""
     return clean(fares, fare_rules())

@@ -15,8 +15,7 @@ class Files:
     """Hadoop's file system API, configured as the session's own readers and writers are."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):

@@ -1,7 +1,10 @@
 """The Parquet tables of a data folder: `trips`, `fares`, `trip_lines` and `fare_lines`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import run_together
 from meterline.sources.files import child
 
 
@@ -18,7 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw trips and the raw fares of a data folder."""
-    return read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "fares")
+    trips, fares = run_together(spark, [partial(read_table, spark, data_dir, name) for name in ("trips", "fares")])
+    return trips, fares
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Records come weeks late and are sent again months later, and none may be lost or counted twice. No watermark
 can promise that, and without one Spark's state store would have to hold every record for ever. So each job
-keeps its history in Parquet tables by date, and a batch reads and writes only the dates that it mentions.
+keeps its history in Parquet tables by week, and a batch reads and writes only the weeks that it mentions.
 
 Absorbing a batch twice has the same effect as absorbing it once: records are added only if they are missing,
 and results are recomputed from the stored records. With the stream's checkpoint, which hands out a failed batch
@@ -14,19 +14,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from meterline.functions.rules import anomaly_rules, filled, names_that_hold
 from meterline.jobs.ride_store import HalfStore, RideStore
 from meterline.plans import drivers, fleet, reports
-from meterline.plans.rides import clean_fares, clean_trips
-from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA, TRIP_SCHEMA, schema_of
-from meterline.sources.date_table import Dates, DateTable, pickup_dates
+from meterline.plans.rides import clean_fares, clean_trips, valid_trips
+from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.sources.files import Files, child
+from meterline.sources.period_table import Periods, PeriodTable
 from meterline.sources.scratch import materialise
 
-_TEXT, _DATE, _TIME, _COUNT, _AMOUNT = StringType(), DateType(), TimestampNTZType(), LongType(), DoubleType()
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in `folder`. `feeds` names the streams that it takes."""
@@ -38,7 +36,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def absorb(self, *batches: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch_id: int, *batches: DataFrame) -> None:
         """Bring the tables up to date with one batch of raw records from each feed."""
 
     @abstractmethod
@@ -57,21 +55,23 @@ class StreamJob(ABC):
             together = together.unionByName(other, allowMissingColumns=True)
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            self.absorb(*(batch.where(F.col("feed") == feed).select(*columns[feed]) for feed in self.feeds), batch_id=batch_id)
+            self.absorb(batch_id, *(batch.where(F.col("feed") == feed).select(columns[feed]) for feed in self.feeds))
 
-        writer = together.writeStream.foreachBatch(absorb).option("checkpointLocation", child(self.folder, "checkpoint"))
-        return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = together.writeStream.foreachBatch(absorb).trigger(**trigger)
+        return writer.option("checkpointLocation", child(self.folder, "checkpoint")).start()
 
-    def _table(self, name: str, schema: StructType) -> DateTable:
-        return DateTable(self.spark, child(self.folder, name), schema, "date" if "date" in schema.names else "pickup_date")
+    def _table(self, name: str, schema: StructType | str, time: str = "pickup_datetime") -> PeriodTable:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return PeriodTable(self.spark, child(self.folder, name), schema, time=time)
 
 
-def _store_new(table: DateTable, records: DataFrame) -> Dates:
-    """Add those of the distinct records that the table lacks, and return the dates of all of them."""
+def _store_new(table: PeriodTable, records: DataFrame) -> Periods:
+    """Add those of the distinct records that the table lacks, and return the weeks of all of them."""
     records = materialise(records)
-    dates = pickup_dates(records)
-    table.append_missing(records, dates)
-    return dates
+    weeks = table.periods(records)
+    table.append_missing(records, weeks)
+    return weeks
 
 
 class TripIngest(StreamJob):
@@ -83,11 +83,11 @@ class TripIngest(StreamJob):
         super().__init__(spark, folder)
         self.trips = self._table("trips", CLEAN_TRIP_SCHEMA)
 
-    def absorb(self, trips: DataFrame, *, batch_id: int) -> None:
+    def absorb(self, batch_id: int, trips: DataFrame) -> None:
         _store_new(self.trips, clean_trips(trips))
 
     def result(self) -> DataFrame:
-        return self.trips.read().select(*CLEAN_TRIP_SCHEMA.names)
+        return self.trips.read()
 
 
 class RideJoin(StreamJob):
@@ -99,7 +99,7 @@ class RideJoin(StreamJob):
         super().__init__(spark, folder)
         self.store = RideStore(spark, folder)
 
-    def absorb(self, trips: DataFrame, fares: DataFrame, *, batch_id: int) -> None:
+    def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
         self.store.merge(trips, fares, delivery=f"batch {batch_id}")
 
     def result(self) -> DataFrame:
@@ -115,11 +115,11 @@ class AnomalyAlerts(StreamJob):
         super().__init__(spark, folder)
         self.halves = HalfStore(spark, folder)
         # An alert holds its whole ride, which tells a second ride with the same figures from a repeated one.
-        self.alerts = self._table("alerts", StructType([*schema_of(rule=_TEXT), *RIDE_SCHEMA]))
+        self.alerts = self._table("alerts", f"rule string, {RIDE_SCHEMA.toDDL()}")
 
-    def absorb(self, trips: DataFrame, fares: DataFrame, *, batch_id: int) -> None:
-        rides, dates = self.halves.add(trips, fares)
-        self.alerts.append_missing(rides.withColumn("rule", F.explode(names_that_hold(anomaly_rules()))), dates)
+    def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
+        rides = self.halves.add(trips, fares)
+        _store_new(self.alerts, rides.withColumn("rule", F.explode(names_that_hold(anomaly_rules()))))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("rule", *RIDE_KEY, "trip_time_in_secs", "trip_distance", "total_amount")
@@ -133,21 +133,22 @@ class HourlyTripCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.trips = self._table("trips", CLEAN_TRIP_SCHEMA)
-        self.counts = self._table("counts", schema_of(vendor_id=_TEXT, time_hr=_TIME, count=_COUNT, date=_DATE))
+        self.counts = self._table("counts", "vendor_id string, time_hr timestamp_ntz, count bigint", "time_hr")
         self.averages = child(folder, "averages")
 
-    def absorb(self, trips: DataFrame, *, batch_id: int) -> None:
-        dates = _store_new(self.trips, clean_trips(trips).where(filled("vendor_id", "pickup_datetime")))
-        self.counts.replace_dates(reports.hourly_counts(self.trips.read(dates)).withColumn("date", F.to_date("time_hr")))
+    def absorb(self, batch_id: int, trips: DataFrame) -> None:
+        weeks = _store_new(self.trips, clean_trips(trips).where(filled("vendor_id", "pickup_datetime")))
+        self.counts.replace_periods(reports.hourly_counts(self.trips.read(weeks)))
         # A late trip changes the averages of later hours too, however far off. With one row per vendor and
         # hour, the series is cheap to smooth afresh.
         self._smoothed().write.parquet(self.averages, mode="overwrite")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.averages) if Files(self.spark).names_in(self.averages) else self._smoothed()
+        written = Files(self.spark).names_in(self.averages)
+        return self.spark.read.parquet(self.averages) if written else self._smoothed()
 
     def _smoothed(self) -> DataFrame:
-        return reports.smooth_hourly_counts(self.counts.read().drop("date"))
+        return reports.smooth_hourly_counts(self.counts.read())
 
 
 class PaymentTotals(StreamJob):
@@ -158,13 +159,12 @@ class PaymentTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.fares = self._table("fares", FARE_SCHEMA)
-        self.totals = self._table(
-            "totals", schema_of(date=_DATE, payment_type=_TEXT, fares=_COUNT, total_revenue=_AMOUNT, avg_tip=_AMOUNT)
-        )
+        totals = "date date, payment_type string, fares bigint, total_revenue double, avg_tip double"
+        self.totals = self._table("totals", totals, "date")
 
-    def absorb(self, fares: DataFrame, *, batch_id: int) -> None:
-        dates = _store_new(self.fares, clean_fares(fares).where(filled("pickup_datetime")))
-        self.totals.replace_dates(fleet.daily_payment_totals(self.fares.read(dates)))
+    def absorb(self, batch_id: int, fares: DataFrame) -> None:
+        weeks = _store_new(self.fares, clean_fares(fares).where(filled("pickup_datetime")))
+        self.totals.replace_periods(fleet.daily_payment_totals(self.fares.read(weeks)))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -177,15 +177,15 @@ class TopEarners(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        earning = schema_of(hack_license=_TEXT, fares=_COUNT, revenue=_AMOUNT)
+        earning = "hack_license string, fares bigint, revenue double"
         self.fares = self._table("fares", FARE_SCHEMA)
-        self.earnings = self._table("earnings", StructType([*schema_of(date=_DATE), *earning]))
-        self.leaders = self._table("leaders", StructType([*schema_of(date=_DATE, position=IntegerType()), *earning]))
+        self.earnings = self._table("earnings", f"date date, {earning}", "date")
+        self.leaders = self._table("leaders", f"date date, position int, {earning}", "date")
 
-    def absorb(self, fares: DataFrame, *, batch_id: int) -> None:
-        dates = _store_new(self.fares, clean_fares(fares).where(filled("hack_license", "pickup_datetime")))
-        self.earnings.replace_dates(drivers.daily_earnings(self.fares.read(dates)))
-        self.leaders.replace_dates(drivers.daily_top_earners(self.earnings.read(dates)))
+    def absorb(self, batch_id: int, fares: DataFrame) -> None:
+        weeks = _store_new(self.fares, clean_fares(fares).where(filled("hack_license", "pickup_datetime")))
+        self.earnings.replace_periods(drivers.daily_earnings(self.fares.read(weeks)))
+        self.leaders.replace_periods(drivers.daily_top_earners(self.earnings.read(weeks)))
 
     def result(self) -> DataFrame:
         return self.leaders.read()
@@ -198,19 +198,16 @@ class MultiVehicleAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sightings = self._table(
-            "sightings", schema_of(hack_license=_TEXT, date=_DATE, medallion=_TEXT, pickup_datetime=_TIME)
-        )
-        self.alerts = self._table("alerts", schema_of(hack_license=_TEXT, date=_DATE, unique_cars=_COUNT, second_car_at=_TIME))
-
-    def absorb(self, trips: DataFrame, *, batch_id: int) -> None:
-        # Only a vehicle's earliest sighting counts, so one that is stored twice does no harm.
-        sightings = materialise(drivers.first_pickups(clean_trips(trips)))
+        self.sightings = self._table("sightings", "hack_license string, medallion string, pickup_datetime timestamp_ntz")
+        alerts = "hack_license string, date date, unique_cars bigint, second_car_at timestamp_ntz"
+        self.alerts = self._table("alerts", alerts, "date")
+
+    def absorb(self, batch_id: int, trips: DataFrame) -> None:
+        # Only a vehicle's earliest sighting counts, so copies of a trip or of a sighting do no harm.
+        sightings = materialise(drivers.first_pickups(valid_trips(trips)))
         self.sightings.append(sightings)
-        self.alerts.replace_dates(drivers.vehicle_changes(self.sightings.read(pickup_dates(sightings))))
+        weeks = self.sightings.periods(sightings)
+        self.alerts.replace_periods(drivers.vehicle_changes(self.sightings.read(weeks)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
-
-
-FEED_SCHEMAS = {"trips": TRIP_SCHEMA, "fares": FARE_SCHEMA}
