@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.functions.rules import filled
+from meterline.operators.joins import join_null_safe
 from meterline.plans.rides import clean_fares, clean_trips, join_halves
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.session import run_together
@@ -31,8 +32,9 @@ class HalfStore:
         halves = clean_trips(trips), clean_fares(fares)
         return run_together(self.spark, [partial(materialise, half.where(filled(*RIDE_KEY))) for half in halves])
 
-    def add(self, trips: DataFrame, fares: DataFrame) -> DataFrame:
-        """Store the raw records that are new. Returns all rides of the delivered keys, as a temporary table.
+    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the raw records that are new. Returns all rides of the delivered keys, and those of them whose
+        halves were both stored before.
 
         The keys are those of the whole delivery and not just of its new records, so a second try after a
         failure returns the same rides.
@@ -41,12 +43,16 @@ class HalfStore:
         keys = trips.select(*RIDE_KEY).union(fares.select(*RIDE_KEY))
         weeks = self.trips.periods(keys)
 
-        def extend(table: PeriodTable, delivered: DataFrame) -> DataFrame:
-            table.append_missing(delivered, weeks)
-            return table.read(weeks).join(keys, list(RIDE_KEY), "left_semi")
+        def extend(table: PeriodTable, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+            earlier = materialise(table.read(weeks).join(keys, list(RIDE_KEY), "left_semi"))
+            new = join_null_safe(delivered, earlier, delivered.columns, "left_anti")
+            table.append(new)
+            return earlier.unionByName(new), earlier
 
-        halves = run_together(self.spark, [partial(extend, self.trips, trips), partial(extend, self.fares, fares)])
-        return materialise(join_halves(*halves))
+        (all_trips, earlier_trips), (all_fares, earlier_fares) = run_together(
+            self.spark, [partial(extend, self.trips, trips), partial(extend, self.fares, fares)]
+        )
+        return join_halves(all_trips, all_fares), join_halves(earlier_trips, earlier_fares)
 
 
 class RideStore:
@@ -74,8 +80,10 @@ class RideStore:
         Only the delivery's weeks are read, and nothing is rewritten. A merge that is repeated, whether it had
         finished or not, adds no ride twice.
         """
-        rides = self.halves.add(trips, fares).withColumn("delivery", F.lit(delivery))
-        self.rides.append_missing(rides, self.rides.periods(rides), identity=RIDE_SCHEMA.names)
+        rides, earlier = self.halves.add(trips, fares)
+        # Halves are stored before their rides, so a ride with a new half cannot be in the table yet.
+        labelled = rides.withColumn("delivery", F.lit(delivery))
+        self.rides.append_missing(labelled, suspects=earlier, identity=RIDE_SCHEMA.names)
 
     def read(self) -> DataFrame:
         """All rides, with `delivery` and `pickup_date`."""

@@ -1,6 +1,6 @@
 """How unusual each ride is among rides like it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import MINUTE
@@ -13,6 +13,9 @@ from meterline.sources.scratch import materialise
 # In a normal distribution, these quantiles lie this many standard deviations from the median.
 _TAILS = (0.05, 0.95)
 _TAIL_DEVIATIONS = 1.645
+_MAX_DEVIATION = 1e6
+_PEERS = ("length_class", "rate_class")
+_SHOWN = (*RIDE_KEY, "trip_time_in_secs", "trip_distance", "total_amount")
 
 
 def _traits() -> dict[str, tuple[Column, float]]:
@@ -34,51 +37,74 @@ def _traits() -> dict[str, tuple[Column, float]]:
     }
 
 
-def ride_anomaly_scores(rides: DataFrame, min_peers: int = 30) -> DataFrame:
-    """Every ride with a `score` for how unusual it is, the `main_trait` behind it, and whether a fixed rule flags it.
+def ride_traits(rides: DataFrame) -> DataFrame:
+    """What identifies each ride, its classes of length and rate, and the traits by which it is judged."""
+    return rides.select(
+        *_SHOWN,
+        any_of(anomaly_rules().values()).eqNullSafe(True).alias("flagged_by_rules"),
+        F.floor(clamp(F.log2("trip_distance"), -1.0, 4.0)).alias("length_class"),
+        rate_class().alias("rate_class"),
+        *(value.alias(name) for name, (value, _) in _traits().items()),
+    )
+
+
+def learn_norms(described: DataFrame, min_peers: int = 30) -> DataFrame:
+    """For each class in `ride_traits`, every trait's median and its spread below and above the median.
 
-    Peers are the rides of the same rate class and similar length, or all rides of that length if the class has
-    fewer than `min_peers`, or else all rides. What is normal for them is learned from quantiles, which the
-    anomalies themselves barely move. Each trait's distance from the peers' median is measured in standard
-    deviations of that side, and the score is the length of that vector: most rides score under 4.
+    Quantiles serve because the anomalies themselves barely move them. A class with fewer than `min_peers` rides
+    borrows from the largest class of its length, or else from the largest of all. Six lengths and six rate
+    classes make at most 36 rows.
     """
     traits = _traits()
-    peers = {"length_class": F.floor(clamp(F.log2("trip_distance"), -1.0, 4.0)), "rate_class": rate_class()}
-    rides = materialise(rides).withColumns({**peers, **{name: value for name, (value, _) in traits.items()}})
 
-    def norm(name: str) -> Column:
-        return F.percentile_approx(F.when(is_finite(F.col(name)), F.col(name)), [_TAILS[0], 0.5, _TAILS[1]], 1000)
+    def quantiles(name: str) -> Column:
+        return F.percentile_approx(F.when(is_finite(F.col(name)), F.col(name)), [_TAILS[0], 0.5, _TAILS[1]], 200)
 
-    # Six lengths and six rate classes make at most 43 rows, subtotals included.
-    norms = materialise(
-        rides.rollup(*peers)
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("peers"), F.struct(*(norm(n).alias(n) for n in traits)).alias("norm"))
-        .where((F.col("peers") >= min_peers) | (F.col("level") == 3))
+    classes = described.groupBy(*_PEERS)
+    learned = classes.agg(F.count("*").alias("peers"), F.struct(*(quantiles(n).alias(n) for n in traits)).alias("norm"))
+    largest_first = [F.desc("peers"), *_PEERS]
+    enough = F.when(F.col("peers") >= min_peers, F.col("norm"))
+    norm = F.coalesce(
+        enough,
+        F.first(enough).over(Window.partitionBy("length_class").orderBy(*largest_first)),
+        F.first("norm").over(Window.orderBy(*largest_first)),
     )
+    columns = {}
+    for name, (_, least_spread) in traits.items():
+        low, middle, high = (F.col("norm")[name][place] for place in range(3))
+        columns[f"{name}_median"] = middle
+        columns[f"{name}_below"] = F.greatest((middle - low) / _TAIL_DEVIATIONS, F.lit(least_spread))
+        columns[f"{name}_above"] = F.greatest((high - middle) / _TAIL_DEVIATIONS, F.lit(least_spread))
+    return learned.withColumn("norm", norm).withColumns(columns).select(*_PEERS, *columns)
+
 
-    def norms_at(level: int, *keys: str) -> DataFrame:
-        return norms.where(F.col("level") == level).select(*keys, F.col("norm").alias(f"norm_{level}"))
+def score_rides(described: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each ride in `ride_traits` with a `score` for how unusual it is and the `main_trait` behind that.
+
+    A trait's distance from the peers' median is measured in standard deviations, and the score is the length
+    of the vector of these distances. Ordinary rides score under 4.
+    """
+    names = list(_traits())
 
     def deviation(name: str) -> Column:
-        low, middle, high = (F.col("norm")[name][place] for place in range(3))
-        spread = F.when(F.col(name) < middle, middle - low).otherwise(high - middle) / _TAIL_DEVIATIONS
-        found = F.abs(F.col(name) - middle) / F.greatest(spread, F.lit(traits[name][1]))
-        # A missing value says nothing, while NaN and infinity are as unusual as a value gets.
-        return F.least(F.coalesce(found, F.lit(0.0)), F.lit(1e6))
+        gap = F.col(name) - F.col(f"{name}_median")
+        # A missing value counts as ordinary, while NaN and infinity are as unusual as a value gets.
+        return clamp(F.greatest(gap / F.col(f"{name}_above"), -gap / F.col(f"{name}_below")), 0.0, _MAX_DEVIATION)
 
-    deviations = F.col("deviations")
     return (
-        rides.join(F.broadcast(norms_at(0, *peers)), list(peers), "left")
-        .join(F.broadcast(norms_at(1, "length_class")), "length_class", "left")
-        .withColumn("norm", F.coalesce("norm_0", "norm_1", norms_at(3).scalar()))
-        .withColumn("deviations", F.array(*map(deviation, traits)))
+        described.join(F.broadcast(norms), list(_PEERS), "left")
+        .withColumns({name: deviation(name) for name in names})
+        .withColumn("largest", F.greatest(*names))
         .select(
-            *RIDE_KEY,
-            "trip_time_in_secs",
-            "trip_distance",
-            "total_amount",
-            F.sqrt(sum(deviations[place] * deviations[place] for place in range(len(traits)))).alias("score"),
-            F.lit(list(traits))[F.array_position(deviations, F.array_max(deviations)) - 1].alias("main_trait"),
-            any_of(anomaly_rules().values()).eqNullSafe(True).alias("flagged_by_rules"),
+            *_SHOWN,
+            F.sqrt(sum(F.col(name) * F.col(name) for name in names)).alias("score"),
+            F.coalesce(*(F.when(F.col(name) == F.col("largest"), name) for name in names)).alias("main_trait"),
+            "flagged_by_rules",
         )
     )
+
+
+def ride_anomaly_scores(rides: DataFrame) -> DataFrame:
+    """Learn what is normal from these rides and score them all, to catch what the fixed anomaly rules miss."""
+    described = materialise(ride_traits(rides))
+    return score_rides(described, learn_norms(described))

@@ -1,5 +1,6 @@
 """Top-n selections, dense ranks and medians."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,22 +15,24 @@ _MEDIAN_RESOLUTION = 64
 
 
 def top_distinct(df: DataFrame, value: str, n: int, *, by: str | None = None) -> DataFrame:
-    """The rows that hold one of the `n` highest distinct values, overall or in each of a few large groups.
+    """The rows that hold one of the `n` highest distinct numbers, overall or in each of a few large groups.
 
     All ties stay, and there may be any number of them, so the rows are never ranked. The n-th value is found
-    among the distinct values and then used as a filter, which Spark pushes down to the scan. Every task gets
-    one cut-off per group: `by` must have a known, small number of values. Null values never qualify.
+    among the distinct values and then used as a filter, which Spark pushes below joins and shuffles. Every task
+    gets one cut-off per group: `by` must have a known, small number of values. Null never qualifies.
     """
-    groups = [by] if by else []
-    values = df.select(*groups, F.col(value).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    groups, number = [by] if by else [], F.col(value)
+    values = df.select(*groups, number.alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    # NaN is the highest number, but Parquet's statistics ignore it: where it may occur, no file may be skipped.
     if not by:
         cutoff = values.orderBy(F.desc("_value")).limit(n).agg(F.min("_value"))
-        return df.where(F.col(value) >= cutoff.scalar())
+        return df.where((number >= cutoff.scalar()) | F.isnan(number))
 
     highest = top_rows(values, n, by=groups, order=[F.desc("_value")])
+    lowest_cutoff = highest.agg(F.when(F.isnan(F.max("_value")), -math.inf).otherwise(F.min("_value")))
     cutoffs = highest.groupBy(by).agg(F.min("_value").alias("_cutoff"))
-    candidates = df.where(F.col(value) >= cutoffs.agg(F.min("_cutoff")).scalar())
-    return join_null_safe(candidates, F.broadcast(cutoffs), groups).where(F.col(value) >= F.col("_cutoff")).drop("_cutoff")
+    candidates = join_null_safe(df.where(number >= lowest_cutoff.scalar()), F.broadcast(cutoffs), groups)
+    return candidates.where(number >= F.col("_cutoff")).drop("_cutoff")
 
 
 def top_distinct_in_small_groups(df: DataFrame, value: Column, n: int, *, by: Sequence[str]) -> DataFrame:

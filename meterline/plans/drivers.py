@@ -12,6 +12,7 @@ from meterline.functions.measures import pickup_date, ride_end, untipped
 from meterline.functions.numbers import comparable
 from meterline.functions.rules import anomaly_rules, any_of, filled
 from meterline.operators.intervals import flag_overlaps, label_sessions
+from meterline.operators.joins import join_null_safe
 from meterline.operators.ranking import dense_ranks, exact_median, top_rows
 from meterline.operators.series import rising_runs
 from meterline.sources.scratch import materialise
@@ -40,20 +41,17 @@ def driver_scorecard(rides: DataFrame) -> DataFrame:
     )
     vehicles = rides.groupBy("hack_license").agg(F.count_distinct("medallion").alias("vehicles"))
     medians = exact_median(rides, "total_amount", by=["hack_license"], name="median_total")
-    return (
-        totals.join(vehicles, "hack_license")
-        .join(medians, "hack_license")
-        .select(
-            "hack_license",
-            "rides",
-            "working_days",
-            "vehicles",
-            "revenue",
-            "untipped_rides",
-            "multi_vehicle_days",
-            "median_total",
-            "best_date",
-        )
+    # A null-safe join adds no filter below `medians`, so both of its passes share one shuffle.
+    return join_null_safe(totals.join(vehicles, "hack_license"), medians, ["hack_license"]).select(
+        "hack_license",
+        "rides",
+        "working_days",
+        "vehicles",
+        "revenue",
+        "untipped_rides",
+        "multi_vehicle_days",
+        "median_total",
+        "best_date",
     )
 
 

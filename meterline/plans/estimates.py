@@ -11,6 +11,7 @@ from meterline.schemas import RIDE_KEY
 from meterline.sources.tables import trim_column_names
 
 _WEEK_DAYS = 7
+_SKETCH_MERGERS = 256
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -61,24 +62,31 @@ def approx_ride_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFr
 def approx_frequent_untipped_drivers(rides: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:
     """The licences with at least `share` of all untipped rides; a count is too high by at most `error` of them.
 
-    A frequent-items sketch of fixed size stands in for a count per licence. Sketches are merged in two steps,
-    so that no task receives those of the whole cluster.
+    Each task sends on a frequent-items sketch of fixed size instead of a count for every licence. The sketches
+    are merged in two steps, so that no task receives those of the whole cluster.
     """
     # The sketch overestimates by at most 3.5 / capacity of all rows.
-    capacity = math.ceil(3.5 / error)
-    most_reported = math.ceil(1 / (share - error))
-    partial = (
+    capacity = F.lit(math.ceil(3.5 / error))
+    most_reported = F.lit(math.ceil(1 / (share - error)))
+    merged = (
         rides.where(untipped())
-        .groupBy(F.pmod(F.xxhash64("hack_license"), F.lit(16)))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
         .agg(
             F.count("*").alias("rides"),
-            F.call_function("approx_top_k", F.col("hack_license"), F.lit(most_reported), F.lit(capacity)).alias("found"),
+            F.call_function("approx_top_k_accumulate", F.col("hack_license"), capacity).alias("sketch"),
+        )
+        # A constant group instead of none, because Spark fails when it is asked to combine no sketches at all.
+        .groupBy(F.lit(True))
+        .agg(
+            F.sum("rides").alias("untipped_total"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), capacity).alias("sketch"),
         )
     )
-    merged = partial.agg(F.sum("rides").alias("untipped_total"), F.flatten(F.collect_list("found")).alias("found"))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        merged.select(F.inline("found"), "untipped_total")
-        .where(F.col("count") * round(1 / share) >= F.col("untipped_total"))
+        merged.select(F.inline(frequent), "untipped_total")
+        .where(F.col("count") / F.col("untipped_total") >= share)
         .select(F.col("item").alias("hack_license"), "count", "untipped_total")
     )
 

@@ -8,7 +8,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.functions.clock import seconds
 from meterline.functions.measures import itemised_total, pickup_date
-from meterline.functions.rules import Rules, all_of, fails, fare_rules, filled, names_that_hold, trip_rules
+from meterline.functions.rules import (
+    Rules,
+    all_of,
+    anomaly_rules,
+    any_of,
+    fails,
+    fare_rules,
+    filled,
+    names_that_hold,
+    trip_rules,
+)
 from meterline.operators.intervals import match_nearest
 from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import RIDE_KEY, UNUSED_TRIP_COLUMNS
@@ -132,19 +142,26 @@ def meter_consistency_audit(rides: DataFrame, money_slack: float = 0.005, time_s
     )
 
 
+def anomaly_alerts(rides: DataFrame) -> DataFrame:
+    """Each ride once for every anomaly rule that it meets, with that rule's name in `rule`."""
+    rules = anomaly_rules()
+    return rides.where(any_of(rules.values())).withColumn("rule", F.explode(names_that_hold(rules)))
+
+
 def _field_count() -> Column:
-    return F.regexp_count(F.regexp_replace("line_text", _QUOTED_FIELD, ""), F.lit(",")) + 1
+    line = F.col("line_text")
+    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    return F.size(F.split(bare, ","))
 
 
 def line_fault(schema: StructType) -> Column:
     """Why `line_text` is no proper record of `schema`: 'short', 'long' or 'bad_value'; null if it is one."""
     with_remark = StructType([*schema, StructField("unparsed", StringType())]).simpleString()
     parsed = F.from_csv("line_text", with_remark, {**LINE_FORMAT, "columnNameOfCorruptRecord": "unparsed"})
-    return (
-        F.when(_field_count() < len(schema), "short")
-        .when(_field_count() > len(schema), "long")
-        .when(parsed["unparsed"].isNotNull(), "bad_value")
-    )
+    surplus = _field_count() - len(schema)
+    # The parser objects to all three faults, so only the few lines that it objects to are counted through.
+    fault = F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("bad_value")
+    return F.when(parsed["unparsed"].isNotNull(), fault)
 
 
 def is_header_of(schema: StructType) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from meterline.operators.joins import join_null_safe
 from meterline.sources.files import Files, child
+from meterline.sources.scratch import materialise
 
 # The first dates of some periods, as yyyy-MM-dd text. None stands for the rows without a time.
 Periods = Collection[str | None]
@@ -66,18 +67,24 @@ class PeriodTable:
         attempt = 1 + secrets.randbelow(2**31 - 2)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
 
-    def append_missing(self, rows: DataFrame, periods: Periods, identity: Sequence[str] | None = None) -> None:
-        """Add those of the distinct `rows`, all from `periods`, that are not stored yet.
+    def append_missing(
+        self, rows: DataFrame, *, suspects: DataFrame | None = None, identity: Sequence[str] | None = None
+    ) -> Periods:
+        """Add those of the distinct `rows` that are not stored yet, and return the periods that were searched.
 
         Rows are the same if they agree in the `identity` columns, by default all, with null equal to null.
-        Repeating the call, also after it failed halfway, therefore stores no row twice.
+        Repeating the call, also after it failed halfway, therefore stores no row twice. If only some of the rows
+        can be in the table already, passing them as `suspects` narrows the search.
         """
         identity = list(identity or self.schema.names)
+        suspects = (rows if suspects is None else suspects).select(*identity)
+        periods = self.periods(suspects)
         if self._folders(periods):
             # Narrowing the stored side first means that a small delivery never causes the table to be shuffled.
-            known = join_null_safe(self.read(periods).select(*identity), rows.select(*identity), identity, "left_semi")
-            rows = join_null_safe(rows, known, identity, "left_anti")
+            known = join_null_safe(self.read(periods).select(*identity), suspects, identity, "left_semi")
+            rows = join_null_safe(rows, materialise(known), identity, "left_anti")
         self.append(rows)
+        return periods
 
     def _folders(self, periods: Periods | None) -> list[str]:
         names = Files(self.spark).names_in(self.path)

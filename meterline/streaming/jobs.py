@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterline.functions.rules import anomaly_rules, filled, names_that_hold
+from meterline.functions.rules import filled
 from meterline.jobs.ride_store import HalfStore, RideStore
-from meterline.plans import drivers, fleet, reports
+from meterline.plans import drivers, fleet, quality, reports
 from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.sources.files import Files, child
-from meterline.sources.period_table import Periods, PeriodTable
+from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise
 
 
@@ -66,14 +66,6 @@ class StreamJob(ABC):
         return PeriodTable(self.spark, child(self.folder, name), schema, time=time)
 
 
-def _store_new(table: PeriodTable, records: DataFrame) -> Periods:
-    """Add those of the distinct records that the table lacks, and return the weeks of all of them."""
-    records = materialise(records)
-    weeks = table.periods(records)
-    table.append_missing(records, weeks)
-    return weeks
-
-
 class TripIngest(StreamJob):
     """Adds each clean trip to a table, once."""
 
@@ -84,7 +76,7 @@ class TripIngest(StreamJob):
         self.trips = self._table("trips", CLEAN_TRIP_SCHEMA)
 
     def absorb(self, batch_id: int, trips: DataFrame) -> None:
-        _store_new(self.trips, clean_trips(trips))
+        self.trips.append_missing(materialise(clean_trips(trips)))
 
     def result(self) -> DataFrame:
         return self.trips.read()
@@ -118,8 +110,8 @@ class AnomalyAlerts(StreamJob):
         self.alerts = self._table("alerts", f"rule string, {RIDE_SCHEMA.toDDL()}")
 
     def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
-        rides = self.halves.add(trips, fares)
-        _store_new(self.alerts, rides.withColumn("rule", F.explode(names_that_hold(anomaly_rules()))))
+        rides, earlier = self.halves.add(trips, fares)
+        self.alerts.append_missing(quality.anomaly_alerts(rides), suspects=quality.anomaly_alerts(earlier))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("rule", *RIDE_KEY, "trip_time_in_secs", "trip_distance", "total_amount")
@@ -137,7 +129,7 @@ class HourlyTripCounts(StreamJob):
         self.averages = child(folder, "averages")
 
     def absorb(self, batch_id: int, trips: DataFrame) -> None:
-        weeks = _store_new(self.trips, clean_trips(trips).where(filled("vendor_id", "pickup_datetime")))
+        weeks = self.trips.append_missing(materialise(clean_trips(trips).where(filled("vendor_id", "pickup_datetime"))))
         self.counts.replace_periods(reports.hourly_counts(self.trips.read(weeks)))
         # A late trip changes the averages of later hours too, however far off. With one row per vendor and
         # hour, the series is cheap to smooth afresh.
@@ -163,7 +155,7 @@ class PaymentTotals(StreamJob):
         self.totals = self._table("totals", totals, "date")
 
     def absorb(self, batch_id: int, fares: DataFrame) -> None:
-        weeks = _store_new(self.fares, clean_fares(fares).where(filled("pickup_datetime")))
+        weeks = self.fares.append_missing(materialise(clean_fares(fares).where(filled("pickup_datetime"))))
         self.totals.replace_periods(fleet.daily_payment_totals(self.fares.read(weeks)))
 
     def result(self) -> DataFrame:
@@ -183,7 +175,8 @@ class TopEarners(StreamJob):
         self.leaders = self._table("leaders", f"date date, position int, {earning}", "date")
 
     def absorb(self, batch_id: int, fares: DataFrame) -> None:
-        weeks = _store_new(self.fares, clean_fares(fares).where(filled("hack_license", "pickup_datetime")))
+        attributable = clean_fares(fares).where(filled("hack_license", "pickup_datetime"))
+        weeks = self.fares.append_missing(materialise(attributable))
         self.earnings.replace_periods(drivers.daily_earnings(self.fares.read(weeks)))
         self.leaders.replace_periods(drivers.daily_top_earners(self.earnings.read(weeks)))
 

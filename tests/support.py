@@ -1,7 +1,7 @@
 """Helpers shared by the tests: hand-made records and comparison of results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -148,3 +148,15 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert [(name, _SQL_TYPES[kind]) for name, kind in df.dtypes] == list(zip(expected.columns, map(str, expected.types)))
         assert_same_rows(df.collect(), expected.fetchall())
+
+
+def fail_once(monkeypatch, owner: object, method: str, after: Callable) -> None:
+    """Make the next call of a method do `after(method, *arguments)` instead and then fail, like a killed process."""
+    original = getattr(owner, method)
+
+    def failing(*arguments):
+        monkeypatch.setattr(owner, method, original)
+        after(original, *arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(owner, method, failing)
