@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A hot join key is split even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose partitions all measure less than this builds hash tables instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A report run, or one batch of a stream, generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,7 +41,8 @@ def build_session(
         "spark.sql.files.maxPartitionBytes": split_bytes,
     }
     given = {key: value for key, value in sizing.items() if value is not None}
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **given, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**DEFAULT_SETTINGS, **given, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], limit: int | None = None) -> list[T]:

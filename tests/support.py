@@ -1,7 +1,10 @@
 """Helpers shared by the tests: hand-made records and comparison of results."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -146,10 +149,27 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """`df` has the column names, types and rows that `sql` gives on the data folder."""
     with database(data_dir) as connection:
         expected = connection.sql(sql)
-        assert [(name, _SQL_TYPES[kind]) for name, kind in df.dtypes] == list(zip(expected.columns, map(str, expected.types)))
+        assert df.columns == expected.columns
+        assert [_SQL_TYPES[kind] for _, kind in df.dtypes] == [str(kind) for kind in expected.types]
         assert_same_rows(df.collect(), expected.fetchall())
 
 
+@contextmanager
+def checks_in_advance(request, test: Callable, check: Callable) -> Iterator[Callable]:
+    """Start `check` for the parameters of every selected case of `test`, several at a time.
+
+    On small tables one query alone leaves most cores idle. Yields a function that waits for the case with the
+    given parameters and raises whatever its check raised.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+    try:
+        running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+        yield lambda **case: running[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def fail_once(monkeypatch, owner: object, method: str, after: Callable) -> None:
     """Make the next call of a method do `after(method, *arguments)` instead and then fail, like a killed process."""
     original = getattr(owner, method)

@@ -1,11 +1,12 @@
 """Every query with an exact answer agrees with its SQL on ordinary, awkward and empty tables."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from meterline.registry import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, checks_in_advance
 
 QUERIES = named_queries()
 
@@ -20,9 +21,21 @@ EXACT = [name for name in QUERIES if sql_of(name)]
 OPEN = [name for name in QUERIES if name not in EXACT]
 
 
+def compare(spark, folders: dict[str, str], tables: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_of(name), folders[tables])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    with checks_in_advance(request, test_query_matches_its_sql, partial(compare, spark, folders)) as outcome:
+        yield outcome
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons(tables=tables, name=name)
 
 
 @pytest.mark.parametrize("name", OPEN)
