@@ -17,7 +17,6 @@ from meterline.schemas import FARE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from meterline.session import build_session, run_together
 from meterline.sources.csv_files import read_csv_folder, watch_csv_folder, write_result
 from meterline.sources.line_archive import parse_lines, read_lines
-from meterline.sources.tables import replace_table
 from meterline.streaming import jobs as streams
 
 Arguments = argparse.Namespace
@@ -58,7 +57,8 @@ def _report_stored(spark: SparkSession, args: Arguments) -> None:
     """Write the standard reports, or one of them, from a ride table."""
     rides = RideStore(spark, args.store).read().select(*RIDE_SCHEMA.names)
     write = partial(write_report, rides=rides, output=args.output, single_file=args.single_file)
-    run_together(spark, [partial(write, REPORTS[name]) for name in ([args.only] if args.only else REPORTS)], REPORTS_AT_ONCE)
+    chosen = [REPORTS[args.only]] if args.only else REPORTS.values()
+    run_together(spark, [partial(write, report) for report in chosen], REPORTS_AT_ONCE)
 
 
 def _load_rides(spark: SparkSession, args: Arguments) -> None:
@@ -83,7 +83,8 @@ def _correct_fares(spark: SparkSession, args: Arguments) -> None:
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check every CSV file against its schema, and set the malformed lines aside."""
-    _show(audit_files(read_lines(spark, args.trips), read_lines(spark, args.fares), args.output).sort("dataset", "file_name"))
+    audit = audit_files(read_lines(spark, args.trips), read_lines(spark, args.fares), args.output)
+    _show(audit.sort("dataset", "file_name"))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -110,9 +111,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     elif args.output is None:
         _show(result)
     elif args.format == "csv":
-        write_result(result, args.output)
+        write_result(result, args.output, mode="errorifexists")
     else:
-        replace_table(result, args.output)
+        result.write.parquet(args.output, mode="errorifexists")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -123,8 +124,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--split-bytes", type=int, help="amount of input that one task reads")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *folders: str, **options) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
+    def command(name: str, run: Callable, *folders: str, epilog: str | None = None) -> argparse.ArgumentParser:
+        texts = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
+        sub = commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         sub.set_defaults(run=run)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
@@ -146,17 +148,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", _audit, "trips", "fares", "output")
     command("quarantine", _quarantine, "trips", "fares", "output")
 
-    listing = partial(dict, formatter_class=argparse.RawDescriptionHelpFormatter)
-    stream = command("stream", _stream, "store", **listing(epilog=_describe("jobs", _STREAM_JOBS)))
+    stream = command("stream", _stream, "store", epilog=_describe("jobs", _STREAM_JOBS))
     stream.add_argument("job", choices=_STREAM_JOBS, metavar="JOB")
     stream.add_argument("--trips", help=_FOLDERS["trips"])
     stream.add_argument("--fares", help=_FOLDERS["fares"])
     stream.add_argument("--every", help='keep running and look this often, as in "1 minute"')
     stream.add_argument("--max-files", type=int, help="most files of a feed in one batch")
 
-    query = command("query", _query, "data", **listing(epilog=_describe("queries", named_queries())))
+    query = command("query", _query, "data", epilog=_describe("queries", named_queries()))
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--output", help="folder to replace with the result; by default its first rows are shown")
+    query.add_argument("--output", help="new folder for the result; by default its first rows are shown")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     query.add_argument("--explain", action="store_true", help="print the plan of the result instead")
     return parser

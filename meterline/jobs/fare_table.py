@@ -9,7 +9,7 @@ from meterline.plans.rides import clean_fares
 from meterline.schemas import FARE_SCHEMA, RIDE_KEY
 from meterline.sources.files import Files, child
 from meterline.sources.period_table import PeriodTable
-from meterline.sources.scratch import materialise
+from meterline.sources.scratch import materialise, scratch_scope
 
 CURRENT_FARE_SCHEMA = StructType([*FARE_SCHEMA, StructField("source_file", StringType())])
 
@@ -46,6 +46,7 @@ class FareTable:
         self._files.write_json(self._state, {"waiting": False})
         self.current.overwrite(clean_fares(fares).withColumn("source_file", F.lit(None).cast("string")))
 
+    @scratch_scope()
     def upsert(self, delivered: DataFrame) -> None:
         """Apply delivered fare records, which carry their `file_name` and `line_no`.
 

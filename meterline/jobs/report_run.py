@@ -27,7 +27,7 @@ from meterline.schemas import FARE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from meterline.session import run_together
 from meterline.sources.csv_files import read_csv_folder, read_result, write_result
 from meterline.sources.files import Files, child
-from meterline.sources.scratch import materialise
+from meterline.sources.scratch import materialise_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -111,8 +111,8 @@ def run_reports(
     attempt = 1 + max((result.attempt for result in results.values()), default=0)
 
     rides = spark.read.schema(RIDE_SCHEMA).parquet(child(output, "rides.parquet"))
-    write = partial(write_report, rides=rides, output=output, single_file=single_file, run_id=run["run_id"], attempt=attempt)
-    unfinished = [partial(write, report) for report in reports if report.name not in results]
+    write = partial(write_report, single_file=single_file, run_id=run["run_id"], attempt=attempt)
+    unfinished = [partial(write, report, rides, output) for report in reports if report.name not in results]
     results.update((result.report, result) for result in run_together(spark, unfinished, at_once))
 
     summary = [{**asdict(results[report.name]), **run, "position": n} for n, report in enumerate(reports, 1)]
@@ -125,9 +125,10 @@ def _begin_run(trips: DataFrame, fares: DataFrame, output: str) -> dict:
     spark = trips.sparkSession
     files, manifest = Files(spark), child(output, "run.json")
     files.write_json(manifest, {})
-    trips, fares = run_together(spark, [partial(materialise, clean_trips(trips)), partial(materialise, clean_fares(fares))])
-    store_rides = partial(join_halves(trips, fares).write.parquet, child(output, "rides.parquet"), mode="overwrite")
-    trip_count, fare_count, _ = run_together(spark, [trips.count, fares.count, store_rides])
+    with scratch_scope():
+        trips, fares = materialise_together(clean_trips(trips), clean_fares(fares))
+        store_rides = partial(join_halves(trips, fares).write.parquet, child(output, "rides.parquet"), mode="overwrite")
+        trip_count, fare_count, _ = run_together(spark, [trips.count, fares.count, store_rides])
     run = {"run_id": uuid.uuid4().hex, "clean_trips": trip_count, "clean_fares": fare_count}
     files.write_json(manifest, run)
     return run

@@ -13,7 +13,7 @@ from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCH
 from meterline.session import run_together
 from meterline.sources.files import child
 from meterline.sources.period_table import PeriodTable
-from meterline.sources.scratch import materialise
+from meterline.sources.scratch import materialise, materialise_together, scratch_scope
 
 
 class HalfStore:
@@ -29,8 +29,8 @@ class HalfStore:
 
     def clean(self, trips: DataFrame, fares: DataFrame) -> list[DataFrame]:
         """Raw trips and fares, cleaned and computed once. A record with a null in its key never matches and goes."""
-        halves = clean_trips(trips), clean_fares(fares)
-        return run_together(self.spark, [partial(materialise, half.where(filled(*RIDE_KEY))) for half in halves])
+        can_match = filled(*RIDE_KEY)
+        return materialise_together(clean_trips(trips).where(can_match), clean_fares(fares).where(can_match))
 
     def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store the raw records that are new. Returns all rides of the delivered keys, and those of them whose
@@ -67,6 +67,7 @@ class RideStore:
         schema = StructType([*RIDE_SCHEMA, StructField("delivery", StringType())])
         self.rides = PeriodTable(spark, child(folder, "rides"), schema, period="date")
 
+    @scratch_scope()
     def load(self, trips: DataFrame, fares: DataFrame) -> None:
         """Replace the store's content with the rides of these raw trips and fares."""
         trips, fares = self.halves.clean(trips, fares)
@@ -74,6 +75,7 @@ class RideStore:
         contents = [(self.halves.trips, trips), (self.halves.fares, fares), (self.rides, rides)]
         run_together(self.spark, [partial(table.overwrite, rows) for table, rows in contents])
 
+    @scratch_scope()
     def merge(self, trips: DataFrame, fares: DataFrame, delivery: str) -> None:
         """Add the rides that these raw records make with each other and with the stored halves.
 

@@ -62,7 +62,8 @@ class AdditiveModel:
         """Add the column `prediction`. A model without history returns no rows."""
         if self.pipeline is None:
             return records.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-        return self.pipeline.transform(_with_categories(records, self.categories)).select(*records.columns, "prediction")
+        predicted = self.pipeline.transform(_with_categories(records, self.categories))
+        return predicted.select(*records.columns, "prediction")
 
 
 def _with_categories(records: DataFrame, categories: Mapping[str, Column]) -> DataFrame:

@@ -83,7 +83,10 @@ def flag_overlaps(
         .withColumn("_change", change)
         .withColumn("_overlaps", (F.col("_other_end") > F.col(start)) | (other_start < F.col(end)))
         .groupBy(*by, label, start, end)
-        .agg(F.count_if(F.col("_slice") == first_slice).alias("copies"), (F.count_if("_overlaps") > 0).alias("overlaps"))
+        .agg(
+            F.count_if(F.col("_slice") == first_slice).alias("copies"),
+            (F.count_if("_overlaps") > 0).alias("overlaps"),
+        )
     )
 
 

@@ -51,7 +51,8 @@ def trim_outliers(
         remaining = join_null_safe(counts, unsettled, by).withColumn(
             "_inside", F.col("_value").between(F.col("low"), F.col("high"))
         )
-    return union_all(results).select(*by, (F.col("removed") + F.col("kept")).alias("rows"), "kept", "mean", "low", "high")
+    rows = F.col("removed") + F.col("kept")
+    return union_all(results).select(*by, rows.alias("rows"), "kept", "mean", "low", "high")
 
 
 def _histogram(counts: DataFrame, by: Sequence[str], resolution: int) -> DataFrame:

@@ -20,9 +20,8 @@ from meterline.sources.scratch import materialise
 
 def driver_scorecard(rides: DataFrame) -> DataFrame:
     """One profile per licence: work, takings, tips, vehicles, median total and best date."""
-    rides = materialise(
-        rides.select("hack_license", "medallion", pickup_date().alias("date"), "total_amount", untipped().alias("untipped"))
-    )
+    rides = rides.withColumns({"date": pickup_date(), "untipped": untipped()})
+    rides = materialise(rides.select("hack_license", "medallion", "date", "total_amount", "untipped"))
     days = rides.groupBy("hack_license", "date").agg(
         F.count("*").alias("rides"),
         F.sum("total_amount").alias("revenue"),
@@ -112,7 +111,9 @@ def daily_top_earners(earnings: DataFrame, n: int = 5) -> DataFrame:
 
 def driver_shifts(rides: DataFrame, rest_secs: int = 4 * HOUR) -> DataFrame:
     """Each licence's rides grouped into shifts, which a rest of `rest_secs` or more separates."""
-    spans = materialise(rides.select("hack_license", "medallion", "pickup_datetime", ride_end().alias("end"), "total_amount"))
+    spans = materialise(
+        rides.select("hack_license", "medallion", "pickup_datetime", ride_end().alias("end"), "total_amount")
+    )
     labelled = label_sessions(spans, by=["hack_license"], start="pickup_datetime", end="end", gap_secs=rest_secs)
     return labelled.groupBy("hack_license", F.col("session_start").alias("shift_start")).agg(
         F.max("end").alias("shift_end"),

@@ -54,9 +54,9 @@ def approx_ride_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFr
         F.count("*").alias("rides"),
         *(F.percentile_approx(value, shares, accuracy).alias(name) for name, value in measures.items()),
     )
-    return groups.unpivot(["dist_cat", "hour", "rides"], list(measures), "measure", "found").select(
-        "dist_cat", "hour", "measure", "rides", *(F.col("found")[place].alias(name) for place, name in enumerate(_QUANTILES))
-    )
+    by_measure = groups.unpivot(["dist_cat", "hour", "rides"], list(measures), "measure", "found")
+    quantiles = (F.col("found")[place].alias(name) for place, name in enumerate(_QUANTILES))
+    return by_measure.select("dist_cat", "hour", "measure", "rides", *quantiles)
 
 
 def approx_frequent_untipped_drivers(rides: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:

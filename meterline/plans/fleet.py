@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, HOUR
-from meterline.functions.measures import cost_per_mile, distance_band, paid_by_card, pickup_date, pickup_hour
+from meterline.functions.measures import cost_per_mile, distance_band, paid_by_card, pickup_date, pickup_hour, ride_end
 from meterline.functions.rules import filled, trip_rules
 from meterline.operators.components import smallest_connected
 from meterline.operators.intervals import daily_coverage
@@ -35,6 +35,14 @@ class Area:
 
 SERVICE_AREA = Area()
 
+# The cell numbers that make up a route, and the coordinates they come from.
+_ROUTE = {
+    "from_x": "pickup_longitude",
+    "from_y": "pickup_latitude",
+    "to_x": "dropoff_longitude",
+    "to_y": "dropoff_latitude",
+}
+
 
 def daily_vendor_summary(rides: DataFrame) -> DataFrame:
     """The table behind the dashboard: volume, revenue, card share and active fleet per date and vendor."""
@@ -109,23 +117,40 @@ def vehicle_daily_utilisation(clean_trips: DataFrame) -> DataFrame:
     )
 
 
-def top_routes_by_hour(trips: DataFrame, n: int = 10, cells_per_degree: int = 100, area: Area = SERVICE_AREA) -> DataFrame:
-    """The `n` busiest routes between map cells for each hour of day, with their speed, from raw trips."""
-    cells = {
-        "from_x": "pickup_longitude",
-        "from_y": "pickup_latitude",
-        "to_x": "dropoff_longitude",
-        "to_y": "dropoff_latitude",
-    }
-    routes = (
-        clean(trips, trip_rules())
-        .where(filled("pickup_datetime") & area.holds("pickup") & area.holds("dropoff"))
-        .withColumns({cell: F.floor(F.col(degrees) * cells_per_degree).cast("int") for cell, degrees in cells.items()})
-        .groupBy(pickup_hour().alias("hour"), *cells)
-        .agg(F.count("*").alias("trips"), (HOUR * F.sum("trip_distance") / F.sum("trip_time_in_secs")).alias("speed_mph"))
+def mapped_trips(trips: DataFrame, cells_per_degree: int = 100, area: Area = SERVICE_AREA) -> DataFrame:
+    """The distinct valid raw trips with a time and both ends in `area`, with the map cells that they connect."""
+    cells = {cell: F.floor(F.col(degrees) * cells_per_degree).cast("int") for cell, degrees in _ROUTE.items()}
+    located = filled("pickup_datetime") & area.holds("pickup") & area.holds("dropoff")
+    return clean(trips, trip_rules()).where(located).withColumns(cells)
+
+
+def top_routes_by_hour(mapped: DataFrame, n: int = 10) -> DataFrame:
+    """The `n` busiest routes of `mapped_trips` for each hour of day, with their speed."""
+    speed = HOUR * F.sum("trip_distance") / F.sum("trip_time_in_secs")
+    routes = mapped.groupBy(pickup_hour().alias("hour"), *_ROUTE).agg(
+        F.count("*").alias("trips"), speed.alias("speed_mph")
+    )
+    busiest = top_rows(routes, n, by=["hour"], order=[F.desc("trips"), *_ROUTE])
+    return busiest.select("hour", "position", *_ROUTE, "trips", "speed_mph")
+
+
+def cell_flow_balance(mapped: DataFrame) -> DataFrame:
+    """The `pickups` and `dropoffs` of `mapped_trips` in each map cell and hour of day.
+
+    A positive `shortfall` is the number of vehicles that had to come to the cell empty; where it is negative,
+    free vehicles pile up.
+    """
+    ends = F.stack(
+        F.lit(2),
+        *(pickup_hour(), F.col("from_x"), F.col("from_y"), F.lit(True)),
+        *(F.hour(ride_end()), F.col("to_x"), F.col("to_y"), F.lit(False)),
+    )
+    return (
+        mapped.select(ends.alias("hour", "x", "y", "is_pickup"))
+        .groupBy("hour", "x", "y")
+        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+        .withColumn("shortfall", F.col("pickups") - F.col("dropoffs"))
     )
-    busiest = top_rows(routes, n, by=["hour"], order=[F.desc("trips"), *cells])
-    return busiest.select("hour", "position", *cells, "trips", "speed_mph")
 
 
 def driver_vehicle_fleets(rides: DataFrame) -> DataFrame:
@@ -135,8 +160,8 @@ def driver_vehicle_fleets(rides: DataFrame) -> DataFrame:
     homes = materialise(pairs.groupBy("hack_license").agg(F.min("medallion").alias("home")))
     roots = smallest_connected(pairs.join(homes, "hack_license"), "medallion", "home")
 
-    drivers = homes.select(F.lit("driver").alias("kind"), F.col("hack_license").alias("member"), F.col("home").alias("node"))
-    vehicles = pairs.select(F.lit("vehicle").alias("kind"), F.col("medallion").alias("member")).distinct()
+    drivers = homes.selectExpr("'driver' AS kind", "hack_license AS member", "home AS node")
+    vehicles = pairs.selectExpr("'vehicle' AS kind", "medallion AS member").distinct()
     members = materialise(
         drivers.unionByName(vehicles.withColumn("node", F.col("member")))
         .join(roots, "node", "left")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import catalogue, drivers, estimates, fleet, quality, reports
+from meterline.plans import catalogue, drivers, estimates, feeds, fleet, quality, reports
 from meterline.plans.rides import clean_fares, clean_trips, make_rides
 from meterline.sources.scratch import materialise
 from meterline.sources.tables import read_halves, read_table
@@ -178,6 +178,21 @@ def meter_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.meter_consistency_audit(trip_fares(spark, data_dir))
 
 
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's revenue after the refunds that cleaning drops."""
+    return feeds.daily_net_revenue(read_table(spark, data_dir, "fares"))
+
+
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that stray from their standard spelling in case, padding or character width."""
+    return feeds.id_spelling_variants(*read_halves(spark, data_dir))
+
+
+def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a vendor fell silent, with the trips probably missing."""
+    return feeds.vendor_feed_gaps(trips_clean(spark, data_dir))
+
+
 def all_drivers_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence's takings, added up through each date."""
     return reports.daily_running_totals(trip_fares(spark, data_dir))
@@ -235,7 +250,12 @@ def vehicle_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_routes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes for each hour of day."""
-    return fleet.top_routes_by_hour(read_table(spark, data_dir, "trips"))
+    return fleet.top_routes_by_hour(fleet.mapped_trips(read_table(spark, data_dir, "trips")))
+
+
+def cell_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when vehicles run short or pile up: pickups against drop-offs per map cell and hour."""
+    return fleet.cell_flow_balance(fleet.mapped_trips(read_table(spark, data_dir, "trips")))
 
 
 def driver_vehicle_fleets(spark: SparkSession, data_dir: str) -> DataFrame:

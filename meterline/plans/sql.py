@@ -331,28 +331,76 @@ FROM (SELECT medallion, trip, unnest(range(start, start + to_seconds(trip_time_i
             FROM ({TRIPS_CLEAN}) WHERE medallion IS NOT NULL AND pickup_datetime IS NOT NULL))
 GROUP BY 1, 2"""
 
+MAPPED_TRIPS = f"""
+SELECT *, CAST(floor(pickup_longitude * 100) AS INTEGER) AS from_x,
+          CAST(floor(pickup_latitude * 100) AS INTEGER) AS from_y,
+          CAST(floor(dropoff_longitude * 100) AS INTEGER) AS to_x,
+          CAST(floor(dropoff_latitude * 100) AS INTEGER) AS to_y
+FROM (SELECT DISTINCT * FROM trips)
+WHERE {VALID_TRIP} AND pickup_datetime IS NOT NULL
+  AND pickup_longitude BETWEEN -74.5 AND -73.5 AND pickup_latitude BETWEEN 40.3 AND 41.2
+  AND dropoff_longitude BETWEEN -74.5 AND -73.5 AND dropoff_latitude BETWEEN 40.3 AND 41.2"""
+
 TOP_ROUTES_BY_HOUR = f"""
-SELECT hour,
-       CAST(row_number() OVER (PARTITION BY hour ORDER BY trips DESC, from_x, from_y, to_x, to_y) AS INTEGER) AS position,
-       from_x, from_y, to_x, to_y, trips, speed_mph
-FROM (SELECT {HOUR} AS hour,
-             CAST(floor(pickup_longitude * 100) AS INTEGER) AS from_x,
-             CAST(floor(pickup_latitude * 100) AS INTEGER) AS from_y,
-             CAST(floor(dropoff_longitude * 100) AS INTEGER) AS to_x,
-             CAST(floor(dropoff_latitude * 100) AS INTEGER) AS to_y,
+SELECT hour, CAST(row_number() OVER busiest AS INTEGER) AS position, from_x, from_y, to_x, to_y, trips, speed_mph
+FROM (SELECT {HOUR} AS hour, from_x, from_y, to_x, to_y,
              count(*) AS trips, 3600 * sum(trip_distance) / sum(trip_time_in_secs) AS speed_mph
-      FROM (SELECT DISTINCT * FROM trips)
-      WHERE {VALID_TRIP} AND pickup_datetime IS NOT NULL
-        AND pickup_longitude BETWEEN -74.5 AND -73.5 AND pickup_latitude BETWEEN 40.3 AND 41.2
-        AND dropoff_longitude BETWEEN -74.5 AND -73.5 AND dropoff_latitude BETWEEN 40.3 AND 41.2
-      GROUP BY ALL)
+      FROM ({MAPPED_TRIPS}) GROUP BY ALL)
+WINDOW busiest AS (PARTITION BY hour ORDER BY trips DESC, from_x, from_y, to_x, to_y)
 QUALIFY position <= 10"""
 
+CELL_FLOW_BALANCE = f"""
+WITH mapped AS ({MAPPED_TRIPS}),
+leaving AS (SELECT {HOUR} AS hour, from_x AS x, from_y AS y, count(*) AS n FROM mapped GROUP BY ALL),
+arriving AS (SELECT CAST(hour({RIDE_END}) AS INTEGER) AS hour, to_x AS x, to_y AS y, count(*) AS n
+             FROM mapped GROUP BY ALL)
+SELECT hour, x, y, coalesce(leaving.n, 0) AS pickups, coalesce(arriving.n, 0) AS dropoffs,
+       pickups - dropoffs AS shortfall
+FROM leaving FULL JOIN arriving USING (hour, x, y)"""
+
+DAILY_NET_REVENUE = f"""
+WITH payments AS (
+    SELECT {DATE} AS date, total_amount AS amount,
+           CASE WHEN total_amount > 0 THEN 'charge' WHEN was_charged THEN 'refund' ELSE 'stray' END AS kind
+    FROM (SELECT DISTINCT * FROM fares WHERE total_amount <> 0) f
+    LEFT JOIN (SELECT DISTINCT {KEY}, true AS was_charged FROM ({FARES_CLEAN})) c USING ({KEY}))
+SELECT date, count(*) FILTER (kind = 'charge') AS charges, sum(if(kind = 'charge', amount, 0)) AS charged,
+       count(*) FILTER (kind = 'refund') AS refunds, sum(if(kind = 'refund', -amount, 0)) AS refunded,
+       count(*) FILTER (kind = 'stray') AS stray_refunds, charged - refunded AS net_revenue
+FROM payments GROUP BY date"""
+
+ID_SPELLING_VARIANTS = f"""
+WITH ids AS (UNPIVOT (SELECT {KEY} FROM trips UNION ALL SELECT {KEY} FROM fares)
+             ON medallion, hack_license, vendor_id INTO NAME field VALUE spelling),
+uses AS (SELECT field, spelling, count(*) AS records FROM ids GROUP BY ALL),
+spelt AS (
+    SELECT field, spelling,
+           upper(trim(array_to_string(
+               [CASE WHEN unicode(c) = 160 THEN ' ' WHEN c BETWEEN '！' AND '～' THEN chr(unicode(c) - 65248) ELSE c END
+                FOR c IN string_split(spelling, '')], ''), ' ')) AS standard,
+           records
+    FROM uses)
+SELECT spelt.*, coalesce(meant.records, 0) AS standard_records
+FROM spelt LEFT JOIN uses meant ON meant.field = spelt.field AND meant.spelling = spelt.standard
+WHERE spelt.spelling <> spelt.standard"""
+
+VENDOR_FEED_GAPS = f"""
+WITH counts AS (SELECT vendor_id, date_trunc('hour', pickup_datetime) AS time_hr, count(*) AS n FROM ({TRIPS_CLEAN})
+                WHERE vendor_id IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL),
+clock AS (SELECT vendor_id, unnest(generate_series(min(time_hr), max(time_hr), INTERVAL 1 HOUR)) AS time_hr
+          FROM counts GROUP BY vendor_id),
+series AS (SELECT *, avg(coalesce(n, 0)) OVER (PARTITION BY vendor_id, hour(time_hr)) AS usual,
+                  max(time_hr) FILTER (n > 0) OVER (PARTITION BY vendor_id ORDER BY time_hr) AS last_heard
+           FROM clock LEFT JOIN counts USING (vendor_id, time_hr))
+SELECT vendor_id, min(time_hr) AS first_hour, max(time_hr) AS last_hour, count(*) AS hours, sum(usual) AS missing_trips
+FROM series WHERE n IS NULL GROUP BY vendor_id, last_heard HAVING round(missing_trips, 6) >= 10"""
+
 DRIVER_VEHICLE_FLEETS = f"""
 WITH RECURSIVE pairs AS (SELECT DISTINCT hack_license, medallion FROM {RIDES}),
 neighbours AS (SELECT DISTINCT a.medallion, b.medallion AS other FROM pairs a JOIN pairs b USING (hack_license)),
 reach AS (SELECT medallion, other FROM neighbours
-          UNION SELECT reach.medallion, neighbours.other FROM reach JOIN neighbours ON neighbours.medallion = reach.other),
+          UNION
+          SELECT reach.medallion, neighbours.other FROM reach JOIN neighbours ON neighbours.medallion = reach.other),
 fleets AS (SELECT medallion, min(other) AS fleet FROM reach GROUP BY ALL),
 members AS (SELECT 'vehicle' AS kind, medallion AS member, fleet FROM fleets
             UNION SELECT 'driver', hack_license, fleet FROM pairs JOIN fleets USING (medallion))

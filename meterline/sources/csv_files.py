@@ -38,8 +38,10 @@ def watch_csv_folder(spark: SparkSession, folder: str, schema: StructType, max_f
     return spark.readStream.schema(schema).options(**_FOLDER_FORMAT, **pace).csv(folder)
 
 
-def write_result(df: DataFrame, folder: str, *, single_file: bool = False, order: Sequence[Column] = ()) -> int:
-    """Replace the content of `folder` with `df` as headered CSV, and return the number of rows written.
+def write_result(
+    df: DataFrame, folder: str, *, single_file: bool = False, order: Sequence[Column] = (), mode: str = "overwrite"
+) -> int:
+    """Write `df` to `folder` as headered CSV, in Spark's save `mode`, and return the number of rows written.
 
     Every task writes a file of its own. With `single_file` the finished rows are handed to one writer, in
     the given `order`, while all the work before that stays parallel; use it for results that one machine
@@ -52,7 +54,7 @@ def write_result(df: DataFrame, folder: str, *, single_file: bool = False, order
     times = [field.name for field in df.schema if isinstance(field.dataType, TimestampNTZType)]
     written = Observation()
     rows = df.withColumns({name: F.col(name).cast("string") for name in times})
-    rows.observe(written, F.count("*").alias("rows")).write.options(**_RESULT_FORMAT).csv(folder, mode="overwrite")
+    rows.observe(written, F.count("*").alias("rows")).write.options(**_RESULT_FORMAT).csv(folder, mode=mode)
     return written.get["rows"]
 
 

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,23 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that does not exist yet, and remove it when the application ends."""
+    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
+        """Make a folder that does not exist yet, to be removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         system, location = self._locate(folder)
         if system.exists(location):
             raise FileExistsError(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
 
+        def remove() -> None:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+        return remove
+
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(source)
         if not system.rename(location, self._path(target)):

@@ -46,7 +46,8 @@ def restore_folder(lines: DataFrame, folder: str, lines_per_part: int = LINES_PE
     reader finds the same records as in the whole file.
     """
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    first_lines = parts.where(~is_blank()).groupBy("file_name", "part").agg(F.min_by("line_text", "line_no").alias("first"))
+    first = F.min_by("line_text", "line_no").alias("first")
+    first_lines = parts.where(~is_blank()).groupBy("file_name", "part").agg(first)
     in_file = Window.partitionBy("file_name").orderBy("part")
     repeated_headers = (
         first_lines.withColumns({"line_text": F.first("first").over(in_file), "place": F.row_number().over(in_file)})

@@ -5,13 +5,20 @@ What is written there outlives any executor, so a lost machine never costs more
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import run_together
 from meterline.sources.files import Files, child
 
 SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back to a local one."""
@@ -31,12 +38,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that is removed when the application ends."""
+    """A new, empty folder in the shared folder. It goes with the enclosing `scratch_scope` or the application."""
     folder = new_folder(spark, purpose)
-    Files(spark).make_temporary_folder(folder)
+    remove = Files(spark).make_temporary_folder(folder)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders and tables that are made inside the block when it ends.
+
+    An application that runs for weeks wraps each unit of work in this, so that the shared folder does not fill up.
+    DataFrames that read those tables must not be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute `df` now and return it as a temporary Parquet table.
 
@@ -47,3 +68,8 @@ def materialise(df: DataFrame) -> DataFrame:
     table = child(temporary_folder(spark, "table"), "rows")
     df.write.parquet(table)
     return spark.read.schema(df.schema).parquet(table)
+
+
+def materialise_together(*frames: DataFrame) -> list[DataFrame]:
+    """`materialise` several frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialise, df) for df in frames])

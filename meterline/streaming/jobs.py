@@ -23,7 +23,7 @@ from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.sources.files import Files, child
 from meterline.sources.period_table import PeriodTable
-from meterline.sources.scratch import materialise
+from meterline.sources.scratch import materialise, scratch_scope
 
 
 class StreamJob(ABC):
@@ -55,7 +55,9 @@ class StreamJob(ABC):
             together = together.unionByName(other, allowMissingColumns=True)
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            self.absorb(batch_id, *(batch.where(F.col("feed") == feed).select(columns[feed]) for feed in self.feeds))
+            batches = [batch.where(F.col("feed") == feed).select(columns[feed]) for feed in self.feeds]
+            with scratch_scope():
+                self.absorb(batch_id, *batches)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = together.writeStream.foreachBatch(absorb).trigger(**trigger)
@@ -191,8 +193,9 @@ class MultiVehicleAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sightings = self._table("sightings", "hack_license string, medallion string, pickup_datetime timestamp_ntz")
+        sightings = "hack_license string, medallion string, pickup_datetime timestamp_ntz"
         alerts = "hack_license string, date date, unique_cars bigint, second_car_at timestamp_ntz"
+        self.sightings = self._table("sightings", sightings)
         self.alerts = self._table("alerts", alerts, "date")
 
     def absorb(self, batch_id: int, trips: DataFrame) -> None:

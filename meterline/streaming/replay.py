@@ -24,7 +24,8 @@ DELIVERIES = 3
 def replay_tables(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed `job` one table per feed, each read straight from Parquet files, in stored order. Returns its result."""
     folders = [temporary_folder(job.spark, "replay") for _ in tables]
-    run_together(job.spark, [partial(_cut, table, child(f, "waiting"), deliveries) for table, f in zip(tables, folders)])
+    cuts = [partial(_cut, table, child(folder, "waiting"), deliveries) for table, folder in zip(tables, folders)]
+    run_together(job.spark, cuts)
 
     def watch(folder: str, schema: StructType) -> DataFrame:
         Files(job.spark).make_folder(folder)

@@ -47,7 +47,8 @@ def _ride(pick: random.Random) -> dict:
         pickup_datetime=pickup,
         **{name: pick.choice(values) for name, values in _CHOICES.items()},
     )
-    ride["dropoff_datetime"] = pickup + timedelta(seconds=ride["trip_time_in_secs"] + pick.choice([0, 0, 60, -61, 3600]))
+    clock_error = pick.choice([0, 0, 60, -61, 3600])
+    ride["dropoff_datetime"] = pickup + timedelta(seconds=ride["trip_time_in_secs"] + clock_error)
     if pickup.day == 8:
         ride["payment_type"] = "CSH"
     return {name: None if pick.random() < 0.01 else value for name, value in ride.items()}

@@ -117,6 +117,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: str, sql: str) -> list[tuple]:
+    """The rows that `sql` gives on a data folder."""
+    with database(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return in_order((df.select(*columns) if columns else df).collect())

@@ -1,6 +1,7 @@
 """Each command, from files on disk to files on disk."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from meterline.cli import main
 from meterline.jobs.fare_table import FareTable
@@ -36,7 +37,8 @@ def test_report(cli, tmp_path, capsys):
 def test_ride_table(spark, cli, tmp_path):
     cli("load-rides --trips @trips --fares @fares --store @store")
     cli("merge-rides --trips @trips --fares @later --store @store --delivery may")
-    assert rows(RideStore(spark, str(tmp_path / "store")).read(), "total_amount", "delivery") == [(13.0, None), (20.0, "may")]
+    stored = RideStore(spark, str(tmp_path / "store")).read()
+    assert rows(stored, "total_amount", "delivery") == [(13.0, None), (20.0, "may")]
     cli("report-stored --store @store --output @out --only distance_band_counts --single-file")
     assert next((tmp_path / "out" / "distance_band_counts").glob("*.csv")).read_text() == "dist_cat,count\nMedium,2\n"
 
@@ -67,3 +69,17 @@ def test_query(spark, cli, tmp_path, sample_dir, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
     cli(f"query distance_band_counts --data {sample_dir} --explain")
     assert "Physical Plan" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_query_does_not_write_over_an_existing_folder(cli, tmp_path, sample_dir, file_format):
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli(f"query distance_band_counts --data {sample_dir} --output @trips --format {file_format}")
+    assert (tmp_path / "trips" / "trips.csv").exists()
+
+
+@pytest.mark.parametrize(("command", "listed"), [("query", "surcharge_share_over"), ("stream", "top-earners")])
+def test_help_lists_what_can_be_run(cli, capsys, command, listed):
+    with pytest.raises(SystemExit):
+        cli(f"{command} --help")
+    assert listed in capsys.readouterr().out

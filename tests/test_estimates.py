@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.plans import estimates, queries
 from meterline.plans.sql import BAND, DATE, KEY, RIDES
-from tests.support import at, database, rows
+from tests.support import at, exact, rows
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -16,13 +16,9 @@ def folder(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    with database(folder) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def test_active_fleet(spark, folder):
-    seen = exact(folder, f"SELECT {DATE}, count(*), list(DISTINCT hack_license), list(DISTINCT medallion) FROM {RIDES} GROUP BY 1")
+    active = "list(DISTINCT hack_license), list(DISTINCT medallion)"
+    seen = exact(folder, f"SELECT {DATE}, count(*), {active} FROM {RIDES} GROUP BY 1")
     estimated = {row.date: row for row in queries.approx_active_fleet(spark, folder).collect()}
     assert estimated.keys() == {day for day, *_ in seen}
     for day, rides, licences, vehicles in seen:
@@ -33,8 +29,9 @@ def test_active_fleet(spark, folder):
 
 
 def test_active_fleet_beyond_the_size_that_the_sketch_holds_exactly(spark):
+    day = F.make_dt_interval((F.col("id") % 2).cast("int"))
     rides = spark.range(400_000).select(
-        (F.lit(at(0)).cast("timestamp_ntz") + F.make_dt_interval((F.col("id") % 2).cast("int"))).alias("pickup_datetime"),
+        (F.lit(at(0)).cast("timestamp_ntz") + day).alias("pickup_datetime"),
         F.col("id").cast("string").alias("hack_license"),
         F.lit("").alias("medallion"),
     )
@@ -49,7 +46,10 @@ def test_ride_quantiles(spark, folder):
         "trip_time_in_secs": "trip_time_in_secs",
         "speed_mph": "trip_distance / (trip_time_in_secs / 3600)",
     }
-    lists = (f"SELECT {BAND}, hour(pickup_datetime), '{name}', list({x}) FROM {RIDES} GROUP BY ALL" for name, x in measures.items())
+    lists = (
+        f"SELECT {BAND}, hour(pickup_datetime), '{name}', list({value}) FROM {RIDES} GROUP BY ALL"
+        for name, value in measures.items()
+    )
     groups = {tuple(key): np.array(values) for *key, values in exact(folder, " UNION ALL ".join(lists))}
     estimated = queries.approx_ride_quantiles(spark, folder).collect()
     assert sorted(tuple(row[:3]) for row in estimated) == sorted(groups)
@@ -76,9 +76,14 @@ def test_frequent_untipped_licences(spark, folder):
 
 def test_frequent_untipped_licences_among_more_than_the_sketch_holds(spark):
     number = F.col("id")
-    licence = F.when(number % 3 == 0, "").when(number % 10 == 1, (number % 1000).cast("string")).otherwise(F.concat(F.lit("é"), number))
-    rides = spark.range(600_000, numPartitions=4).select(licence.alias("hack_license"), F.lit(0.0).alias("tip_amount"))
-    rides = rides.unionByName(spark.range(700).select(F.lit("just enough").alias("hack_license"), F.lit(0.0).alias("tip_amount")))
+    common, unique = (number % 1000).cast("string"), F.concat(F.lit("é"), number)
+    licence = F.when(number % 3 == 0, "").when(number % 10 == 1, common).otherwise(unique)
+    rides = (
+        spark.range(600_000, numPartitions=4)
+        .select(licence.alias("hack_license"))
+        .union(spark.range(700).select(F.lit("just enough")))
+        .withColumn("tip_amount", F.lit(0.0))
+    )
     counts = dict(zip(*rides.groupBy("hack_license").count().toArrow().to_pydict().values()))
     assert_frequent(estimates.approx_frequent_untipped_drivers(rides).collect(), counts)
 

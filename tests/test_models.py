@@ -11,7 +11,9 @@ from meterline.models import anomalies, clusters, predictions, queries, tariffs
 from meterline.plans.queries import trip_fares, trips_clean
 from meterline.plans.rides import clean_trips
 from meterline.plans.sql import DATE, RIDES, TRIPS_CLEAN, VALID_TRIP
-from tests.support import assert_same_rows, at, database, record, rides_of, rows, trips_of
+from tests.support import assert_same_rows, at, exact, record, rides_of, rows, trips_of
+
+TIMED_TRIPS = f"(SELECT * FROM ({TRIPS_CLEAN}) WHERE pickup_datetime IS NOT NULL)"
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -19,11 +21,6 @@ def folder(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    with database(folder) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
@@ -48,8 +45,8 @@ def test_a_tariff_is_recovered_unless_distance_and_time_cannot_be_told_apart(spa
 
 def test_hotspots_are_the_means_of_their_nearest_pickups(spark, folder):
     in_area = "pickup_longitude BETWEEN -74.5 AND -73.5 AND pickup_latitude BETWEEN 40.3 AND 41.2"
-    sql = f"SELECT pickup_longitude, pickup_latitude FROM (SELECT DISTINCT * FROM trips) WHERE {VALID_TRIP} AND {in_area}"
-    points = np.array(exact(folder, sql))
+    located = f"SELECT DISTINCT * FROM trips WHERE {VALID_TRIP} AND {in_area}"
+    points = np.array(exact(folder, f"SELECT pickup_longitude, pickup_latitude FROM ({located})"))
     hotspots = rows(queries.pickup_hotspots(spark, folder))
     centres, sizes = np.array([row[1:3] for row in hotspots]), [row[3] for row in hotspots]
     distances = squared_distances(points, centres)
@@ -85,10 +82,11 @@ def test_segments_with_few_profiles_constant_features_and_a_broken_odometer(spar
 
 
 def test_trip_times_are_predicted_far_better_than_by_the_median(spark, sample_dir):
-    dated = f"(SELECT *, {DATE} > max({DATE}) OVER () - 14 AS held_out FROM ({TRIPS_CLEAN}) WHERE pickup_datetime IS NOT NULL)"
+    dated = f"(SELECT *, {DATE} > max({DATE}) OVER () - 14 AS held_out FROM {TIMED_TRIPS})"
     ((median,),) = exact(sample_dir, f"SELECT median(trip_time_in_secs) FROM {dated} WHERE NOT held_out")
     predicted = queries.trip_time_prediction(spark, sample_dir).collect()
-    assert_same_rows([row[:-1] for row in predicted], exact(sample_dir, f"SELECT * EXCLUDE (held_out) FROM {dated} WHERE held_out"))
+    held_out = exact(sample_dir, f"SELECT * EXCLUDE (held_out) FROM {dated} WHERE held_out")
+    assert_same_rows([row[:-1] for row in predicted], held_out)
     actual, guessed = np.array([(row.trip_time_in_secs, row.predicted_secs) for row in predicted]).T
     assert np.abs(actual - guessed).mean() <= 0.6 * np.abs(actual - median).mean()
 
@@ -102,7 +100,9 @@ def test_held_out_durations_do_not_reach_the_predictions(spark, awkward_dir):
             "dropoff_datetime": F.when(~recent, F.col("dropoff_datetime")),
         }
     )
-    before, after = (rows(predictions.trip_time_prediction(df), "pickup_datetime", "predicted_secs") for df in (trips, altered))
+    before, after = (
+        rows(predictions.trip_time_prediction(df), "pickup_datetime", "predicted_secs") for df in (trips, altered)
+    )
     assert before
     assert_same_rows(after, before)
 
@@ -117,7 +117,8 @@ def test_one_earlier_trip_gives_usable_predictions_for_anything(spark):
 
 def test_untipped_rides_are_predicted_far_better_than_by_their_share(spark, sample_dir):
     dated = f"(SELECT *, {DATE} > max({DATE}) OVER () - 14 AS held_out FROM {RIDES} WHERE tip_amount IS NOT NULL)"
-    ((share, count),) = exact(sample_dir, f"SELECT avg((tip_amount = 0)::INT) FILTER (NOT held_out), count_if(held_out) FROM {dated}")
+    earlier_share = "avg((tip_amount = 0)::INT) FILTER (NOT held_out)"
+    ((share, count),) = exact(sample_dir, f"SELECT {earlier_share}, count_if(held_out) FROM {dated}")
     actual, chance = np.array(rows(queries.untipped_ride_prediction(spark, sample_dir), "untipped", "probability")).T
     assert len(actual) == count and 0 <= chance.min() <= chance.max() <= 1
     assert ((actual - chance) ** 2).mean() <= 0.25 * ((actual - share) ** 2).mean()
@@ -127,8 +128,12 @@ def test_untipped_rides_are_predicted_far_better_than_by_their_share(spark, samp
 def test_held_out_tips_do_not_reach_the_probabilities(spark, awkward_dir):
     rides = trip_fares(spark, awkward_dir)
     recent = F.col("pickup_datetime") >= "2013-03-19"
-    altered = rides.withColumns({name: F.when(recent, F.col(name) * 0).otherwise(F.col(name)) for name in ("tip_amount", "total_amount")})
-    before, after = (rows(predictions.untipped_ride_prediction(df), "pickup_datetime", "probability") for df in (rides, altered))
+    altered = rides.withColumns(
+        {name: F.when(recent, F.col(name) * 0).otherwise(F.col(name)) for name in ("tip_amount", "total_amount")}
+    )
+    before, after = (
+        rows(predictions.untipped_ride_prediction(df), "pickup_datetime", "probability") for df in (rides, altered)
+    )
     assert before
     assert_same_rows(after, before)
 
@@ -140,7 +145,8 @@ def test_a_history_with_one_outcome_predicts_that_outcome(spark, tip):
 
 
 def test_demand_is_forecast_far_better_than_by_the_mean(spark, large_dir):
-    hours = dict(exact(large_dir, f"SELECT date_trunc('hour', pickup_datetime), count(*) FROM ({TRIPS_CLEAN}) WHERE pickup_datetime IS NOT NULL GROUP BY 1"))
+    hourly = f"SELECT date_trunc('hour', pickup_datetime), count(*) FROM {TIMED_TRIPS} GROUP BY 1"
+    hours = dict(exact(large_dir, hourly))
     week = rows(queries.hourly_demand_forecast(spark, large_dir))
     assert len(week) == 168 and week[-1][0] == max(hours).replace(hour=23)
     assert [actual for _, actual, _ in week] == [hours.get(hour, 0) for hour, _, _ in week]
@@ -165,7 +171,8 @@ def test_planted_oddities_score_highest_although_no_rule_flags_them(spark):
     def ordinary(name="car", **changes):
         miles = pick.uniform(2, 3.9)
         secs, fare = int(miles * pick.uniform(240, 360)), 3 + 3 * miles
-        fields = {"trip_distance": miles, "trip_time_in_secs": secs, "fare_amount": fare, "tip_amount": 0.2 * fare, **changes}
+        usual = {"trip_distance": miles, "trip_time_in_secs": secs, "fare_amount": fare, "tip_amount": 0.2 * fare}
+        fields = {**usual, **changes}
         total = fields["fare_amount"] + 1 + (fields["tip_amount"] or 0)
         dropoff = at(0, 12, seconds=fields["trip_time_in_secs"])
         return record(**{"medallion": name, "total_amount": total, "dropoff_datetime": dropoff, **fields})
@@ -180,7 +187,8 @@ def test_planted_oddities_score_highest_although_no_rule_flags_them(spark):
     rides += [ordinary(trait, **changes) for trait, changes in planted.items()]
     scored = anomalies.ride_anomaly_scores(rides_of(spark, *rides)).orderBy(F.desc("score")).collect()
     assert len(scored) == len(rides)
-    assert {(row.medallion, row.main_trait, row.flagged_by_rules) for row in scored[:4]} == {(t, t, False) for t in planted}
+    highest = {(row.medallion, row.main_trait, row.flagged_by_rules) for row in scored[:4]}
+    assert highest == {(trait, trait, False) for trait in planted}
     assert scored[3].score > 6 and scored[4].score < 4
 
 

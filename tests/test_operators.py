@@ -50,7 +50,8 @@ def descending(values):
 def test_running_totals(spark, pick):
     data = [(pick.choice(GROUPS), step, pick.choice([None, 1, 5, -2])) for step in pick.sample(range(1000), 300)]
     df = spark.createDataFrame(data, "g string, step int, v int")
-    result = running_totals(df, {"n": F.lit(1), "sum": F.col("v")}, by=["g"], order=["step"], slice_by=F.floor(F.col("step") / 37))
+    totals = {"n": F.lit(1), "sum": F.col("v")}
+    result = running_totals(df, totals, by=["g"], order=["step"], slice_by=F.floor(F.col("step") / 37))
     expected = []
     for group, step, value in data:
         so_far = [v for g, s, v in data if g == group and s <= step]
@@ -81,7 +82,8 @@ def test_exact_median(spark, pick):
 
 
 def test_fill_hours(spark):
-    series = spark.createDataFrame([("a", at(0, 22), 5), ("a", at(1, 1), 7), ("b", at(3), 1)], "g string, h timestamp_ntz, n long")
+    counts = [("a", at(0, 22), 5), ("a", at(1, 1), 7), ("b", at(3), 1)]
+    series = spark.createDataFrame(counts, "g string, h timestamp_ntz, n long")
     expected = [("a", at(0, 22), 5), ("a", at(0, 23), 0), ("a", at(1), 0), ("a", at(1, 1), 7), ("b", at(3), 1)]
     assert rows(fill_hours(series, "n", by=["g"], hour="h")) == expected
 
@@ -129,15 +131,20 @@ def test_flag_overlaps(spark, pick, slice_secs):
 
 
 def test_match_nearest(spark, pick):
-    keys = {(pick.choice(GROUPS), at(1, pick.choice([0, 1]), seconds=15 * pick.randrange(-20, 20)), pick.random() < 0.3) for _ in range(200)}
+    keys = {
+        (pick.choice(GROUPS), at(1, pick.choice([0, 1]), seconds=15 * pick.randrange(-20, 20)), pick.random() < 0.3)
+        for _ in range(200)
+    }
     data = [(*key, number) for number, key in enumerate(keys)]
     expected = []
     for group, time, is_candidate, value in data:
-        near = [(abs(t - time), t, v) for g, t, c, v in data if c and g == group and abs(t - time) <= timedelta(seconds=60)]
+        offers = [(abs(t - time), t, v) for g, t, c, v in data if c and g == group]
+        near = [offer for offer in offers if offer[0] <= timedelta(seconds=60)]
         if not is_candidate:
             expected.append((group, time, False, value, *min(near, default=(None, None, None))[1:]))
     df = spark.createDataFrame(data, "g string, t timestamp_ntz, c boolean, v int")
-    assert_same_rows(match_nearest(df, by=["g"], time="t", is_candidate=F.col("c"), value="v", within_secs=60).collect(), expected)
+    matched = match_nearest(df, by=["g"], time="t", is_candidate=F.col("c"), value="v", within_secs=60)
+    assert_same_rows(matched.collect(), expected)
 
 
 def test_smallest_connected_follows_long_chains_and_hubs(spark):
@@ -189,4 +196,5 @@ def test_kmeans_finds_blobs_whatever_the_partitioning(spark):
 
 def test_kmeans_gives_each_of_few_points_its_own_cluster(spark):
     points = spark.createDataFrame([(1.0,)] * 500 + [(1.0 + 1e-12,), (7.0,)], "x double")
-    assert [(c.centre, c.size) for c in kmeans(points, ["x"], 5, tolerance=1e-3)] == [((1.0,), 500), ((1.0 + 1e-12,), 1), ((7.0,), 1)]
+    clusters = kmeans(points, ["x"], 5, tolerance=1e-3)
+    assert [(c.centre, c.size) for c in clusters] == [((1.0,), 500), ((1.0 + 1e-12,), 1), ((7.0,), 1)]

@@ -81,4 +81,5 @@ def test_filters_and_pruning_reach_the_scans(spark, sample_dir):
 
 def test_the_sample_is_taken_before_any_shuffle(spark, sample_dir):
     plan = plan_text(estimates.sampled_daily_revenue(*read_halves(spark, sample_dir)))
-    assert len(re.findall(r"Scan parquet[^(]*(?:\n[^\n]+)+\n\n\(\d+\) Filter\n[^\n]+\nCondition : [^\n]*xxhash64", plan)) == 2
+    sampled_scan = r"Scan parquet[^(]*(?:\n[^\n]+)+\n\n\(\d+\) Filter\n[^\n]+\nCondition : [^\n]*xxhash64"
+    assert len(re.findall(sampled_scan, plan)) == 2

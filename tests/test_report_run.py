@@ -17,7 +17,9 @@ RIDES = [
     record(pickup_datetime=at(5, 22), tip_amount=11.0),
     record(pickup_datetime=at(6, 22), payment_type="CSH"),
 ]
-CHOSEN = [REPORTS[name] for name in ("weekend_hour_counts", "tip_exceeds_fare", "revenue_by_payment", "avg_cost_per_mile")]
+CHOSEN = [
+    REPORTS[name] for name in ("weekend_hour_counts", "tip_exceeds_fare", "revenue_by_payment", "avg_cost_per_mile")
+]
 
 
 def csv_rows(folder: Path) -> list[dict]:

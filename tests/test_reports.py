@@ -103,20 +103,20 @@ def test_rising_earners_skip_days_off_and_compare_means(spark):
         "stalls": [(0, 0.1), (1, 0.3), (2, 0.1 + 0.2)],
         "works more": [(0, 5.0), (1, 4.0), (1, 4.0), (2, 3.0), (2, 3.0), (2, 3.0)],
     }
-    rides = rides_of(
-        spark,
-        *(record(hack_license=who, pickup_datetime=at(day), total_amount=x) for who in takings for day, x in takings[who]),
-    )
+    fares = [(who, at(day), total) for who in takings for day, total in takings[who]]
+    rides = rides_of(spark, *(record(hack_license=who, pickup_datetime=time, total_amount=x) for who, time, x in fares))
     assert rows(reports.rising_earners(rides)) == [("rises",)]
     assert rows(reports.rising_earners(rides, days=4)) == []
 
 
 def test_bars_are_cut_before_nulls_go_and_repeats_merge(spark):
-    report = spark.createDataFrame([(None, 9.0), (10, 5.0), (9, 5.0), (10, 3.0), (1, 2.0), (2, None)], "k int, v double")
+    bars = [(None, 9.0), (10, 5.0), (9, 5.0), (10, 3.0), (1, 2.0), (2, None)]
+    report = spark.createDataFrame(bars, "k int, v double")
     assert rows(BarChart("k", "v").points(report, limit=4)) == [("10", 4.0, 2), ("9", 5.0, 1)]
     assert rows(BarChart("k", "v", along_x=True).points(report, limit=3)) == [("1", 2.0, 1), ("9", 5.0, 2)]
 
 
 def test_a_line_has_one_point_per_moment(spark):
-    report = spark.createDataFrame([(at(1), 1.0), (at(0, 5), 2.0), (at(0, 5), 4.0), (at(0), 7.0)], "t timestamp_ntz, v double")
+    values = [(at(1), 1.0), (at(0, 5), 2.0), (at(0, 5), 4.0), (at(0), 7.0)]
+    report = spark.createDataFrame(values, "t timestamp_ntz, v double")
     assert rows(LineChart("t", "v").points(report)) == [(at(0), 7.0, 1), (at(0, 5), 3.0, 2), (at(1), 1.0, 3)]

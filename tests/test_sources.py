@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.schemas import FARE_SCHEMA, LINE_SCHEMA
+from meterline.session import run_together
 from meterline.sources.csv_files import read_csv_folder, read_result, write_result
 from meterline.sources.files import Files
 from meterline.sources.line_archive import parse_lines, read_lines, restore_folder
 from meterline.sources.period_table import PeriodTable
-from meterline.sources.scratch import materialise, shared_folder
+from meterline.sources.scratch import materialise, scratch_scope, shared_folder, temporary_folder
 from meterline.sources.tables import read_table
 from tests.support import at, fares_of, frame, lines_of, record, rows
 
@@ -71,7 +72,11 @@ def test_a_restored_file_has_its_lines_in_order(spark, tmp_path):
 
 @pytest.mark.parametrize("lines_per_part", [1, 3])
 def test_a_file_restored_in_parts_holds_the_same_records(spark, tmp_path, layout, lines_per_part):
-    files = {"late header": ["", "", " ", "", "h", "a,1", "", "", "", "b,2", "c,3"], "_x/y": ["h", "d,4"], "none": ["h"]}
+    files = {
+        "late header": ["", "", " ", "", "h", "a,1", "", "", "", "b,2", "c,3"],
+        "_x/y": ["h", "d,4"],
+        "none": ["h"],
+    }
     restore_folder(frame(spark, lines_of(files), LINE_SCHEMA), str(tmp_path / "files"), lines_per_part)
     assert rows(read_csv_folder(spark, str(tmp_path / "files"), layout), "n") == [(1,), (2,), (3,), (4,)]
 
@@ -130,6 +135,19 @@ def test_temporary_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_what_was_made_inside_it_and_nothing_else(spark):
+    def make() -> Path:
+        return Path(temporary_folder(spark, "test"))
+
+    before = make()
+    with pytest.raises(InterruptedError), scratch_scope():
+        inside = [make(), *run_together(spark, [make, make])]
+        assert all(folder.exists() for folder in inside)
+        raise InterruptedError
+    after = make()
+    assert [folder.exists() for folder in (before, *inside, after)] == [True, False, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,10 +1,13 @@
 """The streaming jobs end with the same tables however their input is ordered, cut into batches and interrupted."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterline.schemas import FARE_SCHEMA, TRIP_SCHEMA
 from meterline.sources.csv_files import watch_csv_folder
+from meterline.sources.scratch import shared_folder
 from meterline.streaming import jobs, sql
 from tests import awkward
 from tests.support import assert_matches_sql, at, csv_text, fail_once, record, rows, write_data_folder
@@ -50,7 +53,10 @@ class Feeds:
 )
 def test_a_batch_that_is_absorbed_but_not_acknowledged_counts_once(spark, tmp_path, monkeypatch, kind, expected):
     # In a CSV file, empty text is null.
-    trips, fares = ([{k: None if v == "" else v for k, v in r.items()} for r in half] for half in awkward.halves(250, 5))
+    trips, fares = (
+        [{name: None if value == "" else value for name, value in fields.items()} for fields in half]
+        for half in awkward.halves(250, 5)
+    )
     feeds = Feeds(spark, kind, tmp_path)
     feeds.deliver(trips=trips[:150], fares=fares[120:])
     doomed = feeds.job()
@@ -83,3 +89,11 @@ def test_a_batch_leaves_the_weeks_that_it_does_not_mention_alone(spark, tmp_path
     before = set(feeds.run().inputFiles())
     feeds.deliver(fares=[record(pickup_datetime=at(7))])
     assert before < set(feeds.run().inputFiles())
+
+
+def test_a_batch_leaves_no_temporary_table_behind(spark, tmp_path):
+    before = set(Path(shared_folder(spark)).iterdir())
+    feeds = Feeds(spark, jobs.RideJoin, tmp_path)
+    feeds.deliver(trips=[record()], fares=[record()])
+    assert feeds.run().count() == 1
+    assert set(Path(shared_folder(spark)).iterdir()) == before
