@@ -6,17 +6,21 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.jobs.fare_table import FareTable
 from meterline.jobs.quarantine import audit_files, quarantine_rejects
 from meterline.jobs.report_run import REPORTS_AT_ONCE, read_deliveries, run_report_job, run_single_report, write_report
 from meterline.jobs.ride_store import RideStore
 from meterline.plans.catalogue import REPORTS
+from meterline.plans.fleet import daily_vendor_summary
 from meterline.registry import named_queries
 from meterline.schemas import FARE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from meterline.session import build_session, run_together
 from meterline.sources.csv_files import read_csv_folder, watch_csv_folder, write_result
+from meterline.sources.files import child
 from meterline.sources.line_archive import parse_lines, read_lines
+from meterline.sources.tables import replace_table
 from meterline.streaming import jobs as streams
 
 Arguments = argparse.Namespace
@@ -61,6 +65,12 @@ def _report_stored(spark: SparkSession, args: Arguments) -> None:
     run_together(spark, [partial(write, report) for report in chosen], REPORTS_AT_ONCE)
 
 
+def _summarise(spark: SparkSession, args: Arguments) -> None:
+    """Replace the dashboard's table of daily figures per vendor, from a ride table."""
+    summary = daily_vendor_summary(RideStore(spark, args.store).read())
+    _show(replace_table(summary, child(args.output, "daily_vendor_summary")).sort(F.desc("date"), "vendor_id"))
+
+
 def _load_rides(spark: SparkSession, args: Arguments) -> None:
     """Replace a ride table with the rides of two CSV folders."""
     RideStore(spark, args.store).load(*read_deliveries(spark, args.trips, args.fares))
@@ -140,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
         group.add_argument("--only", choices=REPORTS, metavar="REPORT", help=f"one of {', '.join(REPORTS)}")
         sub.add_argument("--single-file", action="store_true", help="write each report as one file")
 
+    command("summarise", _summarise, "store", "output")
     command("load-rides", _load_rides, "trips", "fares", "store")
     merge = command("merge-rides", _merge_rides, "trips", "fares", "store")
     merge.add_argument("--delivery", required=True, help="label for the rides that this merge adds")

@@ -7,6 +7,7 @@ from meterline.functions.clock import MINUTE
 from meterline.functions.measures import itemised_total, rate_class, speed_mph
 from meterline.functions.numbers import clamp, is_finite
 from meterline.functions.rules import anomaly_rules, any_of
+from meterline.operators.sketches import approx_quantiles
 from meterline.schemas import RIDE_KEY
 from meterline.sources.scratch import materialise
 
@@ -14,6 +15,7 @@ from meterline.sources.scratch import materialise
 _TAILS = (0.05, 0.95)
 _TAIL_DEVIATIONS = 1.645
 _MAX_DEVIATION = 1e6
+_RANK_ERROR = 0.005
 _PEERS = ("length_class", "rate_class")
 _SHOWN = (*RIDE_KEY, "trip_time_in_secs", "trip_distance", "total_amount")
 
@@ -56,12 +58,10 @@ def learn_norms(described: DataFrame, min_peers: int = 30) -> DataFrame:
     classes make at most 36 rows.
     """
     traits = _traits()
-
-    def quantiles(name: str) -> Column:
-        return F.percentile_approx(F.when(is_finite(F.col(name)), F.col(name)), [_TAILS[0], 0.5, _TAILS[1]], 200)
-
-    classes = described.groupBy(*_PEERS)
-    learned = classes.agg(F.count("*").alias("peers"), F.struct(*(quantiles(n).alias(n) for n in traits)).alias("norm"))
+    finite = described.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in traits})
+    found = approx_quantiles(finite, list(traits), [_TAILS[0], 0.5, _TAILS[1]], by=_PEERS, rank_error=_RANK_ERROR)
+    by_trait = F.map_from_entries(F.collect_list(F.struct("measure", "quantiles")))
+    learned = found.groupBy(*_PEERS).agg(F.max("rows").alias("peers"), by_trait.alias("norm"))
     largest_first = [F.desc("peers"), *_PEERS]
     enough = F.when(F.col("peers") >= min_peers, F.col("norm"))
     norm = F.coalesce(

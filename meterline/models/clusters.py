@@ -4,11 +4,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.geo import SERVICE_AREA, Area
 from meterline.functions.measures import paid_by_card, pickup_date, pickup_hour
 from meterline.functions.numbers import is_finite
 from meterline.functions.rules import trip_rules
 from meterline.operators.kmeans import kmeans, nearest_centre
-from meterline.plans.fleet import SERVICE_AREA, Area
 from meterline.plans.rides import clean
 from meterline.sources.scratch import materialise
 

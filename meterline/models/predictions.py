@@ -30,8 +30,9 @@ _CODE_VALUES = 251
 
 def split_by_date(records: DataFrame, held_out_days: int) -> tuple[DataFrame, DataFrame]:
     """The history, and the records of the latest pickup date and the dates before it, `held_out_days` in all."""
-    records = materialise(records.where(filled("pickup_datetime")))
-    last_of_history = records.agg(F.date_sub(F.max(pickup_date()), held_out_days)).scalar()
+    # As a literal, the date reaches the scans, so that each part reads and shuffles only its own records.
+    (latest,) = records.agg(F.max(pickup_date()).cast("string")).first()
+    last_of_history = F.date_sub(F.lit(latest).cast("date"), held_out_days)
     return records.where(pickup_date() <= last_of_history), records.where(pickup_date() > last_of_history)
 
 
@@ -102,7 +103,7 @@ def untipped_ride_prediction(rides: DataFrame, held_out_days: int = 14) -> DataF
     }
     categories = {"payment": payment, **{name: F.concat_ws(":", payment, x) for name, x in circumstances.items()}}
     known = rides.where(filled("tip_amount")).select(*RIDE_KEY, "payment_type", "trip_distance", "tip_amount")
-    history, recent = split_by_date(known, held_out_days)
+    history, recent = split_by_date(materialise(known), held_out_days)
     model = AdditiveModel.fit(history, untipped().cast("double"), categories)
     probability = clamp(F.col("prediction"), 0.0, 1.0)
     return model.predict(recent).select(
@@ -110,6 +111,22 @@ def untipped_ride_prediction(rides: DataFrame, held_out_days: int = 14) -> DataF
     )
 
 
+def untipped_excess_by_driver(predicted: DataFrame) -> DataFrame:
+    """Per licence in an `untipped_ride_prediction`, its `untipped` rides beside the `expected` number.
+
+    A plain count mostly shows who takes cash. `surprise` is the excess in standard deviations; above 3 it is
+    hardly chance. One is added to the variance, so that a single unlikely ride makes nobody stand out.
+    """
+    chance = F.col("probability")
+    actual, expected = F.count_if("untipped"), F.sum(chance)
+    return predicted.groupBy("hack_license").agg(
+        F.count("*").alias("rides"),
+        actual.alias("untipped"),
+        expected.alias("expected"),
+        ((actual - expected) / F.sqrt(F.sum(chance * (1 - chance)) + 1)).alias("surprise"),
+    )
+
+
 def _hashed_code(column: str) -> Column:
     return F.pmod(F.xxhash64(F.upper(F.trim(column))), F.lit(_CODE_VALUES))
 

@@ -12,6 +12,11 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.fare_tariff_fit(trip_fares(spark, data_dir))
 
 
+def vehicle_tariff_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each vehicle's meter charged, beside what the fitted tariffs expect."""
+    return tariffs.vehicle_tariff_deviation(trip_fares(spark, data_dir))
+
+
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty centres around which pickups gather."""
     return clusters.pickup_hotspots(read_table(spark, data_dir, "trips"))
@@ -32,6 +37,11 @@ def untipped_ride_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.untipped_ride_prediction(trip_fares(spark, data_dir))
 
 
+def untipped_excess_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each licence's untipped rides of the last two weeks, beside the number to be expected."""
+    return predictions.untipped_excess_by_driver(untipped_ride_prediction(spark, data_dir))
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's trips per hour, beside a forecast made a week ahead."""
     return predictions.hourly_demand_forecast(trips_clean(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The one model with an exact answer, restated in plain DuckDB SQL: partial regressions and actual residuals."""
+"""The models with an exact answer, restated in plain DuckDB SQL: partial regressions and actual residuals."""
 
 from meterline.plans.sql import RIDES
 
@@ -22,3 +22,11 @@ fit AS (
 SELECT rate_code, rides,
        {", ".join(f"if(abs({x}) < 0.001, 0, {x}) AS {x}" for x in ("base_fare", "per_mile", "per_minute", "rmse"))}
 FROM fit"""
+
+VEHICLE_TARIFF_DEVIATION = f"""
+SELECT medallion, count(*) AS rides, sum(fare_amount) AS charged,
+       sum(base_fare + per_mile * trip_distance + per_minute * trip_time_in_secs / 60) AS expected,
+       (charged - expected) / count(*) AS excess_per_ride
+FROM {RIDES} r JOIN ({FARE_TARIFF_FIT}) t USING (rate_code)
+WHERE rate_code IN (1, 3, 4) AND base_fare IS NOT NULL AND fare_amount IS NOT NULL AND trip_distance < 30
+GROUP BY medallion"""

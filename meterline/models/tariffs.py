@@ -1,10 +1,16 @@
-"""Each rate code's tariff, recovered from what was charged."""
+"""Each rate code's tariff, recovered from what was charged, and the meters that stray from it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import MINUTE
 from meterline.functions.rules import filled
+from meterline.sources.scratch import materialise
+
+# The rate codes whose price comes from the meter; the others are flat or agreed.
+METERED_RATE_CODES = (1, 3, 4)
 
 # Below this, 1 - r² between distance and duration is rounding noise, and their prices cannot be told apart.
 _COLLINEAR = 1e-12
@@ -20,7 +26,7 @@ def fare_tariff_fit(rides: DataFrame, min_rides: int = 30, under_miles: float =
     """
     terms = {"m": F.col("trip_distance"), "t": F.col("trip_time_in_secs") / MINUTE, "f": F.col("fare_amount")}
     moments = (
-        rides.where(filled("rate_code", "fare_amount") & (F.col("trip_distance") < under_miles))
+        rides.where(_shows_tariff(under_miles))
         .groupBy("rate_code")
         .agg(
             F.count("*").alias("rides"),
@@ -41,5 +47,34 @@ def fare_tariff_fit(rides: DataFrame, min_rides: int = 30, under_miles: float =
     return moments.select("rate_code", "rides", *(_without_noise(value).alias(name) for name, value in fit.items()))
 
 
+def vehicle_tariff_deviation(
+    rides: DataFrame, rate_codes: Sequence[int] = METERED_RATE_CODES, min_rides: int = 30, under_miles: float = 30
+) -> DataFrame:
+    """Per vehicle, the fares `charged` for its metered rides beside those `expected` from the fleet's fitted tariffs.
+
+    A meter that runs fast shows as a high `excess_per_ride`. Rides of a rate code without a fit are left out.
+    """
+    metered = rides.where(_shows_tariff(under_miles) & F.col("rate_code").isin(*rate_codes))
+    metered = materialise(metered.select("medallion", "rate_code", "trip_distance", "trip_time_in_secs", "fare_amount"))
+    tariffs = fare_tariff_fit(metered, min_rides, under_miles).where(filled("base_fare"))
+    minutes = F.col("trip_time_in_secs") / MINUTE
+    price = F.col("base_fare") + F.col("per_mile") * F.col("trip_distance") + F.col("per_minute") * minutes
+    # There is at most one tariff for each of the given rate codes.
+    return (
+        metered.join(F.broadcast(tariffs), "rate_code")
+        .groupBy("medallion")
+        .agg(
+            F.count("*").alias("rides"),
+            F.sum("fare_amount").alias("charged"),
+            F.sum(price).alias("expected"),
+            F.mean(F.col("fare_amount") - price).alias("excess_per_ride"),
+        )
+    )
+
+
+def _shows_tariff(under_miles: float) -> Column:
+    return filled("rate_code", "fare_amount") & (F.col("trip_distance") < under_miles)
+
+
 def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)

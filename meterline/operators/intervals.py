@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, HOUR, MINUTE, second_number, seconds, slot_number, slot_start
@@ -34,21 +34,54 @@ def daily_coverage(df: DataFrame, *, by: Sequence[str], start: str, length_secs:
     Intervals are cut at midnight, and those that start in the same second are merged before the window, which
     so holds at most 86,400 rows.
     """
-    first, last, day = F.col("_from"), F.col("_to"), F.col("_day")
-    pieces = (
-        df.select(*by, second_number(F.col(start)).alias("_from"), length_secs)
-        .withColumn("_to", first + F.col(length_secs))
-        .withColumn("_day", F.explode(F.sequence(F.floor(first / DAY), F.floor((last - 1) / DAY))))
-        .groupBy(*by, "_day", F.greatest(first, day * DAY).alias("_from"))
-        .agg(F.max(F.least(last, (day + 1) * DAY)).alias("_to"), F.count("*").alias("_intervals"))
-    )
-    earlier = Window.partitionBy(*by, "_day").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    first, last = F.col("_from"), F.col("_to")
+    earlier = Window.partitionBy(*by, "_slot").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
     newly_covered = F.greatest(last - F.greatest(first, F.max(last).over(earlier)), F.lit(0))
     return (
-        pieces.withColumn("_new", newly_covered)
-        .groupBy(*by, "_day")
+        _cut_into_slots(df, by, start, length_secs, DAY)
+        .groupBy(*by, "_slot", "_from")
+        .agg(F.max(last).alias("_to"), F.count("*").alias("_intervals"))
+        .withColumn("_new", newly_covered)
+        .groupBy(*by, "_slot")
         .agg(F.sum("_intervals").alias("intervals"), F.sum("_new").alias("covered_secs"))
-        .select(*by, F.to_date(slot_start(day, DAY)).alias("date"), "intervals", "covered_secs")
+        .select(*by, F.to_date(slot_start(F.col("_slot"), DAY)).alias("date"), "intervals", "covered_secs")
+    )
+
+
+def hourly_load(df: DataFrame, *, by: Sequence[str] = (), start: str, length_secs: str) -> DataFrame:
+    """Per group and clock `hour`, the `intervals` that touch it and how many are open at once: `avg_load` over the
+    hour, and `peak_load`, which is first reached at `peak_at`.
+
+    Intervals are cut at the full hour, and their beginnings and ends are netted per second before the window,
+    which so holds at most 3,601 rows.
+    """
+    steps = F.stack(F.lit(2), F.col("_from"), F.lit(1), F.col("_to"), F.lit(-1))
+    secs_left = (F.col("_slot") + 1) * HOUR - F.col("_second")
+    return (
+        _cut_into_slots(df, by, start, length_secs, HOUR)
+        .select(*by, "_slot", steps.alias("_second", "_step"))
+        .groupBy(*by, "_slot", "_second")
+        .agg(F.sum("_step").alias("_change"), F.count_if(F.col("_step") > 0).alias("_begun"))
+        .withColumn("_load", F.sum("_change").over(Window.partitionBy(*by, "_slot").orderBy("_second")))
+        .groupBy(*by, "_slot")
+        .agg(
+            F.sum("_begun").alias("intervals"),
+            (F.sum(F.col("_change") * secs_left) / HOUR).alias("avg_load"),
+            F.max("_load").alias("peak_load"),
+            slot_start(F.min_by("_second", F.struct(-F.col("_load"), "_second")), 1).alias("peak_at"),
+        )
+        .select(*by, slot_start(F.col("_slot"), HOUR).alias("hour"), "intervals", "avg_load", "peak_load", "peak_at")
+    )
+
+
+def _cut_into_slots(df: DataFrame, by: Sequence[str], start: str, length_secs: str, slot_secs: int) -> DataFrame:
+    """One row for each `_slot` that an interval reaches, with the seconds `_from` and `_to` which it lasts there."""
+    first, last, slot = F.col("_from"), F.col("_to"), F.col("_slot")
+    return (
+        df.select(*by, second_number(F.col(start)).alias("_from"), length_secs)
+        .withColumn("_to", first + F.col(length_secs))
+        .withColumn("_slot", F.explode(F.sequence(F.floor(first / slot_secs), F.floor((last - 1) / slot_secs))))
+        .withColumns({"_from": F.greatest(first, slot * slot_secs), "_to": F.least(last, (slot + 1) * slot_secs)})
     )
 
 
@@ -88,34 +121,3 @@ def flag_overlaps(
             (F.count_if("_overlaps") > 0).alias("overlaps"),
         )
     )
-
-
-def match_nearest(
-    df: DataFrame, *, by: Sequence[str], time: str, is_candidate: Column, value: str, within_secs: int
-) -> DataFrame:
-    """For each row that is no candidate, the group's candidate nearest in time, the earlier one on a tie.
-
-    Adds `match_time` and `match_value`, null if no candidate lies within `within_secs`. One task sees about an
-    hour of one group; a candidate near the edge of its hour is offered to the neighbouring hour too.
-    """
-    slice_secs = max(HOUR, 2 * within_secs)
-    reach = seconds(F.when(is_candidate, within_secs).otherwise(0))
-    slices = F.sequence(slot_number(F.col(time) - reach, slice_secs), slot_number(F.col(time) + reach, slice_secs))
-    offer = F.when(is_candidate, F.struct(F.col(time).alias("time"), F.col(value).alias("value")))
-
-    def closest(direction: Column) -> Column:
-        passed = Window.partitionBy(*by, "_slice").orderBy(direction, F.col("_offer").isNull())
-        return F.last("_offer", ignorenulls=True).over(passed.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    def distance(side: str) -> Column:
-        return F.abs(F.col(side)["time"] - F.col(time))
-
-    take_before = distance("_before") <= F.least(distance("_after"), seconds(within_secs))
-    match = F.when(take_before, F.col("_before")).when(distance("_after") <= seconds(within_secs), F.col("_after"))
-    return (
-        df.withColumn("_offer", offer)
-        .withColumn("_slice", F.explode(slices))
-        .withColumns({"_before": closest(F.asc(time)), "_after": closest(F.desc(time))})
-        .where(F.col("_offer").isNull())
-        .select(*df.columns, match["time"].alias("match_time"), match["value"].alias("match_value"))
-    )

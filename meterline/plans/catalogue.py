@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from meterline.plans import reports
 from meterline.plans.charts import BarChart, LineChart, number_moments, stack_charts
+from meterline.schemas import RIDE_KEY
 from meterline.sources.scratch import materialise
 
+# The ride columns that the reports behind the line charts and behind the bar charts read.
+_LINE_CHART_INPUT = (*RIDE_KEY, "payment_type", "total_amount")
+_BAR_CHART_INPUT = (*_LINE_CHART_INPUT, "passenger_count", "trip_distance", "tip_amount", "tolls_amount")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -62,13 +67,15 @@ REPORTS: dict[str, Report] = {
 
 
 def bar_chart_points(rides: DataFrame) -> DataFrame:
-    """The bars of all bar charts. Nine reports read `rides`, so pass a stored table."""
+    """The bars of all bar charts. What their nine reports need of `rides` is computed once."""
+    rides = materialise(rides.select(*_BAR_CHART_INPUT))
     charted = (report for report in REPORTS.values() if isinstance(report.chart, BarChart))
     return stack_charts({report.name: report.chart.points(report.build(rides)) for report in charted})
 
 
 def line_chart_points(rides: DataFrame) -> DataFrame:
-    """The points of all line charts. Four reports read `rides`, so pass a stored table."""
+    """The points of all line charts. What their four reports need of `rides` is computed once."""
+    rides = materialise(rides.select(*_LINE_CHART_INPUT))
     charted = (report for report in REPORTS.values() if isinstance(report.chart, LineChart))
     moments = stack_charts({report.name: report.chart.moments(report.build(rides)) for report in charted})
     return number_moments(materialise(moments), "chart")

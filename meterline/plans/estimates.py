@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import distance_band, pickup_date, pickup_hour, speed_mph, untipped
+from meterline.operators.sketches import approx_quantiles, group_in_parts
 from meterline.plans.rides import make_rides
 from meterline.schemas import RIDE_KEY
 from meterline.sources.tables import trim_column_names
 
 _WEEK_DAYS = 7
-_SKETCH_MERGERS = 256
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -22,10 +22,11 @@ def approx_active_fleet(rides: DataFrame, lg_buckets: int = 15) -> DataFrame:
     """
     ids = {"drivers": "hack_license", "vehicles": "medallion"}
     # The sketch skips empty text, which is an id like any other here; its hash is not skipped.
-    days = rides.groupBy(pickup_date().alias("day")).agg(
+    parts = group_in_parts(rides, pickup_date().alias("day")).agg(
         F.count("*").alias("rides"),
         *(F.hll_sketch_agg(F.xxhash64(column), lg_buckets).alias(name) for name, column in ids.items()),
     )
+    days = parts.groupBy("day").agg(F.sum("rides").alias("rides"), *(F.hll_union_agg(name).alias(name) for name in ids))
     same_day = F.col("age") == 0
     return (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_DAYS - 1))))
@@ -44,34 +45,23 @@ def approx_ride_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFr
 
     Each estimate is a value whose rank is off by at most `rank_error` of the group's rides.
     """
-    measures = {
-        "total_amount": F.col("total_amount"),
-        "trip_time_in_secs": F.col("trip_time_in_secs").cast("double"),
-        "speed_mph": speed_mph(),
-    }
-    accuracy, shares = math.ceil(1 / rank_error), list(_QUANTILES.values())
-    groups = rides.groupBy(distance_band().alias("dist_cat"), pickup_hour().alias("hour")).agg(
-        F.count("*").alias("rides"),
-        *(F.percentile_approx(value, shares, accuracy).alias(name) for name, value in measures.items()),
-    )
-    by_measure = groups.unpivot(["dist_cat", "hour", "rides"], list(measures), "measure", "found")
-    quantiles = (F.col("found")[place].alias(name) for place, name in enumerate(_QUANTILES))
-    return by_measure.select("dist_cat", "hour", "measure", "rides", *quantiles)
+    described = rides.withColumns({"dist_cat": distance_band(), "hour": pickup_hour(), "speed_mph": speed_mph()})
+    measures, shares = ["total_amount", "trip_time_in_secs", "speed_mph"], list(_QUANTILES.values())
+    found = approx_quantiles(described, measures, shares, by=["dist_cat", "hour"], rank_error=rank_error)
+    quantiles = (F.col("quantiles")[place].alias(name) for place, name in enumerate(_QUANTILES))
+    return found.select("dist_cat", "hour", "measure", F.col("rows").alias("rides"), *quantiles)
 
 
 def approx_frequent_untipped_drivers(rides: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:
     """The licences with at least `share` of all untipped rides; a count is too high by at most `error` of them.
 
-    Each task sends on a frequent-items sketch of fixed size instead of a count for every licence. The sketches
-    are merged in two steps, so that no task receives those of the whole cluster.
+    Each task sends on a frequent-items sketch of fixed size instead of a count for every licence.
     """
     # The sketch overestimates by at most 3.5 / capacity of all rows.
     capacity = F.lit(math.ceil(3.5 / error))
     most_reported = F.lit(math.ceil(1 / (share - error)))
     merged = (
-        rides.where(untipped())
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
+        group_in_parts(rides.where(untipped()))
         .agg(
             F.count("*").alias("rides"),
             F.call_function("approx_top_k_accumulate", F.col("hack_license"), capacity).alias("sketch"),

@@ -13,11 +13,9 @@ from meterline.operators.joins import union_all
 from meterline.operators.series import fill_hours
 from meterline.plans.reports import hourly_counts
 from meterline.plans.rides import clean
-from meterline.schemas import RIDE_KEY
+from meterline.schemas import ID_COLUMNS, RIDE_KEY
 from meterline.sources.tables import trim_column_names
 
-ID_COLUMNS = ("medallion", "hack_license", "vendor_id")
-
 
 def daily_net_revenue(fares: DataFrame) -> DataFrame:
     """Per pickup date of raw fares: what was `charged`, what was `refunded`, and the `net_revenue`.

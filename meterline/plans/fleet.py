@@ -1,15 +1,13 @@
 """Views of the whole fleet: vendors, vehicles, routes and revenue."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import DAY, HOUR
+from meterline.functions.clock import HOUR
+from meterline.functions.geo import CELLS_PER_DEGREE, SERVICE_AREA, Area, cell_number
 from meterline.functions.measures import cost_per_mile, distance_band, paid_by_card, pickup_date, pickup_hour, ride_end
 from meterline.functions.rules import filled, trip_rules
 from meterline.operators.components import smallest_connected
-from meterline.operators.intervals import daily_coverage
 from meterline.operators.ranking import top_rows
 from meterline.operators.series import fill_hours, previous
 from meterline.operators.trimming import trim_outliers
@@ -17,24 +15,6 @@ from meterline.plans.reports import hourly_counts, revenue_and_tip, smooth_hourl
 from meterline.plans.rides import clean
 from meterline.sources.scratch import materialise
 
-
-@dataclass(frozen=True)
-class Area:
-    """A box on the map, in degrees, edges included. The default is the fleet's service area."""
-
-    west: float = -74.5
-    east: float = -73.5
-    south: float = 40.3
-    north: float = 41.2
-
-    def holds(self, end: str) -> Column:
-        """Whether a trip's 'pickup' or 'dropoff' lies in the box."""
-        longitude, latitude = F.col(f"{end}_longitude"), F.col(f"{end}_latitude")
-        return longitude.between(self.west, self.east) & latitude.between(self.south, self.north)
-
-
-SERVICE_AREA = Area()
-
 # The cell numbers that make up a route, and the coordinates they come from.
 _ROUTE = {
     "from_x": "pickup_longitude",
@@ -44,15 +24,37 @@ _ROUTE = {
 }
 
 
-def daily_vendor_summary(rides: DataFrame) -> DataFrame:
-    """The table behind the dashboard: volume, revenue, card share and active fleet per date and vendor."""
-    days = rides.groupBy(pickup_date().alias("date"), "vendor_id").agg(
+def _takings() -> list[Column]:
+    """Aggregates of rides that can be summed further."""
+    return [
         F.count("*").alias("rides"),
         F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("tips"),
+        F.count("tip_amount").alias("tip_records"),
+    ]
+
+
+def _mean_tip() -> Column:
+    """The mean recorded tip over rows of `_takings`."""
+    return F.try_divide(F.sum("tips"), F.sum("tip_records"))
+
+
+def daily_vendor_summary(rides: DataFrame) -> DataFrame:
+    """The table behind the dashboard: volume, revenue, card share and active fleet per date and vendor."""
+    # Two distinct counts triple their input, so they get a row per licence and vehicle and not one per ride.
+    crews = rides.groupBy(pickup_date().alias("date"), "vendor_id", "hack_license", "medallion").agg(
+        *_takings(),
         F.sum("trip_distance").alias("miles"),
-        F.mean("trip_time_in_secs").alias("avg_secs"),
-        F.mean("tip_amount").alias("avg_tip"),
-        (F.count_if(paid_by_card()) / F.count("*") * 100).alias("crd_percent"),
+        F.sum("trip_time_in_secs").alias("secs"),
+        F.count_if(paid_by_card()).alias("card_rides"),
+    )
+    days = crews.groupBy("date", "vendor_id").agg(
+        F.sum("rides").alias("rides"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("miles").alias("miles"),
+        (F.sum("secs") / F.sum("rides")).alias("avg_secs"),
+        _mean_tip().alias("avg_tip"),
+        (F.sum("card_rides") / F.sum("rides") * 100).alias("crd_percent"),
         F.count_distinct("hack_license").alias("drivers"),
         F.count_distinct("medallion").alias("vehicles"),
     )
@@ -72,23 +74,14 @@ def revenue_subtotals(rides: DataFrame) -> DataFrame:
     """
     keys = ["vendor_id", "payment_type", "dist_cat"]
     # The cube multiplies its input by eight, so it gets the finest totals and not the rides.
-    finest = (
-        rides.withColumn("dist_cat", distance_band())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("rides"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.sum("tip_amount").alias("tips"),
-            F.count("tip_amount").alias("tip_records"),
-        )
-    )
+    finest = rides.withColumn("dist_cat", distance_band()).groupBy(*keys).agg(*_takings())
     return (
         finest.cube(*keys)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.sum("rides").alias("rides"),
-            F.sum("total_revenue").alias("total_revenue"),
-            F.try_divide(F.sum("tips"), F.sum("tip_records")).alias("avg_tip"),
+            F.sum("revenue").alias("total_revenue"),
+            _mean_tip().alias("avg_tip"),
         )
         .select("level", *keys, "rides", "total_revenue", "avg_tip")
     )
@@ -107,19 +100,9 @@ def trimmed_cost_per_mile(rides: DataFrame, deviations: float = 3.0) -> DataFram
     )
 
 
-def vehicle_daily_utilisation(clean_trips: DataFrame) -> DataFrame:
-    """How much of each date every vehicle carried passengers. Overlaps count once; midnight splits a trip."""
-    trips = clean_trips.where(filled("medallion", "pickup_datetime"))
-    return (
-        daily_coverage(trips, by=["medallion"], start="pickup_datetime", length_secs="trip_time_in_secs")
-        .withColumnsRenamed({"intervals": "trips", "covered_secs": "occupied_secs"})
-        .withColumn("occupied_percent", 100 * F.col("occupied_secs") / DAY)
-    )
-
-
-def mapped_trips(trips: DataFrame, cells_per_degree: int = 100, area: Area = SERVICE_AREA) -> DataFrame:
+def mapped_trips(trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, area: Area = SERVICE_AREA) -> DataFrame:
     """The distinct valid raw trips with a time and both ends in `area`, with the map cells that they connect."""
-    cells = {cell: F.floor(F.col(degrees) * cells_per_degree).cast("int") for cell, degrees in _ROUTE.items()}
+    cells = {cell: cell_number(F.col(degrees), cells_per_degree) for cell, degrees in _ROUTE.items()}
     located = filled("pickup_datetime") & area.holds("pickup") & area.holds("dropoff")
     return clean(trips, trip_rules()).where(located).withColumns(cells)
 

@@ -19,9 +19,10 @@ from meterline.functions.rules import (
     names_that_hold,
     trip_rules,
 )
-from meterline.operators.intervals import match_nearest
+from meterline.functions.text import standard_spelling
+from meterline.operators.nearest import match_nearest
 from meterline.plans.rides import clean_fares, clean_trips, valid_trips
-from meterline.schemas import RIDE_KEY, UNUSED_TRIP_COLUMNS
+from meterline.schemas import ID_COLUMNS, RIDE_KEY, UNUSED_TRIP_COLUMNS
 from meterline.sources.csv_files import LINE_FORMAT
 from meterline.sources.tables import trim_column_names
 
@@ -115,7 +116,7 @@ def near_time_fare_match(trips: DataFrame, fares: DataFrame, within_secs: int =
     orphans = _key_counts(valid_trips(trips), clean_fares(fares)).where(filled(*RIDE_KEY) & (_pairs() == 0))
     matches = match_nearest(
         orphans,
-        by=[name for name in RIDE_KEY if name != "pickup_datetime"],
+        by=ID_COLUMNS,
         time="pickup_datetime",
         is_candidate=F.col("fare_rows") > 0,
         value="fare_total",
@@ -126,6 +127,53 @@ def near_time_fare_match(trips: DataFrame, fares: DataFrame, within_secs: int =
     )
 
 
+def unmatched_fare_causes(trips: DataFrame, fares: DataFrame, within_secs: int = 120) -> DataFrame:
+    """The clean `fares` that the join loses and their `revenue`, per vendor in its standard spelling and `cause`.
+
+    The first cause that applies counts:
+
+    * incomplete_key: the fare's key holds a null;
+    * rejected_trip: its trip arrived but did not pass cleaning;
+    * misspelt_id: a trip without a fare has the same key, but for case, padding or character width;
+    * clock_offset: such a trip began at most `within_secs` earlier or later;
+    * missing_trip: there is no trace of its trip.
+    """
+    fares, is_valid = clean_fares(fares), all_of(trip_rules().values())
+    keys = (
+        trim_column_names(trips)
+        .select(*RIDE_KEY, is_valid.eqNullSafe(True).alias("is_valid"))
+        .unionByName(fares.select(*RIDE_KEY, "total_amount"), allowMissingColumns=True)
+        .where(filled(*RIDE_KEY))
+        .groupBy(*RIDE_KEY)
+        .agg(
+            F.count("is_valid").alias("trips"),
+            (F.count_if("is_valid") > 0).alias("has_valid_trip"),
+            F.count("total_amount").alias("fares"),
+            F.sum("total_amount").alias("revenue"),
+        )
+    )
+    orphans = keys.where(F.col("has_valid_trip") != (F.col("fares") > 0))
+    traced = match_nearest(
+        orphans.withColumns({name: standard_spelling(F.col(name)) for name in ID_COLUMNS}),
+        by=ID_COLUMNS,
+        time="pickup_datetime",
+        is_candidate=F.col("has_valid_trip"),
+        value="trips",
+        within_secs=within_secs,
+    )
+    cause = (
+        F.when(F.col("trips") > 0, "rejected_trip")
+        .when(F.col("match_time") == F.col("pickup_datetime"), "misspelt_id")
+        .when(filled("match_time"), "clock_offset")
+        .otherwise("missing_trip")
+    )
+    incomplete = fares.where(~filled(*RIDE_KEY)).select(
+        standard_spelling(F.col("vendor_id")), F.lit("incomplete_key"), F.lit(1), "total_amount"
+    )
+    lost = traced.select("vendor_id", cause.alias("cause"), "fares", "revenue").union(incomplete)
+    return lost.groupBy("vendor_id", "cause").agg(*(F.sum(name).alias(name) for name in ("fares", "revenue")))
+
+
 def meter_consistency_audit(rides: DataFrame, money_slack: float = 0.005, time_slack_secs: int = 60) -> DataFrame:
     """Per vehicle, the rides whose total is not the sum of its parts or whose duration contradicts the clock.
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import catalogue, drivers, estimates, feeds, fleet, quality, reports
+from meterline.plans import catalogue, drivers, estimates, feeds, fleet, quality, reports, vehicles
 from meterline.plans.rides import clean_fares, clean_trips, make_rides
-from meterline.sources.scratch import materialise
 from meterline.sources.tables import read_halves, read_table
 
 
@@ -145,12 +144,12 @@ def rising_earners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the nine bar charts, at most 20 for each."""
-    return catalogue.bar_chart_points(materialise(trip_fares(spark, data_dir)))
+    return catalogue.bar_chart_points(trip_fares(spark, data_dir))
 
 
 def line_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the four line charts."""
-    return catalogue.line_chart_points(materialise(trip_fares(spark, data_dir)))
+    return catalogue.line_chart_points(trip_fares(spark, data_dir))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +172,11 @@ def near_time_fare_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.near_time_fare_match(*read_halves(spark, data_dir))
 
 
+def unmatched_fare_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, why fares find no trip, and the revenue lost to each cause."""
+    return quality.unmatched_fare_causes(*read_halves(spark, data_dir))
+
+
 def meter_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, the rides whose total or duration contradicts the rest of the record."""
     return quality.meter_consistency_audit(trip_fares(spark, data_dir))
@@ -245,7 +249,22 @@ def trimmed_cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each date every vehicle carried passengers."""
-    return fleet.vehicle_daily_utilisation(trips_clean(spark, data_dir))
+    return vehicles.vehicle_daily_utilisation(trips_clean(spark, data_dir))
+
+
+def hourly_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips were under way at once in each hour, on average and at the peak."""
+    return vehicles.hourly_peak_load(trips_clean(spark, data_dir))
+
+
+def wait_for_next_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a vehicle is hired again after a drop-off, per map cell and hour."""
+    return vehicles.wait_for_next_trip(vehicles.empty_legs(read_table(spark, data_dir, "trips")))
+
+
+def impossible_vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop-offs from which a vehicle cannot have reached its next pickup in time."""
+    return vehicles.impossible_vehicle_moves(vehicles.empty_legs(read_table(spark, data_dir, "trips")))
 
 
 def top_routes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from meterline.functions.rules import MAX_TRIP_SECS, Rules, all_of, fare_rules, trip_rules
-from meterline.schemas import RIDE_KEY, UNUSED_TRIP_COLUMNS
+from meterline.schemas import ID_COLUMNS, RIDE_KEY, UNUSED_TRIP_COLUMNS
 from meterline.sources.tables import trim_column_names
 
 
@@ -39,8 +39,7 @@ def join_halves(trips: DataFrame, fares: DataFrame) -> DataFrame:
     The join has a shuffle of its own, apart from cleaning's, so that adaptive execution can split a hot key.
     """
     # The time goes first because a sort-merge join decides most comparisons on its first key.
-    time_first = sorted(RIDE_KEY, key=lambda name: name != "pickup_datetime")
-    joined = trips.join(fares, time_first)
+    joined = trips.join(fares, ["pickup_datetime", *ID_COLUMNS])
     return joined.select(*RIDE_KEY, *joined.columns[len(RIDE_KEY) :])
 
 

@@ -369,21 +369,78 @@ SELECT date, count(*) FILTER (kind = 'charge') AS charges, sum(if(kind = 'charge
        count(*) FILTER (kind = 'stray') AS stray_refunds, charged - refunded AS net_revenue
 FROM payments GROUP BY date"""
 
+
+def _standard_spelling(code: str) -> str:
+    return f"""upper(trim(array_to_string(
+        [CASE WHEN unicode(c) = 160 THEN ' ' WHEN c BETWEEN '！' AND '～' THEN chr(unicode(c) - 65248) ELSE c END
+         FOR c IN string_split({code}, '')], ''), ' '))"""
+
+
 ID_SPELLING_VARIANTS = f"""
 WITH ids AS (UNPIVOT (SELECT {KEY} FROM trips UNION ALL SELECT {KEY} FROM fares)
              ON medallion, hack_license, vendor_id INTO NAME field VALUE spelling),
 uses AS (SELECT field, spelling, count(*) AS records FROM ids GROUP BY ALL),
-spelt AS (
-    SELECT field, spelling,
-           upper(trim(array_to_string(
-               [CASE WHEN unicode(c) = 160 THEN ' ' WHEN c BETWEEN '！' AND '～' THEN chr(unicode(c) - 65248) ELSE c END
-                FOR c IN string_split(spelling, '')], ''), ' ')) AS standard,
-           records
-    FROM uses)
+spelt AS (SELECT field, spelling, {_standard_spelling("spelling")} AS standard, records FROM uses)
 SELECT spelt.*, coalesce(meant.records, 0) AS standard_records
 FROM spelt LEFT JOIN uses meant ON meant.field = spelt.field AND meant.spelling = spelt.standard
 WHERE spelt.spelling <> spelt.standard"""
 
+_STANDARD_IDS = f"[{', '.join(map(_standard_spelling, ('medallion', 'hack_license', 'vendor_id')))}]"
+
+UNMATCHED_FARE_CAUSES = f"""
+WITH lost AS (SELECT *, {_STANDARD_IDS} AS ids FROM ({FARES_CLEAN}) f ANTI JOIN ({TRIPS_CLEAN}) t USING ({KEY})),
+spare AS (SELECT *, {_STANDARD_IDS} AS ids FROM ({TRIPS_CLEAN}) t ANTI JOIN ({FARES_CLEAN}) f USING ({KEY})),
+traced AS (
+    SELECT *, (SELECT min(abs(epoch_us(spare.pickup_datetime) - epoch_us(lost.pickup_datetime))) FROM spare
+               WHERE spare.ids = lost.ids) AS micros_off
+    FROM lost LEFT JOIN (SELECT DISTINCT {KEY}, true AS arrived FROM trips) t USING ({KEY}))
+SELECT ids[3] AS vendor_id,
+       CASE WHEN list_count(ids) < 3 OR pickup_datetime IS NULL THEN 'incomplete_key'
+            WHEN arrived THEN 'rejected_trip' WHEN micros_off = 0 THEN 'misspelt_id'
+            WHEN micros_off <= 120000000 THEN 'clock_offset' ELSE 'missing_trip' END AS cause,
+       count(*) AS fares, sum(total_amount) AS revenue
+FROM traced GROUP BY 1, 2"""
+
+HOURLY_PEAK_LOAD = f"""
+WITH spans AS (SELECT date_trunc('second', pickup_datetime) AS begins, begins + to_seconds(trip_time_in_secs) AS ends
+               FROM ({TRIPS_CLEAN}) WHERE pickup_datetime IS NOT NULL),
+pieces AS (SELECT time_hr, greatest(begins, time_hr) AS moment, least(ends, time_hr + INTERVAL 1 HOUR) AS leaves
+           FROM (SELECT *, unnest(range(date_trunc('hour', begins), ends, INTERVAL 1 HOUR)) AS time_hr FROM spans)),
+totals AS (SELECT time_hr, count(*) AS trips, sum(date_diff('second', moment, leaves)) / 3600 AS avg_load
+           FROM pieces GROUP BY ALL),
+loads AS (SELECT time_hr, moment, count(*) AS under_way
+          FROM (SELECT DISTINCT time_hr, moment FROM pieces) JOIN spans ON begins <= moment AND moment < ends
+          GROUP BY ALL)
+SELECT time_hr, trips, avg_load, under_way AS peak_load, moment AS peak_at FROM totals JOIN loads USING (time_hr)
+QUALIFY row_number() OVER (PARTITION BY time_hr ORDER BY under_way DESC, moment) = 1"""
+
+
+def _stops(end: str, time: str) -> str:
+    return f"""
+    SELECT medallion, {time} AS time, min([{end}_longitude, {end}_latitude])
+           FILTER ({end}_longitude BETWEEN -74.5 AND -73.5 AND {end}_latitude BETWEEN 40.3 AND 41.2) AS place
+    FROM trips WHERE {VALID_TRIP} AND medallion IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL"""
+
+
+_EMPTY_LEGS = f"""
+SELECT d.medallion, d.time AS free_at, d.place[1] AS longitude, d.place[2] AS latitude,
+       CASE WHEN p.time <= d.time + INTERVAL 1 HOUR THEN date_diff('second', d.time, p.time) END AS wait_secs,
+       CASE WHEN wait_secs IS NOT NULL THEN 2 * 3958.8 * asin(sqrt(
+           pow(sin(radians(p.place[2] - latitude) / 2), 2)
+           + cos(radians(latitude)) * cos(radians(p.place[2])) * pow(sin(radians(p.place[1] - longitude) / 2), 2)))
+       END AS empty_miles
+FROM ({_stops("dropoff", RIDE_END)}) d
+ASOF LEFT JOIN ({_stops("pickup", "pickup_datetime")}) p ON d.medallion = p.medallion AND d.time <= p.time
+WHERE d.place IS NOT NULL"""
+
+WAIT_FOR_NEXT_TRIP = f"""
+SELECT CAST(hour(free_at) AS INTEGER) AS hour, CAST(floor(longitude * 100) AS INTEGER) AS x,
+       CAST(floor(latitude * 100) AS INTEGER) AS y, count(*) AS dropoffs, count(wait_secs) AS hired_again,
+       avg(wait_secs) AS avg_wait_secs, avg(empty_miles) AS avg_empty_miles
+FROM ({_EMPTY_LEGS}) GROUP BY ALL"""
+
+IMPOSSIBLE_VEHICLE_MOVES = f"SELECT * FROM ({_EMPTY_LEGS}) WHERE empty_miles > 80 * (wait_secs + 60) / 3600"
+
 VENDOR_FEED_GAPS = f"""
 WITH counts AS (SELECT vendor_id, date_trunc('hour', pickup_datetime) AS time_hr, count(*) AS n FROM ({TRIPS_CLEAN})
                 WHERE vendor_id IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL),

@@ -53,8 +53,11 @@ FARE_SCHEMA = schema_of(
     total_amount=_NUMBER,
 )
 
+# The columns that name a ride's vehicle, licence and terminal vendor.
+ID_COLUMNS = ("medallion", "hack_license", "vendor_id")
+
 # The columns that a trip and its fare share. The key is neither unique nor always filled.
-RIDE_KEY = ("medallion", "hack_license", "vendor_id", "pickup_datetime")
+RIDE_KEY = (*ID_COLUMNS, "pickup_datetime")
 
 # The trip columns that no report reads.
 UNUSED_TRIP_COLUMNS = (

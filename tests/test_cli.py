@@ -41,6 +41,8 @@ def test_ride_table(spark, cli, tmp_path):
     assert rows(stored, "total_amount", "delivery") == [(13.0, None), (20.0, "may")]
     cli("report-stored --store @store --output @out --only distance_band_counts --single-file")
     assert next((tmp_path / "out" / "distance_band_counts").glob("*.csv")).read_text() == "dist_cat,count\nMedium,2\n"
+    cli("summarise --store @store --output @out")
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "daily_vendor_summary")), "rides", "revenue") == [(2, 33.0)]
 
 
 def test_fare_table(spark, cli, tmp_path):

@@ -1,6 +1,6 @@
-"""Refunds, misspelt ids, outages and vehicle flows on hand-made records."""
+"""Refunds, misspelt ids, lost fares, outages and vehicle flows on hand-made records."""
 
-from meterline.plans import feeds, fleet
+from meterline.plans import feeds, fleet, quality
 from meterline.plans.rides import clean_trips
 from tests.support import MONDAY, at, fares_of, record, rows, trips_of
 
@@ -27,6 +27,22 @@ def test_misspelt_ids_are_listed_with_the_id_that_was_meant(spark):
     ]
 
 
+def test_each_lost_fare_gets_the_first_cause_that_applies(spark):
+    def half(medallion, second=0, **changes):
+        return record(medallion=medallion, pickup_datetime=at(seconds=second), **changes)
+
+    trips = [half("OK"), half("BAD", passenger_count=0), half("BAD", 1), half("typo "), half("LATE", -120), half("FAR")]
+    lost = [half(None), half("BAD"), half("TYPO", vendor_id="axm"), half("LATE"), half("FAR", 121), half("OK", 1)]
+    causes = quality.unmatched_fare_causes(trips_of(spark, *trips), fares_of(spark, half("OK"), *lost, *lost))
+    assert rows(causes) == [
+        ("AXM", "clock_offset", 1, 13.0),
+        ("AXM", "incomplete_key", 1, 13.0),
+        ("AXM", "missing_trip", 2, 26.0),
+        ("AXM", "misspelt_id", 1, 13.0),
+        ("AXM", "rejected_trip", 1, 13.0),
+    ]
+
+
 def test_a_silent_day_is_a_gap_but_a_usual_quiet_night_is_not(spark):
     noons = [record(pickup_datetime=at(day, 12, minute)) for day in (0, 1, 3) for minute in range(20)]
     gaps = feeds.vendor_feed_gaps(clean_trips(trips_of(spark, *noons)))

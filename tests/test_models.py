@@ -43,6 +43,18 @@ def test_a_tariff_is_recovered_unless_distance_and_time_cannot_be_told_apart(spa
     assert_same_rows(tariffs.fare_tariff_fit(rides).collect(), expected)
 
 
+def test_a_meter_that_adds_a_dollar_stands_out_and_agreed_prices_do_not_count(spark):
+    def ride(medallion, n, extra, code=1):
+        trip = {"trip_distance": n / 10, "trip_time_in_secs": 60 * (n % 7 + 1)}
+        return record(medallion=medallion, rate_code=code, fare_amount=2.5 + n / 5 + extra, **trip)
+
+    meters = [("a", 0), ("b", 0), ("c", 0), ("fast", 1)]
+    metered = [ride(medallion, n, extra) for medallion, extra in meters for n in range(1, 31)]
+    rides = rides_of(spark, *metered, *(ride("a", n, 90, code=5) for n in range(1, 31)))
+    deviations = rows(tariffs.vehicle_tariff_deviation(rides), "medallion", "rides", "excess_per_ride")
+    assert_same_rows(deviations, [(medallion, 30, extra - 0.25) for medallion, extra in meters])
+
+
 def test_hotspots_are_the_means_of_their_nearest_pickups(spark, folder):
     in_area = "pickup_longitude BETWEEN -74.5 AND -73.5 AND pickup_latitude BETWEEN 40.3 AND 41.2"
     located = f"SELECT DISTINCT * FROM trips WHERE {VALID_TRIP} AND {in_area}"
@@ -144,6 +156,18 @@ def test_a_history_with_one_outcome_predicts_that_outcome(spark, tip):
     assert rows(predictions.untipped_ride_prediction(rides), "probability") == [(float(tip == 0),)]
 
 
+def test_untipped_card_rides_are_a_surprise_and_untipped_cash_rides_are_not(spark):
+    def rides(count, day, licence, payment, tip):
+        return [record(pickup_datetime=at(day), hack_license=licence, payment_type=payment, tip_amount=tip)] * count
+
+    history = rides(45, 0, "ann", "CRD", 2.0) + rides(5, 0, "ann", "CRD", 0.0) + rides(50, 0, "ann", "CSH", 0.0)
+    recent = rides(10, 30, "card", "CRD", 0.0) + rides(40, 30, "cash", "CSH", 0.0) + rides(1, 30, "cash", "CSH", None)
+    predicted = predictions.untipped_ride_prediction(rides_of(spark, *history, *recent))
+    card, cash = rows(predictions.untipped_excess_by_driver(predicted))
+    assert card[1:] == pytest.approx((10, 10, 1, 9 / math.sqrt(1.9)), abs=0.05)
+    assert cash[1:] == pytest.approx((40, 40, 40, 0), abs=0.05)
+
+
 def test_demand_is_forecast_far_better_than_by_the_mean(spark, large_dir):
     hourly = f"SELECT date_trunc('hour', pickup_datetime), count(*) FROM {TIMED_TRIPS} GROUP BY 1"
     hours = dict(exact(large_dir, hourly))

@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.components import smallest_connected
-from meterline.operators.intervals import daily_coverage, flag_overlaps, label_sessions, match_nearest
+from meterline.operators.intervals import daily_coverage, flag_overlaps, hourly_load, label_sessions
 from meterline.operators.kmeans import kmeans
+from meterline.operators.nearest import match_nearest, match_next
 from meterline.operators.ranking import dense_ranks, exact_median, top_distinct
 from meterline.operators.running import running_totals
 from meterline.operators.series import fill_hours
+from meterline.operators.sketches import approx_quantiles
 from meterline.operators.trimming import trim_outliers
 from tests.support import assert_same_rows, at, rows
 
@@ -118,6 +120,18 @@ def test_daily_coverage(spark, pick):
     assert_same_rows(daily_coverage(df, by=["g"], start="start", length_secs="secs").collect(), expected)
 
 
+def test_hourly_load(spark, pick):
+    data, df = intervals(spark, pick, 60, days=2)
+    loads = Counter((group, start + timedelta(seconds=n)) for group, _, start, _, secs in data for n in range(secs))
+    hours = grouped(((g, moment.replace(minute=0, second=0)), (-load, moment)) for (g, moment), load in loads.items())
+    expected = []
+    for (group, hour), moments in hours.items():
+        touching = sum(g == group and s < hour + timedelta(hours=1) and hour < e for g, _, s, e, _ in data)
+        peak, peak_at = min(moments)
+        expected.append((group, hour, touching, -sum(load for load, _ in moments) / 3600, -peak, peak_at))
+    assert_same_rows(hourly_load(df, by=["g"], start="start", length_secs="secs").collect(), expected)
+
+
 @pytest.mark.parametrize("slice_secs", [1800, 86_400])
 def test_flag_overlaps(spark, pick, slice_secs):
     data, df = intervals(spark, pick, 400, days=6)
@@ -147,6 +161,28 @@ def test_match_nearest(spark, pick):
     assert_same_rows(matched.collect(), expected)
 
 
+def test_match_next(spark, pick):
+    data = [(pick.choice(GROUPS), at(minutes=10 * pick.randrange(100)), pick.random() < 0.3, n) for n in range(200)]
+    expected = []
+    for group, time, is_candidate, value in data:
+        offers = [(t, v) for g, t, c, v in data if c and g == group and time <= t <= time + timedelta(minutes=40)]
+        if not is_candidate:
+            expected.append((group, time, False, value, *min(offers, default=(None, None))))
+    df = spark.createDataFrame(data, "g string, t timestamp_ntz, c boolean, v int")
+    matched = match_next(df, by=["g"], time="t", is_candidate=F.col("c"), value="v", within_secs=2400)
+    assert_same_rows(matched.collect(), expected)
+
+
+def test_quantiles_keep_their_error_when_the_parts_differ_in_size_and_range(spark):
+    number, shares = F.col("id"), [0.01, 0.5, 0.9, 0.99]
+    thinning = F.when((number < 20_000) | (number % 10 == 0), number)
+    df = spark.range(0, 60_000, numPartitions=6).select(F.lit(None).cast("string").alias("g"), thinning.alias("v"))
+    (found,) = approx_quantiles(df, ["v"], shares, by=["g"], rank_error=0.005, fan_in=2).collect()
+    values = [*range(20_000), *range(20_000, 60_000, 10)]
+    assert found[:3] == (None, "v", len(values))
+    assert [(values.index(value) + 1) / len(values) for value in found.quantiles] == pytest.approx(shares, abs=0.005)
+
+
 def test_smallest_connected_follows_long_chains_and_hubs(spark):
     pick = random.Random(3)
     shuffled = pick.sample(range(1000, 1100), 100)

@@ -1,5 +1,6 @@
 """The streaming jobs end with the same tables however their input is ordered, cut into batches and interrupted."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,16 @@ from meterline.sources.csv_files import watch_csv_folder
 from meterline.sources.scratch import shared_folder
 from meterline.streaming import jobs, sql
 from tests import awkward
-from tests.support import assert_matches_sql, at, csv_text, fail_once, record, rows, write_data_folder
+from tests.support import (
+    assert_matches_sql,
+    at,
+    checks_in_advance,
+    csv_text,
+    fail_once,
+    record,
+    rows,
+    write_data_folder,
+)
 
 SCHEMAS = {"trips": TRIP_SCHEMA, "fares": FARE_SCHEMA}
 
@@ -38,6 +48,31 @@ class Feeds:
         return job.result()
 
 
+def interrupt_and_compare(spark, parent: Path, kind, expected: str) -> None:
+    # In a CSV file, empty text is null.
+    trips, fares = (
+        [{name: None if value == "" else value for name, value in fields.items()} for fields in half]
+        for half in awkward.halves(250, 5)
+    )
+    folder = parent / kind.__name__
+    folder.mkdir()
+    feeds = Feeds(spark, kind, folder)
+    feeds.deliver(trips=trips[:150], fares=fares[120:])
+    doomed = feeds.job()
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        fail_once(monkeypatch, doomed, "absorb", after=lambda absorb, *batch: absorb(*batch))
+        feeds.run(doomed)
+    feeds.deliver(trips=trips[100:], fares=fares[:160])
+    assert_matches_sql(feeds.run(), expected, write_data_folder(folder, trips=trips, fares=fares))
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    check = partial(interrupt_and_compare, spark, tmp_path_factory.mktemp("streams"))
+    with checks_in_advance(request, test_a_batch_that_is_absorbed_but_not_acknowledged_counts_once, check) as outcome:
+        yield outcome
+
+
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
@@ -51,20 +86,8 @@ class Feeds:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_batch_that_is_absorbed_but_not_acknowledged_counts_once(spark, tmp_path, monkeypatch, kind, expected):
-    # In a CSV file, empty text is null.
-    trips, fares = (
-        [{name: None if value == "" else value for name, value in fields.items()} for fields in half]
-        for half in awkward.halves(250, 5)
-    )
-    feeds = Feeds(spark, kind, tmp_path)
-    feeds.deliver(trips=trips[:150], fares=fares[120:])
-    doomed = feeds.job()
-    fail_once(monkeypatch, doomed, "absorb", after=lambda absorb, *batch: absorb(*batch))
-    with pytest.raises(StreamingQueryException):
-        feeds.run(doomed)
-    feeds.deliver(trips=trips[100:], fares=fares[:160])
-    assert_matches_sql(feeds.run(), expected, write_data_folder(tmp_path, trips=trips, fares=fares))
+def test_a_batch_that_is_absorbed_but_not_acknowledged_counts_once(interrupted_runs, kind, expected):
+    interrupted_runs(kind=kind, expected=expected)
 
 
 def test_a_ride_appears_as_soon_as_its_second_half_does(spark, tmp_path):
