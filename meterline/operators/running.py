@@ -13,19 +13,25 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column | str],
     slice_by: Column,
+    is_large: Column | bool = True,
 ) -> DataFrame:
     """Add a column for each of `totals`: the sum of its value over the group's rows up to and including this one.
 
     A plain window sorts a whole group in one task. Here `slice_by`, which must never fall along `order`, cuts
     each group into slices. A small window over the slices' sums finds what each slice starts from. That amount
     joins the slice as an opening row, and the slices are then summed independently of each other.
+
+    Small groups would get nearly as many openings as they have rows. So a group is left whole unless `is_large`,
+    which must be the same for all of its rows.
     """
     terms = {name: f"_term_{name}" for name in totals}
+    slice_by = F.when(F.lit(is_large), slice_by)
     rows = df.withColumns({"_slice": slice_by, "_opening": F.lit(False), **{terms[n]: totals[n] for n in totals}})
 
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        rows.groupBy(*by, "_slice")
+        rows.where(F.lit(is_large))
+        .groupBy(*by, "_slice")
         .agg(*(F.sum(term).alias(term) for term in terms.values()))
         .withColumns({"_opening": F.lit(True), **{term: F.sum(term).over(earlier_slices) for term in terms.values()}})
     )

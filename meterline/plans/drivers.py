@@ -7,7 +7,7 @@ reported like any other, so no step here gathers a licence's rides in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import HOUR
+from meterline.functions.clock import HOUR, slot_number
 from meterline.functions.measures import pickup_date, ride_end, untipped
 from meterline.functions.numbers import comparable
 from meterline.functions.rules import anomaly_rules, any_of, filled
@@ -15,6 +15,8 @@ from meterline.operators.intervals import flag_overlaps, label_sessions
 from meterline.operators.joins import join_null_safe
 from meterline.operators.ranking import dense_ranks, exact_median, top_rows
 from meterline.operators.series import rising_runs
+from meterline.plans.reports import daily_running_totals
+from meterline.schemas import RIDE_KEY
 from meterline.sources.scratch import materialise
 
 
@@ -85,6 +87,13 @@ def monthly_driver_ranking(rides: DataFrame) -> DataFrame:
     )
 
 
+def all_drivers_running_total(rides: DataFrame, busy_over: int = 10_000) -> DataFrame:
+    """Every licence's `daily_running_totals`. Only one with more than `busy_over` rides is split between tasks."""
+    rides = materialise(rides.select(*RIDE_KEY, "total_amount"))
+    busy = materialise(rides.groupBy("hack_license").count().where(F.col("count") > busy_over))
+    return daily_running_totals(rides.join(busy, "hack_license", "left"), is_busy=filled("count"))
+
+
 def rising_earning_streaks(rides: DataFrame, min_days: int = 3) -> DataFrame:
     """Every run of at least `min_days` calendar days in a row over which a licence's daily revenue kept rising."""
     streaks = rising_runs(
@@ -111,15 +120,21 @@ def daily_top_earners(earnings: DataFrame, n: int = 5) -> DataFrame:
 
 def driver_shifts(rides: DataFrame, rest_secs: int = 4 * HOUR) -> DataFrame:
     """Each licence's rides grouped into shifts, which a rest of `rest_secs` or more separates."""
-    spans = materialise(
-        rides.select("hack_license", "medallion", "pickup_datetime", ride_end().alias("end"), "total_amount")
+    # Rides that begin within one slot as long as the rest share a shift, so they can be summed up first.
+    stints = materialise(
+        rides.groupBy("hack_license", "medallion", slot_number(F.col("pickup_datetime"), rest_secs).alias("slot")).agg(
+            F.min("pickup_datetime").alias("start"),
+            F.max(ride_end()).alias("end"),
+            F.count("*").alias("rides"),
+            F.sum("total_amount").alias("revenue"),
+        )
     )
-    labelled = label_sessions(spans, by=["hack_license"], start="pickup_datetime", end="end", gap_secs=rest_secs)
+    labelled = label_sessions(stints, by=["hack_license"], start="start", end="end", gap_secs=rest_secs)
     return labelled.groupBy("hack_license", F.col("session_start").alias("shift_start")).agg(
         F.max("end").alias("shift_end"),
-        F.count("*").alias("rides"),
+        F.sum("rides").alias("rides"),
         F.count_distinct("medallion").alias("vehicles"),
-        F.sum("total_amount").alias("revenue"),
+        F.sum("revenue").alias("revenue"),
     )
 
 

@@ -199,7 +199,7 @@ def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_drivers_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence's takings, added up through each date."""
-    return reports.daily_running_totals(trip_fares(spark, data_dir))
+    return drivers.all_drivers_running_total(trip_fares(spark, data_dir))
 
 
 def rising_earning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,14 +153,18 @@ def trip_time_deviation_by_day(rides: DataFrame) -> DataFrame:
     return join_null_safe(durations, F.broadcast(means), ["date"]).withColumn("deviation", deviation)
 
 
-def daily_running_totals(rides: DataFrame) -> DataFrame:
-    """Every licence's takings, added up ride by ride through each date; `ride_no` counts the date's rides."""
+def daily_running_totals(rides: DataFrame, is_busy: Column | bool = True) -> DataFrame:
+    """Each licence's takings, added up ride by ride through each date; `ride_no` counts the date's rides.
+
+    The dates of a licence that `is_busy` are summed a minute at a time, by many tasks.
+    """
     return running_totals(
         rides.withColumn("date", pickup_date()),
         {"ride_no": F.lit(1), "running_total": F.col("total_amount")},
         by=["hack_license", "date"],
         order=["pickup_datetime", "medallion", "vendor_id", "total_amount"],
         slice_by=slot_number(F.col("pickup_datetime"), MINUTE),
+        is_large=is_busy,
     ).select("hack_license", "date", "ride_no", "pickup_datetime", "total_amount", "running_total")
 
 

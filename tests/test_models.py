@@ -124,7 +124,8 @@ def test_one_earlier_trip_gives_usable_predictions_for_anything(spark):
     recent = [record(pickup_datetime=at(14), **fields) for fields in odd]
     predicted = predictions.trip_time_prediction(clean_trips(trips_of(spark, record(), *recent))).collect()
     assert len(predicted) == len(odd) and all(0 < row.predicted_secs <= 18_000 for row in predicted)
-    assert predictions.trip_time_prediction(clean_trips(trips_of(spark, record(pickup_datetime=at(1)), *recent))).isEmpty()
+    all_held_out = trips_of(spark, record(pickup_datetime=at(1)), *recent)
+    assert predictions.trip_time_prediction(clean_trips(all_held_out)).isEmpty()
 
 
 def test_untipped_rides_are_predicted_far_better_than_by_their_share(spark, sample_dir):
