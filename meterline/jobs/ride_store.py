@@ -13,7 +13,7 @@ from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCH
 from meterline.session import run_together
 from meterline.sources.files import child
 from meterline.sources.period_table import PeriodTable
-from meterline.sources.scratch import materialise, materialise_together, scratch_scope
+from meterline.sources.scratch import materialise_together, scratch_scope
 
 
 class HalfStore:
@@ -44,7 +44,7 @@ class HalfStore:
         weeks = self.trips.periods(keys)
 
         def extend(table: PeriodTable, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-            earlier = materialise(table.read(weeks).join(keys, list(RIDE_KEY), "left_semi"))
+            earlier = table.look_up(keys, weeks)
             new = join_null_safe(delivered, earlier, delivered.columns, "left_anti")
             table.append(new)
             return earlier.unionByName(new), earlier

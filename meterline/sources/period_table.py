@@ -53,6 +53,18 @@ class PeriodTable:
         rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
         return rows if with_partition else rows.drop(self.partition_column)
 
+    def look_up(self, wanted: DataFrame, periods: Periods) -> DataFrame:
+        """The rows now stored in `periods` that agree with a `wanted` row in all of its columns, nulls included.
+
+        Most of a delivery is later than anything stored and cannot match. The rest is measured first, and if it is
+        small enough to be broadcast, the stored rows are filtered where they lie instead of being shuffled.
+        """
+        stored, time = self.read(periods), F.col(self._time)
+        if not self._folders(periods):
+            return stored
+        possible = materialise(wanted.where(time.isNull() | (time <= stored.agg(F.max(time)).scalar())))
+        return materialise(join_null_safe(stored, possible, wanted.columns, "left_semi"))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
@@ -80,9 +92,7 @@ class PeriodTable:
         suspects = (rows if suspects is None else suspects).select(*identity)
         periods = self.periods(suspects)
         if self._folders(periods):
-            # Narrowing the stored side first means that a small delivery never causes the table to be shuffled.
-            known = join_null_safe(self.read(periods).select(*identity), suspects, identity, "left_semi")
-            rows = join_null_safe(rows, materialise(known), identity, "left_anti")
+            rows = join_null_safe(rows, self.look_up(suspects, periods).select(*identity), identity, "left_anti")
         self.append(rows)
         return periods
 

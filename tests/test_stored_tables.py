@@ -45,6 +45,13 @@ class TestRideStore:
         assert [path.name for path in Path(store.rides.path).glob("pickup*")] == ["pickup_date=2013-04-07"]
         assert rows(store.halves.trips.read(), "medallion") == [("new",)]
 
+    def test_a_look_up_reaches_the_latest_stored_time_and_ignores_later_writes(self, spark, store):
+        table, later = store.halves.trips, record(medallion="later", pickup_datetime=at(40, seconds=1))
+        wanted = trips_of(spark, UNTOUCHED, later, record(medallion="other")).select("medallion", "pickup_datetime")
+        found = table.look_up(wanted, table.periods(wanted))
+        table.append(trips_of(spark, later))
+        assert rows(found, "medallion") == [("untouched",)]
+
     def test_a_merge_completes_amends_and_adds_rides_once(self, store):
         before = set(store.read().inputFiles())
         assert self.merge(store) == self.MERGED
