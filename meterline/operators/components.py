@@ -1,49 +1,45 @@
-"""Connected components by the alternating star algorithm of Kiveris et al., SoCC 2014."""
+"""Connected components by the connect, shortcut and alter steps of Liu and Tarjan, SOSA 2019."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.sources.scratch import materialise
+from meterline.sources.scratch import materialise, release
 
 
 def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map each `node` to its `root`, the smallest node that it is connected to. Roots themselves get no row.
 
-    The number of steps grows with the logarithm of the longest chain. A node's neighbours are only aggregated
-    and joined, never gathered, so a hub with millions of edges is no obstacle.
+    The number of steps grows with the logarithm of the longest chain. A node's neighbours are aggregated and never
+    gathered. Every join reads stored tables through plain shuffles, which lets adaptive execution spread the edges
+    of a hub over many tasks.
     """
-    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = materialise(links.where(F.col("node") != F.col("root")).distinct())
-    while not _forms_stars(links):
-        links = materialise(_small_star(_large_star(links)))
-    return links
+    links = edges.select(*_downwards(F.col(left), F.col(right))).where(F.col("node") != F.col("root"))
+    links = materialise(links.distinct())
+    while True:
+        parents = materialise(links.groupBy("node").agg(F.min("root").alias("parent")))
+        links, superseded = materialise(_climb(links, parents)), links
+        release(superseded, parents)
+        if links.where("moved").isEmpty():
+            return links.drop("moved")
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("smallest"))
+def _downwards(one: Column, other: Column) -> list[Column]:
+    return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Attach every node's larger neighbours to the smallest node around it."""
-    return (
-        links.join(_smallest_neighbours(links), F.col("root") == F.col("centre"), "left")
-        .select("node", F.coalesce("smallest", "root").alias("root"))
-        .distinct()
-    )
-
+def _climb(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move a node's link to its parent on to the grandparent, and any other link up to the parents of both its ends.
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach every node, and its smaller neighbours, to the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    A node's parent is its smallest neighbour below itself. Once no link moves, the links form one star per component.
+    """
+    node, root = F.col("node"), F.col("root")
+    one = F.when(root == F.col("parent"), node).otherwise(F.col("parent"))
+    other = F.coalesce("parent_of_root", root)
     return (
-        links.join(_smallest_neighbours(links), F.col("node") == F.col("centre"))
-        .select(moved.alias("node"), F.col("smallest").alias("root"))
-        .distinct()
+        links.join(parents, "node")
+        .join(parents.toDF("root", "parent_of_root"), "root", "left")
+        .select(*_downwards(one, other), ((one != node) | (other != root)).alias("moved"))
+        .where(node != root)
+        .groupBy(node, root)
+        .agg(F.bool_or("moved").alias("moved"))
     )
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node either points at a single root or is only pointed at."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    roles = ends.groupBy("end").agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
-    return roles.where((F.col("outgoing") > 0) & (F.col("links") > 1)).isEmpty()

@@ -1,7 +1,8 @@
 """Spark session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -46,6 +47,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **given, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def using_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of the session's SQL settings another value for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], limit: int | None = None) -> list[T]:
     """Run independent actions, at most `limit` at a time, and return their results in order.
 

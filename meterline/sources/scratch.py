@@ -5,19 +5,22 @@ What is written there outlives any executor, so a lost machine never costs more
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.session import run_together
+from meterline.session import run_together, using_setting
 from meterline.sources.files import Files, child
 
 SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +42,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It goes with the enclosing `scratch_scope` or the application."""
+    return _removable_folder(spark, purpose)[0]
+
+
+def _removable_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
     folder = new_folder(spark, purpose)
     remove = Files(spark).make_temporary_folder(folder)
     if (scope := _scope.get()) is not None:
         scope.callback(remove)
-    return folder
+    return folder, remove
 
 
 @contextmanager
@@ -64,10 +71,32 @@ def materialise(df: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share one computation, and gives the planner the true size,
     so that it broadcasts the table only if it is small.
     """
-    spark = df.sparkSession
-    table = child(temporary_folder(spark, "table"), "rows")
-    df.write.parquet(table)
-    return spark.read.schema(df.schema).parquet(table)
+    return _store(df, *_removable_folder(df.sparkSession, "table"))
+
+
+def materialise_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialise` the frame that `steps` returns, and keep nothing else of its work.
+
+    Each step's shuffle files are freed as soon as it has run, and the steps' temporary tables at the end. A long
+    job then needs the disk of its largest step and not that of all steps together.
+    """
+    folder, remove = _removable_folder(spark, "table")
+    with scratch_scope(), using_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        return _store(steps(), folder, remove)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove materialised tables before their scope ends. Nothing may read them afterwards."""
+    for table in tables:
+        _removers.pop(table)()
+
+
+def _store(df: DataFrame, folder: str, remove: Callable[[], None]) -> DataFrame:
+    path = child(folder, "rows")
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _removers[table] = remove
+    return table
 
 
 def materialise_together(*frames: DataFrame) -> list[DataFrame]:
