@@ -10,6 +10,8 @@ import numpy as np
 
 from meterline.llm.words import runs_of
 
+_CHARACTER_LOSS_WEIGHT = 0.3
+
 
 @dataclass
 class Weights:
@@ -66,10 +68,20 @@ def tag_scores(weights: Weights, codes: np.ndarray, trace: list | None = None) -
 
 
 def gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
-    """The negative log-likelihood of the right `tags`, and its gradient by backpropagation through time."""
+    """The loss for the right `tags`, and its gradient by backpropagation through time.
+
+    The loss is the CRF's negative log-likelihood plus some of that of each character's scores alone. The second part
+    makes plain text score clearly as tag 0, which spares the `Decoder` nearly all of its work.
+    """
     trace = []
     scores, states = tag_scores(weights, codes, trace)
-    loss, d_scores, d_transitions = _crf_gradients(scores, weights.transitions, tags)
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    right = (tags[:, np.newaxis] == np.arange(scores.shape[1])[:, np.newaxis]).astype(np.float32)
+    loss, d_scores, d_transitions = _crf_gradients(scores, weights.transitions, right)
+    loss -= _CHARACTER_LOSS_WEIGHT * float((scores * right).sum())
+    d_scores += _CHARACTER_LOSS_WEIGHT * (np.exp(scores) - right)
+
     inputs, gates, scale, cell_before, squashed = (np.stack(part) for part in zip(*trace))
     admit, retain, reveal, candidate = np.split(gates, 4, axis=2)
     width = len(weights.embedding)
@@ -97,9 +109,10 @@ def gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) -> tuple[fl
     )
 
 
-def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, right: np.ndarray) -> tuple[
+    float, np.ndarray, np.ndarray
+]:
     """The scaled forward-backward algorithm. The gradients are expected counts less the counts of the right path."""
-    scores = scores - scores.max(axis=1, keepdims=True)
     emit, move = np.exp(scores, dtype=np.float64), np.exp(transitions, dtype=np.float64)
     forward, backward = emit.copy(), np.ones_like(emit)
     totals = np.empty((len(emit), 1, emit.shape[2]))
@@ -112,7 +125,6 @@ def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
     for time in reversed(range(1, len(emit))):
         backward[time - 1] = move @ (emit[time] * backward[time])
 
-    right = (tags[:, np.newaxis] == np.arange(len(move))[:, np.newaxis]).astype(np.float32)
     right_moves = (right[:-1] @ right[1:].swapaxes(1, 2)).sum(axis=0)
     expected_moves = move * (forward[:-1] @ (emit * backward)[1:].swapaxes(1, 2)).sum(axis=0)
     loss = np.log(totals).sum() - (scores * right).sum() - (transitions * right_moves).sum()
@@ -128,14 +140,17 @@ class Decoder:
 
     def __init__(self, transitions: np.ndarray):
         self._transitions = transitions - transitions[0, 0]
-        self._best_arrival = self._transitions[1:, 1:].max(axis=0)
-        self._best_detour = (self._transitions[0, 1:] - self._best_arrival).max() + self._transitions[1:, 0].max()
+        # Within a stretch, no transition is worth more than its first tag's departure plus its second tag's arrival.
+        departure = self._transitions[1:, 1:].max(axis=1)
+        arrival = (self._transitions[1:, 1:] - departure[:, np.newaxis]).max(axis=0)
+        self._best_passage = arrival + departure
+        self._best_detour = (self._transitions[0, 1:] - arrival).max() + (self._transitions[1:, 0] - departure).max()
 
     def gains(self, scores: np.ndarray) -> np.ndarray:
-        """For `scores` of shape (time, tag, window), the most that any other tag can gain over tag 0 at each position."""
-        best = scores[:, 1] + self._best_arrival[0]
-        for tag, arrival in enumerate(self._best_arrival[1:], 2):
-            np.maximum(best, scores[:, tag] + arrival, out=best)
+        """For `scores` of shape (time, tag, window), the most that another tag gains over tag 0 at each position."""
+        best = scores[:, 1] + self._best_passage[0]
+        for tag, passage in enumerate(self._best_passage[1:], 2):
+            np.maximum(best, scores[:, tag] + passage, out=best)
         return best - scores[:, 0]
 
     def open_stretches(self, gains: np.ndarray) -> np.ndarray:

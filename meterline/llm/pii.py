@@ -1,13 +1,13 @@
 """Find and redact personal data: patterns for its standard forms, and a learned tagger for the rest."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import batched
-from meterline.llm.pii_examples import SHAPES, labelled_examples
+from meterline.llm.pii_examples import SHAPES, kinds_written_like, labelled_examples
 from meterline.llm.pii_patterns import pattern_spans
 from meterline.llm.tagger import Span, SpanTagger, train_tagger
 
@@ -20,7 +20,7 @@ _SHORTEST_SPAN = 7
 _TELLING_SIGNS = frozenset("0123456789@[(")
 
 
-def train_personal_data_tagger(docs: DataFrame, *, max_excerpts: int = 20_000, steps: int = 400) -> SpanTagger:
+def train_personal_data_tagger(docs: DataFrame, *, max_excerpts: int = 20_000, steps: int = 500) -> SpanTagger:
     """Train a tagger on short excerpts of at most `max_excerpts` documents, with made-up personal data planted.
 
     The excerpts are chosen by hash, so the same texts give the same tagger. Where people have labelled spans,
@@ -58,25 +58,38 @@ def _all_spans(texts: Sequence[str], tagger: SpanTagger) -> Iterator[list[dict]]
         taken = bytearray(len(text))
         for _, start, end in certain:
             taken[start:end] = b"\1" * (end - start)
-        learned = [span for span in tagged if _is_plausible(text, span) and not any(taken[span.start : span.end])]
+        learned = _checked(text, (span for span in tagged if not any(taken[span.start : span.end])))
         found = [{**span._asdict(), "by_pattern": spans is certain} for spans in (certain, learned) for span in spans]
         yield sorted(found, key=lambda span: (kinds.index(span["kind"]), span["start"]))
 
 
-def _is_plausible(text: str, span: Span) -> bool:
-    """Whether a tagged span can be what it is said to be. A caller's own kinds, such as names, are taken on trust."""
-    value = text[span.start : span.end]
-    return span.kind not in KINDS or (len(value) >= _SHORTEST_SPAN and not _TELLING_SIGNS.isdisjoint(value))
+def _checked(text: str, tagged: Iterable[Span]) -> Iterator[Span]:
+    """The tagged spans that can be personal data. A caller's own kinds, such as names, are taken on trust.
+
+    A small network finds a number but counts its digits poorly, so a known shape settles the kind.
+    """
+    for span in tagged:
+        value = text[span.start : span.end]
+        if span.kind not in KINDS:
+            yield span
+        elif len(value) >= _SHORTEST_SPAN and not _TELLING_SIGNS.isdisjoint(value):
+            fitting = kinds_written_like(value)
+            yield span if span.kind in fitting or not fitting else span._replace(kind=fitting[0])
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """`text` with each of its `spans` replaced by its kind in angle brackets. Overlapping spans become one."""
     by_position = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
 
+    def progress(written: Column, end: Column) -> Column:
+        return F.struct(written.alias("text"), end.alias("end"))
+
     def replace(done: Column, span: Column) -> Column:
         gap = text.substr(done["end"] + 1, span["start"] - done["end"])
         addition = F.when(span["start"] >= done["end"], F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
-        return F.struct(F.concat_ws("", done["text"], addition).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        return progress(F.concat_ws("", done["text"], addition), F.greatest(done["end"], span["end"]))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(by_position, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.aggregate(by_position, progress(F.lit(""), F.lit(0)), replace, finish)

@@ -30,7 +30,11 @@ SHAPES = {
         "<l3-9>[at]<l3-9>[dot]<l2-3>",
         "<l3-9>(at)<l3-9>.<l2-3>",
     ),
-    "ip": ("<d1-3>.<d1-3>.<d1-3>.<d1-3>", "<x4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>", "<x4>:<x3>::<x2-4>:<x4>"),
+    "ip": (
+        "<d1-3>.<d1-3>.<d1-3>.<d1-3>",
+        "<x4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>:<x1-4>",
+        "<x4>:<x3>::<x2-4>:<x4>",
+    ),
     "card": ("<d15-16>", "<d4> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4> <d6> <d5>"),
     "phone": (
         "+<d1> (<d3>) <d3>-<d4>",
@@ -79,6 +83,21 @@ _HARMLESS_SHARE = 0.25
 _ENDINGS = ("", "", "", "", ".", ",", "!", ";")
 
 
+def _shape_pattern(shape: str) -> str:
+    def as_class(field: re.Match) -> str:
+        return f"[{_ALPHABETS[field[1]]}]{{{field[2]},{field[3] or field[2]}}}"
+
+    return _FIELD.sub(as_class, re.escape(shape))
+
+
+_WRITTEN_AS = {kind: re.compile("|".join(map(_shape_pattern, shapes))) for kind, shapes in SHAPES.items()}
+
+
+def kinds_written_like(value: str) -> list[str]:
+    """The kinds that have a shape which `value` fits exactly."""
+    return [kind for kind, pattern in _WRITTEN_AS.items() if pattern.fullmatch(value)]
+
+
 def labelled_examples(excerpts: Sequence[str], *, count: int, seed: int = 0) -> list[Example]:
     """`count` examples, each an excerpt that may be followed by something made up.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 from typing import NamedTuple
 
 import numpy as np
@@ -84,9 +85,9 @@ def train_tagger(
     examples: Sequence[Example],
     kinds: Sequence[str],
     *,
-    embedding_width: int = 8,
-    hidden: int = 12,
-    steps: int = 400,
+    embedding_width: int = 7,
+    hidden: int = 8,
+    steps: int = 500,
     batch_shape: tuple[int, int] = (96, 32),
     learning_rate: float = 0.04,
     seed: int = 0,
@@ -119,6 +120,7 @@ def train_tagger(
 
 def _initial_embedding(width: int, random: np.random.Generator) -> np.ndarray:
     """Digits start out alike, as do capitals, other letters and white space, so that rare ones need no examples."""
-    characters = [*map(chr, range(_CODES - 1)), "a"]
-    models = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else " " if c.isspace() else c for c in characters]
-    return random.normal(0, 1.5, (width, _CODES))[:, list(map(ord, models))].copy()
+    embedding = random.normal(0, 1.5, (width, _CODES))
+    for alike in (digits, ascii_uppercase, ascii_lowercase + "é", whitespace):
+        embedding[:, _codes(alike)] = embedding[:, _codes(alike[0])]
+    return embedding
