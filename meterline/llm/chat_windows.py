@@ -58,7 +58,7 @@ class ChatTemplate:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """About what a subword tokenizer counts: one token for up to four letters, up to three digits, or any other sign."""
+    """About what a subword tokenizer counts: a token for up to four letters or three digits, or any other sign."""
     return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|\S"))
 
 
@@ -128,7 +128,7 @@ def _placed_turns(conversations: DataFrame, template: ChatTemplate, count_tokens
         slice_by=F.shiftright("number", _SLICE_BITS),
     )
     char_begin = F.col("char_end") - F.col("chars")
-    target = F.struct((char_begin + F.length(head)).alias("start"), (F.col("char_end") - len(template.end)).alias("end"))
+    target = _span(char_begin + F.length(head), F.col("char_end") - len(template.end))
     turn = F.struct(
         (F.col("end") - F.col("tokens")).alias("begin"),
         "end",
@@ -139,6 +139,10 @@ def _placed_turns(conversations: DataFrame, template: ChatTemplate, count_tokens
     return placed.select("conv_id", "role", turn.alias("turn"))
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _openings(turns: Column, stretch_begin: Column, system_tokens: Column, budget: int, history: int) -> Column:
     """For each window of a stretch, the token at which its `first` new turn begins, and `since` which it has turns."""
     room = budget - system_tokens
@@ -169,18 +173,15 @@ def _rendered(windows: DataFrame, budget: int) -> DataFrame:
         (n_tokens > budget).alias("over_budget"),
         (repeats_system + F.size(F.filter(body, lambda turn: turn["begin"] < first_token))).alias("n_repeated"),
         F.concat(opening, F.array_join(body["formatted"], "")).alias("text"),
-        F.transform(
-            targets, lambda span: F.struct((span["start"] + shift).alias("start"), (span["end"] + shift).alias("end"))
-        ).alias("loss_spans"),
+        F.transform(targets, lambda span: _span(span["start"] + shift, span["end"] + shift)).alias("loss_spans"),
     )
 
 
 def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add what each window's text and mask really hold: its `new_turns`, and the unescaped `loss_text`."""
     text, turns = F.col("text"), template.parse(F.col("text"))
-    targets = F.transform(
-        "loss_spans", lambda span: text.substr((span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
-    )
+    spans = F.col("loss_spans").cast("array<struct<start: int, end: int>>")
+    targets = F.transform(spans, lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
     return windows.withColumns(
         {
             "new_turns": F.filter(turns, lambda _, number: number >= F.col("n_repeated")),

@@ -132,7 +132,8 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         .withColumn("offset", F.explode(F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), is_overlap)))
         .groupBy("doc_id", "item_id", diagonal.alias("diagonal"))
         .agg(F.min(start).alias("doc_start"), (F.max(start + length) - F.min(start)).alias("n_tokens"))
-        .select("doc_id", "item_id", "doc_start", (F.col("doc_start") - F.col("diagonal")).alias("item_start"), "n_tokens")
+        .withColumn("item_start", F.col("doc_start") - F.col("diagonal"))
+        .select("doc_id", "item_id", "doc_start", "item_start", "n_tokens")
     )
 
 

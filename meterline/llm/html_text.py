@@ -103,7 +103,8 @@ class _TokenStream:
         self.block_lengths = np.array([block.text.count(" ") + 2 for block in self.blocks], np.int64)
         self.tokens = word_hashes(" ".join(f"<{block.tag}> {block.text}" for block in self.blocks).encode())
         self.is_main = np.repeat(np.array([block.place == MAIN for block in self.blocks], bool), self.block_lengths)
-        self.page_of = np.repeat(np.arange(len(self.pages)), [len(page) for page in self.pages]).repeat(self.block_lengths)
+        page_of_block = np.arange(len(self.pages)).repeat([len(page) for page in self.pages])
+        self.page_of = page_of_block.repeat(self.block_lengths)
         # The name by which all shards know the `width` tokens from each position on, and whether these are in one page.
         self.substrings = window_hashes(self.tokens, width).view(np.int64)
         self.within_page = np.zeros(len(self.tokens), bool)

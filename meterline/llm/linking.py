@@ -145,10 +145,10 @@ def too_individual(threshold: Fraction, members: DataFrame) -> DataFrame:
     return (
         members.withColumn("rank", F.explode(F.sequence(F.lit(0), size - 1)))
         .groupBy("group", value)
-        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min(size).alias("size"))
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min(size).cast("long").alias("size"))
         .where(F.col("holders") == 1)
         .groupBy("group", "id", "size")
         .agg(F.count("*").alias("own"))
-        .where((F.col("size") - F.col("own")) * threshold.denominator < F.col("size").cast("long") * threshold.numerator)
+        .where((F.col("size") - F.col("own")) * threshold.denominator < F.col("size") * threshold.numerator)
         .select("group", "id")
     )

@@ -105,8 +105,9 @@ def pack_blocks(sizes: DataFrame, *, block_words: int, seed: int) -> DataFrame:
     span = F.struct(
         (first - block_begin).alias("offset"), "doc_id", (first - begin).alias("start"), (last - first).alias("length")
     )
+    blocks = F.sequence(F.floor(begin / block_words), F.floor((end - 1) / block_words))
     return (
-        placed.withColumn("block", F.explode(F.sequence(F.floor(begin / block_words), F.floor((end - 1) / block_words))))
+        placed.withColumn("block", F.explode(blocks))
         .groupBy("source", "block")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )

@@ -5,15 +5,16 @@ have the same anchor, so a corpus has about a dozen times fewer anchors than wor
 and only the windows whose anchor occurs in two documents are compared.
 """
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import Rows, map_rows
 from meterline.llm.words import sorted_set, utf8, window_hashes, word_hashes
-from meterline.sources.scratch import materialise, materialise_steps, release
+from meterline.sources.scratch import materialise, materialise_steps
 
 _HASH_BYTES = 8
 
@@ -26,52 +27,60 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text")).dropna(subset="doc_id")
 
+    def steps() -> DataFrame:
+        stretches = materialise_steps(docs.sparkSession, partial(_shared_stretches, texts, min_words))
+        start = F.col("start").cast("long")
+        end = start + F.col("n_windows") + min_words - 1
+        return _later_windows(stretches).select("doc_id", start, end.alias("end"))
+
+    return materialise_steps(docs.sparkSession, steps)
+
+
+def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """The `start` and hashed `windows` of each stretch: a run of windows whose one anchor several documents have."""
+
     def list_anchors(rows: Rows) -> Rows:
         for doc_id, text in rows:
-            yield doc_id, sorted_set(_anchors(word_hashes(text), min_words))
+            yield doc_id, sorted_set(_anchors(word_hashes(text), width))
 
     def list_stretches(rows: Rows) -> Rows:
-        """A stretch is a run of windows with the same anchor."""
         for doc_id, text, shared in rows:
             words, shared = word_hashes(text), set(shared)
-            anchors, windows = _anchors(words, min_words), window_hashes(words, min_words)
+            anchors, windows = _anchors(words, width), window_hashes(words, width)
             for start, end in pairwise([0, *(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(anchors)]):
                 if start < end and anchors[start] in shared:
                     yield doc_id, start, windows[start:end].tobytes()
 
-    def steps() -> DataFrame:
-        anchors = materialise(map_rows(texts, list_anchors, "doc_id long, anchors array<long>"))
-        postings = anchors.select("doc_id", F.explode("anchors").alias("key"))
-        shared = postings.join(_first_holders(postings), "key").groupBy("doc_id").agg(F.collect_set("key"))
-        stored = materialise(map_rows(texts.join(shared, "doc_id"), list_stretches, "doc_id long, start int, windows binary"))
-
-        # Within a copied text whole stretches recur. Only the first of each is taken apart into its windows.
-        stretches = stored.withColumn("key", F.xxhash64("windows"))
-        is_later = (F.col("doc_id") > F.col("first_holder")).eqNullSafe(True)
-        stretches = materialise(
-            stretches.join(_first_holders(stretches), "key", "left").select(
-                "doc_id",
-                "start",
-                (F.length("windows") / _HASH_BYTES).cast("int").alias("n_windows"),
-                F.when(~is_later, F.col("windows")).alias("windows"),
-            )
-        )
-        release(anchors, stored)
-        window = F.xxhash64(F.substring("windows", F.col("step") * _HASH_BYTES + 1, _HASH_BYTES))
-        windows = (
-            stretches.where(F.col("windows").isNotNull())
-            .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-            .select("doc_id", (F.col("start") + F.col("step")).alias("start"), window.alias("key"))
-        )
+    anchored = materialise(map_rows(texts, list_anchors, "doc_id long, anchors array<long>"))
+    postings = anchored.select("doc_id", F.explode("anchors").alias("key"))
+    wanted = postings.join(_first_holders(postings), "key").groupBy("doc_id").agg(F.collect_set("key"))
+    return map_rows(texts.join(wanted, "doc_id"), list_stretches, "doc_id long, start int, windows binary")
 
-        def ranges(repeats: DataFrame, n_windows: Column) -> DataFrame:
-            start = F.col("start").cast("long")
-            return repeats.select("doc_id", start, (start + n_windows + min_words - 1).alias("end"))
 
-        later_stretches = ranges(stretches.where(F.col("windows").isNull()), F.col("n_windows"))
-        return later_stretches.unionByName(ranges(windows.join(_first_holders(windows), "key").where(is_later), F.lit(1)))
+def _later_windows(stretches: DataFrame) -> DataFrame:
+    """Runs of `n_windows` windows from `start` on that a smaller id has too.
 
-    return materialise_steps(docs.sparkSession, steps)
+    Within a copied text whole stretches recur, so only the first of equal stretches is taken apart into its windows.
+    """
+    is_later = (F.col("doc_id") > F.col("first_holder")).eqNullSafe(True)
+    keyed = stretches.withColumn("key", F.xxhash64("windows"))
+    compared = materialise(
+        keyed.join(_first_holders(keyed), "key", "left").select(
+            "doc_id",
+            "start",
+            (F.length("windows") / _HASH_BYTES).cast("int").alias("n_windows"),
+            F.when(~is_later, F.col("windows")).alias("windows"),
+        )
+    )
+    window = F.xxhash64(F.substring("windows", F.col("step") * _HASH_BYTES + 1, _HASH_BYTES))
+    windows = (
+        compared.where(F.col("windows").isNotNull())
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
+        .select("doc_id", (F.col("start") + F.col("step")).alias("start"), window.alias("key"))
+    )
+    single = windows.join(_first_holders(windows), "key").where(is_later).withColumn("n_windows", F.lit(1))
+    whole = compared.where(F.col("windows").isNull()).drop("windows")
+    return whole.unionByName(single.select(whole.columns))
 
 
 def _anchors(words: np.ndarray, width: int) -> np.ndarray:
@@ -87,5 +96,7 @@ def _anchors(words: np.ndarray, width: int) -> np.ndarray:
 
 def _first_holders(occurrences: DataFrame) -> DataFrame:
     """The smallest id for each `key` that several documents hold. It is stored, so that joins can split a hot key."""
-    holders = occurrences.groupBy("key").agg(F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder"))
+    holders = occurrences.groupBy("key").agg(
+        F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder")
+    )
     return materialise(holders.where(F.col("first_holder") < F.col("last_holder")).drop("last_holder"))

@@ -63,10 +63,11 @@ def measure_texts(docs: DataFrame, *, min_words: int = 50, max_repeat_percent: i
         return pd.DataFrame(map(_counts, texts), columns=COUNTS)
 
     counts, n_words = unused_name(docs, "counts"), F.col("n_words")
+    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     return (
         docs.withColumn(counts, count(utf8(F.col("text"))))
         .withColumns({name: F.col(counts)[name] for name in COUNTS})
-        .withColumn("base_failed", (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words))
+        .withColumn("base_failed", (n_words < min_words) | too_repetitive)
         .drop(counts)
     )
 
@@ -153,7 +154,9 @@ def _certify(cells: pd.DataFrame, rules: Sequence[Rule], limit: float, error: fl
     return pd.DataFrame([(cells["stratum"].iloc[0], cutoffs, tested.sum(), n_rejected, bound)])
 
 
-def _tightenings(survived: np.ndarray, good: np.ndarray, bad: np.ndarray, rules: Sequence[Rule]) -> Iterator[np.ndarray]:
+def _tightenings(
+    survived: np.ndarray, good: np.ndarray, bad: np.ndarray, rules: Sequence[Rule]
+) -> Iterator[np.ndarray]:
     """Tighten one rule at a time, where that rejects most bad documents per good one, while it rejects mostly bad."""
     setting = np.zeros(len(rules), int)
     while True:

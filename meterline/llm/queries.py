@@ -60,7 +60,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are boilerplate in its source, and their number."""
-    return line_dedup.drop_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return line_dedup.drop_boilerplate_lines(docs)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), [*SITE_RULES, *UNWANTED])
     rule = F.col("rule")
     by_site = rule.isin([site_rule.name for site_rule in SITE_RULES])
-    return judged.select(
-        "page_id", "host", "path", F.when(by_site, rule).alias("rule"), "verdict", F.when(~by_site, rule).alias("pattern")
-    )
+    return judged.drop("url").withColumns({"rule": F.when(by_site, rule), "pattern": F.when(~by_site, rule)})
 
 
 def near_duplicates_by_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data as kind:start:end, with counts and a digest of those that patterns find."""
+    """Each document's personal data as kind:start:end, with counts and a digest of what the patterns find."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     by_pattern = F.filter("spans", lambda span: span["by_pattern"])
 

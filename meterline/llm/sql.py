@@ -2,7 +2,8 @@
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
-    SELECT doc_id, source, line, position, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+    SELECT doc_id, source, line, position,
+           regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM (
         SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
         FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
@@ -10,7 +11,8 @@ WITH lines AS (
 ), boilerplate AS (
     SELECT source, content FROM lines l WHERE content <> '' GROUP BY source, content
     HAVING count(DISTINCT doc_id) >= 5
-       AND 100 * count(DISTINCT doc_id) > (SELECT count(*) FROM documents d WHERE d.source IS NOT DISTINCT FROM l.source)
+       AND 100 * count(DISTINCT doc_id)
+           > (SELECT count(*) FROM documents d WHERE d.source IS NOT DISTINCT FROM l.source)
 ), cleaned AS (
     SELECT doc_id, count(b.content) AS n_dropped_lines,
            coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (b.content IS NULL), '') AS text

@@ -1,17 +1,20 @@
 """Made-up prose and brute-force helpers for the tests of the corpus operators."""
 
 import re
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from itertools import combinations
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.jobs.report_run import plan_text
+from meterline.sources import scratch
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
@@ -70,15 +73,15 @@ def similar_components(sets: Mapping[Hashable, set]) -> dict:
     return smallest
 
 
-def assert_runs_no_python(spark: SparkSession, action) -> None:
-    """Fail if any query that `action` runs has a step in Python."""
-    store = spark._jsparkSession.sharedState().statusStore()
-    bus = spark.sparkContext._jsc.sc().listenerBus()
-    spark.range(1).collect()
-    bus.waitUntilEmpty()
-    before = store.executionsList().last().executionId()
-    action()
-    bus.waitUntilEmpty()
-    executions = (store.execution(n) for n in range(before + 1, store.executionsList().last().executionId() + 1))
-    plans = [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
-    assert plans and not any(re.search("EvalPython|InPandas|InArrow|ExistingRDD", plan) for plan in plans)
+def rows_without_python(query: Callable[[], DataFrame]) -> list[Row]:
+    """The rows of a query. Fails if its plan, or that of any table that it stores on the way, has a step in Python."""
+    plans, store = [], scratch._store
+
+    def explain_and_store(df: DataFrame, *place) -> DataFrame:
+        plans.append(plan_text(df))
+        return store(df, *place)
+
+    with patch.object(scratch, "_store", explain_and_store):
+        result = query()
+    assert not re.search("EvalPython|InPandas|InArrow|ExistingRDD", "".join([*plans, plan_text(result)]))
+    return result.collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.chat_windows import ChatTemplate, conversation_digests, format_windows, read_back
 from meterline.sources.tables import read_table
-from tests.llm.support import assert_runs_no_python, table, with_extras
+from tests.llm.support import rows_without_python, table, with_extras
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -42,7 +42,9 @@ def greedy_windows(turns: list[tuple[str, str]], budget: int, history: int) -> l
 def test_windows_agree_with_a_turn_by_turn_version(spark):
     random, conversations = Random(1), {}
     for conv_id in range(40):
-        turns = [(["user", "assistant"][n % 2], "xyz"[n % 3] * random.choice([0, 3, 9, 20, 45, 130])) for n in range(20)]
+        turns = [
+            (["user", "assistant"][n % 2], "xyz"[n % 3] * random.choice([0, 3, 9, 20, 45, 130])) for n in range(20)
+        ]
         conversations[conv_id] = [("system", "be brief")] * (conv_id % 2) + turns[: random.randint(1, 20)]
     rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
     result = windows_by_conversation(spark, rows, budget=100, history=30)
@@ -76,7 +78,13 @@ def test_control_strings_are_escaped_and_restored(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None), (1, 0, "user", "a")]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        (1, 1, None, None),
+        (1, 0, "user", "a"),
+    ]
     result = windows_by_conversation(spark, [*rows, (None, 0, "system", "alone")])
     assert result[1][0].turns == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     assert [(window.turns, window.loss_spans) for window in result[None]] == [([("system", "alone")], [])]
@@ -92,5 +100,5 @@ def test_an_empty_table_and_impossible_settings(spark):
 
 
 def test_formatting_runs_no_python(spark, sample_dir):
-    windows = format_windows(read_table(spark, sample_dir, "conversations"))
-    assert_runs_no_python(spark, conversation_digests(windows).collect)
+    conversations = read_table(spark, sample_dir, "conversations")
+    assert rows_without_python(lambda: conversation_digests(format_windows(conversations)))

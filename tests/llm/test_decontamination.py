@@ -6,7 +6,7 @@ import pytest
 
 from meterline.llm import queries
 from meterline.llm.decontamination import SpacedSeeds, benchmark_overlaps, flag_contaminated, without_contaminated
-from tests.llm.support import assert_runs_no_python, edited, prose, stored_rows, table, with_extras
+from tests.llm.support import edited, prose, rows_without_python, stored_rows, table, with_extras
 
 ITEMS = "item_id long, text string"
 
@@ -16,7 +16,9 @@ def test_two_substitutions_are_found_wherever_they_are_and_three_are_not(spark):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [(n, f"{prose(n, n % 3)} {edited(item, changed, n)}") for n, changed in enumerate(changes)]
     overlaps = benchmark_overlaps(table(spark, rows), table(spark, [(7, item)], ITEMS))
-    assert sorted(overlaps.collect()) == [(n, 7, n % 3, 0, 13) for n, changed in enumerate(changes) if len(changed) == 2]
+    assert sorted(overlaps.collect()) == [
+        (n, 7, n % 3, 0, 13) for n, changed in enumerate(changes) if len(changed) == 2
+    ]
 
 
 @pytest.mark.parametrize("seeds_per_pass", [100, 1_000_000])
@@ -67,7 +69,6 @@ def test_the_query_flags_every_quoted_item_and_runs_no_python(spark, sample_dir)
     items = [plain(item["text"]) for item in stored_rows(sample_dir, "benchmark")]
     texts = {doc["doc_id"]: plain(doc["text"]) for doc in stored_rows(sample_dir, "documents")}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    rows = []
-    assert_runs_no_python(spark, lambda: rows.extend(queries.benchmark_contamination(spark, sample_dir).collect()))
+    rows = rows_without_python(lambda: queries.benchmark_contamination(spark, sample_dir))
     flagged = {row.doc_id for row in rows if row.contaminated}
     assert len(rows) == len(texts) and quoting and quoting <= flagged and len(flagged) < 1.5 * len(quoting)

@@ -21,14 +21,19 @@ def test_suffixes_are_sorted_to_the_depth(depth):
     suffixes = suffix_array(tokens, depth)
     prefixes = [tuple(tokens[start : start + depth]) for start in suffixes]
     assert sorted(suffixes) == list(range(400)) and prefixes == sorted(prefixes)
-    common = [max(n for n in range(min(len(a), len(b)) + 1) if a[:n] == b[:n]) for a, b in zip([(), *prefixes], prefixes)]
+    common = [
+        max(n for n in range(min(len(a), len(b)) + 1) if a[:n] == b[:n]) for a, b in zip([(), *prefixes], prefixes)
+    ]
     assert common_prefix_lengths(tokens, suffixes, depth).tolist() == common
 
 
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<title>t</title><script>a='</p>'</script><p>x &amp;lt; <b>y</b>z\n&#233;&nbsp; w<p>b<br>c", ["x &lt; yz é w", "b", "c"]),
+        (
+            "<title>t</title><script>a='</p>'</script><p>x &amp;lt; <b>y</b>z\n&#233;&nbsp; w<p>b<br>c",
+            ["x &lt; yz é w", "b", "c"],
+        ),
         ("<nav>n</nav><div>ad</div><article><header><h1>h</h1>by</header><p>a</article><footer>f", ["h", "a"]),
         ('<form><div class="with-sidebar"><main><p>a</p><form>f</form><aside>s</aside></main></div></form>', ["a"]),
         ('<article>a<div class="ad">b</div><div id="comments"><article>c</article></div>d</article>', ["a", "d"]),
@@ -58,7 +63,12 @@ def test_repeats_remove_the_boilerplate_that_no_markup_marks(spark, shard_bytes)
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose("long", 200_000)
-    rows = [(None, "x", "<p>no id"), (1, None, None), (2, "http://a.org/", ""), (3, "http://b.org/", "\N{GRINNING FACE}")]
+    rows = [
+        (None, "x", "<p>no id"),
+        (1, None, None),
+        (2, "http://a.org/", ""),
+        (3, "http://b.org/", "\N{GRINNING FACE}"),
+    ]
     rows += [(4, "http://c.org/", "<div>" * 5000 + long_text), *[(5, "http://d.org/", f"<p>{prose(5, 30)}")] * 6]
     result = extract_main_text(with_extras(table(spark, rows, SCHEMA), "host", "shard", "text")).orderBy("page_id")
     texts = ["no id", "", "", "\N{GRINNING FACE}", long_text, *[prose(5, 30)] * 6]

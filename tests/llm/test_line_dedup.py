@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from meterline.llm import queries, sql
 from meterline.llm.line_dedup import drop_boilerplate_lines
 from meterline.llm.url_filter import url_host
-from tests.llm.support import assert_runs_no_python, by_sql, table, with_extras
+from tests.llm.support import by_sql, rows_without_python, table, with_extras
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -25,9 +25,8 @@ def test_odd_rows_and_clashing_columns(spark):
     result = drop_boilerplate_lines(docs, max_ratio=0.2, min_pages=2).orderBy("doc_id")
     assert result.columns == docs.columns
     rows = result.collect()
-    assert [(row.text, row.n_dropped_lines) for row in rows] == [
-        ("\nno id", 1), ("\nbody", 2), ("", 1), ("", 1), (None, 0), ("", 0), ("menu", 0), (long_text, 1),
-    ]
+    assert [row.text for row in rows] == ["\nno id", "\nbody", "", "", None, "", "menu", long_text]
+    assert [row.n_dropped_lines for row in rows] == [1, 2, 1, 1, 0, 0, 0, 1]
     assert {(row.key, row.value, row.page) for row in rows} == {("key", "value", "page")}
 
 
@@ -36,7 +35,6 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_agrees_with_sql_and_runs_no_python(spark, sample_dir):
-    rows = []
-    assert_runs_no_python(spark, lambda: rows.extend(queries.documents_without_boilerplate(spark, sample_dir).collect()))
+    rows = rows_without_python(lambda: queries.documents_without_boilerplate(spark, sample_dir))
     assert sorted(map(tuple, rows)) == sorted(by_sql(sample_dir, sql.DOCUMENTS_WITHOUT_BOILERPLATE))
     assert any(row.n_dropped_lines for row in rows)

@@ -50,7 +50,9 @@ def test_blocks_hold_the_very_words_of_their_spans_on_odd_rows(spark):
     assert len(filled) == len(blocks)
     for block in filled:
         spans = blocks[block.shard, block.slot].spans
-        assert [words_of(text) for text in block.texts] == [words[s.doc_id][s.start : s.start + s.length] for s in spans]
+        assert [words_of(text) for text in block.texts] == [
+            words[s.doc_id][s.start : s.start + s.length] for s in spans
+        ]
         assert sum(span.length for span in spans) == block.n_words
         taken[block.source] += block.n_words
         uses.update((s.doc_id, word) for s in spans for word in range(s.start, s.start + s.length))

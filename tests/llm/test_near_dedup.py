@@ -48,8 +48,14 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = with_extras(table(spark, rows), "id", "first", "kept", "wanted", "group")
     components = near_duplicate_components(docs)
     assert components.orderBy("doc_id").collect() == [
-        (None, 1, None, True), (-1, 99_996, -1, True), (1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 0, 4, True),
-        (5, 1, 5, True), (5, 1, 5, True), (6, 1, 5, False), (7, 1, 7, True), (8, 1, 8, True), (9, 99_996, -1, False),
+        (None, 1, None, True),
+        (-1, 99_996, -1, True),
+        *((doc_id, 0, doc_id, True) for doc_id in (1, 2, 3, 4)),
+        *[(5, 1, 5, True)] * 2,
+        (6, 1, 5, False),
+        (7, 1, 7, True),
+        (8, 1, 8, True),
+        (9, 99_996, -1, False),
     ]
     kept = keep_one_per_component(docs, components)
     assert kept.columns == docs.columns

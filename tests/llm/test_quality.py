@@ -39,7 +39,9 @@ def test_false_rejections_stay_below_the_limit_in_every_stratum(spark):
         for _ in range(40 if lang == "rare" else 6000):
             good = random.random() < 0.5
             labels.append((len(rows), int(good)))
-            rows.append((len(rows), lang, random.randint(*((1, top) if good else (top * 7 // 10, top * 11 // 10))), 1000, False))
+            rows.append(
+                (len(rows), lang, random.randint(*((1, top) if good else (top * 7 // 10, top * 11 // 10))), 1000, False)
+            )
     measured = table(spark, rows, "doc_id long, lang string, n_symbols long, n_words long, base_failed boolean")
     cutoffs = calibrate_cutoffs(measured, table(spark, labels, LABELS), rules=rules, max_false_rejection=0.13)
     for row in cutoffs.collect():
@@ -52,7 +54,15 @@ def test_false_rejections_stay_below_the_limit_in_every_stratum(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    texts = [None, "", " \n ", "a a a a", "é\N{NO-BREAK SPACE}x\x0by\n\n\nz\nz\nz \r#|", prose(1, 200_000), prose(2, 50)]
+    texts = [
+        None,
+        "",
+        " \n ",
+        "a a a a",
+        "é\N{NO-BREAK SPACE}x\x0by\n\n\nz\nz\nz \r#|",
+        prose(1, 200_000),
+        prose(2, 50),
+    ]
     texts += [f"{prose(3, 25)} {prose(4, 50)} {prose(3, 25)}", f"{prose(3, 25)} {prose(4, 49)} {prose(3, 25)}"]
     rows = [(n, None, text) for n, text in enumerate(texts)] + [(None, "en", texts[6]), (6, None, texts[6])]
     measured = measure_texts(with_extras(table(spark, rows, SCHEMA), "n_words", "counts", "value", "kept", "good"))

@@ -48,7 +48,9 @@ def test_the_longest_rule_for_the_host_or_a_parent_wins(spark):
     ]
     pages = with_extras(table(spark, [case[:1] for case in cases], "url string"), "host", "outcome")
     judged = judge_urls(pages, [*queries.SITE_RULES, *UNWANTED])
-    assert judged.select("url", "host", "path", "rule", "verdict", "outcome").collect() == [(*c, "outcome") for c in cases]
+    assert judged.select("url", "host", "path", "rule", "verdict", "outcome").collect() == [
+        (*c, "outcome") for c in cases
+    ]
 
 
 def test_no_rows_and_no_rules(spark):
