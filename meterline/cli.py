@@ -92,9 +92,10 @@ def _correct_fares(spark: SparkSession, args: Arguments) -> None:
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
-    """Check every CSV file against its schema, and set the malformed lines aside."""
+    """Check every CSV file against its schema, store the findings, and set the malformed lines aside."""
     audit = audit_files(read_lines(spark, args.trips), read_lines(spark, args.fares), args.output)
-    _show(audit.sort("dataset", "file_name"))
+    faulty_lines = F.col("short_lines") + F.col("long_lines") + F.col("bad_value_lines")
+    _show(audit.sort("header_ok", faulty_lines.desc(), "dataset", "file_name"))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from meterline.functions.rules import Rules, fare_rules, filled, trip_rules
 from meterline.operators.joins import union_all
-from meterline.plans.quality import is_header_of, line_fault, rejected_records
+from meterline.plans.quality import rejected_records
 from meterline.schemas import FARE_SCHEMA, RIDE_KEY, TRIP_SCHEMA
 from meterline.session import run_together
+from meterline.sources.csv_lines import is_header_of, line_fault, with_fields
 from meterline.sources.files import child
 from meterline.sources.line_archive import data_lines, is_blank
 from meterline.sources.tables import replace_table
@@ -35,17 +36,19 @@ def quarantine_rejects(trips: DataFrame, fares: DataFrame, folder: str) -> DataF
 def audit_files(trip_lines: DataFrame, fare_lines: DataFrame, folder: str) -> DataFrame:
     """Check each delivered file against its schema, and return its counts of blank, data and faulty lines.
 
-    The faulty lines replace `<folder>/trips` and `<folder>/fares`, with file name, line number, text and fault.
+    These counts replace the table `<folder>/audit`. The faulty lines replace `<folder>/trips` and `<folder>/fares`,
+    with file name, line number, text and fault.
     """
     jobs = [
         partial(_audit, "trips", trip_lines, TRIP_SCHEMA, folder),
         partial(_audit, "fares", fare_lines, FARE_SCHEMA, folder),
     ]
-    return union_all(run_together(trip_lines.sparkSession, jobs))
+    return replace_table(union_all(run_together(trip_lines.sparkSession, jobs)), child(folder, "audit"))
 
 
 def _audit(dataset: str, lines: DataFrame, schema: StructType, folder: str) -> DataFrame:
-    faulty = data_lines(lines).withColumn("fault", line_fault(schema)).where(filled("fault"))
+    judged = with_fields(data_lines(lines), schema).withColumn("fault", line_fault(schema))
+    faulty = judged.where(filled("fault")).drop("fields")
     fault_counts = (
         replace_table(faulty, child(folder, dataset))
         .groupBy("file_name")
@@ -56,7 +59,7 @@ def _audit(dataset: str, lines: DataFrame, schema: StructType, folder: str) -> D
         F.count_if(is_blank()).alias("blank_lines"),
         F.greatest(F.count_if(~is_blank()) - 1, F.lit(0)).alias("data_lines"),
     )
-    return files.join(fault_counts, "file_name", "left").select(
+    return with_fields(files.join(fault_counts, "file_name", "left"), schema).select(
         F.lit(dataset).alias("dataset"),
         "file_name",
         is_header_of(schema).alias("header_ok"),

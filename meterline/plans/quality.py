@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.functions.clock import seconds
 from meterline.functions.measures import itemised_total, pickup_date
@@ -23,12 +22,8 @@ from meterline.functions.text import standard_spelling
 from meterline.operators.nearest import match_nearest
 from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import ID_COLUMNS, RIDE_KEY, UNUSED_TRIP_COLUMNS
-from meterline.sources.csv_files import LINE_FORMAT
 from meterline.sources.tables import trim_column_names
 
-# A field in double quotes, in which a doubled quote stands for one.
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
-
 
 def cleaning_report(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """For each raw input: its rows, its duplicates, the distinct rows that fail each rule, and what is left."""
@@ -194,26 +189,3 @@ def anomaly_alerts(rides: DataFrame) -> DataFrame:
     """Each ride once for every anomaly rule that it meets, with that rule's name in `rule`."""
     rules = anomaly_rules()
     return rides.where(any_of(rules.values())).withColumn("rule", F.explode(names_that_hold(rules)))
-
-
-def _field_count() -> Column:
-    line = F.col("line_text")
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(bare, ","))
-
-
-def line_fault(schema: StructType) -> Column:
-    """Why `line_text` is no proper record of `schema`: 'short', 'long' or 'bad_value'; null if it is one."""
-    with_remark = StructType([*schema, StructField("unparsed", StringType())]).simpleString()
-    parsed = F.from_csv("line_text", with_remark, {**LINE_FORMAT, "columnNameOfCorruptRecord": "unparsed"})
-    surplus = _field_count() - len(schema)
-    # The parser objects to all three faults, so only the few lines that it objects to are counted through.
-    fault = F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("bad_value")
-    return F.when(parsed["unparsed"].isNotNull(), fault)
-
-
-def is_header_of(schema: StructType) -> Column:
-    """Whether `line_text` names exactly the columns of `schema`, in order, blanks around the names aside."""
-    names = F.from_csv("line_text", ", ".join(f"{name} string" for name in schema.names), LINE_FORMAT)
-    as_expected = all_of(F.trim(names[name]).eqNullSafe(name) for name in schema.names)
-    return (_field_count() == len(schema)) & as_expected

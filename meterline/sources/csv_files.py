@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-# How a delivered line is split and typed. A field that does not parse becomes null, and the row stays.
-LINE_FORMAT = {
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    # Spark fails a task at this many fields in one line; a run of junk must not get there.
-    "maxColumns": "1000000",
-}
-_FOLDER_FORMAT = {**LINE_FORMAT, "header": "true", "recursiveFileLookup": "true"}
+from meterline.sources.csv_lines import typed_fields, with_fields
+
+# Spark's reader only skips headers and blank lines. No line holds a line break, so each comes as one field.
+_WHOLE_LINES = {"header": "true", "recursiveFileLookup": "true", "sep": "\r", "quote": "\n"}
+_LINE = "line_text string"
 _RESULT_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -26,16 +22,20 @@ _RESULT_FORMAT = {
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read all files below `folder`, filling the columns of `schema` by position.
 
-    Blank lines and each file's header are skipped, whatever the header says. Missing fields are null,
+    Blank lines and each file's header are skipped, whatever the header says. Missing and malformed fields are null,
     surplus ones are ignored, and text keeps its blanks. Large files are split between tasks.
     """
-    return spark.read.schema(schema).options(**_FOLDER_FORMAT).csv(folder)
+    return _records(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(folder), schema)
 
 
 def watch_csv_folder(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """`read_csv_folder` as a stream of the files that arrive, at most `max_files` of them in a batch."""
     pace = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(**_FOLDER_FORMAT, **pace).csv(folder)
+    return _records(spark.readStream.schema(_LINE).options(**_WHOLE_LINES, **pace).csv(folder), schema)
+
+
+def _records(lines: DataFrame, schema: StructType) -> DataFrame:
+    return with_fields(lines, schema).select(typed_fields(schema))
 
 
 def write_result(

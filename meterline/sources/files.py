@@ -35,6 +35,17 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def depth(self, path: str) -> int:
+        """The number of names in a path, counted from the root of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).depth()
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        system, location = self._locate(folder)
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
         system.mkdirs(location)

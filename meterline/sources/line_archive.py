@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.sources.csv_files import LINE_FORMAT
+from meterline.sources.csv_lines import typed_fields, with_fields
+from meterline.sources.files import Files
 from meterline.sources.scratch import materialise
 
 LINES_PER_PART = 500_000
@@ -19,12 +20,6 @@ def is_blank() -> Column:
     return F.trim("line_text") == ""
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """The first line of each file that is not blank."""
-    first = F.min(F.struct("line_no", "line_text")).alias("first")
-    return lines.where(~is_blank()).groupBy("file_name").agg(first).select("file_name", "first.*")
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor their file's header."""
     filled = lines.where(~is_blank())
@@ -34,9 +29,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The records that `read_csv_folder` would find in these files, each with its file_name and line_no."""
-    record = F.from_csv("line_text", schema.simpleString(), LINE_FORMAT)
-    # Filters cannot be pushed through `inline`, which would parse the line again for each of them.
-    return data_lines(lines).select("file_name", "line_no", F.inline(F.array(record)))
+    return with_fields(data_lines(lines), schema).select("file_name", "line_no", *typed_fields(schema))
 
 
 def restore_folder(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -66,14 +59,16 @@ def restore_folder(lines: DataFrame, folder: str, lines_per_part: int = LINES_PE
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in `folder` as a table of lines.
+    """All files below `folder` as a table of lines. A file is named by its path from there, such as may/b.csv.
 
     Tasks read pieces of a file and count their own lines; a line's number is its place in its piece plus the
     lines of all earlier pieces.
     """
+    scheme_and_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+(?=/)){{0,{Files(spark).depth(folder)}}}/"
+    relative_path = F.regexp_replace("_metadata.file_path", scheme_and_folder, "")
     pieces = materialise(
-        spark.read.text(folder).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("read_as"),
             F.col("value").alias("line_text"),

@@ -59,6 +59,16 @@ def test_audit_and_quarantine(spark, cli, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejects" / "trips")).count() == 2
 
 
+def test_the_audit_stores_a_row_for_every_file_in_every_sub_folder(spark, cli, tmp_path):
+    names = [f"month {month}/{day}.csv" for month in range(6) for day in range(10)]
+    for name in names:
+        (tmp_path / "fares" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "fares" / name).write_text("wrong,header\n")
+    cli("audit --trips @trips --fares @fares --output @out")
+    audit = rows(spark.read.parquet(str(tmp_path / "out" / "audit")), "file_name", "header_ok")
+    assert audit == [("fares.csv", True), *((name, False) for name in names), ("trips.csv", True)]
+
+
 def test_stream(spark, cli, tmp_path):
     cli("stream payment-totals --fares @later --store @store")
     assert rows(PaymentTotals(spark, str(tmp_path / "store")).result(), "total_revenue") == [(13.0,), (20.0,)]
