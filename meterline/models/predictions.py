@@ -22,10 +22,6 @@ from meterline.schemas import RIDE_KEY
 from meterline.sources.scratch import materialise
 
 _WEEK_DAYS = 7
-# Distances outside this range, in miles, are treated as lying at its ends.
-_MILES_RANGE = (0.01, 200.0)
-# Free-text codes are hashed to this many values, since faulty terminals invent any number of them.
-_CODE_VALUES = 251
 
 
 def split_by_date(records: DataFrame, held_out_days: int) -> tuple[DataFrame, DataFrame]:
@@ -71,13 +67,16 @@ def _with_categories(records: DataFrame, categories: Mapping[str, Column]) -> Da
     return records.withColumns({name: value.cast("string") for name, value in categories.items()})
 
 
-def trip_time_prediction(clean_trips: DataFrame, held_out_days: int = 14) -> DataFrame:
+def trip_time_prediction(
+    clean_trips: DataFrame, held_out_days: int = 14, miles_range: tuple[float, float] = (0.01, 200.0)
+) -> DataFrame:
     """The trips of the last two weeks, with the durations that the earlier ones predict in `predicted_secs`.
 
     The model learns how the pace depends on length, time of week and rate code. Its target is the logarithm of
-    the seconds per mile, so that effects multiply and a wild duration weighs little.
+    the seconds per mile, so that effects multiply and a wild duration weighs little. A distance outside
+    `miles_range` is treated as lying at its end.
     """
-    miles = clamp(F.col("trip_distance"), *_MILES_RANGE)
+    miles = clamp(F.col("trip_distance"), *miles_range)
     categories = {
         "length": F.floor(F.log2(miles) * 2),
         "time_of_week": pickup_hour() + F.when(on_weekend(), 24).otherwise(0),
@@ -89,15 +88,16 @@ def trip_time_prediction(clean_trips: DataFrame, held_out_days: int = 14) -> Dat
     return model.predict(recent).select(*recent.columns, predicted.alias("predicted_secs"))
 
 
-def untipped_ride_prediction(rides: DataFrame, held_out_days: int = 14) -> DataFrame:
+def untipped_ride_prediction(rides: DataFrame, held_out_days: int = 14, code_values: int = 251) -> DataFrame:
     """Whether each ride of the last two weeks went `untipped`, and the `probability` that earlier rides gave it.
 
     Cash tips are hardly ever recorded, so vendor, length and time of day get their own effects for each payment
     type. The licence is left out on purpose: the model says what to expect of anyone who had these rides.
+    Faulty terminals invent any number of codes, so these are hashed to `code_values`; two may share an effect.
     """
-    payment = _hashed_code("payment_type")
+    payment = _hashed_code("payment_type", code_values)
     circumstances = {
-        "vendor": _hashed_code("vendor_id"),
+        "vendor": _hashed_code("vendor_id", code_values),
         "length": distance_band(),
         "time_of_day": F.floor(pickup_hour() / 6),
     }
@@ -127,8 +127,8 @@ def untipped_excess_by_driver(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_code(column: str) -> Column:
-    return F.pmod(F.xxhash64(F.upper(F.trim(column))), F.lit(_CODE_VALUES))
+def _hashed_code(column: str, values: int) -> Column:
+    return F.pmod(F.xxhash64(F.upper(F.trim(column))), F.lit(values))
 
 
 def hourly_demand_forecast(clean_trips: DataFrame, half_life_weeks: float = 8, pooling_weeks: float = 2) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import MINUTE
-from meterline.functions.rules import filled
+from meterline.functions.rules import all_of, filled
 from meterline.sources.scratch import materialise
 
 # The rate codes whose price comes from the meter; the others are flat or agreed.
@@ -32,11 +32,13 @@ def fare_tariff_fit(rides: DataFrame, min_rides: int = 30, under_miles: float =
             F.count("*").alias("rides"),
             *(F.mean(value).alias(name) for name, value in terms.items()),
             *(F.covar_pop(terms[a], terms[b]).alias(a + b) for a, b in ("mm", "tt", "ff", "mt", "mf", "tf")),
+            # The variance of a constant need not come out as zero when the tasks' parts are merged.
+            all_of(F.min(terms[name]) < F.max(terms[name]) for name in "mt").alias("both_vary"),
         )
         .where(F.col("rides") >= min_rides)
     )
     m, t, f, mm, tt, ff, mt, mf, tf = map(F.col, ("m", "t", "f", "mm", "tt", "ff", "mt", "mf", "tf"))
-    determinant = F.when(mm * tt - mt * mt > _COLLINEAR * mm * tt, mm * tt - mt * mt)
+    determinant = F.when(F.col("both_vary") & (mm * tt - mt * mt > _COLLINEAR * mm * tt), mm * tt - mt * mt)
     per_mile, per_minute = (mf * tt - tf * mt) / determinant, (tf * mm - mf * mt) / determinant
     fit = {
         "base_fare": f - per_mile * m - per_minute * t,

@@ -1,7 +1,8 @@
 """Repeatable k-means that never returns an empty cluster.
 
 MLlib's k-means depends on how the rows happen to be partitioned and may return fewer clusters than were asked
-for. Here the start depends on the values alone, and the result is checked against every point.
+for. Here the start depends on the values alone, and every step looks at every point. Only a few times k points ever
+leave the executors.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.sources.scratch import materialise
 
-_START_POINTS = 8192
+_START_DRAWS = 5
 _START_TRIES = 4
 _START_STEPS = 100
 _MAX_PASSES = 500
@@ -83,16 +84,26 @@ def _farthest_point(points: DataFrame, features: Sequence[str], centres: np.ndar
 
 
 def _starting_centres(points: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
-    """A good guess, from a priority sample of fixed size that is sure to hold the heaviest points."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *features), 11) + 1) / float(2**53)
-    ranked = points.select(*features, "_weight", (F.col("_weight") / uniform).alias("_priority"))
-    limit = max(_START_POINTS, k)
-    sample = np.array(ranked.orderBy(F.desc("_priority"), *features).limit(limit).collect(), dtype=float)
-    if len(sample) <= k:
-        return sample.reshape(-1, len(features) + 2)[:, :-2]
-    positions, weights = sample[:, :-2], sample[:, -2]
-    if len(sample) == limit:
-        weights = np.maximum(weights, sample[-1, -1])
+    """A good guess by k-means|| (Bahmani et al., VLDB 2012), with hashes of the points in place of random numbers.
+
+    Each pass draws `k` more candidates from all points, favouring heavy ones far from the candidates so far. The
+    candidates are then weighted by the points nearest to them, and reduced to `k`.
+    """
+    positions = np.empty((0, len(features)))
+    # The last bits of a computed feature depend on the order of a sum, and must not decide a draw.
+    coarse = [F.col(name).cast("float") for name in features]
+    for draw in range(_START_DRAWS):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), *coarse), 11) + 1) / float(2**53)
+        distance = F.array_min(_squared_distances(features, positions)) if draw else F.lit(1.0)
+        ranked = points.select(*features, (F.col("_weight") * distance / uniform).alias("_priority"))
+        drawn = [row[:-1] for row in ranked.orderBy(F.desc("_priority"), *features).take(k) if row["_priority"] > 0]
+        positions = np.vstack([positions, *drawn])
+        if len(drawn) < k:
+            break
+    if len(positions) <= k:
+        return positions
+    weights, means = _assign(points, features, positions)
+    positions, weights = means.round(_DECIMALS)[weights > 0], weights[weights > 0]
     random = np.random.default_rng(seed)
     guesses = [_guess_centres(positions, weights, k, random) for _ in range(_START_TRIES)]
     return min(guesses, key=lambda guess: guess[0])[1]
@@ -101,7 +112,7 @@ def _starting_centres(points: DataFrame, features: Sequence[str], k: int, seed:
 def _guess_centres(
     positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ on the sample; returns the summed squared distances and the centres."""
+    """Weighted k-means++ on the candidates; returns the summed squared distances and the centres."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return sum((positions[:, [axis]] - centres[:, axis]) ** 2 for axis in range(positions.shape[1]))

@@ -11,6 +11,7 @@ from meterline.models import anomalies, clusters, predictions, queries, tariffs
 from meterline.plans.queries import trip_fares, trips_clean
 from meterline.plans.rides import clean_trips
 from meterline.plans.sql import DATE, RIDES, TRIPS_CLEAN, VALID_TRIP
+from meterline.session import using_setting
 from tests.support import assert_same_rows, at, exact, record, rides_of, rows, trips_of
 
 TIMED_TRIPS = f"(SELECT * FROM ({TRIPS_CLEAN}) WHERE pickup_datetime IS NOT NULL)"
@@ -222,3 +223,24 @@ def test_every_ride_gets_a_finite_score_and_flagged_ones_a_high_one(spark, sampl
     assert len(scores) == exact(sample_dir, f"SELECT count(*) FROM {RIDES}")[0][0]
     assert np.isfinite(scores).all() and (scores < 4).mean() > 0.85
     assert np.median(scores[flagged == 1]) > np.quantile(scores[flagged == 0], 0.75)
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 64])
+def test_a_constant_distance_or_duration_has_no_tariff_however_it_is_partitioned(spark, partitions):
+    same_length = [
+        record(trip_distance=12.7, trip_time_in_secs=300 + 7 * n, fare_amount=30 + n / 9) for n in range(203)
+    ]
+    same_time = [
+        record(rate_code=3, trip_distance=1 + n / 10, trip_time_in_secs=700, fare_amount=n / 3) for n in range(203)
+    ]
+    rides = rides_of(spark, *same_length, *same_time).repartition(partitions, "fare_amount")
+    with using_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert rows(tariffs.fare_tariff_fit(rides)) == [(code, 203, None, None, None, None) for code in (1, 3)]
+        assert rows(tariffs.vehicle_tariff_deviation(rides)) == []
+
+
+def test_both_clusterings_are_the_same_under_another_partitioning(spark, sample_dir):
+    for query in (queries.pickup_hotspots, queries.driver_segments):
+        expected = query(spark, sample_dir).collect()
+        with using_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            assert_same_rows(query(spark, sample_dir).collect(), expected)
