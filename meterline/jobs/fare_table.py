@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meterline.functions.rules import all_of, fare_rules, filled
 from meterline.plans.rides import clean_fares
 from meterline.schemas import FARE_SCHEMA, RIDE_KEY
-from meterline.sources.files import Files, child
+from meterline.sources.files import child
 from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise, scratch_scope
 
@@ -28,50 +28,36 @@ def latest_corrections(delivered: DataFrame) -> DataFrame:
 
 
 class FareTable:
-    """The fares in `<folder>/current`, partitioned by week. `source_file` is null for uncorrected ones.
-
-    Replacing a week's files is not atomic. So the new content of the corrected weeks is first written in full
-    to `<folder>/pending`, and an upsert that was cut off is completed from there by the next one.
-    """
+    """The fares in `<folder>/current`, partitioned by date. `source_file` is null for uncorrected ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.current = PeriodTable(spark, child(folder, "current"), CURRENT_FARE_SCHEMA)
-        self._pending = child(folder, "pending")
-        self._state = child(self._pending, "_state.json")
-        self._files = Files(spark)
+        self.current = PeriodTable(spark, child(folder, "current"), CURRENT_FARE_SCHEMA, period="date")
 
     def load(self, fares: DataFrame) -> None:
         """Replace the table's content with these raw fares, cleaned."""
-        self._files.write_json(self._state, {"waiting": False})
         self.current.overwrite(clean_fares(fares).withColumn("source_file", F.lit(None).cast("string")))
 
     @scratch_scope()
     def upsert(self, delivered: DataFrame) -> None:
         """Apply delivered fare records, which carry their `file_name` and `line_no`.
 
-        File names sort by delivery date, so a file that is sent again cannot undo a later one.
+        File names sort by delivery date, so a file that is sent again cannot undo a later one. Only the dates on
+        which a row changes are rewritten, and an upsert that was cut off is completed by the next one.
         """
-        self._apply_pending()
-        key = list(RIDE_KEY)
+        self.current.recover()
+        key, record = list(RIDE_KEY), F.struct(*(name for name in CURRENT_FARE_SCHEMA.names if name not in RIDE_KEY))
         corrections = materialise(latest_corrections(delivered))
-        stored = self.current.read(self.current.periods(corrections))
+        mentioned = self.current.read(self.current.periods(corrections))
         # A corrected key has exactly one stored row, so this join cannot multiply the corrections.
-        corrected = stored.where(filled("source_file")).select(*key, F.col("source_file").alias("stored_file"))
-        winners = (
-            corrections.join(corrected, key, "left")
-            .where(F.col("stored_file").isNull() | (F.col("stored_file") <= F.col("source_file")))
-            .drop("stored_file")
+        corrected = mentioned.where(filled("source_file")).select(*key, record.alias("stored"))
+        supersedes = (F.col("stored.source_file") <= F.col("source_file")) & (F.col("stored") != record)
+        changes = materialise(
+            corrections.join(corrected, key, "left").where(~filled("stored") | supersedes).drop("stored")
         )
-        stored.join(winners, key, "left_anti").unionByName(winners).write.parquet(self._pending, mode="overwrite")
-        self._files.write_json(self._state, {"waiting": True})
-        self._apply_pending()
+        if dates := self.current.periods(changes):
+            self.current.rewrite(self.current.read(dates).join(changes, key, "left_anti").unionByName(changes))
 
     def read(self) -> DataFrame:
         """The current fares."""
         return self.current.read()
-
-    def _apply_pending(self) -> None:
-        if self._files.read_json(self._state) == {"waiting": True}:
-            self.current.replace_periods(self.spark.read.schema(CURRENT_FARE_SCHEMA).parquet(self._pending))
-            self._files.write_json(self._state, {"waiting": False})

@@ -12,39 +12,40 @@ from meterline.plans.rides import clean_fares, clean_trips, join_halves
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.session import run_together
 from meterline.sources.files import child
-from meterline.sources.period_table import PeriodTable
+from meterline.sources.period_table import Periods, PeriodTable
 from meterline.sources.scratch import materialise_together, scratch_scope
 
 
 class HalfStore:
-    """Every clean trip and fare that could ever be part of a ride, kept by week.
+    """Every clean trip and fare that could ever be part of a ride, kept by date.
 
     Matched halves stay as well as unmatched ones, because a fare that is amended later pairs with the old trip.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.trips = PeriodTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA)
-        self.fares = PeriodTable(spark, child(folder, "fares"), FARE_SCHEMA)
+        self.trips = PeriodTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA, period="date")
+        self.fares = PeriodTable(spark, child(folder, "fares"), FARE_SCHEMA, period="date")
 
     def clean(self, trips: DataFrame, fares: DataFrame) -> list[DataFrame]:
         """Raw trips and fares, cleaned and computed once. A record with a null in its key never matches and goes."""
         can_match = filled(*RIDE_KEY)
         return materialise_together(clean_trips(trips).where(can_match), clean_fares(fares).where(can_match))
 
-    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store the raw records that are new. Returns all rides of the delivered keys, and those of them whose
-        halves were both stored before.
+    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, DataFrame, Periods]:
+        """Store the raw records that are new. Returns all rides of the delivered keys, those of them whose
+        halves were both stored before, and the delivery's dates.
 
         The keys are those of the whole delivery and not just of its new records, so a second try after a
         failure returns the same rides.
         """
         trips, fares = self.clean(trips, fares)
         keys = trips.select(*RIDE_KEY).union(fares.select(*RIDE_KEY))
-        weeks = self.trips.periods(keys)
+        dates = self.trips.periods(keys)
 
         def extend(table: PeriodTable, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-            earlier = table.look_up(keys, weeks)
+            table.tidy(dates)
+            earlier = table.look_up(keys, dates)
             new = join_null_safe(delivered, earlier, delivered.columns, "left_anti")
             table.append(new)
             return earlier.unionByName(new), earlier
@@ -52,7 +53,7 @@ class HalfStore:
         (all_trips, earlier_trips), (all_fares, earlier_fares) = run_together(
             self.spark, [partial(extend, self.trips, trips), partial(extend, self.fares, fares)]
         )
-        return join_halves(all_trips, all_fares), join_halves(earlier_trips, earlier_fares)
+        return join_halves(all_trips, all_fares), join_halves(earlier_trips, earlier_fares), dates
 
 
 class RideStore:
@@ -79,10 +80,11 @@ class RideStore:
     def merge(self, trips: DataFrame, fares: DataFrame, delivery: str) -> None:
         """Add the rides that these raw records make with each other and with the stored halves.
 
-        Only the delivery's weeks are read, and nothing is rewritten. A merge that is repeated, whether it had
-        finished or not, adds no ride twice.
+        Only the delivery's dates are read, and only compaction rewrites any. A merge that is repeated, whether it
+        had finished or not, adds no ride twice.
         """
-        rides, earlier = self.halves.add(trips, fares)
+        rides, earlier, dates = self.halves.add(trips, fares)
+        self.rides.tidy(dates)
         # Halves are stored before their rides, so a ride with a new half cannot be in the table yet.
         labelled = rides.withColumn("delivery", F.lit(delivery))
         self.rides.append_missing(labelled, suspects=earlier, identity=RIDE_SCHEMA.names)

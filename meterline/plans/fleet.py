@@ -11,7 +11,7 @@ from meterline.operators.components import smallest_connected
 from meterline.operators.ranking import top_rows
 from meterline.operators.series import fill_hours, previous
 from meterline.operators.trimming import trim_outliers
-from meterline.plans.reports import hourly_counts, revenue_and_tip, smooth_hourly_counts
+from meterline.plans.reports import hourly_counts, smooth_hourly_counts
 from meterline.plans.rides import clean
 from meterline.sources.scratch import materialise
 
@@ -61,12 +61,6 @@ def daily_vendor_summary(rides: DataFrame) -> DataFrame:
     return days.withColumn("rides_change", F.col("rides") - previous("rides", by=["vendor_id"], order="date"))
 
 
-def daily_payment_totals(fares: DataFrame) -> DataFrame:
-    """The number of clean `fares`, their revenue and their mean tip per date and payment type."""
-    days = fares.where(filled("pickup_datetime")).groupBy(pickup_date().alias("date"), "payment_type")
-    return days.agg(F.count("*").alias("fares"), *revenue_and_tip())
-
-
 def revenue_subtotals(rides: DataFrame) -> DataFrame:
     """Revenue and tips by vendor, payment type and distance band, with every subtotal and the grand total.
 

@@ -16,13 +16,16 @@ from meterline.sources.scratch import materialise
 Periods = Collection[str | None]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A period is compacted once it has this many files more than its size accounts for.
+_SPARE_FILES = 8
+_SMALL_FILE_BYTES = 4 << 20
 
 
 class PeriodTable:
     """A table at `path` with one writer at a time, partitioned by `pickup_date` or `pickup_week`.
 
-    The partition column is derived from the date or time in the column `time`. Weeks suit tables that grow in
-    small steps: late records spread every batch over many dates, and each would get a small file of its own.
+    The partition column is derived from the date or time in the column `time`. Dates suit records, so that a late one
+    costs a look at its own date only. Weeks suit small tables of totals, which would get a tiny file for each date.
     """
 
     def __init__(
@@ -40,6 +43,9 @@ class PeriodTable:
         self.partition_column = f"pickup_{period}"
         self._period = period
         self._time = time
+        self._files = Files(spark)
+        self._pending = f"{path.rstrip('/')}.pending"
+        self._state = child(self._pending, "_state.json")
 
     def periods(self, records: DataFrame) -> Periods:
         """The periods that occur in `records`. The calendar bounds their number, however many rows there are."""
@@ -56,23 +62,49 @@ class PeriodTable:
     def look_up(self, wanted: DataFrame, periods: Periods) -> DataFrame:
         """The rows now stored in `periods` that agree with a `wanted` row in all of its columns, nulls included.
 
-        Most of a delivery is later than anything stored and cannot match. The rest is measured first, and if it is
-        small enough to be broadcast, the stored rows are filtered where they lie instead of being shuffled.
+        Most of a delivery is of periods that are not stored yet and cannot match. The rest is measured first, and if
+        it is small enough to be broadcast, the stored rows are filtered where they lie, in a single scan.
         """
-        stored, time = self.read(periods), F.col(self._time)
-        if not self._folders(periods):
+        stored, starts = self.read(periods), [folder.rpartition("=")[2] for folder in self._folders(periods)]
+        if not starts:
             return stored
-        possible = materialise(wanted.where(time.isNull() | (time <= stored.agg(F.max(time)).scalar())))
+        possible = materialise(wanted.where(F.coalesce(self._start().cast("string"), F.lit(_NULL_FOLDER)).isin(starts)))
         return materialise(join_null_safe(stored, possible, wanted.columns, "left_semi"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        if self._files.exists(self._state):
+            self._files.write_json(self._state, {"waiting": False})
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the periods that occur in `rows`, and leave the others alone."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """`replace_periods` for rows that are made from those very periods, and could not be made a second time.
+
+        Replacing a period's files is not atomic. So the rows are first written in full to `<path>.pending`, from where
+        `recover` completes a rewrite that was cut off.
+        """
+        rows.select(*self.schema.names).write.parquet(self._pending, mode="overwrite")
+        self._files.write_json(self._state, {"waiting": True})
+        self.recover()
+
+    def recover(self) -> None:
+        """Complete an unfinished `rewrite`. A writer calls this, or `tidy`, before it reads the table."""
+        if self._files.read_json(self._state) == {"waiting": True}:
+            self.replace_periods(self.spark.read.schema(self.schema).parquet(self._pending))
+            self._files.write_json(self._state, {"waiting": False})
+
+    def tidy(self, periods: Periods) -> None:
+        """`recover`, and compact those `periods` that have many small files. The larger one is, the rarer that is."""
+        self.recover()
+        usage = {folder: self._files.usage(folder) for folder in self._folders(periods)}
+        untidy = [folder for folder, (files, size) in usage.items() if files > _SPARE_FILES + size // _SMALL_FILE_BYTES]
+        if untidy:
+            self.rewrite(self.spark.read.schema(self.schema).parquet(*untidy))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         # Under the default attempt number, Hadoop would also publish the files that a killed writer left behind.
@@ -81,8 +113,8 @@ class PeriodTable:
 
     def append_missing(
         self, rows: DataFrame, *, suspects: DataFrame | None = None, identity: Sequence[str] | None = None
-    ) -> Periods:
-        """Add those of the distinct `rows` that are not stored yet, and return the periods that were searched.
+    ) -> None:
+        """Add those of the distinct `rows` that are not stored yet.
 
         Rows are the same if they agree in the `identity` columns, by default all, with null equal to null.
         Repeating the call, also after it failed halfway, therefore stores no row twice. If only some of the rows
@@ -91,13 +123,13 @@ class PeriodTable:
         identity = list(identity or self.schema.names)
         suspects = (rows if suspects is None else suspects).select(*identity)
         periods = self.periods(suspects)
+        self.tidy(periods)
         if self._folders(periods):
             rows = join_null_safe(rows, self.look_up(suspects, periods).select(*identity), identity, "left_anti")
         self.append(rows)
-        return periods
 
     def _folders(self, periods: Periods | None) -> list[str]:
-        names = Files(self.spark).names_in(self.path)
+        names = self._files.names_in(self.path)
         if periods is not None:
             wanted = {f"{self.partition_column}={start or _NULL_FOLDER}" for start in periods}
             names = [name for name in names if name in wanted]

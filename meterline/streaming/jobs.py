@@ -2,11 +2,11 @@
 
 Records come weeks late and are sent again months later, and none may be lost or counted twice. No watermark
 can promise that, and without one Spark's state store would have to hold every record for ever. So each job
-keeps its history in Parquet tables by week, and a batch reads and writes only the weeks that it mentions.
+keeps its history in Parquet tables by date, and a batch reads only the dates that it mentions, once.
 
 Absorbing a batch twice has the same effect as absorbing it once: records are added only if they are missing,
-and results are recomputed from the stored records. With the stream's checkpoint, which hands out a failed batch
-again, that makes every job exactly-once.
+and totals remember the last batch that was added to them. With the stream's checkpoint, which hands out a failed
+batch again, that makes every job exactly-once.
 """
 
 from abc import ABC, abstractmethod
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterline.functions.measures import pickup_date
 from meterline.functions.rules import filled
 from meterline.jobs.ride_store import HalfStore, RideStore
-from meterline.plans import drivers, fleet, quality, reports
+from meterline.plans import drivers, quality, reports
 from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.sources.files import Files, child
 from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise, scratch_scope
+from meterline.streaming.ledgers import History, Totals
 
 
 class StreamJob(ABC):
@@ -65,7 +67,7 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType | str, time: str = "pickup_datetime") -> PeriodTable:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return PeriodTable(self.spark, child(self.folder, name), schema, time=time)
+        return PeriodTable(self.spark, child(self.folder, name), schema, period="date", time=time)
 
 
 class TripIngest(StreamJob):
@@ -112,7 +114,8 @@ class AnomalyAlerts(StreamJob):
         self.alerts = self._table("alerts", f"rule string, {RIDE_SCHEMA.toDDL()}")
 
     def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
-        rides, earlier = self.halves.add(trips, fares)
+        rides, earlier, dates = self.halves.add(trips, fares)
+        self.alerts.tidy(dates)
         self.alerts.append_missing(quality.anomaly_alerts(rides), suspects=quality.anomaly_alerts(earlier))
 
     def result(self) -> DataFrame:
@@ -126,13 +129,14 @@ class HourlyTripCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trips = self._table("trips", CLEAN_TRIP_SCHEMA)
-        self.counts = self._table("counts", "vendor_id string, time_hr timestamp_ntz, count bigint", "time_hr")
+        self.trips = History(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA)
+        counts = "vendor_id string, time_hr timestamp_ntz, count bigint"
+        self.counts = Totals(spark, child(folder, "counts"), counts, keys=["time_hr", "vendor_id"])
         self.averages = child(folder, "averages")
 
     def absorb(self, batch_id: int, trips: DataFrame) -> None:
-        weeks = self.trips.append_missing(materialise(clean_trips(trips).where(filled("vendor_id", "pickup_datetime"))))
-        self.counts.replace_periods(reports.hourly_counts(self.trips.read(weeks)))
+        new = self.trips.add(batch_id, clean_trips(trips).where(filled("vendor_id", "pickup_datetime")))
+        self.counts.add(batch_id, reports.hourly_counts(new))
         # A late trip changes the averages of later hours too, however far off. With one row per vendor and
         # hour, the series is cheap to smooth afresh.
         self._smoothed().write.parquet(self.averages, mode="overwrite")
@@ -152,16 +156,22 @@ class PaymentTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fares = self._table("fares", FARE_SCHEMA)
-        totals = "date date, payment_type string, fares bigint, total_revenue double, avg_tip double"
-        self.totals = self._table("totals", totals, "date")
+        self.fares = History(spark, child(folder, "fares"), FARE_SCHEMA)
+        totals = "date date, payment_type string, fares bigint, total_revenue double, tips bigint, total_tips double"
+        self.totals = Totals(spark, child(folder, "totals"), totals, keys=["date", "payment_type"])
 
     def absorb(self, batch_id: int, fares: DataFrame) -> None:
-        weeks = self.fares.append_missing(materialise(clean_fares(fares).where(filled("pickup_datetime"))))
-        self.totals.replace_periods(fleet.daily_payment_totals(self.fares.read(weeks)))
+        new = self.fares.add(batch_id, clean_fares(fares).where(filled("pickup_datetime")))
+        amounts = new.groupBy(pickup_date().alias("date"), "payment_type").agg(
+            F.count("*").alias("fares"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.count("tip_amount").alias("tips"),
+            F.sum("tip_amount").alias("total_tips"),
+        )
+        self.totals.add(batch_id, amounts)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().withColumn("avg_tip", F.try_divide("total_tips", "tips")).drop("tips", "total_tips")
 
 
 class TopEarners(StreamJob):
@@ -172,15 +182,15 @@ class TopEarners(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         earning = "hack_license string, fares bigint, revenue double"
-        self.fares = self._table("fares", FARE_SCHEMA)
-        self.earnings = self._table("earnings", f"date date, {earning}", "date")
+        self.fares = History(spark, child(folder, "fares"), FARE_SCHEMA)
+        keys = ["date", "hack_license"]
+        self.earnings = Totals(spark, child(folder, "earnings"), f"date date, {earning}", keys, period="date")
         self.leaders = self._table("leaders", f"date date, position int, {earning}", "date")
 
     def absorb(self, batch_id: int, fares: DataFrame) -> None:
-        attributable = clean_fares(fares).where(filled("hack_license", "pickup_datetime"))
-        weeks = self.fares.append_missing(materialise(attributable))
-        self.earnings.replace_periods(drivers.daily_earnings(self.fares.read(weeks)))
-        self.leaders.replace_periods(drivers.daily_top_earners(self.earnings.read(weeks)))
+        new = self.fares.add(batch_id, clean_fares(fares).where(filled("hack_license", "pickup_datetime")))
+        dates = self.earnings.add(batch_id, drivers.daily_earnings(new))
+        self.leaders.replace_periods(drivers.daily_top_earners(self.earnings.read(dates)))
 
     def result(self) -> DataFrame:
         return self.leaders.read()
@@ -201,9 +211,10 @@ class MultiVehicleAlerts(StreamJob):
     def absorb(self, batch_id: int, trips: DataFrame) -> None:
         # Only a vehicle's earliest sighting counts, so copies of a trip or of a sighting do no harm.
         sightings = materialise(drivers.first_pickups(valid_trips(trips)))
+        dates = self.sightings.periods(sightings)
+        self.sightings.tidy(dates)
         self.sightings.append(sightings)
-        weeks = self.sightings.periods(sightings)
-        self.alerts.replace_periods(drivers.vehicle_changes(self.sightings.read(weeks)))
+        self.alerts.replace_periods(drivers.vehicle_changes(self.sightings.read(dates)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

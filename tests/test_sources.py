@@ -11,13 +11,20 @@ from pyspark.sql.types import StructType
 
 from meterline.schemas import FARE_SCHEMA, LINE_SCHEMA
 from meterline.session import run_together
-from meterline.sources.csv_files import read_csv_folder, read_result, write_result
+from meterline.sources.csv_files import read_csv_folder, read_result, watch_csv_folder, write_result
 from meterline.sources.files import Files
 from meterline.sources.line_archive import parse_lines, read_lines, restore_folder
 from meterline.sources.period_table import PeriodTable
-from meterline.sources.scratch import materialise, scratch_scope, shared_folder, temporary_folder
+from meterline.sources.scratch import (
+    materialise,
+    materialise_steps,
+    release,
+    scratch_scope,
+    shared_folder,
+    temporary_folder,
+)
 from meterline.sources.tables import read_table
-from tests.support import at, fares_of, frame, lines_of, record, rows
+from tests.support import at, fail_once, fares_of, frame, lines_of, record, rows
 
 
 @pytest.fixture
@@ -43,6 +50,23 @@ def test_damaged_lines_keep_what_can_be_read(spark, tmp_path, layout):
     assert rows(parse_lines(read_lines(spark, str(tmp_path)), layout), *layout.names) == expected
 
 
+def test_only_decimal_numbers_are_numbers_and_no_line_stops_any_reader(spark, tmp_path, layout):
+    # Deliberately corrupted text, made up for this test.
+    amounts = dict.fromkeys(["NaN", "Inf", "-Infinity", "12F", "7d", "0x1p3", "1e999", "1.2.3", "."]) | {"-.5e1": -5.0}
+    lines = ["header", *(f"{text},{text},,{text}" for text in amounts), 'wide,1,,"2"' + "," * 1_100_000, "\0,\0"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one.csv").write_text("\n".join(lines))
+    expected = sorted([*((text, None, None, amount) for text, amount in amounts.items()), ("wide", 1, None, 2.0)])
+    expected.insert(0, ("\0", None, None, None))
+
+    folder, streamed = str(tmp_path / "in"), str(tmp_path / "out")
+    writer = watch_csv_folder(spark, folder, layout).writeStream.trigger(availableNow=True)
+    writer.start(streamed, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    archived = parse_lines(read_lines(spark, folder), layout)
+    for records in (read_csv_folder(spark, folder, layout), archived, spark.read.parquet(streamed)):
+        assert rows(records, *layout.names) == expected
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_a_written_result_reads_back_unchanged(spark, tmp_path, layout, single_file):
     names = [None, "", " padded ", 'a,"b"', "two\nlines", "Ｚ😀", "\\"]
@@ -83,6 +107,8 @@ def test_a_file_restored_in_parts_holds_the_same_records(spark, tmp_path, layout
 
 def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     files = {"a b+%41.csv": [f"line {n}" * (n % 3) for n in range(1, 600)], "b.csv": ["only"]}
+    files["may 2/b.csv"] = ["same name"]
+    (tmp_path / "may 2").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
@@ -122,6 +148,18 @@ class TestPeriodTable:
         table.append_missing(fares_of(spark, *first, record()))
         assert rows(table.read()) == rows(fares_of(spark, *first, record()))
 
+    def test_many_small_files_are_compacted_even_if_that_is_cut_off(self, spark, table, monkeypatch):
+        fares = [record(tip_amount=float(n)) for n in range(9)]
+        for fare in fares:
+            table.append(fares_of(spark, fare))
+        week = Path(table.path, "pickup_week=2013-01-07")
+        fail_once(monkeypatch, table, "replace_periods", after=lambda *_: shutil.rmtree(week))
+        with pytest.raises(InterruptedError):
+            table.append_missing(fares_of(spark, fares[0]))
+        table.append_missing(fares_of(spark, fares[0]))
+        assert rows(table.read()) == rows(fares_of(spark, *fares))
+        assert len(table.read().inputFiles()) == 1
+
     def test_what_a_killed_writer_left_behind_is_not_published(self, spark, table, tmp_path):
         other = PeriodTable(spark, str(tmp_path / "other"), FARE_SCHEMA)
         other.append(fares_of(spark, record()))
@@ -148,6 +186,14 @@ def test_a_scope_removes_what_was_made_inside_it_and_nothing_else(spark):
     assert [folder.exists() for folder in (before, *inside, after)] == [True, False, False, False, True]
 
 
+def test_of_many_steps_only_the_result_stays_until_it_is_released(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    result = materialise_steps(spark, lambda: materialise(spark.range(5)).where("id > 2"))
+    assert rows(result) == [(3,), (4,)] and len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+    release(result)
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -89,9 +89,20 @@ class TestFareTable:
         assert self.upsert(table, files) == expected
         assert self.upsert(table, {"day 1": files["day 1"]}) == expected
 
-    def test_a_week_that_was_lost_while_being_replaced_comes_back(self, table, monkeypatch):
-        week = Path(table.current.path, "pickup_week=2013-01-07")
-        fail_once(monkeypatch, table.current, "replace_periods", after=lambda *_: shutil.rmtree(week))
+    def test_only_the_dates_that_change_are_rewritten(self, table):
+        files = {"day 1": [WHOLE, record(pickup_datetime=at(1)), UNTOUCHED]}
+        self.upsert(table, files)
+        before = set(table.read().inputFiles())
+        self.upsert(table, files)
+        assert set(table.read().inputFiles()) == before
+        self.upsert(table, {**files, "day 2": [{**WHOLE, "tip_amount": None}]})
+        assert [
+            Path(path).parent.name for path in before - set(table.read().inputFiles())
+        ] == ["pickup_date=2013-01-07"]
+
+    def test_a_date_that_was_lost_while_being_replaced_comes_back(self, table, monkeypatch):
+        date = Path(table.current.path, "pickup_date=2013-01-07")
+        fail_once(monkeypatch, table.current, "replace_periods", after=lambda *_: shutil.rmtree(date))
         with pytest.raises(InterruptedError):
             self.upsert(table, {"day 1": [WHOLE]})
         assert self.upsert(table, {}) == [(None, 13.0, None), ("untouched", 13.0, None), ("whole", 13.0, "day 1")]
@@ -105,10 +116,11 @@ def test_rejects_are_stored_whole_and_a_rerun_replaces_them(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "trips")).columns == [*TRIP_SCHEMA.names, "reasons"]
 
 
-def test_malformed_lines_are_stored_with_their_place(spark, tmp_path):
+@pytest.mark.parametrize("no_number", ["$10", "NaN", "Infinity", "12F", "0x1p3"])
+def test_malformed_lines_are_stored_with_their_place(spark, tmp_path, no_number):
     good = csv_line(record(), FARE_SCHEMA)
     # Deliberately corrupted lines, made up for this test.
-    short, long, bad = "car,ann", good + ",", good.replace("10.0", "$10")
+    short, long, bad = "car,ann", good + ",", good.replace("10.0", no_number)
     lines = ["", ", ".join(FARE_SCHEMA.names), good, short, long, bad, good.replace("CRD", '"C,""D"')]
     fares = frame(spark, lines_of({"f.csv": lines}), LINE_SCHEMA)
     assert rows(audit_files(fares.limit(0), fares, str(tmp_path))) == [("fares", "f.csv", True, 1, 5, 1, 1, 1)]

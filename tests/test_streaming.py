@@ -17,6 +17,8 @@ from tests.support import (
     checks_in_advance,
     csv_text,
     fail_once,
+    fares_of,
+    frame,
     record,
     rows,
     write_data_folder,
@@ -114,6 +116,34 @@ def test_a_batch_leaves_the_weeks_that_it_does_not_mention_alone(spark, tmp_path
     assert before < set(feeds.run().inputFiles())
 
 
+@pytest.mark.parametrize("kind", jobs.StreamJob.__subclasses__(), ids=lambda kind: kind.__name__)
+def test_a_late_record_reads_no_other_dates_records(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+
+    def absorb(batch_id: int, *records: dict) -> None:
+        job.absorb(batch_id, *(frame(spark, records, SCHEMAS[feed]) for feed in job.feeds))
+
+    absorb(0, record(pickup_datetime=at(0)), record(pickup_datetime=at(1)))
+    next_day = list(tmp_path.glob("*/pickup_date=2013-01-08/*.parquet"))
+    assert next_day
+    for path in next_day:
+        path.write_text("deliberately corrupted for this test, so that reading it fails")
+    absorb(1, record(pickup_datetime=at(0, 1)))
+
+
+@pytest.mark.parametrize("step", ["append", "replace_periods"])
+def test_totals_count_once_if_a_batch_is_cut_off_while_it_writes(spark, tmp_path, monkeypatch, step):
+    job = jobs.PaymentTotals(spark, str(tmp_path))
+    job.absorb(0, fares_of(spark, record()))
+    batch = fares_of(spark, record(), record(tip_amount=4.0), record(pickup_datetime=at(7), tip_amount=None))
+    table = job.fares.table if step == "append" else job.totals.table
+    fail_once(monkeypatch, table, step, after=lambda write, new: write(new.limit(1)))
+    with pytest.raises(InterruptedError):
+        job.absorb(1, batch)
+    job.absorb(1, batch)
+    assert rows(job.result(), "fares", "total_revenue", "avg_tip") == [(1, 13.0, None), (2, 26.0, 3.0)]
+
+
 def test_a_batch_leaves_no_temporary_table_behind(spark, tmp_path):
     before = set(Path(shared_folder(spark)).iterdir())
     feeds = Feeds(spark, jobs.RideJoin, tmp_path)
