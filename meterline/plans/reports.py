@@ -31,12 +31,9 @@ def avg_total_by_passengers(rides: DataFrame) -> DataFrame:
 
 def revenue_by_payment(rides: DataFrame) -> DataFrame:
     """Revenue and mean tip for each payment type; an unknown type is a group of its own."""
-    return rides.groupBy("payment_type").agg(*revenue_and_tip())
-
-
-def revenue_and_tip() -> list[Column]:
-    """The aggregates total_revenue and avg_tip, as every revenue report states them."""
-    return [F.sum("total_amount").alias("total_revenue"), F.mean("tip_amount").alias("avg_tip")]
+    return rides.groupBy("payment_type").agg(
+        F.sum("total_amount").alias("total_revenue"), F.mean("tip_amount").alias("avg_tip")
+    )
 
 
 def avg_cost_per_mile(rides: DataFrame, over_miles: float = 5) -> DataFrame:
@@ -106,16 +103,34 @@ def max_total_by_band(rides: DataFrame, short_below: float = 2, long_above: floa
 
 
 def top_trips_of_top_drivers(rides: DataFrame, drivers: int = 5, n: int = 3) -> DataFrame:
-    """For the best-earning `drivers`, the rides with one of their own `n` highest totals."""
-    best = _leading_licences(rides, comparable(F.sum("total_amount")), drivers)
-    theirs = rides.where(F.array_contains(best.agg(F.collect_list("hack_license")).scalar(), F.col("hack_license")))
-    return top_distinct(theirs, "total_amount", n, by="hack_license")
+    """For the best-earning `drivers`, the rides with one of their own `n` highest totals.
+
+    One count per licence and total yields both the leaders and their cut-offs, which then filter the rides.
+    """
+    licence, total = F.col("hack_license"), F.col("total_amount")
+    cutoffs = (
+        rides.groupBy(licence, total)
+        .count()
+        .withColumn("place", F.row_number().over(Window.partitionBy(licence).orderBy(total.desc())))
+        .groupBy(licence)
+        .agg(F.sum(total * F.col("count")).alias("revenue"), F.min(F.when(F.col("place") <= n, total)).alias("cutoff"))
+        .orderBy(comparable("revenue").desc(), licence)
+        .limit(drivers)
+        .agg(F.map_from_entries(F.collect_list(F.struct(licence, "cutoff"))))
+        .scalar()
+    )
+    # The first two conditions follow from the third, but each can be applied to one half before the join.
+    return rides.where(
+        F.map_contains_key(cutoffs, licence)
+        & (total >= F.array_min(F.map_values(cutoffs)))
+        & (total >= F.try_element_at(cutoffs, licence))
+    )
 
 
-def _leading_licences(rides: DataFrame, score: Column, n: int) -> DataFrame:
-    """The `n` licences with the highest aggregate `score`; on a tie the smaller licence leads."""
-    scores = rides.groupBy("hack_license").agg(score.alias("score"))
-    return scores.orderBy(F.desc("score"), "hack_license").limit(n).select("hack_license")
+def _busiest_licence(rides: DataFrame) -> Column:
+    """The licence with the most rides; on a tie the smaller one."""
+    counts = rides.groupBy("hack_license").count()
+    return counts.orderBy(F.desc("count"), "hack_license").limit(1).select("hack_license").scalar()
 
 
 # Suspicious rides
@@ -170,7 +185,7 @@ def daily_running_totals(rides: DataFrame, is_busy: Column | bool = True) -> Dat
 
 def driver_running_total(rides: DataFrame, hack_license: str | None = None) -> DataFrame:
     """One licence's takings, added up through each date. By default, that of the licence with the most rides."""
-    licence = _leading_licences(rides, F.count("*"), 1).scalar() if hack_license is None else hack_license
+    licence = _busiest_licence(rides) if hack_license is None else hack_license
     totals = daily_running_totals(rides.where(F.col("hack_license") == licence))
     return totals.select("pickup_datetime", "total_amount", "running_total")
 

@@ -83,3 +83,13 @@ def test_the_sample_is_taken_before_any_shuffle(spark, sample_dir):
     plan = plan_text(estimates.sampled_daily_revenue(*read_halves(spark, sample_dir)))
     sampled_scan = r"Scan parquet[^(]*(?:\n[^\n]+)+\n\n\(\d+\) Filter\n[^\n]+\nCondition : [^\n]*xxhash64"
     assert len(re.findall(sampled_scan, plan)) == 2
+
+
+def test_the_top_trips_scan_each_raw_table_twice(spark, sample_dir):
+    top = queries.top_trips_of_top_drivers(spark, sample_dir)
+    assert top.collect()
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    computed_subqueries = set(
+        re.findall(r"Subquery subquery#\d+, \[id=#(\d+)\]", plan.rpartition("\n+- == Initial Plan")[0])
+    )
+    assert len(computed_subqueries) == 1
