@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOUR, slot_number, slot_start
 
+# A gap is filled in two steps, so that even one of thousands of years makes no long array.
+_HOURS_AT_A_TIME = 8192
+
 
 def previous(value: str, *, by: Sequence[str] = (), order: str) -> Column:
     """The value in the group's preceding row, however long ago that was; null in the first row."""
@@ -27,7 +30,8 @@ def fill_hours(series: DataFrame, count: str, *, by: Sequence[str] = (), hour: s
     next_number = F.lead(number).over(Window.partitionBy(*by).orderBy(hour))
     return (
         series.withColumn("_span", F.coalesce(next_number - number, F.lit(1)))
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
+        .withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_span") - 1, F.lit(_HOURS_AT_A_TIME))))
+        .withColumn("_step", F.explode(F.sequence("_from", F.least(F.col("_from") + _HOURS_AT_A_TIME, "_span") - 1)))
         .select(
             *by,
             slot_start(number + F.col("_step"), HOUR).alias(hour),

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.clock import HOUR, slot_number, slot_start
 from meterline.functions.measures import pickup_date
 from meterline.functions.numbers import comparable
 from meterline.functions.rules import filled
 from meterline.functions.text import standard_spelling
 from meterline.operators.joins import union_all
-from meterline.operators.series import fill_hours
 from meterline.plans.reports import hourly_counts
 from meterline.plans.rides import clean
 from meterline.schemas import ID_COLUMNS, RIDE_KEY
+from meterline.sources.scratch import materialise
 from meterline.sources.tables import trim_column_names
 
 
@@ -71,23 +72,44 @@ def vendor_feed_gaps(clean_trips: DataFrame, min_missing: float = 10) -> DataFra
     """The stretches of hours in which a vendor reported no trip although `min_missing` or more were to be expected.
 
     Each silent hour is expected to have the vendor's mean for that hour of day, so a small vendor's quiet nights
-    are no gap. The windows see one row per vendor and hour.
+    are no gap. Outages are left out of that mean. A vendor that never resumes is silent up to the last hour of the
+    whole feed. The windows see at most 24 rows for each hour with trips, however long the silences are.
     """
-    counts = hourly_counts(clean_trips.where(filled("vendor_id", "pickup_datetime")))
-    usual = F.mean("count").over(Window.partitionBy("vendor_id", F.hour("time_hr")))
-    # All hours of one gap have the same number of trips before them.
-    trips_so_far = F.sum("count").over(Window.partitionBy("vendor_id").orderBy("time_hr"))
+    counts = materialise(hourly_counts(clean_trips.where(filled("vendor_id", "pickup_datetime"))))
+    hour, step = slot_number(F.col("time_hr"), HOUR), F.col("step")
+    next_heard = F.lead(hour).over(Window.partitionBy("vendor_id").orderBy("time_hr"))
+    feed_end = counts.agg(F.max(hour) + 1).scalar()
+    # Step 0 is an hour with trips. Each later step stands for one hour of day in the silence after it.
+    parts = (
+        counts.withColumn("hours", F.coalesce(next_heard, feed_end) - hour - 1)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least("hours", F.lit(24)))))
+        .select(
+            "vendor_id",
+            hour.alias("last_heard"),
+            "hours",
+            ((hour + step) % 24).alias("hour_of_day"),
+            F.when(step == 0, F.col("count")).alias("trips"),
+            F.when(step > 0, F.floor((F.col("hours") - step) / 24) + 1).otherwise(0).alias("silent"),
+        )
+    )
+    alike, silent = Window.partitionBy("vendor_id", "hour_of_day"), F.col("silent")
+
+    def expected(ordinary_silence: Column) -> Column:
+        usual = F.try_divide(F.sum("trips").over(alike), F.count("trips").over(alike) + ordinary_silence)
+        return silent * F.coalesce(usual, F.lit(0.0))
+
+    # A silence is an outage if all other hours say so. Its loss is then measured against the hours without outages.
+    is_outage = comparable(F.sum("expected").over(Window.partitionBy("vendor_id", "last_heard"))) >= min_missing
     return (
-        fill_hours(counts, "count", by=["vendor_id"], hour="time_hr")
-        .withColumns({"usual": usual, "gap": trips_so_far})
-        .where(F.col("count") == 0)
-        .groupBy("vendor_id", "gap")
-        .agg(
-            F.min("time_hr").alias("first_hour"),
-            F.max("time_hr").alias("last_hour"),
-            F.count("*").alias("hours"),
-            F.sum("usual").alias("missing_trips"),
+        parts.withColumn("expected", expected(F.sum(silent).over(alike) - silent))
+        .withColumn("is_outage", is_outage & (silent > 0))
+        .withColumn("expected", expected(F.sum(F.when(F.col("is_outage"), 0).otherwise(silent)).over(alike)))
+        .where("is_outage")
+        .groupBy(
+            "vendor_id",
+            slot_start(F.col("last_heard") + 1, HOUR).alias("first_hour"),
+            slot_start(F.col("last_heard") + F.col("hours"), HOUR).alias("last_hour"),
+            "hours",
         )
-        .where(comparable("missing_trips") >= min_missing)
-        .drop("gap")
+        .agg(F.sum("expected").alias("missing_trips"))
     )

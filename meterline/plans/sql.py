@@ -3,6 +3,10 @@
 These statements say what each query returns with no regard for scale. The tests compare the two.
 """
 
+from pyspark.sql.types import StructField
+
+from meterline.schemas import FARE_SCHEMA, TRIP_SCHEMA
+
 KEY = "medallion, hack_license, vendor_id, pickup_datetime"
 TRIP_DETAILS = "rate_code, dropoff_datetime, passenger_count, trip_time_in_secs, trip_distance"
 FARE_DETAILS = "payment_type, fare_amount, surcharge, mta_tax, tip_amount, tolls_amount, total_amount"
@@ -415,42 +419,57 @@ SELECT time_hr, trips, avg_load, under_way AS peak_load, moment AS peak_at FROM
 QUALIFY row_number() OVER (PARTITION BY time_hr ORDER BY under_way DESC, moment) = 1"""
 
 
+def _place(end: str) -> str:
+    return f"""min([{end}_longitude, {end}_latitude])
+           FILTER ({end}_longitude BETWEEN -74.5 AND -73.5 AND {end}_latitude BETWEEN 40.3 AND 41.2)"""
+
+
+def _miles(here: str, there: str, radius: float) -> str:
+    return f"""2 * {radius} * asin(sqrt(pow(sin(radians({there}[2] - {here}[2]) / 2), 2)
+           + cos(radians({here}[2])) * cos(radians({there}[2])) * pow(sin(radians({there}[1] - {here}[1]) / 2), 2)))"""
+
+
 def _stops(end: str, time: str) -> str:
     return f"""
-    SELECT medallion, {time} AS time, min([{end}_longitude, {end}_latitude])
-           FILTER ({end}_longitude BETWEEN -74.5 AND -73.5 AND {end}_latitude BETWEEN 40.3 AND 41.2) AS place
+    SELECT medallion, pickup_datetime AS hired_at, {time} AS time, {_place(end)} AS place
     FROM trips WHERE {VALID_TRIP} AND medallion IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL"""
 
 
 _EMPTY_LEGS = f"""
-SELECT d.medallion, d.time AS free_at, d.place[1] AS longitude, d.place[2] AS latitude,
-       CASE WHEN p.time <= d.time + INTERVAL 1 HOUR THEN date_diff('second', d.time, p.time) END AS wait_secs,
-       CASE WHEN wait_secs IS NOT NULL THEN 2 * 3958.8 * asin(sqrt(
-           pow(sin(radians(p.place[2] - latitude) / 2), 2)
-           + cos(radians(latitude)) * cos(radians(p.place[2])) * pow(sin(radians(p.place[1] - longitude) / 2), 2)))
-       END AS empty_miles
-FROM ({_stops("dropoff", RIDE_END)}) d
-ASOF LEFT JOIN ({_stops("pickup", "pickup_datetime")}) p ON d.medallion = p.medallion AND d.time <= p.time
-WHERE d.place IS NOT NULL"""
+SELECT medallion, free_at, place[1] AS longitude, place[2] AS latitude,
+       CASE WHEN gap BETWEEN -60 AND 0 THEN 0 WHEN gap <= 3600 THEN gap END AS wait_secs,
+       CASE WHEN gap <= 3600 THEN {_miles("place", "next_place", 3958.8)} END AS empty_miles
+FROM (SELECT d.medallion, d.time AS free_at, d.place, p.place AS next_place, date_diff('second', d.time, p.time) AS gap
+      FROM ({_stops("dropoff", RIDE_END)}) d
+      ASOF LEFT JOIN ({_stops("pickup", "pickup_datetime")}) p ON d.medallion = p.medallion AND d.hired_at < p.time)
+WHERE place IS NOT NULL"""
 
 WAIT_FOR_NEXT_TRIP = f"""
 SELECT CAST(hour(free_at) AS INTEGER) AS hour, CAST(floor(longitude * 100) AS INTEGER) AS x,
-       CAST(floor(latitude * 100) AS INTEGER) AS y, count(*) AS dropoffs, count(wait_secs) AS hired_again,
-       avg(wait_secs) AS avg_wait_secs, avg(empty_miles) AS avg_empty_miles
+       CAST(floor(latitude * 100) AS INTEGER) AS y, count(*) AS dropoffs,
+       count(*) FILTER (wait_secs >= 0) AS hired_again, avg(wait_secs) FILTER (wait_secs >= 0) AS avg_wait_secs,
+       avg(empty_miles) FILTER (wait_secs >= 0) AS avg_empty_miles
 FROM ({_EMPTY_LEGS}) GROUP BY ALL"""
 
-IMPOSSIBLE_VEHICLE_MOVES = f"SELECT * FROM ({_EMPTY_LEGS}) WHERE empty_miles > 80 * (wait_secs + 60) / 3600"
+IMPOSSIBLE_VEHICLE_MOVES = f"""
+SELECT * FROM ({_EMPTY_LEGS}) WHERE wait_secs < 0 OR empty_miles > 80 * (wait_secs + 60) / 3600"""
 
 VENDOR_FEED_GAPS = f"""
 WITH counts AS (SELECT vendor_id, date_trunc('hour', pickup_datetime) AS time_hr, count(*) AS n FROM ({TRIPS_CLEAN})
                 WHERE vendor_id IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL),
-clock AS (SELECT vendor_id, unnest(generate_series(min(time_hr), max(time_hr), INTERVAL 1 HOUR)) AS time_hr
-          FROM counts GROUP BY vendor_id),
-series AS (SELECT *, avg(coalesce(n, 0)) OVER (PARTITION BY vendor_id, hour(time_hr)) AS usual,
-                  max(time_hr) FILTER (n > 0) OVER (PARTITION BY vendor_id ORDER BY time_hr) AS last_heard
-           FROM clock LEFT JOIN counts USING (vendor_id, time_hr))
+clock AS (SELECT vendor_id, unnest(generate_series(min(time_hr), max(feed_end), INTERVAL 1 HOUR)) AS time_hr
+          FROM (SELECT *, max(time_hr) OVER () AS feed_end FROM counts) GROUP BY vendor_id),
+series AS (SELECT *, max(time_hr) FILTER (n > 0) OVER (PARTITION BY vendor_id ORDER BY time_hr) AS last_heard
+           FROM clock LEFT JOIN counts USING (vendor_id, time_hr)),
+guessed AS (SELECT *, sum(n) OVER alike / nullif(count(*) OVER alike - count(*) FILTER (n IS NULL) OVER own, 0) AS guess
+            FROM series WINDOW alike AS (PARTITION BY vendor_id, hour(time_hr)),
+                               own AS (PARTITION BY vendor_id, hour(time_hr), last_heard)),
+judged AS (SELECT *, n IS NULL AND round(coalesce(sum(guess) FILTER (n IS NULL) OVER gap, 0), 6) >= 10 AS is_outage
+           FROM guessed WINDOW gap AS (PARTITION BY vendor_id, last_heard))
 SELECT vendor_id, min(time_hr) AS first_hour, max(time_hr) AS last_hour, count(*) AS hours, sum(usual) AS missing_trips
-FROM series WHERE n IS NULL GROUP BY vendor_id, last_heard HAVING round(missing_trips, 6) >= 10"""
+FROM (SELECT *, avg(coalesce(n, 0)) FILTER (NOT is_outage) OVER (PARTITION BY vendor_id, hour(time_hr)) AS usual
+      FROM judged)
+WHERE is_outage GROUP BY vendor_id, last_heard"""
 
 DRIVER_VEHICLE_FLEETS = f"""
 WITH RECURSIVE pairs AS (SELECT DISTINCT hack_license, medallion FROM {RIDES}),
@@ -464,3 +483,39 @@ members AS (SELECT 'vehicle' AS kind, medallion AS member, fleet FROM fleets
 SELECT *, count(*) FILTER (kind = 'driver') OVER (PARTITION BY fleet) AS fleet_drivers,
        count(*) FILTER (kind = 'vehicle') OVER (PARTITION BY fleet) AS fleet_vehicles
 FROM members"""
+
+SHAREABLE_TRIPS = f"""
+WITH located AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, * FROM (
+        SELECT {CLEAN_TRIP_COLUMNS}, {_place("pickup")} AS pickup, {_place("dropoff")} AS dropoff FROM trips
+        WHERE {VALID_TRIP} AND medallion IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY ALL)
+    WHERE pickup IS NOT NULL AND dropoff IS NOT NULL),
+sharing AS (
+    SELECT DISTINCT a.id, a.trip_distance AS miles FROM located a JOIN located b
+    ON b.pickup_datetime BETWEEN a.pickup_datetime - INTERVAL 300 SECOND AND a.pickup_datetime + INTERVAL 300 SECOND
+    WHERE a.medallion <> b.medallion AND {_miles("a.pickup", "b.pickup", 3959)} <= 0.25
+      AND {_miles("a.dropoff", "b.dropoff", 3959)} <= 0.25)
+SELECT date_trunc('hour', pickup_datetime) AS time_hr, count(*) AS trips, count(miles) AS shareable_trips,
+       coalesce(sum(miles), 0) AS shareable_miles
+FROM located LEFT JOIN sharing USING (id) GROUP BY ALL"""
+
+
+def _column_profile(table: str, field: StructField) -> str:
+    name, kind = field.name, field.dataType.simpleString()
+    finite = f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END"
+    number = finite if kind in ("int", "double") else "NULL::DOUBLE"
+    time = name if kind == "timestamp_ntz" else "NULL::TIMESTAMP"
+    return f"""
+SELECT '{table}' AS dataset, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS nulls,
+       count(DISTINCT {name}) AS distinct_values,
+       (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name})) AS top_count,
+       min({number}) AS min_value, median({number}) AS median_value, max({number}) AS max_value,
+       min({time}) AS earliest, max({time}) AS latest
+FROM {table}"""
+
+
+INPUT_COLUMN_PROFILE = " UNION ALL ".join(
+    _column_profile(table, field)
+    for table, schema in (("trips", TRIP_SCHEMA), ("fares", FARE_SCHEMA))
+    for field in schema
+)

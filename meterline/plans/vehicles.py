@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.functions.clock import DAY, HOUR, MINUTE, second_number
 from meterline.functions.geo import CELLS_PER_DEGREE, SERVICE_AREA, Area, cell_number, miles_between
 from meterline.functions.measures import ride_end
-from meterline.functions.rules import filled
+from meterline.functions.rules import MAX_TRIP_SECS, filled
 from meterline.operators.intervals import daily_coverage, hourly_load
 from meterline.operators.nearest import match_next
 from meterline.plans.rides import valid_trips
@@ -32,51 +32,64 @@ def hourly_peak_load(clean_trips: DataFrame) -> DataFrame:
     return load.withColumnsRenamed({"hour": "time_hr", "intervals": "trips"})
 
 
-def empty_legs(trips: DataFrame, max_wait_secs: int = HOUR, area: Area = SERVICE_AREA) -> DataFrame:
+def empty_legs(
+    trips: DataFrame, max_wait_secs: int = HOUR, area: Area = SERVICE_AREA, slack_secs: int = MINUTE
+) -> DataFrame:
     """For each drop-off in `area` of the valid raw trips, the `wait_secs` and `empty_miles` to the next pickup.
 
-    Both are null if the vehicle picks nobody up within `max_wait_secs`, as at the end of a shift. The miles are
-    those of a straight line, and null if the pickup has no usable position.
+    The next pickup is the first after the trip's own, so it may precede the drop-off. By up to `slack_secs`, which
+    allows for terminals that report whole minutes, that is a wait of 0; by more, the wait is negative. Both figures
+    are null if the vehicle picks nobody up within `max_wait_secs`, as at the end of a shift. The miles are those of
+    a straight line, and null if the pickup has no usable position.
     """
+    hired_at = F.col("pickup_datetime")
 
-    def stop(end: str, time: Column) -> Column:
-        return F.struct(F.lit(end == "pickup").alias("is_pickup"), time.alias("time"), area.place(end).alias("place"))
+    def stop(end: str, time: Column, free_at: Column) -> Column:
+        return F.struct(time.alias("time"), free_at.alias("free_at"), area.place(end).alias("place"))
 
+    pickup = stop("pickup", hired_at, F.lit(None).cast("timestamp_ntz"))
+    dropoff = stop("dropoff", hired_at + F.expr("INTERVAL 1 MICROSECOND"), ride_end())
     # A vehicle stops only once at a time, which also merges the copies of a trip that differ in their positions.
     stops = (
         valid_trips(trips)
         .where(filled("medallion", "pickup_datetime"))
-        .select("medallion", F.inline(F.array(stop("pickup", F.col("pickup_datetime")), stop("dropoff", ride_end()))))
-        .groupBy("medallion", "is_pickup", "time")
+        .select("medallion", F.inline(F.array(pickup, dropoff)))
+        .groupBy("medallion", "time", "free_at")
         .agg(F.min("place").alias("place"))
     )
+    reach = MAX_TRIP_SECS + max_wait_secs
     legs = match_next(
-        stops, by=["medallion"], time="time", is_candidate=F.col("is_pickup"), value="place", within_secs=max_wait_secs
+        stops, by=["medallion"], time="time", is_candidate=~filled("free_at"), value="place", within_secs=reach
     )
+    gap = second_number(F.col("match_time")) - second_number(F.col("free_at"))
     return legs.where(filled("place")).select(
         "medallion",
-        F.col("time").alias("free_at"),
+        "free_at",
         "place.*",
-        (second_number(F.col("match_time")) - second_number(F.col("time"))).alias("wait_secs"),
-        miles_between(F.col("place"), F.col("match_value")).alias("empty_miles"),
+        F.when(gap.between(-slack_secs, 0), 0).when(gap <= max_wait_secs, gap).alias("wait_secs"),
+        F.when(gap <= max_wait_secs, miles_between(F.col("place"), F.col("match_value"))).alias("empty_miles"),
     )
 
 
 def wait_for_next_trip(legs: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
-    """Per hour of day and map cell, how many of the `empty_legs` that begin there lead to a pickup, and how soon."""
+    """Per hour of day and map cell, how many of the `empty_legs` that begin there lead to a pickup, and how soon.
+
+    A pickup with a negative wait was not made by the vehicle that was still under way, and does not count.
+    """
     cell = {"x": F.col("longitude"), "y": F.col("latitude")}
     places = (cell_number(degrees, cells_per_degree).alias(axis) for axis, degrees in cell.items())
+    is_hired = F.col("wait_secs") >= 0
     return legs.groupBy(F.hour("free_at").alias("hour"), *places).agg(
         F.count("*").alias("dropoffs"),
-        F.count("wait_secs").alias("hired_again"),
-        F.mean("wait_secs").alias("avg_wait_secs"),
-        F.mean("empty_miles").alias("avg_empty_miles"),
+        F.count_if(is_hired).alias("hired_again"),
+        *(F.mean(F.when(is_hired, F.col(name))).alias(f"avg_{name}") for name in ("wait_secs", "empty_miles")),
     )
 
 
 def impossible_vehicle_moves(legs: DataFrame, top_mph: float = 80, slack_secs: int = MINUTE) -> DataFrame:
     """The `empty_legs` that no vehicle could drive in time, a sign of a copied medallion or of faulty positioning.
 
-    `slack_secs` allows for the terminals that report whole minutes.
+    These include every leg that ends before it begins. `slack_secs` allows for terminals that report whole minutes.
     """
-    return legs.where(F.col("empty_miles") > top_mph * (F.col("wait_secs") + slack_secs) / HOUR)
+    wait = F.col("wait_secs")
+    return legs.where((wait < 0) | (F.col("empty_miles") > top_mph * (wait + slack_secs) / HOUR))

@@ -46,7 +46,18 @@ def test_each_lost_fare_gets_the_first_cause_that_applies(spark):
 def test_a_silent_day_is_a_gap_but_a_usual_quiet_night_is_not(spark):
     noons = [record(pickup_datetime=at(day, 12, minute)) for day in (0, 1, 3) for minute in range(20)]
     gaps = feeds.vendor_feed_gaps(clean_trips(trips_of(spark, *noons)))
-    assert rows(gaps) == [("AXM", at(1, 13), at(3, 11), 47, 15.0)]
+    assert rows(gaps) == [("AXM", at(1, 13), at(3, 11), 47, 20.0)]
+
+
+def test_a_vendor_that_never_resumes_has_a_gap_and_outages_do_not_dilute_its_usual_volume(spark):
+    steady = [record(vendor_id="BRV", pickup_datetime=at(0, hour)) for hour in range(240)]
+    failing = [
+        record(pickup_datetime=at(0, hour, minute)) for hour in [*range(24), *range(72, 120)] for minute in range(20)
+    ]
+    assert rows(feeds.vendor_feed_gaps(clean_trips(trips_of(spark, *steady, *failing)))) == [
+        ("AXM", at(1), at(2, 23), 48, 960.0),
+        ("AXM", at(5), at(9, 23), 120, 2400.0),
+    ]
 
 
 def test_a_trip_leaves_one_cell_and_arrives_in_another_when_it_ends(spark):

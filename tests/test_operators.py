@@ -2,15 +2,17 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators.components import smallest_connected
+from meterline.operators.components import _climb, smallest_connected
 from meterline.operators.intervals import daily_coverage, flag_overlaps, hourly_load, label_sessions
 from meterline.operators.kmeans import kmeans
 from meterline.operators.nearest import match_nearest, match_next
@@ -19,6 +21,8 @@ from meterline.operators.running import running_totals
 from meterline.operators.series import fill_hours
 from meterline.operators.sketches import approx_quantiles
 from meterline.operators.trimming import trim_outliers
+from meterline.session import using_setting
+from meterline.sources.scratch import materialise
 from tests.support import assert_same_rows, at, rows
 
 GROUPS = ["hot"] * 6 + ["a", "b", "", None]
@@ -234,3 +238,26 @@ def test_kmeans_gives_each_of_few_points_its_own_cluster(spark):
     points = spark.createDataFrame([(1.0,)] * 500 + [(1.0 + 1e-12,), (7.0,)], "x double")
     clusters = kmeans(points, ["x"], 5, tolerance=1e-3)
     assert [(c.centre, c.size) for c in clusters] == [((1.0,), 500), ((1.0 + 1e-12,), 1), ((7.0,), 1)]
+
+
+def test_the_edges_of_a_hub_are_joined_in_several_tasks(spark):
+    links = materialise(
+        spark.range(1, 300_000, numPartitions=8).select(F.col("id").alias("node"), (F.col("id") * 0).alias("root"))
+    )
+    step = _climb(links, materialise(links.toDF("node", "parent"))).where("moved")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with ExitStack() as settings:
+        for key, value in scaled_down.items():
+            settings.enter_context(using_setting(spark, key, value))
+        assert step.collect() == []
+    assert re.search(r"Join\(skew=true\) \[root", step._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_far_off_hour_is_reached_without_a_hole(spark):
+    series = spark.createDataFrame([(at(0), 2), (at(40_000), 3)], "hour timestamp_ntz, n long")
+    totals = fill_hours(series, "n", hour="hour").agg(F.count("*"), F.count_distinct("hour"), F.max("hour"), F.sum("n"))
+    assert rows(totals) == [(960_001, 960_001, at(40_000), 5)]

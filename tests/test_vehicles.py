@@ -38,3 +38,16 @@ def test_a_leg_ends_at_the_next_pickup_unless_that_is_over_an_hour_away(spark):
 def test_seven_miles_take_over_four_minutes(spark):
     legs = vehicles.empty_legs(trips_of(spark, trip(0), trip(14, 40.8), trip(29, 40.8)))
     assert rows(vehicles.impossible_vehicle_moves(legs), "free_at", "wait_secs") == [(at(0, 0, 10), 240)]
+
+
+def test_a_distant_pickup_before_the_drop_off_is_impossible(spark):
+    just_before, long_before = [trip(0), trip(9, 41.1)], [trip(0, medallion="b"), trip(5, medallion="b")]
+    moves = vehicles.impossible_vehicle_moves(vehicles.empty_legs(trips_of(spark, *just_before, *long_before)))
+    assert_same_rows(rows(moves, "medallion", "wait_secs", "empty_miles"), [("b", -300, 0.0), ("car", 0, 4 * MILES)])
+
+
+def test_a_pickup_stamped_seconds_before_the_drop_off_is_no_wait(spark):
+    legs = vehicles.empty_legs(trips_of(spark, trip(1 / 6), trip(10)))
+    waits = vehicles.wait_for_next_trip(legs, cells_per_degree=1)
+    assert rows(waits, "dropoffs", "hired_again", "avg_wait_secs") == [(2, 1, 0.0)]
+    assert rows(vehicles.impossible_vehicle_moves(legs)) == []
