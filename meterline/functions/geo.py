@@ -38,11 +38,11 @@ def cell_number(degrees: Column, cells_per_degree: int = CELLS_PER_DEGREE) -> Co
     return F.floor(degrees * cells_per_degree).cast("int")
 
 
-def miles_between(here: Column, there: Column) -> Column:
+def miles_between(here: Column, there: Column, radius: float = EARTH_RADIUS_MILES) -> Column:
     """The great-circle distance between two places, by the haversine formula."""
 
     def haversine(axis: str) -> Column:
         return F.pow(F.sin(F.radians(there[axis] - here[axis]) / 2), 2)
 
     narrowing = F.cos(F.radians(here["latitude"])) * F.cos(F.radians(there["latitude"]))
-    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(haversine("latitude") + narrowing * haversine("longitude")))
+    return 2 * radius * F.asin(F.sqrt(haversine("latitude") + narrowing * haversine("longitude")))

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from meterline.jobs.fare_table import FareTable
 from meterline.jobs.quarantine import audit_files, quarantine_rejects
-from meterline.jobs.report_run import read_deliveries, run_report_job, run_single_report
+from meterline.jobs.report_run import read_deliveries, read_manifest, run_report_job, run_reports, run_single_report
 from meterline.jobs.ride_store import RideStore
-from meterline.plans import fleet
+from meterline.plans import fleet, profiles
 from meterline.plans.rides import make_rides
 from meterline.schemas import FARE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from meterline.session import run_together
@@ -39,6 +39,11 @@ def _delivered(spark: SparkSession, data_dir: str, archive: str, schema: StructT
     return parse_lines(read_table(spark, data_dir, archive), schema)
 
 
+def _delivered_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    trips = _delivered(spark, data_dir, "trip_lines", TRIP_SCHEMA).select(*TRIP_SCHEMA.names)
+    return trips, _delivered(spark, data_dir, "fare_lines", FARE_SCHEMA).select(*FARE_SCHEMA.names)
+
+
 def read_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered trip files, damaged ones included."""
     return read_csv_folder(spark, _csv_folder(spark, data_dir, "trip_lines"), TRIP_SCHEMA)
@@ -55,6 +60,13 @@ def trip_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("seconds", "attempt")
 
 
+def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all 24 reports from the stored records, and describe each with its chart."""
+    output = new_folder(spark, "reports")
+    run_reports(*read_halves(spark, data_dir), output)
+    return read_manifest(spark, output)
+
+
 def single_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the largest report from the delivered files, and take daily control totals from what was written."""
     output = new_folder(spark, "report")
@@ -74,13 +86,16 @@ def rides_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("delivery")
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vendor's columns in the delivered files have moved from the stored records."""
+    return profiles.delivery_drift(read_halves(spark, data_dir), _delivered_halves(spark, data_dir))
+
+
 def rides_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored records into a ride table, merge the delivered files into it, and mark the new rides."""
     store = RideStore(spark, new_folder(spark, "rides"))
     store.load(*read_halves(spark, data_dir))
-    trips = _delivered(spark, data_dir, "trip_lines", TRIP_SCHEMA).select(*TRIP_SCHEMA.names)
-    fares = _delivered(spark, data_dir, "fare_lines", FARE_SCHEMA).select(*FARE_SCHEMA.names)
-    store.merge(trips, fares, delivery="line archive")
+    store.merge(*_delivered_halves(spark, data_dir), delivery="line archive")
     return store.read().select(*RIDE_SCHEMA.names, F.col("delivery").isNotNull().alias("is_new"))
 
 

@@ -4,7 +4,7 @@
     rides.parquet/          the rides that all reports of the run were made from
     <report>/               the report as headered CSV, with _result.json once everything for it is written
     <report>.plan.txt       its physical plan
-    <report>.chart/         the points of its chart as CSV, if it has a chart and rows
+    <report>.chart/         its chart's points as CSV, with title, kind and axis names in _chart.json
 
 Writing a report begins by replacing its folder, `_result.json` included, and ends by writing that file anew.
 A report without one, or with one from another run, is unfinished.
@@ -37,6 +37,7 @@ _SUMMARY = (
     "report string, position int, row_count bigint, charted boolean, clean_trips bigint, clean_fares bigint, "
     "seconds double, attempt int"
 )
+_MANIFEST = "report string, description string, kind string, title string, x_axis string, y_axis string, points bigint"
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,15 @@ def write_report(
     # An empty report has no chart, but must not leave an earlier run's points standing.
     if charted or (report.chart is not None and files.exists(chart_folder)):
         points = report.chart.points(read_result(spark, folder, rows.schema))
-        write_result(points, chart_folder, single_file=single_file, order=[F.asc("position")])
+        point_count = write_result(points, chart_folder, single_file=single_file, order=[F.asc("position")])
+    if charted:
+        chart = report.chart
+        labels = {"kind": chart.kind, "title": chart.title, "x_axis": chart.x, "y_axis": chart.y}
+        files.write_json(child(chart_folder, "_chart.json"), {**labels, "points": point_count})
 
     result = ReportResult(report.name, row_count, charted, time.monotonic() - started, run_id, attempt)
     files.write_json(child(folder, "_result.json"), asdict(result))
-    log.info("%s: %d rows in %.2f s", report.name, row_count, result.seconds)
+    log.info("%s: %d rows in %.2f s. %s.", report.name, row_count, result.seconds, report.description)
     return result
 
 
@@ -116,8 +121,21 @@ def run_reports(
     results.update((result.report, result) for result in run_together(spark, unfinished, at_once))
 
     summary = [{**asdict(results[report.name]), **run, "position": n} for n, report in enumerate(reports, 1)]
-    names = [column.split()[0] for column in _SUMMARY.split(",")]
-    return spark.createDataFrame(pa.Table.from_pylist(summary).select(names), _SUMMARY)
+    return _listing(spark, summary, _SUMMARY)
+
+
+def read_manifest(spark: SparkSession, output: str, reports: Iterable[Report] = REPORTS.values()) -> DataFrame:
+    """Each report's description, with what the run in `output` wrote about its chart; nulls if it wrote none."""
+    files, entries = Files(spark), []
+    for report in reports:
+        chart = files.read_json(child(output, f"{report.name}.chart", "_chart.json")) or {}
+        entries.append({"report": report.name, "description": report.description, **chart})
+    return _listing(spark, entries, _MANIFEST)
+
+
+def _listing(spark: SparkSession, entries: list[dict], schema: str) -> DataFrame:
+    names = [column.split()[0] for column in schema.split(",")]
+    return spark.createDataFrame(pa.table({name: [entry.get(name) for entry in entries] for name in names}), schema)
 
 
 def _begin_run(trips: DataFrame, fares: DataFrame, output: str) -> dict:

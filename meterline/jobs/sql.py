@@ -4,6 +4,7 @@ from pyspark.sql.types import StructType
 
 from meterline.plans import sql as plans
 from meterline.plans.catalogue import REPORTS
+from meterline.plans.profiles import WATCHED_FARE_COLUMNS, WATCHED_TRIP_COLUMNS
 from meterline.plans.sql import DATE, FARE_DETAILS, FARES_CLEAN, KEY, RIDES, TRIP_FARES
 from meterline.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
@@ -114,3 +115,28 @@ FROM (SELECT {DATE} AS date, vendor_id, count(*) AS rides, sum(total_amount) AS
              100 * count(*) FILTER (payment_type = 'CRD') / count(*) AS crd_percent,
              count(DISTINCT hack_license) AS drivers, count(DISTINCT medallion) AS vehicles
       FROM {RIDES} GROUP BY ALL)"""
+
+
+def _drift(sides: str, name: str) -> str:
+    is_code = name in ("rate_code", "payment_type")
+    frame = f"PARTITION BY vendor_id, {name}" if is_code else f"PARTITION BY vendor_id ORDER BY {name}"
+    return f"""
+SELECT vendor_id, '{name}' AS column_name, count(is_old) AS stored_values, count(is_new) AS delivered_values,
+       {"sum(gap / ties) / 2" if is_code else "max(gap)"} AS drift
+FROM (SELECT *, count(*) OVER part AS ties,
+             abs(count(is_old) OVER part / nullif(count(is_old) OVER whole, 0)
+                 - count(is_new) OVER part / nullif(count(is_new) OVER whole, 0)) AS gap
+      FROM {sides} WHERE {f"{name} IS NOT NULL" if is_code else f"NOT isnan({name})"}
+      WINDOW part AS ({frame}), whole AS (PARTITION BY vendor_id))
+GROUP BY vendor_id"""
+
+
+def _sides(clean: str) -> str:
+    return f"""
+SELECT *, 1 AS is_old FROM ({clean}) UNION ALL BY NAME SELECT *, 1 AS is_new FROM ({FROM_DELIVERIES} {clean})"""
+
+
+DELIVERY_DRIFT = f"""
+WITH both_trips AS MATERIALIZED ({_sides(plans.TRIPS_CLEAN)}), both_fares AS MATERIALIZED ({_sides(FARES_CLEAN)})
+{" UNION ALL ".join(_drift("both_trips", name) for name in WATCHED_TRIP_COLUMNS)} UNION ALL
+{" UNION ALL ".join(_drift("both_fares", name) for name in WATCHED_FARE_COLUMNS)}"""

@@ -66,16 +66,19 @@ def dense_ranks(df: DataFrame, value: str, *, by: Sequence[str], name: str = "ra
     return join_null_safe(df, ranks.withColumn(name, F.col(name).cast("int")), [*by, value], "left")
 
 
-def exact_median(df: DataFrame, value: str, *, by: Sequence[str], name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, value: str, *, by: Sequence[str], name: str = "median", repeats: str | None = None
+) -> DataFrame:
     """The median of each group's non-null values; for an even count, the mean of the middle two.
 
     Counts per band of value show which band holds the middle. Only that band's distinct values are sorted.
+    If the rows are counted already, `repeats` names the column that says how many each stands for.
     """
     holds_middle = (F.col("_through") - F.col("_rows") <= F.col("_half")) & (F.col("_half") <= F.col("_through"))
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(repeats) if repeats else F.count("*")).alias("_rows"))
         .withColumn("_band", magnitude_band(F.col(value), _MEDIAN_RESOLUTION))
     )
     group = Window.partitionBy(*by)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ class BarChart:
 
     x: str
     y: str
+    title: str = ""
     along_x: bool = False
+    kind: ClassVar[str] = "bar"
 
     def points(self, report: DataFrame, limit: int = MAX_BARS) -> DataFrame:
         """One row per bar: `x` as text, `y` as the mean of the kept rows with that `x`, and its `position`."""
@@ -43,6 +46,8 @@ class LineChart:
 
     x: str
     y: str
+    title: str = ""
+    kind: ClassVar[str] = "line"
 
     def moments(self, report: DataFrame) -> DataFrame:
         """One row per time `x`, a date being its midnight, with the mean `y` of the report's rows at that time."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import catalogue, drivers, estimates, feeds, fleet, quality, reports, vehicles
+from meterline.plans import catalogue, drivers, estimates, feeds, fleet, profiles, quality, reports, sharing, vehicles
 from meterline.plans.rides import clean_fares, clean_trips, make_rides
 from meterline.sources.tables import read_halves, read_table
 
@@ -267,6 +267,17 @@ def impossible_vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.impossible_vehicle_moves(vehicles.empty_legs(read_table(spark, data_dir, "trips")))
 
 
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each hour could have shared a vehicle with another."""
+    return sharing.shareable_trips(read_table(spark, data_dir, "trips"))
+
+
+def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct and commonest values, range and median of every raw column."""
+    trips, fares = read_halves(spark, data_dir)
+    return profiles.column_profile(trips=trips, fares=fares)
+
+
 def top_routes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes for each hour of day."""
     return fleet.top_routes_by_hour(fleet.mapped_trips(read_table(spark, data_dir, "trips")))

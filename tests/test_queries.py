@@ -18,7 +18,8 @@ def sql_of(name: str) -> str | None:
 
 
 EXACT = [name for name in QUERIES if sql_of(name)]
-OPEN = [name for name in QUERIES if name not in EXACT]
+# The manifest lists the reports even without input, and is tested with the report run.
+OPEN = [name for name in QUERIES if name not in (*EXACT, "report_manifest")]
 
 
 def compare(spark, folders: dict[str, str], tables: str, name: str) -> None:

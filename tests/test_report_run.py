@@ -2,13 +2,16 @@
 
 import csv
 import logging
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from meterline.jobs.report_run import run_reports, run_single_report, write_report
+from meterline.jobs.queries import report_manifest
+from meterline.jobs.report_run import read_manifest, run_reports, run_single_report, write_report
 from meterline.plans.catalogue import REPORTS
+from meterline.plans.queries import bar_chart_points, line_chart_points
 from meterline.schemas import FARE_SCHEMA, TRIP_SCHEMA
 from tests.support import at, csv_text, fares_of, record, rides_of, rows, trips_of
 
@@ -112,3 +115,32 @@ def test_a_single_report_goes_from_csv_to_csv(spark, tmp_path):
     assert [row["position"] for row in csv_rows(tmp_path / "out" / "driver_running_total.chart")] == ["1", "2", "3"]
     with pytest.raises(ValueError, match="unknown report"):
         run_single_report(spark, *folders, "no_such_report")
+
+
+def test_the_manifest_describes_every_report_and_labels_every_chart(spark, data_dir):
+    manifest = report_manifest(spark, data_dir).collect()
+    assert [entry.report for entry in manifest] == list(REPORTS)
+    assert len({entry.description for entry in manifest}) == len(REPORTS)
+    charts = [entry for entry in manifest if entry.kind]
+    sources = {"bar": bar_chart_points, "line": line_chart_points}
+    points = Counter(
+        (point.chart, kind) for kind, query in sources.items() for point in query(spark, data_dir).collect()
+    )
+    assert Counter({(entry.report, entry.kind): entry.points for entry in charts}) == points
+    assert len({entry.title for entry in charts if entry.title}) == len(charts)
+
+
+def test_a_rerun_logs_descriptions_and_drops_the_labels_of_an_emptied_chart(spark, tmp_path, caplog):
+    weekend = CHOSEN[:1]
+    with caplog.at_level(logging.INFO, "meterline"):
+        run(spark, tmp_path, reports=weekend)
+    assert weekend[0].description in caplog.text
+    assert rows(read_manifest(spark, str(tmp_path), weekend))[0][2:] == (
+        "bar",
+        weekend[0].chart.title,
+        "hour",
+        "count",
+        2,
+    )
+    run(spark, tmp_path, rides=[record()], reports=weekend)
+    assert rows(read_manifest(spark, str(tmp_path), weekend))[0][2:] == (None,) * 5
