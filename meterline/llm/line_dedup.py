@@ -1,9 +1,11 @@
 """Drop the lines that stand on too large a share of a site's pages, with built-in functions only."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import look_up
+from meterline.llm.frames import look_up, unused_name
 from meterline.llm.words import WHITE_SPACE
 from meterline.sources.scratch import materialise, materialise_steps
 
@@ -17,51 +19,56 @@ def drop_boilerplate_lines(
     `max_ratio` of all its pages. Lines end at a line feed and are compared without the white space around them.
     `site` is a column or an expression, such as the host of a URL.
 
-    Every row is a page, even a repeated one or one without text or id, and null is a site like any other. Blank lines
-    stay, a null text stays null, and a page of nothing but boilerplate becomes empty. Other columns pass through.
+    Every row is a page, even a repeated one or one without text, and null is a site like any other. Blank lines stay,
+    a null text stays null, and a page of nothing but boilerplate becomes empty. Other columns pass through.
 
-    Lines are counted as hashes, within each task first. Texts are shuffled once at most, and never by site or line.
+    However many pages a site has, its boilerplate is at most 1 / `max_ratio` times the lines of its average page.
+    Spark broadcasts these lists if their stored size is small, and the texts then stay where they are. Otherwise the
+    texts are shuffled once, and adaptive execution splits a large site.
     """
-    text, site = F.col("text"), F.xxhash64(site)
-    # With the id in it, the key spreads a flood of copies over all tasks.
-    page = F.xxhash64("doc_id", site, text)
-    lines = F.split(text, "\n")
-    hashes = F.array_distinct(F.array_compact(F.transform(lines, lambda line: _line_hash(site, line))))
-    pages = docs.select(page.alias("page"), site.alias("site"), hashes.alias("lines"))
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be positive")
+    site, lines = F.xxhash64(site), F.split("text", "\n")
+    hashes = F.array_compact(F.transform(lines, _line_hash))
+    pages = docs.select(site.alias("site"), hashes.alias("lines"))
+    by_site = materialise_steps(docs.sparkSession, partial(_boilerplate_by_site, pages, max_ratio, min_pages))
 
-    found = materialise_steps(docs.sparkSession, lambda: _boilerplate_by_page(materialise(pages), max_ratio, min_pages))
-    rows, boilerplate = look_up(docs, page, found)
-    kept = F.filter(lines, lambda line: ~F.array_contains(boilerplate, _line_hash(site, line)).eqNullSafe(True))
-    n_dropped = F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("long")
-    untouched = F.col(boilerplate).isNull()
-    return rows.withColumns(
-        {
-            "text": F.when(untouched, text).otherwise(F.array_join(kept, "\n")),
-            "n_dropped_lines": F.when(untouched, 0).otherwise(n_dropped),
-        }
-    ).drop(boilerplate)
+    rows, of_site = look_up(docs, site, by_site)
+    of_page, kept = unused_name(docs, "boilerplate"), unused_name(docs, "kept_lines")
+    others = F.filter(lines, lambda line: ~F.array_contains(of_page, _line_hash(line)).eqNullSafe(True))
+    touched = F.col(kept).isNotNull()
+    return (
+        rows.withColumn(of_page, F.array_intersect(of_site, hashes))
+        # A caller's filter cannot be pushed through `explode`; it would repeat this work.
+        .withColumn(kept, F.explode(F.array(F.when(F.array_size(of_page) > 0, others))))
+        .withColumns(
+            {
+                "text": F.when(touched, F.array_join(kept, "\n")).otherwise(F.col("text")),
+                "n_dropped_lines": F.when(touched, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
+            }
+        )
+        .drop(of_site, of_page, kept)
+    )
 
 
-def _line_hash(site: Column, line: Column) -> Column:
-    """A line's identity within its site; null for a blank line."""
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
     content = F.btrim(line, F.lit(WHITE_SPACE))
-    return F.when(content != "", F.xxhash64(site, content))
+    return F.when(content != "", F.xxhash64(content))
 
 
-def _boilerplate_by_page(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The hashes of the boilerplate lines of each page that has some.
-
-    The counts are stored before they are joined, so that Spark can broadcast them if they are few, and split a
-    large site or a very common line over many tasks if they are not.
-    """
-    occurrences = pages.select("page", "site", F.explode("lines").alias("line"))
+def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The hashes of each site's boilerplate. Each task counts its own lines first, so a common one is no hot key."""
     totals = materialise(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
-    boilerplate = materialise(
-        occurrences.groupBy("site", "line")
+    return (
+        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
         .join(totals, "site")
         .where(F.col("pages") / F.col("site_pages") > max_ratio)
-        .select("line")
+        # Stored here, the join need not keep a site together for the next step, and can split a large one.
+        .transform(materialise)
+        .groupBy("site")
+        .agg(F.collect_list("line").alias("lines"))
     )
-    return occurrences.join(boilerplate, "line", "left_semi").groupBy("page").agg(F.collect_set("line").alias("lines"))

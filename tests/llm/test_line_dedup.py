@@ -21,13 +21,13 @@ def test_odd_rows_and_clashing_columns(spark):
     long_text = "\n".join(f"line {n}" for n in range(50_000))
     rows = [(1, None, " menu\r\n\nbody\nmenu"), (2, None, "menu"), (2, None, "menu"), (None, None, "menu\n\nno id")]
     rows += [(3, None, None), (4, None, ""), (5, "other", "menu"), (6, None, f"menu\n{long_text}")]
-    docs = with_extras(table(spark, rows, SCHEMA), "key", "value", "page", "lines", "n_dropped_lines")
+    docs = with_extras(table(spark, rows, SCHEMA), "key", "value", "boilerplate", "lines", "n_dropped_lines")
     result = drop_boilerplate_lines(docs, max_ratio=0.2, min_pages=2).orderBy("doc_id")
     assert result.columns == docs.columns
     rows = result.collect()
     assert [row.text for row in rows] == ["\nno id", "\nbody", "", "", None, "", "menu", long_text]
     assert [row.n_dropped_lines for row in rows] == [1, 2, 1, 1, 0, 0, 0, 1]
-    assert {(row.key, row.value, row.page) for row in rows} == {("key", "value", "page")}
+    assert {(row.key, row.value, row.boilerplate) for row in rows} == {("key", "value", "boilerplate")}
 
 
 def test_an_empty_table_stays_empty(spark):
