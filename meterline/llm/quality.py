@@ -5,9 +5,9 @@ applies them. The procedure is the split fixed-sequence test of "Learn then Test
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from string import ascii_uppercase, digits
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pandas as pd
@@ -15,28 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.binomial import upper_bound
-from meterline.llm.frames import look_up, unused_name
+from meterline.llm.frames import Rows, look_up, map_rows, unused_name
 from meterline.llm.words import WHITE_SPACE, covered_by, utf8
 from meterline.sources.scratch import materialise, materialise_steps
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_digits", "n_listed_words")
 
 _SYMBOLS = "#*$%&|<>"
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
+# These labelled documents only ever test. Whatever is learned comes from the others.
+_HOLDOUT_PERCENT = 75
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a document whose ratio of two counts is above a cutoff. `ladder` has the choices, loosest first."""
+    """Rejects a document whose `count`, alone or `per` another, exceeds a cutoff from `ladder`, loosest first."""
 
     name: str
     count: str
-    per: str
+    per: str | None
     ladder: tuple[float, ...]
 
     @property
     def ratio(self) -> Column:
-        return F.col(self.count) / F.greatest(self.per, F.lit(1))
+        return F.col(self.count) / (F.greatest(self.per, F.lit(1)) if self.per else 1)
 
 
 RULES = (
@@ -47,20 +50,25 @@ RULES = (
     Rule("short words", "n_words", "word_chars", (1 / 1.5, 1 / 2, 1 / 2.5, 1 / 3, 1 / 3.5, 1 / 4)),
     Rule("capitals", "n_capitals", "word_chars", (0.8, 0.6, 0.4, 0.3, 0.2, 0.1)),
     Rule("digits", "n_digits", "word_chars", (0.8, 0.6, 0.4, 0.3, 0.2, 0.1)),
+    Rule("listed words", "n_listed_words", None, (20, 10, 5, 2, 1, 0)),
 )
 
 
-def measure_texts(docs: DataFrame, *, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+def measure_texts(
+    docs: DataFrame, word_list: Collection[bytes] = (), *, min_words: int = 50, max_repeat_percent: int = 50
+) -> DataFrame:
     """Every row of `docs` with the `COUNTS` of its whole `text`, and `base_failed` if it breaks a fixed limit.
 
     `word_chars` are the code points in words, `n_lines` the lines with a word, `n_dup_lines` those equal to an earlier
-    one, and `n_repeat_words` the words in any three-word window that occurs twice. A null text counts as empty.
-    Columns with these names are replaced, and the others pass through.
+    one, and `n_repeat_words` the words in any three-word window that occurs twice. `n_listed_words` are in `word_list`
+    once in lower case and without punctuation. A null text counts as empty. Columns with these names are replaced,
+    and the others pass through.
     """
+    listed = frozenset(word_list)
 
     @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
     def count(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_counts, texts), columns=COUNTS)
+        return pd.DataFrame([_counts(text, listed) for text in texts], columns=COUNTS)
 
     counts, n_words = unused_name(docs, "counts"), F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
@@ -72,15 +80,19 @@ def measure_texts(docs: DataFrame, *, min_words: int = 50, max_repeat_percent: i
     )
 
 
-def _counts(text: bytes) -> tuple[int, ...]:
+def _counts(text: bytes, listed: frozenset[bytes]) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     word_chars = len(text.translate(None, WHITE_SPACE.encode() + _UTF8_CONTINUATIONS))
     n_symbols, n_capitals, n_digits = (
         len(text) - len(text.translate(None, kind.encode())) for kind in (_SYMBOLS, ascii_uppercase, digits)
     )
-    n_dup_lines = len(lines) - len(set(lines))
-    return len(words), word_chars, n_symbols, n_dup_lines, _repeated_words(words), len(lines), n_capitals, n_digits
+    base = len(words), word_chars, n_symbols, len(lines) - len(set(lines)), _repeated_words(words)
+    return *base, len(lines), n_capitals, n_digits, sum(map(listed.__contains__, _bare_words(text)))
+
+
+def _bare_words(text: bytes) -> list[bytes]:
+    return text.lower().translate(None, punctuation.encode()).split()
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -92,6 +104,43 @@ def _repeated_words(words: list[bytes]) -> int:
     return int(covered_by(np.flatnonzero(repeated), 3, len(words)).sum())
 
 
+def _is_holdout() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), 100) < _HOLDOUT_PERCENT
+
+
+def word_list_from_labels(
+    docs: DataFrame, labels: DataFrame, *, max_documents: int = 20_000, min_documents: int = 5, max_words: int = 10_000
+) -> list[bytes]:
+    """A list for the rule on listed words: those in `min_documents` or more documents, nine in ten of them `toxic`.
+
+    It is fitted on at most `max_documents` labelled documents, chosen by hash and never from the holdout, and has the
+    `max_words` commonest such words. One that is 15 times rarer than the commonest more likely marks the copies of
+    one text than abuse, and is left out. Null labels are ignored and repeated rows count once.
+    """
+    sample = (
+        labels.where(F.col("toxic").isNotNull() & ~_is_holdout())
+        .groupBy("doc_id")
+        .agg((F.max("toxic") > 0).alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_documents)
+    )
+    texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(sample), "doc_id").distinct()
+
+    def vocabularies(rows: Rows) -> Rows:
+        for _, text, toxic in rows:
+            yield toxic, list(set(_bare_words(text)))
+
+    words = (
+        map_rows(texts, vocabularies, "toxic boolean, words array<binary>")
+        .select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
+        .where((F.col("in_all") >= min_documents) & (10 * F.col("in_toxic") >= 9 * F.col("in_all")))
+    )
+    commonest = words.orderBy(F.desc("in_toxic"), "word").take(max_words)
+    return [bytes(row["word"]) for row in commonest if 15 * row["in_toxic"] >= commonest[0]["in_toxic"]]
+
+
 def calibrate_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
@@ -100,7 +149,6 @@ def calibrate_cutoffs(
     rules: Sequence[Rule] = RULES,
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
-    holdout_percent: int = 75,
 ) -> DataFrame:
     """For each `stratum` with labels, the `cutoffs` of the rules in their order; infinite where a rule is off.
 
@@ -110,13 +158,13 @@ def calibrate_cutoffs(
     needs no correction within a stratum, and the strata share the chance of error equally (Bonferroni).
 
     `n_holdout`, `n_rejected` and `bound` show the evidence. A stratum with too few labels to certify anything has
-    all rules off. `labels` has `doc_id` and `quality` (1 good, 0 bad); null labels are ignored, repeated rows count
-    once, and of conflicting labels the bad one holds. Null is a stratum like any other. All labelled rows count, as
-    a histogram whose size depends only on the ladders.
+    all rules off. A good document has `quality` 1 in `labels` and is not `toxic`. Null labels are ignored, repeated
+    rows count once, and of conflicting labels the bad one holds. Null is a stratum like any other. All labelled rows
+    count, as a histogram whose size depends only on the ladders.
     """
     survived = [sum((rule.ratio <= cutoff).cast("int") for cutoff in rule.ladder) for rule in rules]
-    is_holdout = F.pmod(F.xxhash64("doc_id"), 100) < holdout_percent
-    verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    good = (F.col("quality") > 0) & ~(F.col("toxic") > 0).eqNullSafe(True)
+    verdicts = labels.where(good.isNotNull()).groupBy("doc_id").agg(F.bool_and(good).alias("good"))
 
     def steps() -> DataFrame:
         histogram = materialise(
@@ -124,7 +172,7 @@ def calibrate_cutoffs(
             .select("doc_id", F.col(stratum).cast("string").alias("stratum"), F.array(*survived).alias("survived"))
             .join(verdicts, "doc_id")
             .distinct()
-            .groupBy("stratum", "survived", "good", is_holdout.alias("holdout"))
+            .groupBy("stratum", "survived", "good", _is_holdout().alias("holdout"))
             .agg(F.count("*").alias("n"))
         )
         error = (1 - confidence) / max(histogram.select("stratum").distinct().count(), 1)

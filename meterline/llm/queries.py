@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table of a data folder. All functions take a session and that folder.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `benchmark`
 (item_id, text) and `pages` (page_id, url, html).
 """
 
@@ -80,10 +80,10 @@ def near_duplicates_by_word_pairs(spark: SparkSession, data_dir: str) -> DataFra
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, under the cutoffs that `labels` certify for its language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    measured = materialise(quality.measure_texts(docs).drop("text"))
-    cutoffs = quality.calibrate_cutoffs(measured, read_table(spark, data_dir, "labels"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.judge_quality(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+    labels = read_table(spark, data_dir, "labels")
+    measured = materialise(quality.measure_texts(docs, quality.word_list_from_labels(docs, labels)).drop("text"))
+    judged = quality.judge_quality(measured, quality.calibrate_cutoffs(measured, labels))
+    return judged.select("doc_id", *quality.BASE_COUNTS, "base_failed", "kept", "failed_rule")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ ITEM = prose("item", 30)
 def write_folder(spark, folder, texts: dict, labels: dict) -> str:
     rows = [(doc_id, text, "en", ["a", None][doc_id % 2], len(text or "")) for doc_id, text in texts.items()]
     with_extras(table(spark, rows + rows[:1], SCHEMA), *EXTRAS).write.parquet(f"{folder}/documents.parquet")
-    table(spark, labels.items(), "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    table(spark, labels.items(), "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

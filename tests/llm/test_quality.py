@@ -6,11 +6,11 @@ import pytest
 
 from meterline.llm import queries
 from meterline.llm.binomial import lower_tail, upper_bound
-from meterline.llm.quality import Rule, calibrate_cutoffs, judge_quality, measure_texts
+from meterline.llm.quality import Rule, calibrate_cutoffs, judge_quality, measure_texts, word_list_from_labels
 from tests.llm.support import prose, stored_rows, table, with_extras, words_of
 
 SCHEMA = "doc_id long, lang string, text string"
-LABELS = "doc_id long, quality int"
+LABELS = "doc_id long, quality int, toxic int"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -66,9 +66,9 @@ def test_odd_rows_and_clashing_columns(spark):
     texts += [f"{prose(3, 25)} {prose(4, 50)} {prose(3, 25)}", f"{prose(3, 25)} {prose(4, 49)} {prose(3, 25)}"]
     rows = [(n, None, text) for n, text in enumerate(texts)] + [(None, "en", texts[6]), (6, None, texts[6])]
     measured = measure_texts(with_extras(table(spark, rows, SCHEMA), "n_words", "counts", "value", "kept", "good"))
-    labels = table(spark, [(5, None), (6, 1), (6, 0), (7, 1), (7, 1), (None, 1)], LABELS)
-    cutoffs = calibrate_cutoffs(measured, labels, holdout_percent=100)
-    assert [(row.stratum, row.n_holdout) for row in cutoffs.collect()] == [(None, 1)]
+    labels = table(spark, [(0, 1, 1), (5, None, None), (6, 1, 0), (6, 0, 1), (7, 1, None), (None, 1, 0)], LABELS)
+    assert word_list_from_labels(measured, labels) == []
+    cutoffs = calibrate_cutoffs(measured, labels)
     judged = judge_quality(measured, cutoffs).collect()
     assert len(judged) == len(rows)
     for row in judged:
@@ -76,16 +76,28 @@ def test_odd_rows_and_clashing_columns(spark):
         assert row.kept is not row.base_failed and (row.counts, row.value) == ("counts", "value")
 
 
+def test_repeated_labels_count_once_and_null_toxic_or_contested_ones_are_not_good(spark):
+    measured = measure_texts(table(spark, [(n % 80, None, prose(n % 80, 50)) for n in range(160)], SCHEMA))
+    good = [(n, 1, None) for n in range(20)]
+    others = [row for n in range(20) for row in [(20 + n, None, 0), (40 + n, 1, 1), (60 + n, 1, 0), (60 + n, 0, 0)]]
+    plain, odd = (calibrate_cutoffs(measured, table(spark, rows, LABELS)).first() for rows in (good, 2 * good + others))
+    assert 10 < plain.n_holdout == odd.n_holdout <= 20
+
+
 def test_an_empty_table(spark):
     measured = measure_texts(table(spark, [], SCHEMA))
     assert judge_quality(measured, calibrate_cutoffs(measured, table(spark, [], LABELS))).collect() == []
 
 
-def test_the_query_counts_exactly_rejects_junk_and_keeps_good_documents(spark, large_dir):
+def test_the_query_counts_exactly_rejects_junk_and_abuse_and_keeps_good_documents(spark, large_dir):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, large_dir).collect()}
     for doc in stored_rows(large_dir, "documents")[::10]:
         assert tuple(verdicts[doc["doc_id"]][name] for name in COUNTS) == plain_counts(doc["text"])
-    labelled = [(label["quality"], verdicts[label["doc_id"]]) for label in stored_rows(large_dir, "labels")]
-    outcomes = Counter((quality, row.kept) for quality, row in labelled if not row.base_failed)
-    assert outcomes[1, False] < 0.01 * outcomes[1, True]
-    assert outcomes[0, True] < 0.05 * outcomes[0, False]
+    labelled = [(label, verdicts[label["doc_id"]]) for label in stored_rows(large_dir, "labels")]
+    outcomes = Counter((label["quality"], label["toxic"], row.kept) for label, row in labelled if not row.base_failed)
+    assert outcomes[1, 0, False] < 0.01 * outcomes[1, 0, True]
+    assert outcomes[0, 0, True] < 0.05 * outcomes[0, 0, False]
+    # Each language has its own insults, and only the commonest has enough labelled examples to learn them all.
+    english = {doc["doc_id"] for doc in stored_rows(large_dir, "documents") if doc["lang"] == "en"}
+    abusive = [row.kept for label, row in labelled if label["toxic"] and row.doc_id in english]
+    assert sum(abusive) < 0.02 * len(abusive) and outcomes[1, 1, True] < 0.5 * outcomes[1, 1, False]
