@@ -19,10 +19,12 @@ from meterline.sources.tables import read_table
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the fixed limits and the cutoffs certified for their language. Null texts do not."""
-    cutoffs = quality.calibrate_cutoffs(quality.measure_texts(docs), read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels")
+    word_list = quality.word_list_from_labels(docs, labels)
+    cutoffs = quality.calibrate_cutoffs(quality.measure_texts(docs, word_list), labels)
 
     def accepted(rows: DataFrame) -> DataFrame:
-        return quality.judge_quality(quality.measure_texts(rows), cutoffs).where("kept")
+        return quality.judge_quality(quality.measure_texts(rows, word_list), cutoffs).where("kept")
 
     return keeping_columns(docs, ["lang", "text"], accepted)
 
