@@ -155,7 +155,8 @@ def draw_slots(
                 yield fill_shard(shard, before_run + drawn, counts, random)
 
     schema = "shard long, slot long, source string, epoch long, block long, n_words long"
-    return spark.range(-(-n_shards // run_shards)).mapInArrow(fill_runs, schema)
+    # Unless the slots are stored, Spark takes them to be as few as the runs and broadcasts them.
+    return materialise(spark.range(-(-n_shards // run_shards)).mapInArrow(fill_runs, schema))
 
 
 def _deal(quotas: np.ndarray, size: int, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
