@@ -87,7 +87,7 @@ def write_report(
 
     result = ReportResult(report.name, row_count, charted, time.monotonic() - started, run_id, attempt)
     files.write_json(child(folder, "_result.json"), asdict(result))
-    log.info("%s: %d rows in %.2f s. %s.", report.name, row_count, result.seconds, report.description)
+    log.info("%s (%s): %d rows in %.2f s", report.name, report.description, row_count, result.seconds)
     return result
 
 
