@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from itertools import count
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ _BLOCK = set(
     "address article aside blockquote body br caption dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
-_INVISIBLE = set("button iframe noscript object script select style svg template textarea title".split())
+_INVISIBLE = set("button iframe noscript object select svg template".split())
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ASIDES = set(
     "aside footer nav dialog navigation complementary contentinfo ad ads advert advertisement sponsored promo cookie "
@@ -30,6 +30,20 @@ _NAME_WORD = re.compile(r"[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MOSTLY_LINKS = 0.8
 
+# A comment, a declaration or a tag. One that is never closed runs to the end of the page, as in a browser. No text is
+# therefore scanned twice; the standard library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"<!(?=--).*?(?:-->|\Z)"
+    r"|<[!?][^>]*+>?"
+    r"""|<(?P<closes>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# These elements hold no markup.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# Eight digits are beyond every code point, and thousands would be refused as a number.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Block(NamedTuple):
     tag: str
@@ -62,10 +76,8 @@ def page_blocks(html: str) -> list[Block]:
     If the page marks its article, that is `MAIN` and all else but a headline is `FURNITURE`. Otherwise `MAIN` is the
     element with the most text outside links, and other blocks are `UNDECIDED` unless their markup gives them away.
     """
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    content = [block for block in parser.blocks if not _is_furniture(block.element)]
+    blocks = _BlockParser().parse(html)
+    content = [block for block in blocks if not _is_furniture(block.element)]
     best_rank = max((block.element.content_rank for block in content), default=0)
     prose = Counter()
     for element, text, link_share in content:
@@ -79,7 +91,7 @@ def page_blocks(html: str) -> list[Block]:
             return MAIN if element.content_rank == best_rank else UNDECIDED if element.block_tag == "h1" else FURNITURE
         return FURNITURE if link_share >= _MOSTLY_LINKS else MAIN if element.parent_number == fullest else UNDECIDED
 
-    return [Block(element.block_tag, text, place(element, link_share)) for element, text, link_share in parser.blocks]
+    return [Block(element.block_tag, text, place(element, link_share)) for element, text, link_share in blocks]
 
 
 def _is_furniture(element: _Element) -> bool:
@@ -87,36 +99,52 @@ def _is_furniture(element: _Element) -> bool:
     return element.aside or (element.surrounding and not is_headline)
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Gathers text between block boundaries, and tolerates missing and stray end tags."""
 
     def __init__(self):
-        super().__init__()
-        self.blocks: list[_RawBlock] = []
+        self._blocks: list[_RawBlock] = []
         self._open = [_Element()]
         self._open_tags = Counter()
         self._numbers = count(1)
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def parse(self, html: str) -> list[_RawBlock]:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closes"]:
+                self._close(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+            elif tag and not (tag in _INVISIBLE and markup["attributes"].endswith("/")):
+                self._start(tag, markup["attributes"])
+        self._add_text(html[position:])
+        self._end_block()
+        return self._blocks
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK:
             self._end_block()
             current = self._open[-1].block_tag
             if (current == "p" and tag != "br") or current in _ENDED_BY_SIBLING.get(tag, ()):
-                self.handle_endtag(current)
+                self._close(current)
         if tag not in _VOID:
-            self._open.append(self._element(tag, dict(attrs)))
+            values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+            self._open.append(self._element(tag, values))
             self._open_tags[tag] += 1
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         _, block_tag, number, parent_number, rank, invisible, aside, surrounding = self._open[-1]
         names, own_rank = {tag}, _CONTENT_RANKS.get(tag, 0)
         if attributes and tag not in ("html", "body"):
-            role = (attributes.get("role") or attributes.get("itemprop") or "").lower()
-            names.update(_NAME_WORD.findall(f"{role} {attributes.get('class')} {attributes.get('id')}".lower()))
-            own_rank = own_rank or _CONTENT_RANKS.get(role, 0)
-            invisible |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            own_rank = own_rank or _CONTENT_RANKS.get(attributes.get("role") or attributes.get("itemprop"), 0)
+            labels = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
+            # An article of the class has-comments is no comment.
+            names.update(labels.split() if own_rank else _NAME_WORD.findall(labels))
+            invisible |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         invisible |= tag in _INVISIBLE
         if tag in _BLOCK:
             block_tag, number, parent_number = tag, next(self._numbers), number
@@ -124,7 +152,7 @@ class _BlockParser(HTMLParser):
             surrounding = not own_rank and (surrounding or not names.isdisjoint(_SURROUNDINGS))
         return _Element(tag, block_tag, number, parent_number, max(rank, own_rank), invisible, aside, surrounding)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._open[-1].tag
@@ -133,17 +161,13 @@ class _BlockParser(HTMLParser):
             self._open.pop()
             self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].invisible:
-            self._parts.append(data)
-            self._link_chars += len(data) if self._open_tags["a"] else 0
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].invisible:
+            self._parts.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._link_chars += len(text) if self._open_tags["a"] else 0
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(_RawBlock(self._open[-1], text, min(self._link_chars / len(text), 1)))
+                self._blocks.append(_RawBlock(self._open[-1], text, min(self._link_chars / len(text), 1)))
             self._parts, self._link_chars = [], 0

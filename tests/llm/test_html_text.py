@@ -38,12 +38,18 @@ def test_suffixes_are_sorted_to_the_depth(depth):
         ('<form><div class="with-sidebar"><main><p>a</p><form>f</form><aside>s</aside></main></div></form>', ["a"]),
         ('<article>a<div class="ad">b</div><div id="comments"><article>c</article></div>d</article>', ["a", "d"]),
         ('</div><p hidden>h</p><p style="display: none">s<ul><li><a href=x>link</a><li>item</ul><!-- c -->', ["item"]),
+        ('<ARTICLE class="has-comments" title="a>b"><svg/>1 < 2<!--> &#00065;<?x?></ARTICLE>', ["1 < 2 A"]),
     ],
 )
 def test_markup_marks_the_furniture(page, expected):
     assert [block.text for block in page_blocks(page) if block.place != FURNITURE] == expected
 
 
+@pytest.mark.parametrize("damage", ["<a ", "<!--", '<a b="', "<![", "<script>", "<p><b>"])
+def test_endless_damage_takes_linear_time(damage):
+    assert [block.text for block in page_blocks(f"text &#{'9' * 5000};{damage * 100_000}")] == ["text \ufffd"]
+
+
 @pytest.mark.parametrize("shard_bytes", [3000, 1 << 20])
 def test_repeats_remove_the_boilerplate_that_no_markup_marks(spark, shard_bytes):
     banner, plea, rare, quote = (prose(name, 12) for name in ("banner", "plea", "rare", "quote"))
