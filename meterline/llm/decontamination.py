@@ -80,10 +80,11 @@ def benchmark_overlaps(
             )
         )
         passes = index.count() // seeds_per_pass + 1
+        known = index.select("seed").distinct()
         hits = union_all(
             materialise(
                 _seeded(docs, "doc_id", seeds)
-                .join(F.broadcast(index.select("seed").where(F.pmod("seed", passes) == number)), "seed", "left_semi")
+                .join(F.broadcast(known.where(F.pmod("seed", passes) == number)), "seed", "left_semi")
                 .select("seed", "doc_id", "position", _surroundings(seeds).alias("in_doc"))
             )
             for number in range(passes)
