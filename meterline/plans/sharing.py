@@ -23,6 +23,8 @@ _EARTH_RADIUS_MILES = 3959
 # Cell widths, in reaches. All trips in a small cell are near each other, and a trip's reach touches few large cells.
 _SMALL_CELL = 0.65
 _LARGE_CELL = 4
+# More trips than this of one vehicle in a large cell are a crowd.
+_CROWD = 16
 
 
 def shareable_trips(
@@ -60,12 +62,8 @@ def shareable_trips(
         )
     )
 
-    searching, numbers = judged.where(~F.col("is_settled")), [f"cell_{place}" for place in range(len(axes))]
-    for number, axis in zip(numbers, axes):
-        in_reach = F.sequence(F.floor((axis - 1) / _LARGE_CELL), F.floor((axis + 1) / _LARGE_CELL))
-        searching = searching.withColumn(number, F.explode(in_reach))
-    others = located.select(_cell_of([F.floor(axis / _LARGE_CELL) for axis in axes]).alias("cell"), trip.alias("other"))
-    found = searching.join(others, (_cell_of(numbers) == F.col("cell")) & can_share(F.col("other")), "left_semi")
+    searching, others = _meeting_places(judged.where(~F.col("is_settled")), located, axes)
+    found = searching.join(others, (F.col("sought") == F.col("place")) & can_share(F.col("other")), "left_semi")
 
     hour, shares = full_hour(trip["time"]).alias("time_hr"), F.col("shares")
     found = found.select("id", hour, "trip_distance").distinct().drop("id")
@@ -81,6 +79,29 @@ def shareable_trips(
     )
 
 
+def _meeting_places(searching: DataFrame, located: DataFrame, axes: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Each searching trip with every place that it has `sought`, and each `other` trip with its one `place`.
+
+    A place is a large cell. If one vehicle crowds a cell, as with a stuck clock, its trips there are a place apart,
+    which they need not search themselves.
+    """
+    own_cell = _cell_of([F.floor(axis / _LARGE_CELL) for axis in axes])
+    others = located.select(own_cell.alias("cell"), F.col("trip").alias("other"))
+    by_vehicle = others.groupBy("cell", "other.medallion").count().where(F.col("count") > _CROWD)
+    crowds = materialise(by_vehicle.groupBy("cell").agg(F.max_by("medallion", "count").alias("crowd")))
+
+    numbers = [f"cell_{place}" for place in range(len(axes))]
+    for number, axis in zip(numbers, axes):
+        in_reach = F.sequence(F.floor((axis - 1) / _LARGE_CELL), F.floor((axis + 1) / _LARGE_CELL))
+        searching = searching.withColumn(number, F.explode(in_reach))
+    cell, crowd, apart = F.col("cell"), F.col("crowd"), F.xxhash64("cell")
+    sought = F.when(F.col("trip.medallion") != crowd, F.array(cell, apart)).otherwise(F.array(cell))
+    place = F.when(F.col("other.medallion") == crowd, apart).otherwise(cell)
+    searching = searching.withColumn("cell", _cell_of(numbers)).join(crowds, "cell", "left")
+    others = others.join(crowds, "cell", "left")
+    return searching.withColumn("sought", F.explode(sought)), others.select(place.alias("place"), "other")
+
+
 def _axes(trip: Column, within_secs: int, within_miles: float, area: Area) -> list[Column]:
     """The trip's five coordinates, each in a unit by which partners differ at most, with some room for rounding."""
     latitude_reach = 1.01 * math.degrees(within_miles / _EARTH_RADIUS_MILES) + 1e-9

@@ -41,3 +41,9 @@ def test_crowded_trips_agree_with_all_pairs(spark, tmp_path, spread):
     ]
     folder = write_data_folder(tmp_path, trips=trips)
     assert_matches_sql(queries.shareable_trips(spark, folder), sql.SHAREABLE_TRIPS, folder)
+
+
+def test_a_vehicle_with_a_stuck_clock_does_not_compare_its_trips_with_each_other(spark):
+    stuck = [record(trip_distance=1.0 + n, pickup_latitude=40.75 + n * 1e-9) for n in range(100_000)]
+    trips = trips_of(spark, *stuck, record(medallion="van", pickup_datetime=at(0, 12, 5)))
+    assert rows(shareable_trips(trips), "trips", "shareable_trips") == [(100_001, 100_001)]
