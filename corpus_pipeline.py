@@ -2,8 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return documents with the same columns.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from meterline.llm import decontamination, line_dedup, mixing, near_dedup, quali
 from meterline.llm.frames import keeping_columns
 from meterline.llm.queries import standard_shares
 from meterline.llm.words import WORD
+from meterline.session import build_session
 from meterline.sources.scratch import materialise_steps, release
 from meterline.sources.tables import read_table
 
@@ -77,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(consumed)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a data folder, with one sub-folder per shard and its blocks in training order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    mix = run(build_session("corpus-pipeline"), args.data)
+    mix.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
