@@ -9,7 +9,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The multipliers of the SplitMix64 generator.
-_STEP, _FIRST_MIXER, _SECOND_MIXER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_FIRST_MIXER, _SECOND_MIXER = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def word_count(text: Column) -> Column:
@@ -40,9 +40,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = scramble(hashes[:-step] * _STEP + hashes[step:])
+        # Each doubling has an odd multiplier of its own, so every place in a window gets a different weight.
+        hashes = hashes[:-step] * (xxh3_64_intdigest(b"", covered) | 1) + hashes[step:]
         covered += step
-    return hashes
+    return scramble(hashes)
 
 
 def covered_by(starts: np.ndarray, width: int, length: int) -> np.ndarray:
