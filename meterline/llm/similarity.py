@@ -101,7 +101,8 @@ def _neighbourhoods(sets: DataFrame, scheme: BottomK | Bands, block_members: int
     most of its lists. Only for the remaining lists are the sketches shipped to be compared with each other.
     """
     members = materialise(_list_members(sets, scheme))
-    sketches = sets.select("id", F.col("sketch").alias("values"))
+    in_lists = members.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
+    sketches = materialise(sets.join(in_lists, "id").select("id", F.col("sketch").alias("values")))
     pairs = (
         members.where(F.col("id") != F.col("leader"))
         .select("id", "leader")
