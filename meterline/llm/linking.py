@@ -6,13 +6,15 @@ already connected, and returns one link per member.
 
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import Rows, map_rows
+from meterline.operators.joins import union_all
 from meterline.sources.scratch import materialise
 
 # Given the number of one member of a tile and those of some others, says which of the others it matches.
@@ -25,37 +27,46 @@ _BLOCK_BYTES = 8 << 20
 _VALUE_BYTES = 8
 
 
-def spanning_links(
-    members: DataFrame,
-    compare: Comparison,
-    *,
-    block_members: int,
-    unmatchable: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Links (`id`, `root`) that connect just what all matching pairs within each `group` would connect.
+def links_in_small_groups(members: DataFrame, compare: Comparison) -> DataFrame:
+    """Links (`id`, `root`) that connect just what all matching pairs of `values` within each `group` would connect.
 
-    `members` is a stored table of `group`, `id` and binary `values`. A large group is dealt into blocks of about
-    `block_members`, and the same few pivots visit every block. Whatever connects to the most central pivot is settled,
-    which in a flood of near copies is nearly everything. The remaining strays then visit every block, so no match is
-    lost, except those (`group`, `id`) that `unmatchable` proves to match nothing.
+    Each group must be known to fit a task.
     """
-    large = materialise(_block_counts(members, block_members, "blocks").where(F.col("blocks") > 1))
-    unsplit = {"block": F.lit(0), "party": F.lit(0), "is_pivot": F.lit(False)}
-    links = _explore(members.join(large, "group", "left_anti").withColumns(unsplit), compare)
-    if not large.isEmpty():
-        residents = members.join(large, "group").withColumns({**unsplit, "block": _dealt_to(F.col("blocks"))})
-        settled = materialise(_explore(residents.unionByName(_pivots(residents)), compare))
-        strays = residents.join(settled.where("is_stray"), ["group", "id"], "left_semi")
-        if unmatchable:
-            strays = strays.join(materialise(unmatchable(residents)), ["group", "id"], "left_anti")
-        visits = _visits(residents, materialise(strays), block_members)
-        links = links.unionByName(settled).unionByName(_explore(visits, compare))
-    return links.where(F.col("id") != F.col("root")).select("id", "root")
+    return _links(_explore(_unsplit(members), compare))
+
 
+def jaccard_links(members: DataFrame, threshold: Fraction, *, block_members: int) -> DataFrame:
+    """The same for a stored table of sets in groups of any size, with an exact Jaccard similarity as the match.
 
-def _block_counts(members: DataFrame, block_members: int, name: str) -> DataFrame:
+    A large group is dealt into blocks of about `block_members`, and the same few pivots visit every block. Whatever
+    connects to the most central pivot is settled, which in a flood of near copies is nearly everything. Each of the
+    remaining strays is compared with all the members that could match it, so no link is lost.
+    """
+    compare = partial(_jaccard_at_least, threshold)
     share_of_block = F.greatest(F.length("values") / _BLOCK_BYTES, F.lit(1 / block_members))
-    return members.groupBy("group").agg(F.ceil(F.sum(F.least(share_of_block, F.lit(1)))).cast("int").alias(name))
+    members = members.withColumn("load", F.least(share_of_block, F.lit(1)))
+    large = materialise(_block_counts(members, "blocks").where(F.col("blocks") > 1))
+    links = [links_in_small_groups(members.join(large, "group", "left_anti"), compare)]
+    if not large.isEmpty():
+        residents = _unsplit(members.join(large, "group")).withColumn("block", _dealt_to(F.col("blocks")))
+        settled = materialise(_explore(residents.unionByName(_pivots(residents), allowMissingColumns=True), compare))
+        strays = materialise(residents.join(settled.where("is_stray"), "id", "left_semi"))
+        circles, roaming = _narrow_down(residents, strays, threshold)
+        tiles = _visits(residents, roaming).unionByName(_unsplit(circles), allowMissingColumns=True)
+        links += [_links(settled), _links(_explore(tiles, compare))]
+    return union_all(links)
+
+
+def _unsplit(members: DataFrame) -> DataFrame:
+    return members.withColumns({"block": F.lit(0), "party": F.lit(0), "is_pivot": F.lit(False)})
+
+
+def _links(explored: DataFrame) -> DataFrame:
+    return explored.where(F.col("id") != F.col("root")).select("id", "root")
+
+
+def _block_counts(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("group").agg(F.ceil(F.sum("load")).cast("int").alias(name))
 
 
 def _dealt_to(count: Column) -> Column:
@@ -75,9 +86,46 @@ def _pivots(residents: DataFrame) -> DataFrame:
     )
 
 
-def _visits(residents: DataFrame, strays: DataFrame, block_members: int) -> DataFrame:
+def _narrow_down(residents: DataFrame, strays: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Small groups that hold every possible match of most strays, and the strays that have to visit all blocks.
+
+    A match lacks only so many of a stray's values, and so has one of its rarest (prefix filtering). The circle of a
+    value is the members that have it. A text that merely shares a passage with the group has tiny circles or none.
+    """
+
+    def postings(members: DataFrame) -> DataFrame:
+        size = (F.length("values") / _VALUE_BYTES).cast("int")
+        value = F.xxhash64("group", F.substring("values", F.col("rank") * _VALUE_BYTES + 1, _VALUE_BYTES))
+        ranked = members.withColumn("rank", F.explode(F.sequence(F.lit(0), size - 1)))
+        return ranked.select("id", "blocks", "load", size.cast("long").alias("size"), value.alias("value"))
+
+    # Values that the very same members have get the same circle.
+    circle = F.xxhash64(F.sum(F.xxhash64("id").cast("decimal(20, 0)")))
+    circles = materialise(
+        postings(residents)
+        .groupBy("value")
+        .agg(circle.alias("circle"), F.count("*").alias("holders"), (F.sum("load") <= 1).alias("fits_a_task"))
+    )
+    may_lack = F.floor(F.col("size") * (1 - threshold).numerator / threshold.denominator)
+    rarest = materialise(
+        postings(strays)
+        .join(circles, "value")
+        .withColumn("rarity", F.dense_rank().over(Window.partitionBy("id").orderBy("holders", "circle", "value")))
+        .where((F.col("rarity") <= may_lack + 1) & (F.col("holders") > 1))
+        .groupBy("id", "blocks", "circle", "holders", "fits_a_task")
+        .agg(F.min("value").alias("value"))
+    )
+    # Visiting costs a stray about two rows for each block.
+    is_cheaper = F.bool_and("fits_a_task") & (F.sum("holders") <= 2 * F.col("blocks"))
+    roaming = rarest.groupBy("id", "blocks").agg(is_cheaper.alias("is_cheaper")).where(~F.col("is_cheaper"))
+    wanted = materialise(rarest.join(roaming, "id", "left_anti").groupBy("circle").agg(F.min("value").alias("value")))
+    in_circles = postings(residents).join(wanted, "value").select(F.col("circle").alias("group"), "id")
+    return in_circles.join(residents.select("id", "values"), "id"), strays.join(roaming, "id", "left_semi")
+
+
+def _visits(residents: DataFrame, strays: DataFrame) -> DataFrame:
     """Tiles in which each party of a group's strays meets each of its blocks."""
-    parties = materialise(_block_counts(strays, block_members, "parties"))
+    parties = materialise(_block_counts(strays, "parties"))
     hosts = residents.join(parties, "group").withColumn("party", _each_of("parties"))
     visitors = strays.join(parties, "group").withColumn("party", _dealt_to(F.col("parties")))
     return hosts.unionByName(visitors.withColumn("block", _each_of("blocks")))
@@ -119,7 +167,7 @@ def _components(size: int, matches: Matcher) -> Iterator[list[int]]:
         yield component
 
 
-def jaccard_at_least(threshold: Fraction, sets: Sequence[bytes]) -> Matcher:
+def _jaccard_at_least(threshold: Fraction, sets: Sequence[bytes]) -> Matcher:
     """The exact comparison of whole sets of 64-bit hashes."""
     sizes = np.array([len(values) // _VALUE_BYTES for values in sets])
     starts = sizes.cumsum() - sizes
@@ -136,19 +184,3 @@ def jaccard_at_least(threshold: Fraction, sets: Sequence[bytes]) -> Matcher:
         return shared * threshold.denominator >= (sizes[one] + sizes[others] - shared) * threshold.numerator
 
     return matches
-
-
-def too_individual(threshold: Fraction, members: DataFrame) -> DataFrame:
-    """The members with so many values that no other of their group has, that no set can be similar enough."""
-    size = (F.length("values") / _VALUE_BYTES).cast("int")
-    value = F.xxhash64(F.substring("values", F.col("rank") * _VALUE_BYTES + 1, _VALUE_BYTES))
-    return (
-        members.withColumn("rank", F.explode(F.sequence(F.lit(0), size - 1)))
-        .groupBy("group", value)
-        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min(size).cast("long").alias("size"))
-        .where(F.col("holders") == 1)
-        .groupBy("group", "id", "size")
-        .agg(F.count("*").alias("own"))
-        .where((F.col("size") - F.col("own")) * threshold.denominator < F.col("size") * threshold.numerator)
-        .select("group", "id")
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from meterline.llm.frames import Rows, map_rows
-from meterline.llm.linking import jaccard_at_least, spanning_links, too_individual
+from meterline.llm.linking import jaccard_links, links_in_small_groups
 from meterline.llm.sketches import Bands, BottomK
 from meterline.llm.words import utf8
 from meterline.operators.components import smallest_connected
@@ -52,14 +52,10 @@ def similarity_classes(docs: DataFrame, cut: Cutter, scheme: BottomK | Bands, *,
             .withColumn("id", F.monotonically_increasing_id())
         )
         neighbourhoods = materialise_steps(docs.sparkSession, partial(_neighbourhoods, sets, scheme, block_members))
-        links = spanning_links(
-            materialise(_full_sets(texts, cut, sets.join(neighbourhoods, "id"))),
-            partial(jaccard_at_least, scheme.threshold),
-            block_members=block_members,
-            unmatchable=partial(too_individual, scheme.threshold),
-        )
+        full_sets = materialise(_full_sets(texts, cut, sets.join(neighbourhoods, "id")))
+        links = jaccard_links(full_sets, scheme.threshold, block_members=block_members)
         columns = ["doc_id", "start", "end", "n_shingles"]
-        classed = units.join(materialise(_firsts(sets, _groups(links))), "fingerprint").select(*columns, "first")
+        classed = units.join(_firsts(sets, _groups(links)), "fingerprint").select(*columns, "first")
         return classed.unionByName(units.where(~comparable).select(*columns, place.alias("first")))
 
     return materialise_steps(docs.sparkSession, steps)
@@ -72,7 +68,7 @@ def _groups(links: DataFrame) -> DataFrame:
 
 
 def _list_members(sets: DataFrame, scheme: BottomK | Bands) -> DataFrame:
-    """Which sets (`id`) are to be compared in which inverted list (`group`), and the list's `leader`.
+    """Which sets (`id`) are to be compared in which inverted list (`group`), with its `length` and `leader`.
 
     Lists of one set are left out, and lists of the very same sets become one. Each set skips as many of its longest
     lists as it can spare. All sets rank the lists alike, so a similar pair still meets in its shortest common list.
@@ -90,7 +86,6 @@ def _list_members(sets: DataFrame, scheme: BottomK | Bands) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("length", "group", "leader"))).alias("lists"))
         .join(sets, "id")
         .select("id", F.inline(F.array_distinct(F.slice("lists", 1, needed))))
-        .drop("length")
     )
 
 
@@ -99,8 +94,10 @@ def _neighbourhoods(sets: DataFrame, scheme: BottomK | Bands, block_members: int
 
     A list in which every member is close to the leader needs no other comparison, and a member has the same leader in
     most of its lists. Only for the remaining lists are the sketches shipped to be compared with each other.
+    A list of more than `block_members` goes to the exact comparison unfiltered, which is built for large groups.
     """
-    members = materialise(_list_members(sets, scheme))
+    listed, is_long = materialise(_list_members(sets, scheme)), F.col("length") > block_members
+    members = listed.where(~is_long)
     in_lists = members.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
     sketches = materialise(sets.join(in_lists, "id").select("id", F.col("sketch").alias("values")))
     pairs = (
@@ -117,10 +114,10 @@ def _neighbourhoods(sets: DataFrame, scheme: BottomK | Bands, block_members: int
 
     pairs = pairs.select("id", "leader", "values", "leader_values")
     tested = materialise(map_rows(pairs, estimate, "id long, leader long, close boolean"))
-    mixed = materialise(members.join(tested.where(~F.col("close")), ["id", "leader"]).select("group").distinct())
-    in_mixed_lists = materialise(members.join(mixed, "group").join(sketches, "id").drop("leader"))
-    links = spanning_links(in_mixed_lists, scheme.close, block_members=block_members)
-    return _groups(links.unionByName(tested.where("close").select("id", F.col("leader").alias("root"))))
+    mixed = members.join(tested.where(~F.col("close")), ["id", "leader"]).select("group").distinct()
+    links = links_in_small_groups(members.join(mixed, "group").join(sketches, "id"), scheme.close)
+    with_leaders = tested.where("close").select("id", "leader").union(listed.where(is_long).select("id", "leader"))
+    return _groups(links.union(with_leaders))
 
 
 def _full_sets(texts: DataFrame, cut: Cutter, neighbours: DataFrame) -> DataFrame:
