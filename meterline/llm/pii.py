@@ -48,7 +48,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
         batches = batched(texts, lambda text: len(text) + tagger.window, _CHARS_AT_A_TIME)
         return pd.Series([spans for batch in batches for spans in _all_spans(batch, tagger)], dtype=object)
 
-    return docs.withColumn("spans", find(F.make_valid_utf8(F.coalesce("text", F.lit("")))))
+    # Otherwise a caller's filter on the spans is pushed down as a second run of the tagger.
+    return docs.withColumn("spans", find.asNondeterministic()(F.make_valid_utf8(F.coalesce("text", F.lit("")))))
 
 
 def _all_spans(texts: Sequence[str], tagger: SpanTagger) -> Iterator[list[dict]]:

@@ -73,7 +73,8 @@ def measure_texts(
     counts, n_words = unused_name(docs, "counts"), F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     return (
-        docs.withColumn(counts, count(utf8(F.col("text"))))
+        # Otherwise a filter on the counts is pushed down as a second copy of the function, with workers of its own.
+        docs.withColumn(counts, count.asNondeterministic()(utf8(F.col("text"))))
         .withColumns({name: F.col(counts)[name] for name in COUNTS})
         .withColumn("base_failed", (n_words < min_words) | too_repetitive)
         .drop(counts)
