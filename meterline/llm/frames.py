@@ -77,3 +77,9 @@ def keeping_columns(df: DataFrame, needed: Sequence[str], step: Callable[[DataFr
     others = F.struct(*(column for name, column in quoted.items() if name not in needed))
     rows = step(df.select(*needed, others.alias("other_columns")))
     return rows.select(*(name if name in needed else F.col("other_columns")[name].alias(name) for name in df.columns))
+
+
+def hash_sample(df: DataFrame, at_most: int) -> DataFrame:
+    """Up to `at_most` distinct rows, chosen by their hashes. However many tasks read `df`, few more than that move."""
+    lot, one_in = F.xxhash64(*df.columns), max(df.count() // at_most, 1)
+    return df.where(F.pmod(lot, one_in) == 0).distinct().orderBy(lot).limit(at_most)

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import batched
+from meterline.llm.frames import batched, hash_sample
 from meterline.llm.pii_examples import SHAPES, kinds_written_like, labelled_examples
 from meterline.llm.pii_patterns import pattern_spans
 from meterline.llm.tagger import Span, SpanTagger, train_tagger
@@ -26,12 +26,9 @@ def train_personal_data_tagger(docs: DataFrame, *, max_excerpts: int = 20_000, s
     The excerpts are chosen by hash, so the same texts give the same tagger. Where people have labelled spans,
     pass those to `train_tagger` instead.
     """
-    lot = F.xxhash64("text")
-    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = docs.where(F.col("text") != "").select(
-        lot.alias("lot"), F.make_valid_utf8(F.substring("text", start, _EXCERPT_CHARS)).alias("excerpt")
-    )
-    sample = [row["excerpt"] for row in excerpts.orderBy("lot", "excerpt").take(max_excerpts)]
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
+    excerpts = docs.select(F.make_valid_utf8(F.substring("text", start, _EXCERPT_CHARS)).alias("excerpt"))
+    sample = [excerpt for (excerpt,) in hash_sample(excerpts, max_excerpts).collect() if excerpt]
     return train_tagger(labelled_examples(sample, count=max_excerpts), KINDS, steps=steps)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.binomial import upper_bound
-from meterline.llm.frames import Rows, look_up, map_rows, unused_name
+from meterline.llm.frames import Rows, hash_sample, look_up, map_rows, unused_name
 from meterline.llm.words import WHITE_SPACE, covered_by, utf8
 from meterline.sources.scratch import materialise, materialise_steps
 
@@ -118,13 +118,8 @@ def word_list_from_labels(
     `max_words` commonest such words. One that is 15 times rarer than the commonest more likely marks the copies of
     one text than abuse, and is left out. Null labels are ignored and repeated rows count once.
     """
-    sample = (
-        labels.where(F.col("toxic").isNotNull() & ~_is_holdout())
-        .groupBy("doc_id")
-        .agg((F.max("toxic") > 0).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_documents)
-    )
+    usable = labels.where(F.col("toxic").isNotNull() & ~_is_holdout())
+    sample = hash_sample(usable.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")), max_documents)
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(sample), "doc_id").distinct()
 
     def vocabularies(rows: Rows) -> Rows:
