@@ -4,16 +4,18 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import join_null_safe
-from meterline.operators.running import running_totals
+from meterline.sources.scratch import materialise
 
 _LAST_TURN = 2**63 - 1
-# Prefix sums run over slices of 2 ** _SLICE_BITS turn numbers, and windows are chosen within stretches of
-# _STRETCH_BUDGETS budgets, so that no task needs the whole of a very long conversation.
-_SLICE_BITS = 10
+_ORDER = ("number", "role", "text")
+# No task needs the whole of a very long conversation. It is dealt into parts of about _PART_TURNS turns, in slices of
+# 2 ** _SLICE_BITS turn numbers, and a part's turns are gathered in stretches of _STRETCH_BUDGETS budgets.
+_PART_TURNS = 2048
+_SLICE_BITS = 8
 _STRETCH_BUDGETS = 32
 # Three markers and the role.
 _TOKENS_AROUND_A_TURN = 4
@@ -76,67 +78,99 @@ def format_windows(
     that fit into `history` tokens, and takes new turns for as long as it stays within `budget`. Every turn is new in
     exactly one window. A turn too long for any window gets one of its own, whole, which is marked `over_budget`.
 
-    Returns `conv_id`, `first_token` (where its new turns start in the conversation), `n_tokens`, `over_budget`,
+    Returns `conv_id`, `part` and `first_token` (which order a conversation's windows), `n_tokens`, `over_budget`,
     `n_repeated` (turns), `text` and `loss_spans`: the code points, from `start` to before `end`, of the new assistant
     turns' texts. Repeated answers are masked out.
 
     A null role or text is empty. Turns go by number with null last, ties by role and text; a repeated row is another
-    turn. Rows without a `conv_id` form one conversation. Other columns are ignored.
+    turn. Rows without a `conv_id` form one conversation. Other columns are ignored. The texts are shuffled once.
     """
     if not 0 <= history < budget:
         raise ValueError("history must be less than the budget")
-    turns = _placed_turns(conversations, template, count_tokens)
+    turns = _placed_turns(_dealt_turns(conversations, history), template, count_tokens)
     begin, stretch_tokens = F.col("turn.begin"), _STRETCH_BUDGETS * budget
     # The last turns of a stretch also go to the next one, as its history.
     stretches = F.sequence(F.floor(begin / stretch_tokens), F.floor((begin + history) / stretch_tokens))
-    system = turns.where((begin == 0) & (F.col("role") == "system")).select("conv_id", F.col("turn").alias("system"))
     gathered = (
-        turns.select("conv_id", "turn", F.explode(stretches).alias("stretch"))
-        .groupBy("conv_id", "stretch")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        turns.withColumn("stretch", F.explode(stretches))
+        .groupBy("conv_id", "part", "stretch")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.first("system").alias("system"))
     )
     system_tokens = F.coalesce("system.end", F.lit(0))
     openings = _openings(F.col("turns"), F.col("stretch") * stretch_tokens, system_tokens, budget, history)
     next_first = F.coalesce(F.get("openings", F.col("number") + 1)["first"], F.lit(_LAST_TURN))
     body = F.filter("turns", lambda turn: (turn["begin"] >= F.col("opening.since")) & (turn["begin"] < next_first))
     windows = (
-        join_null_safe(gathered, system, ["conv_id"], "left")
-        .withColumn("openings", openings)
+        gathered.withColumn("openings", openings)
         .select("*", F.posexplode("openings").alias("number", "opening"))
-        .select("conv_id", "system", F.col("opening.first").alias("first_token"), body.alias("body"))
+        .select("conv_id", "part", "system", F.col("opening.first").alias("first_token"), body.alias("body"))
     )
     return _rendered(windows, budget)
 
 
-def _placed_turns(conversations: DataFrame, template: ChatTemplate, count_tokens: Callable) -> DataFrame:
-    """Each formatted `turn`, with where it and its target lie in the whole conversation, in tokens and code points."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+def _dealt_turns(conversations: DataFrame, history: int) -> DataFrame:
+    """Each turn in the `part` where it `is_own`, and again in the later parts that may have to repeat it.
+
+    Only long conversations have more than one part. Their slices are found from the turn numbers alone and stored,
+    so that Spark broadcasts them if they are few.
+    """
     turns = conversations.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("number"),
-        role.alias("role"),
-        text.alias("text"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    ).withColumn("slice", F.shiftright("number", _SLICE_BITS))
+    part_turns, history_turns = max(_PART_TURNS, history), history // _TOKENS_AROUND_A_TURN
+    through = F.sum("count").over(Window.partitionBy("conv_id").orderBy("slice"))
+    slices = materialise(
+        turns.groupBy("conv_id", "slice")
+        .count()
+        .withColumn("own_part", F.floor((through - F.col("count")) / part_turns))
+        .withColumn("last_part", F.floor((through + history_turns) / part_turns))
+        .where(F.col("last_part") > 0)
+    )
+    # A slice of very many tied turns covers whole parts, which then have no turn of their own and need no history.
+    parts = F.array_distinct(F.array("own_part", F.greatest("own_part", F.col("last_part") - 1), "last_part"))
+    dealt = (
+        join_null_safe(turns, slices, ["conv_id", "slice"], "left")
+        .fillna(0, ["own_part", "last_part"])
+        .withColumn("part", F.explode(parts))
+        .select("conv_id", *_ORDER, "part", (F.col("part") == F.col("own_part")).alias("is_own"))
     )
+    last_parts = materialise(slices.groupBy("conv_id").agg(F.max("last_part").alias("last_part")))
+    system_turns = (
+        join_null_safe(turns, last_parts, ["conv_id"])
+        .groupBy("conv_id", "last_part")
+        .agg(F.min(F.struct(*_ORDER)).alias("first"))
+        .where(F.col("first.role") == "system")
+        .select("conv_id", "first.*", F.explode(F.sequence(F.lit(1), "last_part")).alias("part"))
+    )
+    return dealt.unionByName(system_turns.withColumn("is_own", F.lit(False)))
+
+
+def _placed_turns(turns: DataFrame, template: ChatTemplate, count_tokens: Callable) -> DataFrame:
+    """Each formatted `turn`, placed in its part by prefix sums of tokens and code points, beside the `system` turn."""
+    role, text = F.col("role"), F.col("escaped")
     head = F.concat(F.lit(template.start), template.escape(role), F.lit(template.separator))
-    formatted = F.concat(head, template.escape(text), F.lit(template.end))
-    sizes = {"tokens": count_tokens(template.escape(text)) + _TOKENS_AROUND_A_TURN, "chars": F.length(formatted)}
-    placed = running_totals(
-        turns.withColumns(sizes),
-        {"end": F.col("tokens"), "char_end": F.col("chars")},
-        by=["conv_id"],
-        order=["number", "role", "text"],
-        slice_by=F.shiftright("number", _SLICE_BITS),
+    so_far = Window.partitionBy("conv_id", "part").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    placed = (
+        turns.repartition("conv_id", "part")
+        .withColumns({"head": head, "escaped": template.escape(F.col("text"))})
+        .withColumn("tokens", count_tokens(text) + _TOKENS_AROUND_A_TURN)
+        .withColumn("formatted", F.concat("head", text, F.lit(template.end)))
+        .withColumns({"end": F.sum("tokens").over(so_far), "char_end": F.sum(F.length("formatted")).over(so_far)})
     )
-    char_begin = F.col("char_end") - F.col("chars")
-    target = _span(char_begin + F.length(head), F.col("char_end") - len(template.end))
+    char_begin = F.col("char_end") - F.length("formatted")
+    target = _span(char_begin + F.length("head"), F.col("char_end") - len(template.end))
     turn = F.struct(
         (F.col("end") - F.col("tokens")).alias("begin"),
         "end",
+        "is_own",
         char_begin.alias("char_begin"),
         F.when(role == "assistant", target).alias("target"),
-        formatted.alias("formatted"),
+        "formatted",
     )
-    return placed.select("conv_id", "role", turn.alias("turn"))
+    system = F.first(F.when(role == "system", F.struct(F.col("tokens").cast("long").alias("end"), "formatted")))
+    return placed.select("conv_id", "part", turn.alias("turn"), system.over(so_far).alias("system"))
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -155,7 +189,7 @@ def _openings(turns: Column, stretch_begin: Column, system_tokens: Column, budge
         return F.when(fits, openings).otherwise(F.concat(openings, F.array(opening)))
 
     none = F.array().cast("array<struct<first: long, since: long>>")
-    return F.aggregate(F.filter(turns, lambda turn: turn["begin"] >= stretch_begin), none, place)
+    return F.aggregate(F.filter(turns, lambda turn: turn["is_own"] & (turn["begin"] >= stretch_begin)), none, place)
 
 
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
@@ -168,6 +202,7 @@ def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     repeats_system = (F.col("system").isNotNull() & (first_token > 0)).cast("int")
     return windows.select(
         "conv_id",
+        "part",
         first_token,
         n_tokens.alias("n_tokens"),
         (n_tokens > budget).alias("over_budget"),
@@ -197,14 +232,14 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     parts, so unlike `format_windows` this check holds one conversation's text in one row.
     """
     lines = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("first_token", F.array_join(lines, "").alias("turns"), "loss_text")
-    turns, loss = (F.array_join(F.col("parts")[name], "") for name in ("turns", "loss_text"))
+    window = F.struct("part", "first_token", F.array_join(lines, "").alias("turns"), "loss_text")
+    turns, loss = (F.array_join(F.col("windows")[name], "") for name in ("turns", "loss_text"))
     return (
         read_back(windows, template)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("new_turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sort_array(F.collect_list(window)).alias("windows"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
         )

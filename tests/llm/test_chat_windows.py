@@ -18,7 +18,7 @@ def windows_by_conversation(spark, rows, **limits) -> dict:
     conversations = with_extras(table(spark, rows, SCHEMA), "end", "tokens", "system", "number")
     windows = read_back(format_windows(conversations, count_tokens=F.length, **limits))
     grouped = defaultdict(list)
-    for window in windows.withColumn("turns", TEMPLATE.parse(F.col("text"))).orderBy("first_token").collect():
+    for window in windows.withColumn("turns", TEMPLATE.parse(F.col("text"))).orderBy("part", "first_token").collect():
         grouped[window.conv_id].append(window)
     return grouped
 
@@ -58,9 +58,12 @@ def test_windows_agree_with_a_turn_by_turn_version(spark):
             assert window.n_tokens <= 100 or (window.over_budget and len(window.new_turns) == 1)
 
 
-def test_a_very_long_conversation_keeps_system_turn_and_history_throughout(spark):
-    turns = [("system", "rules")] + [(["user", "assistant"][n % 2], f"turn {n}") for n in range(3000)]
-    windows = windows_by_conversation(spark, [(1, n, *turn) for n, turn in enumerate(turns)], budget=100, history=30)[1]
+@pytest.mark.parametrize("spacing", [1, 1000])
+def test_a_very_long_conversation_keeps_system_turn_and_history_throughout(spark, spacing):
+    turns = [("system", "rules")] + [(["user", "assistant"][n % 2], f"turn {n}") for n in range(5000)]
+    rows = [(None, n * spacing, *turn) for n, turn in enumerate(turns)]
+    windows = windows_by_conversation(spark, rows, budget=100, history=30)[None]
+    assert {window.part for window in windows} == {0, 1, 2}
     assert [turn for window in windows for turn in window.new_turns] == turns
     assert all(window.turns[0] == turns[0] and window.n_tokens <= 100 for window in windows)
     assert all(window.n_repeated >= 3 for window in windows[1:])
