@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.binomial import upper_bound
-from meterline.llm.frames import Rows, hash_sample, look_up, map_rows, unused_name
+from meterline.llm.frames import Rows, look_up, map_rows, unused_name
+from meterline.llm.near_dedup import near_duplicate_components
 from meterline.llm.words import WHITE_SPACE, covered_by, utf8
-from meterline.sources.scratch import materialise, materialise_steps
+from meterline.sources.scratch import materialise, materialise_steps, scratch_scope
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_digits", "n_listed_words")
@@ -109,32 +110,39 @@ def _is_holdout() -> Column:
     return F.pmod(F.xxhash64("doc_id"), 100) < _HOLDOUT_PERCENT
 
 
-def word_list_from_labels(
-    docs: DataFrame, labels: DataFrame, *, max_documents: int = 20_000, min_documents: int = 5, max_words: int = 10_000
-) -> list[bytes]:
+def word_list_from_labels(docs: DataFrame, labels: DataFrame, *, min_documents: int = 5) -> list[bytes]:
     """A list for the rule on listed words: those in `min_documents` or more documents, nine in ten of them `toxic`.
 
-    It is fitted on at most `max_documents` labelled documents, chosen by hash and never from the holdout, and has the
-    `max_words` commonest such words. One that is 15 times rarer than the commonest more likely marks the copies of
-    one text than abuse, and is left out. Null labels are ignored and repeated rows count once.
+    It is fitted on all labelled documents outside the holdout and has every such word, so a large language takes no
+    room from a small one. Copies and near copies with the same label count as one document: however often a text is
+    repeated, that does not make its words abuse. Null labels are ignored and repeated rows count once.
     """
     usable = labels.where(F.col("toxic").isNotNull() & ~_is_holdout())
-    sample = hash_sample(usable.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")), max_documents)
-    texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(sample), "doc_id").distinct()
+    verdicts = usable.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
 
     def vocabularies(rows: Rows) -> Rows:
-        for _, text, toxic in rows:
-            yield toxic, list(set(_bare_words(text)))
-
-    words = (
-        map_rows(texts, vocabularies, "toxic boolean, words array<binary>")
-        .select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
-        .where((F.col("in_all") >= min_documents) & (10 * F.col("in_toxic") >= 9 * F.col("in_all")))
-    )
-    commonest = words.orderBy(F.desc("in_toxic"), "word").take(max_words)
-    return [bytes(row["word"]) for row in commonest if 15 * row["in_toxic"] >= commonest[0]["in_toxic"]]
+        for group, toxic, text in rows:
+            yield group, toxic, list(set(_bare_words(text)))
+
+    def steps() -> DataFrame:
+        # Labels and groups grow with the corpus, so they are not broadcast. A hash join spares sorting the texts.
+        labelled = materialise(docs.select("doc_id", "text").join(verdicts.hint("shuffle_hash"), "doc_id"))
+        groups = near_duplicate_components(labelled, shingle_words=2).select("doc_id", "component_id").distinct()
+        texts = labelled.join(groups.hint("shuffle_hash"), "doc_id").select(
+            "component_id", "toxic", utf8(F.col("text")).alias("text")
+        )
+        return (
+            map_rows(texts, vocabularies, "group long, toxic boolean, words array<binary>")
+            .select("group", "toxic", F.explode("words").alias("word"))
+            .distinct()
+            .groupBy("word")
+            .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
+            .where((F.col("in_all") >= min_documents) & (10 * F.col("in_toxic") >= 9 * F.col("in_all")))
+            .select("word")
+        )
+
+    with scratch_scope():
+        return sorted(bytes(word) for (word,) in materialise_steps(docs.sparkSession, steps).collect())
 
 
 def calibrate_cutoffs(

@@ -7,7 +7,7 @@ import pytest
 from meterline.llm import queries
 from meterline.llm.binomial import lower_tail, upper_bound
 from meterline.llm.quality import Rule, calibrate_cutoffs, judge_quality, measure_texts, word_list_from_labels
-from tests.llm.support import prose, stored_rows, table, with_extras, words_of
+from tests.llm.support import edited, prose, stored_rows, table, with_extras, words_of
 
 SCHEMA = "doc_id long, lang string, text string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -84,6 +84,18 @@ def test_repeated_labels_count_once_and_null_toxic_or_contested_ones_are_not_goo
     assert 10 < plain.n_holdout == odd.n_holdout <= 20
 
 
+def test_a_flood_of_toxic_copies_neither_adds_words_nor_costs_a_small_language_its_own(spark):
+    # The texts and both insults are made up for the test.
+    insults, flood = {"en": "blockheaded", "de": "quatschkopf"}, f"{prose('flood', 80)} blockheaded"
+    texts = [("en", flood, 1)] * 400 + [("en", edited(flood, [n % 80], n), 1) for n in range(400)]
+    for lang, count in (("en", 550), ("de", 50)):
+        texts += [(lang, f"{prose((lang, n), 60)} {insults[lang]}", 1) for n in range(count)]
+        texts += [(lang, prose((lang, n, "clean"), 60), 0) for n in range(count)]
+    docs = table(spark, [(n, lang, text) for n, (lang, text, _) in enumerate(texts)], SCHEMA)
+    labels = table(spark, [(n, 1, toxic) for n, (_, _, toxic) in enumerate(texts)], LABELS)
+    assert word_list_from_labels(docs, labels) == [b"blockheaded", b"quatschkopf"]
+
+
 def test_an_empty_table(spark):
     measured = measure_texts(table(spark, [], SCHEMA))
     assert judge_quality(measured, calibrate_cutoffs(measured, table(spark, [], LABELS))).collect() == []
