@@ -2,16 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import look_up, unused_name
-from meterline.llm.words import WHITE_SPACE
+from meterline.llm.words import WHITE_SPACE, WORD, word_count
 from meterline.sources.scratch import materialise, materialise_steps
 
+# The Jaccard similarity, in pairs of words, from which one page is a near copy of another.
+_NEAR_COPY = 0.8
+
 
 def drop_boilerplate_lines(
-    docs: DataFrame, *, site: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame,
+    *,
+    site: Column | str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 5,
+    min_body_words: int = 50,
 ) -> DataFrame:
     """Every row of `docs`, without the boilerplate in its `text` and with `n_dropped_lines`.
 
@@ -19,26 +27,28 @@ def drop_boilerplate_lines(
     `max_ratio` of all its pages. Lines end at a line feed and are compared without the white space around them.
     `site` is a column or an expression, such as the host of a URL.
 
-    Every row is a page, even a repeated one or one without text, and null is a site like any other. Blank lines stay,
-    a null text stays null, and a page of nothing but boilerplate becomes empty. Other columns pass through.
+    A site's pages are its distinct texts, null included, and null is a site like any other. Near copies of the most
+    typical page with a line count as one page with it, so copying a document does not make boilerplate of its body.
+    A page of `min_body_words` or more stays whole if it would lose nine tenths of its characters; a shorter page of
+    nothing but boilerplate becomes empty. Blank lines stay, a null text stays null, and other columns pass through.
 
     However many pages a site has, its boilerplate is at most 1 / `max_ratio` times the lines of its average page.
     Spark broadcasts these lists if their stored size is small, and the texts then stay where they are. Otherwise the
-    texts are shuffled once, and adaptive execution splits a large site.
+    texts are shuffled, and adaptive execution splits a large site.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
     site, lines = F.xxhash64(site), F.split("text", "\n")
-    hashes = F.array_compact(F.transform(lines, _line_hash))
-    pages = docs.select(site.alias("site"), hashes.alias("lines"))
-    by_site = materialise_steps(docs.sparkSession, partial(_boilerplate_by_site, pages, max_ratio, min_pages))
+    texts = docs.select(site.alias("site"), F.md5("text").alias("page"), "text")
+    by_site = materialise_steps(docs.sparkSession, partial(_boilerplate_by_site, texts, max_ratio, min_pages))
 
     rows, of_site = look_up(docs, site, by_site)
     of_page, kept = unused_name(docs, "boilerplate"), unused_name(docs, "kept_lines")
     others = F.filter(lines, lambda line: ~F.array_contains(of_page, _line_hash(line)).eqNullSafe(True))
-    touched = F.col(kept).isNotNull()
+    little_left = F.length(F.array_join(kept, "\n")) <= F.length("text") / 10
+    touched = F.col(kept).isNotNull() & ~(little_left & (word_count(F.col("text")) >= min_body_words))
     return (
-        rows.withColumn(of_page, F.array_intersect(of_site, hashes))
+        rows.withColumn(of_page, F.array_intersect(of_site, _line_hashes()))
         # A caller's filter cannot be pushed through `explode`; it would repeat this work.
         .withColumn(kept, F.explode(F.array(F.when(F.array_size(of_page) > 0, others))))
         .withColumns(
@@ -57,18 +67,83 @@ def _line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
-def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _line_hashes() -> Column:
+    return F.array_compact(F.transform(F.split("text", "\n"), _line_hash))
+
+
+def _word_pairs(words: Column) -> Column:
+    """The distinct hashes of each word with the next, and of the last word alone."""
+    following = F.slice(words, 2, F.array_size(words))
+    return F.array_distinct(F.zip_with(words, following, lambda word, after: F.xxhash64(word, after)))
+
+
+def _boilerplate_by_site(texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The hashes of each site's boilerplate. Each task counts its own lines first, so a common one is no hot key."""
+    contents = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE))))
+    measured = F.transform(
+        F.array_remove(contents, ""),
+        lambda content: F.struct(F.xxhash64(content).alias("line"), F.length(content).alias("length")),
+    )
+    pages = materialise(texts.select("site", "page", measured.alias("lines")).distinct())
     totals = materialise(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+
+    def too_common(lines: DataFrame) -> DataFrame:
+        # Stored here, the join need not keep a site together for the next step, and can split a large one.
+        return materialise(
+            lines.groupBy("site", "line")
+            .agg(F.count("*").alias("pages"))
+            .where(F.col("pages") >= min_pages)
+            .join(totals, "site")
+            .where(F.col("pages") / F.col("site_pages") > max_ratio)
+            .select("site", "line")
+        )
+
+    typical = materialise(_typical_pages(pages, too_common(pages.select("site", F.inline("lines")))))
+    return too_common(_merging_near_copies(texts, typical)).groupBy("site").agg(F.collect_list("line").alias("lines"))
+
+
+def _typical_pages(pages: DataFrame, common: DataFrame) -> DataFrame:
+    """The `typical` page of each common line: of those that have it, the one whose common lines most outweigh the rest.
+
+    In a group of near copies, that is the least edited one.
+    """
+    size = F.aggregate("lines.length", F.lit(0), lambda total, length: total + length)
+    lead = 2 * F.sum("length").over(Window.partitionBy("site", "page")) - F.col("size")
     return (
-        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        pages.withColumn("size", size)
+        .select("site", "page", "size", F.inline("lines"))
+        .join(common, ["site", "line"])
+        .withColumn("lead", lead)
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
-        .join(totals, "site")
-        .where(F.col("pages") / F.col("site_pages") > max_ratio)
-        # Stored here, the join need not keep a site together for the next step, and can split a large one.
-        .transform(materialise)
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("lines"))
+        .agg(F.max(F.struct("lead", "page"))["page"].alias("typical"))
+    )
+
+
+def _merging_near_copies(texts: DataFrame, typical: DataFrame) -> DataFrame:
+    """The distinct `site`, `line` and `page` of the common lines; a line's typical page stands for its near copies."""
+    words, pairs = F.regexp_extract_all("text", F.lit(WORD), 0), _word_pairs(F.col("words"))
+    typical_pairs = materialise(
+        texts.join(typical.select(F.col("typical").alias("page")), "page", "left_semi")
+        .select("page", "text")
+        .distinct()
+        .withColumn("words", words)
+        .select(F.col("page").alias("typical"), pairs.alias("typical_pairs"))
+    )
+    by_site = materialise(
+        typical.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("line", "typical"))).alias("typical_of"))
+    )
+    typical_of, shared = F.col("typical_of"), F.size(F.array_intersect("pairs", "typical_pairs"))
+    is_copy = shared / (F.size("pairs") + F.size("typical_pairs") - shared) >= _NEAR_COPY
+    return (
+        texts.join(by_site, "site")
+        .withColumn("common", F.array_intersect(F.map_keys(typical_of), _line_hashes()))
+        .withColumn("words", F.when(F.array_size("common") > 0, words))
+        .withColumn("pairs", pairs)
+        .withColumn("typicals", F.transform("common", lambda line: typical_of[line]))
+        .withColumn("typical", F.explode(F.array_distinct("typicals")))
+        .withColumn("lines", F.filter("common", lambda _, index: F.col("typicals")[index] == F.col("typical")))
+        .join(typical_pairs, "typical")
+        .withColumn("page", F.when(is_copy, F.col("typical")).otherwise(F.col("page")))
+        .select("site", "page", F.explode("lines").alias("line"))
+        .distinct()
     )

@@ -2,25 +2,52 @@
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
-    SELECT doc_id, source, line, position,
+    SELECT doc_id, source, page, line, position,
            regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM (
-        SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
-        FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+        SELECT doc_id, source, page, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+        FROM (SELECT doc_id, source, md5(text) AS page, string_split(text, chr(10)) AS parts FROM documents)
     )
+), totals AS (
+    SELECT source, count(*) AS site_pages FROM (SELECT DISTINCT source, text FROM documents) GROUP BY source
+), counted AS (
+    SELECT l.*, site_pages, count(*) OVER same_line >= 5 AND 100 * count(*) OVER same_line > site_pages AS common
+    FROM (SELECT DISTINCT source, page, content FROM lines WHERE content <> '') l
+    JOIN totals t ON l.source IS NOT DISTINCT FROM t.source
+    WINDOW same_line AS (PARTITION BY l.source, content)
+), weighed AS (
+    SELECT *, sum(if(common, 1, -1) * length(content)) OVER (PARTITION BY source, page) AS common_lead FROM counted
+), compared AS (
+    SELECT *, first_value(page) OVER (PARTITION BY source, content ORDER BY common_lead DESC, page DESC) AS typical
+    FROM weighed WHERE common
+), word_pairs AS (
+    SELECT page, list(DISTINCT pair) AS pairs
+    FROM (
+        SELECT page, concat_ws(' ', unnest(words), unnest(words[2:])) AS pair
+        FROM (SELECT md5(text) AS page, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+        WHERE page IN (SELECT page FROM compared)
+    )
+    GROUP BY page
 ), boilerplate AS (
-    SELECT source, content FROM lines l WHERE content <> '' GROUP BY source, content
-    HAVING count(DISTINCT doc_id) >= 5
-       AND 100 * count(DISTINCT doc_id)
-           > (SELECT count(*) FROM documents d WHERE d.source IS NOT DISTINCT FROM l.source)
+    SELECT source, content
+    FROM (
+        SELECT DISTINCT source, content, site_pages,
+               if(5 * len(list_intersect(a.pairs, b.pairs)) >= 4 * len(list_distinct(a.pairs || b.pairs)),
+                  typical, c.page)
+        FROM compared c JOIN word_pairs a ON a.page = c.page JOIN word_pairs b ON b.page = c.typical
+    )
+    GROUP BY source, content, site_pages HAVING count(*) >= 5 AND 100 * count(*) > site_pages
 ), cleaned AS (
     SELECT doc_id, count(b.content) AS n_dropped_lines,
-           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (b.content IS NULL), '') AS text
+           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (b.content IS NULL), '') AS rest
     FROM lines l LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.content = b.content
     GROUP BY doc_id
 )
-SELECT doc_id, source, cleaned.text, coalesce(n_dropped_lines, 0) AS n_dropped_lines
-FROM documents LEFT JOIN cleaned USING (doc_id)
+SELECT doc_id, source, if(whole, text, rest) AS text, if(whole, 0, coalesce(n_dropped_lines, 0)) AS n_dropped_lines
+FROM (
+    SELECT *, 10 * length(rest) <= length(text) AND len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) >= 50 AS whole
+    FROM (SELECT doc_id, source, text FROM documents) LEFT JOIN cleaned USING (doc_id)
+)
 """
 
 NEAR_DUPLICATES_BY_WORD_PAIRS = r"""

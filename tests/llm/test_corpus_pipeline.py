@@ -46,5 +46,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert taken.total() == pytest.approx(1.5 * (120 * 200 + 50_000), abs=1)
 
 
+def test_a_text_copied_into_a_third_of_the_rows_comes_out_once_and_unchanged(spark, tmp_path):
+    original = "\n".join(prose(("copied", n), 50) for n in range(3))
+    clean = {n: prose(n, 100) for n in range(80)} | {80: original}
+    copies = {100 + n: original for n in range(60)} | {200 + n: edited(original, [3 * n], n) for n in range(40)}
+    folder = write_folder(spark, tmp_path, clean | copies, {})
+    docs = materialise(corpus_pipeline.drop_boilerplate(spark, read_table(spark, folder, "documents"), folder))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == sorted(clean.items())
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {}, {})).collect() == []

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from meterline.llm import queries, sql
 from meterline.llm.line_dedup import drop_boilerplate_lines
 from meterline.llm.url_filter import url_host
-from tests.llm.support import by_sql, rows_without_python, table, with_extras
+from tests.llm.support import by_sql, edited, prose, rows_without_python, table, with_extras
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -30,6 +30,22 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {(row.key, row.value, row.boilerplate) for row in rows} == {("key", "value", "boilerplate")}
 
 
+def test_copies_keep_their_body_lose_the_footer_and_hide_no_boilerplate(spark):
+    body = f"{prose('first', 40)}\n{prose('second', 40)}"
+    copies = [body] * 2000 + [edited(body, [n], n) for n in range(30)] + ["a short\nnotice"] * 50
+    expected = copies + [prose(n, 60) for n in range(6)]
+    texts = [f"{text}\nfooter" + "\nmenu" * (n >= len(copies)) for n, text in enumerate(expected)]
+    result = drop_boilerplate_lines(table(spark, [(n, "a", text) for n, text in enumerate(texts)], SCHEMA))
+    assert [row.text for row in result.orderBy("doc_id").collect()] == expected
+
+
+def test_a_document_that_many_others_quote_stays_whole(spark):
+    quoted, own = prose("quoted", 50), [prose(n, 60) for n in range(6)]
+    texts = [quoted] + [f"{text}\n{quoted}" for text in own]
+    result = drop_boilerplate_lines(table(spark, [(n, "a", text) for n, text in enumerate(texts)], SCHEMA))
+    assert [row[2:] for row in result.orderBy("doc_id").collect()] == [(quoted, 0)] + [(text, 1) for text in own]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_boilerplate_lines(table(spark, [], SCHEMA)).collect() == []
 
