@@ -5,9 +5,7 @@ fills, and a source's slots are mapped to its blocks through a pseudorandom perm
 and numbers. Texts move only in `fill_blocks`, at the very end.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Iterator, Mapping
 from itertools import islice
 from math import isqrt
 
@@ -21,20 +19,13 @@ from meterline.operators.joins import join_null_safe
 from meterline.operators.running import running_totals
 from meterline.sources.scratch import materialise
 
-Source = str | None
-
 _FEISTEL_STEPS = 4
 # A source is packed in 2 ** _SLICE_BITS slices side by side. The blocks do not depend on their number.
 _SLICE_BITS = 12
-
-
-@dataclass(frozen=True)
-class Share:
-    """A source, the words that it has, and the words that the mix is to take from it."""
-
-    source: Source
-    size: int
-    target: float
+# Sources are dealt to this many pools for the draw, so its size does not depend on theirs. A pool holds any number.
+_POOLS = 4096
+# A quota is spelled out in pieces of this many blocks, and a pool's turns are counted in slices of about as many.
+_PIECE_BLOCKS = 4096
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -47,40 +38,47 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return materialise(sizes.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]))
 
 
-def source_sizes(sizes: DataFrame, *, max_sources: int = 100_000) -> dict[Source, int]:
-    """The words of each source, by code point with null last. A table of over `max_sources` sources is refused."""
-    totals = dict(sizes.groupBy("source").agg(F.sum("size")).take(max_sources + 1))
-    if len(totals) > max_sources:
-        raise ValueError(f"cannot mix more than {max_sources} sources; group them or raise max_sources")
-    return {source: totals[source] for source in sorted(totals, key=lambda name: (name is None, name))}
+def source_sizes(sizes: DataFrame) -> DataFrame:
+    """The stored `size` in words of each `source`, and its `rank` from 0, by code point with null last."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
+    ranked = _totals_along(totals, F.asc_nulls_last("source"), {"rank": F.lit(1)})
+    return materialise(ranked.withColumn("rank", F.col("rank") - 1))
+
 
+def _totals_along(df: DataFrame, order: Column, totals: Mapping[str, Column]) -> DataFrame:
+    """Running totals over a whole table. Its sorted partitions, whose numbers lead the ids, are the slices."""
+    placed = materialise(df.orderBy(order).withColumn("place", F.monotonically_increasing_id()))
+    return running_totals(placed, totals, by=[], order=["place"], slice_by=F.shiftright("place", 33)).drop("place")
 
-def capped_shares(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], *, total: float, max_epochs: float
-) -> list[Share]:
+
+def capped_shares(sources: DataFrame, *, total: float, max_epochs: float) -> DataFrame:
     """Share `total` words by weight, but read no source more than `max_epochs` times; the others share the excess.
 
+    `sources` are the rows of `source_sizes` with a `weight`. They come back stored, with the words to take as `target`.
     A source without a weight gets nothing. If all sources reach their cap, the mix is smaller than `total`.
     """
-    weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    words_left, weight_left, targets = Fraction(total), sum(weighted.values()), {}
-    for source in sorted(weighted, key=lambda name: sizes[name] / weighted[name]):
-        targets[source] = min(Fraction(max_epochs) * sizes[source], words_left * weighted[source] / weight_left)
-        words_left -= targets[source]
-        weight_left -= weighted[source]
-    return [Share(source, size, float(targets.get(source, 0))) for source, size in sizes.items()]
+    weight, cap = F.col("weight").cast("double"), F.col("size") * float(max_epochs)
+    weighted = sources.where(weight > 0)
+    all_weight = weighted.agg(F.sum(weight)).first()[0] or 0
+    ordered = _totals_along(weighted, cap / weight, {"caps": cap, "weights": weight})
+    # When a source reaches its cap, those before it have reached theirs, and the rest have as much for their weight.
+    capped = F.col("caps") + cap * (all_weight - F.col("weights")) / weight <= total
+    taken, weight_left = ordered.agg(F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight))).first()
+    target = F.least(cap, (total - (taken or 0)) * weight / weight_left) if weight_left else cap
+    return materialise(sources.withColumn("target", F.when(weight > 0, target).otherwise(0.0)))
 
 
 def mix_blocks(
-    sizes: DataFrame, shares: Sequence[Share], *, block_words: int = 1024, shard_blocks: int = 4096, seed: int = 0
+    sizes: DataFrame, shares: DataFrame, *, block_words: int = 1024, shard_blocks: int = 4096, seed: int = 0
 ) -> DataFrame:
     """One row for each `slot` of each `shard`, with its `source`, `epoch`, `block`, `n_words` and `spans`.
 
-    `sizes` comes from `document_sizes`. A span is `length` words of `doc_id` from word `start` on. Each source gives
-    its target, rounded to a word, and repeats a block only after all others. Blocks hold `block_words`, except at the
-    end of a source or of its target. The same seed gives the same mix, however the input is partitioned.
+    `sizes` comes from `document_sizes` and `shares` from `capped_shares`. A span is `length` words of `doc_id` from
+    word `start` on. Each source gives its target, rounded to a word, and repeats a block only after all others. Blocks
+    hold `block_words`, except at the end of a source or of its target. The same seed gives the same mix, however the
+    input is partitioned.
     """
-    slots = draw_slots(sizes.sparkSession, shares, block_words=block_words, shard_blocks=shard_blocks, seed=seed)
+    slots = draw_slots(shares, block_words=block_words, shard_blocks=shard_blocks, seed=seed)
     n_words = F.col("n_words")
     spans = F.transform(
         F.filter("spans", lambda span: span["offset"] < n_words),
@@ -113,37 +111,76 @@ def pack_blocks(sizes: DataFrame, *, block_words: int, seed: int) -> DataFrame:
     )
 
 
-def draw_slots(
-    spark: SparkSession, shares: Sequence[Share], *, block_words: int, shard_blocks: int, seed: int
-) -> DataFrame:
+def draw_slots(shares: DataFrame, *, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """Which block of which source fills each slot.
 
-    The sources' quotas are dealt to runs of shards and, within each run, to its shards. A task repeats the short
+    The shards draw from pools of sources, and each `turn` of a pool is joined to a block of one of its sources. Only
+    the pools' totals leave the executors, however many sources there are.
+    """
+    size, target = F.col("size"), F.col("target")
+    quota = F.expr("target div size") * F.ceil(size / block_words) + F.ceil(target % size / block_words)
+    quotas = (
+        shares.withColumns({"size": F.greatest(size, F.lit(1)), "target": F.rint(target).cast("long")})
+        .withColumn("quota", quota)
+        .select("source", "rank", "size", "target", "quota", (F.col("rank") % _POOLS).alias("pool"))
+    )
+    pools = materialise(quotas.groupBy("pool").agg(F.sum("quota").alias("turns")))
+    pool_quotas = np.array([turns for _, turns in sorted(pools.collect())], np.int64)
+    slots = _draw_turns(shares.sparkSession, pool_quotas, shard_blocks, seed)
+
+    def choose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rank, sizes, targets, number = (batch[name].to_numpy() for name in ("rank", "size", "target", "number"))
+            epoch, index = np.divmod(number, -(-sizes // block_words))
+            words_left = np.minimum(sizes, targets - epoch * sizes) - index * block_words
+            key = scramble(scramble((rank << 32 | epoch).astype(np.uint64)) + np.uint64(seed))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in ("shard", "slot", "source")},
+                    "epoch": epoch,
+                    "block": permute(index, sizes // block_words, key),
+                    "n_words": np.minimum(words_left, block_words),
+                }
+            )
+
+    filled = slots.join(_take_turns(quotas.join(pools, "pool"), seed), ["pool", "turn"])
+    schema = "shard long, slot long, source string, epoch long, block long, n_words long"
+    return materialise(filled.mapInArrow(choose_blocks, schema))
+
+
+def _take_turns(quotas: DataFrame, seed: int) -> DataFrame:
+    """A row for each `number` below each source's quota. They take the `turn`s of its pool in order, evenly spread."""
+    quota, first = F.col("quota"), F.col("first")
+    numbered = materialise(
+        quotas.where(quota > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), quota - 1, F.lit(_PIECE_BLOCKS))))
+        .repartition("rank", "first")
+        .withColumn("number", F.explode(F.sequence(first, F.least(first + _PIECE_BLOCKS, quota) - 1)))
+    )
+    progress = (F.col("number") + F.pmod(F.xxhash64("rank", "number", F.lit(seed)), 2**32) / 2**32) / quota
+    return running_totals(
+        numbered,
+        {"turn": F.lit(1)},
+        by=["pool"],
+        order=[progress, "rank", "number"],
+        slice_by=F.floor(progress * F.col("turns") / _PIECE_BLOCKS),
+    ).withColumn("turn", F.col("turn") - 1)
+
+
+def _draw_turns(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
+    """Which `turn` of which `pool` fills each slot.
+
+    The pools' quotas are dealt to runs of shards and, within each run, to its shards. A task repeats the short
     first deal for itself, so runs are drawn independently of each other and a lost one is drawn alike again.
     """
-    names = [share.source for share in shares]
-    sizes = np.array([max(share.size, 1) for share in shares], np.int64)
-    targets = np.array([round(share.target) for share in shares], np.int64)
-    per_epoch = -(-sizes // block_words)
-    quotas = targets // sizes * per_epoch + -(-(targets % sizes) // block_words)
     n_shards = -(-int(quotas.sum()) // shard_blocks)
     run_shards = isqrt(n_shards) + 1
 
     def fill_shard(shard: int, drawn: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> pa.RecordBatch:
-        source = np.repeat(np.arange(len(counts)), counts)
-        number = np.arange(len(source)) + (drawn + counts - counts.cumsum())[source]
-        epoch, index = np.divmod(number, per_epoch[source])
-        words_left = np.minimum(sizes[source], targets[source] - epoch * sizes[source]) - index * block_words
-        key = scramble(scramble((source << 32 | epoch).astype(np.uint64)) + np.uint64(seed))
+        pool = np.repeat(np.arange(len(counts)), counts)
+        turn = np.arange(len(pool)) + (drawn + counts - counts.cumsum())[pool]
         return pa.record_batch(
-            {
-                "shard": np.full(len(source), shard),
-                "slot": random.permutation(len(source)),
-                "source": pa.array([names[i] for i in source], pa.string()),
-                "epoch": epoch,
-                "block": permute(index, (sizes // block_words)[source], key),
-                "n_words": np.minimum(words_left, block_words),
-            }
+            {"shard": np.full(len(pool), shard), "slot": random.permutation(len(pool)), "pool": pool, "turn": turn}
         )
 
     def fill_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +191,7 @@ def draw_slots(
             for shard, (drawn, counts) in enumerate(_deal(run_quotas, shard_blocks, random), run * run_shards):
                 yield fill_shard(shard, before_run + drawn, counts, random)
 
-    schema = "shard long, slot long, source string, epoch long, block long, n_words long"
+    schema = "shard long, slot long, pool long, turn long"
     # Unless the slots are stored, Spark takes them to be as few as the runs and broadcasts them.
     return materialise(spark.range(-(-n_shards // run_shards)).mapInArrow(fill_runs, schema))
 

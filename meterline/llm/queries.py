@@ -4,8 +4,6 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 (item_id, text) and `pages` (page_id, url, html).
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +29,12 @@ SITE_RULES = site_rules(
 )
 
 
-def standard_shares(sizes: DataFrame) -> list[mixing.Share]:
+def standard_shares(sizes: DataFrame) -> DataFrame:
     """The standard recipe: the sources in order take `SOURCE_WEIGHTS` in turn, and share `MIX_SCALE` of all words."""
-    totals = mixing.source_sizes(sizes)
-    weights = dict(zip(totals, cycle(SOURCE_WEIGHTS)))
-    return mixing.capped_shares(totals, weights, total=MIX_SCALE * sum(totals.values()), max_epochs=MAX_EPOCHS)
+    sources = mixing.source_sizes(sizes)
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)]
+    words = sources.agg(F.sum("size")).first()[0] or 0
+    return mixing.capped_shares(sources.withColumn("weight", weight), total=MIX_SCALE * words, max_epochs=MAX_EPOCHS)
 
 
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +43,8 @@ def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = standard_shares(sizes)
     spans = mixing.mix_blocks(sizes, shares).select(F.inline("spans"))
     usage = sizes.join(spans.groupBy("doc_id").agg(F.sum("length").alias("taken")), "doc_id", "left")
-    # `source_sizes` has checked that the sources are few.
-    targets = spark.createDataFrame(
-        [(share.source, share.size, share.target) for share in shares], "source string, source_size long, target double"
-    )
-    return join_null_safe(usage, F.broadcast(targets), ["source"]).select(
+    targets = shares.select("source", F.col("size").alias("source_size"), "target")
+    return join_null_safe(usage, targets, ["source"]).select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
     )
 

@@ -2,18 +2,21 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.llm import mixing, queries
-from meterline.llm.mixing import Share
 from tests.llm.support import prose, stored_rows, table, with_extras, words_of
 
 SCHEMA = "doc_id long, source string, text string"
+SHARES = "source string, rank long, size long, target double"
 
 
-def test_a_capped_source_leaves_its_excess_to_the_others_by_weight():
+def test_a_capped_source_leaves_its_excess_to_the_others_by_weight(spark):
     sizes = {"small": 10, "medium": 100, "large": 1000, "larger": 2000, "unweighted": 50, "wordless": 0}
     weights = {"small": 3, "medium": 1, "large": 2, "larger": 1, "wordless": 1}
-    targets = [share.target for share in mixing.capped_shares(sizes, weights, total=1120, max_epochs=2)]
+    rows = [(source, size, weights.get(source)) for source, size in sizes.items()]
+    shares = mixing.capped_shares(table(spark, rows, "source string, size long, weight long"), total=1120, max_epochs=2)
+    targets = list(map(dict(shares.select("source", "target").collect()).get, sizes))
     assert targets == [20, 200, 600, 300, 0, 0]
 
 
@@ -26,8 +29,8 @@ def test_a_permutation_is_one_to_one_and_leaves_the_next_index_alone(size):
 
 
 def test_shards_are_full_and_vary_like_multinomial_draws(spark):
-    shares = [Share("a", 30_000, 30_000), Share("b", 5_000, 10_000)]
-    slots = mixing.draw_slots(spark, shares, block_words=1, shard_blocks=200, seed=3).toPandas()
+    shares = table(spark, [("a", 0, 30_000, 30_000.0), ("b", 1, 5_000, 10_000.0)], SHARES)
+    slots = mixing.draw_slots(shares, block_words=1, shard_blocks=200, seed=3).toPandas()
     assert sorted(zip(slots["shard"], slots["slot"])) == [(shard, slot) for shard in range(200) for slot in range(200)]
     assert not slots.duplicated(["source", "epoch", "block"]).any()
     from_b = slots[slots["source"] == "b"].groupby("shard").size()
@@ -40,9 +43,10 @@ def test_blocks_hold_the_very_words_of_their_spans_on_odd_rows(spark):
     rows += [(40, "b", prose(40, 30_000)), (41, "b", None), (42, "wordless", " \n"), rows[5], (None, "a", "no id")]
     docs = with_extras(table(spark, rows, SCHEMA), "size", "spans", "end", "block", "words")
     sizes = mixing.document_sizes(docs)
-    shares = queries.standard_shares(sizes)
+    recipe = queries.standard_shares(sizes)
+    shares = recipe.orderBy("rank").collect()
     assert [share.source for share in shares] == ["a", "b", "wordless", None]
-    mix = mixing.mix_blocks(sizes, shares, block_words=32, shard_blocks=50)
+    mix = mixing.mix_blocks(sizes, recipe, block_words=32, shard_blocks=50)
     blocks = {(block.shard, block.slot): block for block in mix.collect()}
     words = {doc_id: words_of(text) for doc_id, _, text in rows}
 
@@ -60,7 +64,7 @@ def test_blocks_hold_the_very_words_of_their_spans_on_odd_rows(spark):
     assert max(uses.values()) == 2
     assert sum(block.n_words < 32 for block in filled) <= 3 * len(shares)
 
-    again = mixing.mix_blocks(sizes.repartition(5), shares, block_words=32, shard_blocks=50).collect()
+    again = mixing.mix_blocks(sizes.repartition(5), recipe, block_words=32, shard_blocks=50).collect()
     assert {(block.shard, block.slot): block for block in again} == blocks
 
 
@@ -70,9 +74,21 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.fill_blocks(mixing.mix_blocks(sizes, queries.standard_shares(sizes)), docs).collect() == []
 
 
-def test_too_many_sources_are_refused(spark):
-    with pytest.raises(ValueError, match="sources"):
-        mixing.source_sizes(table(spark, [("a", 1), ("b", 1)], "source string, size long"), max_sources=1)
+def test_each_of_very_many_sources_gives_its_target(spark):
+    number = np.arange(100_001)
+    name, words = F.format_string("host%06d", "id"), F.col("id") % 50 + 1
+    sizes = spark.range(len(number)).select(F.col("id").alias("doc_id"), name.alias("source"), words.alias("size"))
+    shares = queries.standard_shares(sizes)
+    targets = shares.orderBy("source").toPandas()["target"].to_numpy()
+    caps, weights = 2 * (number % 50 + 1), np.array([3, 1, 2])[number % 3]
+    assert targets.sum() == pytest.approx(0.75 * caps.sum())
+    assert np.allclose(targets, np.minimum(caps, (targets / weights).max() * weights))
+
+    mix = mixing.mix_blocks(sizes, shares, block_words=32).drop("spans").toPandas()
+    assert np.array_equal(mix.groupby("source")["n_words"].sum(), targets.round())
+    assert np.array_equal(np.sort(mix["shard"] * 4096 + mix["slot"]), np.arange(len(mix)))
+    assert not mix.duplicated(["source", "epoch", "block"]).any()
+    assert mix.sort_values(["shard", "epoch"]).groupby("source")["epoch"].diff().min() == 0
 
 
 def test_the_standard_mix_meets_every_target(spark, sample_dir):
