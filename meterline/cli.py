@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.jobs.fare_table import FareTable
 from meterline.jobs.quarantine import audit_files, quarantine_rejects
 from meterline.jobs.report_run import REPORTS_AT_ONCE, read_deliveries, run_report_job, run_single_report, write_report
-from meterline.jobs.ride_store import RideStore
+from meterline.jobs.ride_store import RideStore, parse_once
 from meterline.plans.catalogue import REPORTS
 from meterline.plans.fleet import daily_vendor_summary
 from meterline.registry import named_queries
@@ -73,12 +73,13 @@ def _summarise(spark: SparkSession, args: Arguments) -> None:
 
 def _load_rides(spark: SparkSession, args: Arguments) -> None:
     """Replace a ride table with the rides of two CSV folders."""
-    RideStore(spark, args.store).load(*read_deliveries(spark, args.trips, args.fares))
+    RideStore(spark, args.store).load(*parse_once(*read_deliveries(spark, args.trips, args.fares)))
 
 
 def _merge_rides(spark: SparkSession, args: Arguments) -> None:
     """Add a delivery to a ride table. Safe to repeat."""
-    RideStore(spark, args.store).merge(*read_deliveries(spark, args.trips, args.fares), delivery=args.delivery)
+    trips, fares = parse_once(*read_deliveries(spark, args.trips, args.fares))
+    RideStore(spark, args.store).merge(trips, fares, delivery=args.delivery)
 
 
 def _load_fares(spark: SparkSession, args: Arguments) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from meterline.jobs.fare_table import FareTable
 from meterline.jobs.quarantine import audit_files, quarantine_rejects
 from meterline.jobs.report_run import read_deliveries, read_manifest, run_report_job, run_reports, run_single_report
-from meterline.jobs.ride_store import RideStore
+from meterline.jobs.ride_store import RideStore, parse_once
 from meterline.plans import fleet, profiles
 from meterline.plans.rides import make_rides
 from meterline.schemas import FARE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
@@ -82,7 +82,7 @@ def single_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a ride table stored by date."""
     store = RideStore(spark, new_folder(spark, "rides"))
-    store.load(*read_deliveries(spark, *_csv_folders(spark, data_dir)))
+    store.load(*parse_once(*read_deliveries(spark, *_csv_folders(spark, data_dir))))
     return store.read().drop("delivery")
 
 
@@ -95,7 +95,7 @@ def rides_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored records into a ride table, merge the delivered files into it, and mark the new rides."""
     store = RideStore(spark, new_folder(spark, "rides"))
     store.load(*read_halves(spark, data_dir))
-    store.merge(*_delivered_halves(spark, data_dir), delivery="line archive")
+    store.merge(*parse_once(*_delivered_halves(spark, data_dir)), delivery="line archive")
     return store.read().select(*RIDE_SCHEMA.names, F.col("delivery").isNotNull().alias("is_new"))
 
 

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterline.functions.rules import filled
-from meterline.operators.joins import join_null_safe
-from meterline.plans.rides import clean_fares, clean_trips, join_halves
-from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
+from meterline.operators.joins import likely_matches
+from meterline.plans.pairing import pair_halves, stack_halves
+from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA, UNUSED_TRIP_COLUMNS
 from meterline.session import run_together
 from meterline.sources.files import child
 from meterline.sources.period_table import Periods, PeriodTable
 from meterline.sources.scratch import materialise_together, scratch_scope
 
 
+def parse_once(trips: DataFrame, fares: DataFrame) -> list[DataFrame]:
+    """Records from text files as temporary tables. A store reads what it is given several times."""
+    return materialise_together(trips.drop(*UNUSED_TRIP_COLUMNS), fares)
+
+
 class HalfStore:
     """Every clean trip and fare that could ever be part of a ride, kept by date.
 
@@ -24,36 +28,28 @@ class HalfStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.trips = PeriodTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA, period="date")
-        self.fares = PeriodTable(spark, child(folder, "fares"), FARE_SCHEMA, period="date")
-
-    def clean(self, trips: DataFrame, fares: DataFrame) -> list[DataFrame]:
-        """Raw trips and fares, cleaned and computed once. A record with a null in its key never matches and goes."""
-        can_match = filled(*RIDE_KEY)
-        return materialise_together(clean_trips(trips).where(can_match), clean_fares(fares).where(can_match))
+        self.trips = PeriodTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA, period="date", grouped=True)
+        self.fares = PeriodTable(spark, child(folder, "fares"), FARE_SCHEMA, period="date", grouped=True)
 
-    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, DataFrame, Periods]:
-        """Store the raw records that are new. Returns all rides of the delivered keys, those of them whose
-        halves were both stored before, and the delivery's dates.
+    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, Periods]:
+        """Store the raw records that are new. Returns all rides of the delivered keys, grouped by date, and the
+        delivery's dates. A ride `is_known` if its halves were both stored before.
 
         The keys are those of the whole delivery and not just of its new records, so a second try after a
         failure returns the same rides.
         """
-        trips, fares = self.clean(trips, fares)
-        keys = trips.select(*RIDE_KEY).union(fares.select(*RIDE_KEY))
-        dates = self.trips.periods(keys)
-
-        def extend(table: PeriodTable, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-            table.tidy(dates)
-            earlier = table.look_up(keys, dates)
-            new = join_null_safe(delivered, earlier, delivered.columns, "left_anti")
-            table.append(new)
-            return earlier.unionByName(new), earlier
-
-        (all_trips, earlier_trips), (all_fares, earlier_fares) = run_together(
-            self.spark, [partial(extend, self.trips, trips), partial(extend, self.fares, fares)]
-        )
-        return join_halves(all_trips, all_fares), join_halves(earlier_trips, earlier_fares), dates
+        tables = [self.trips, self.fares]
+        halves = stack_halves(trips, fares)
+        dates = self.trips.periods(halves)
+        run_together(self.spark, [partial(table.tidy, dates) for table in tables])
+        if any(table.holds_any(dates) for table in tables):
+            stored = stack_halves(self.trips.read(dates), self.fares.read(dates), known=True)
+            keys = halves.where(self.trips.is_in_stored(dates) | self.fares.is_in_stored(dates)).select(*RIDE_KEY)
+            halves = halves.unionByName(likely_matches(stored, keys))
+        trips, fares, rides = pair_halves(halves)
+        appends = [partial(table.append, rows.where(~F.col("is_known"))) for table, rows in zip(tables, (trips, fares))]
+        run_together(self.spark, appends)
+        return rides, dates
 
 
 class RideStore:
@@ -66,13 +62,13 @@ class RideStore:
         self.spark = spark
         self.halves = HalfStore(spark, folder)
         schema = StructType([*RIDE_SCHEMA, StructField("delivery", StringType())])
-        self.rides = PeriodTable(spark, child(folder, "rides"), schema, period="date")
+        self.rides = PeriodTable(spark, child(folder, "rides"), schema, period="date", grouped=True)
 
     @scratch_scope()
     def load(self, trips: DataFrame, fares: DataFrame) -> None:
         """Replace the store's content with the rides of these raw trips and fares."""
-        trips, fares = self.halves.clean(trips, fares)
-        rides = join_halves(trips, fares).withColumn("delivery", F.lit(None).cast("string"))
+        trips, fares, rides = pair_halves(stack_halves(trips, fares))
+        rides = rides.withColumn("delivery", F.lit(None).cast("string"))
         contents = [(self.halves.trips, trips), (self.halves.fares, fares), (self.rides, rides)]
         run_together(self.spark, [partial(table.overwrite, rows) for table, rows in contents])
 
@@ -83,11 +79,11 @@ class RideStore:
         Only the delivery's dates are read, and only compaction rewrites any. A merge that is repeated, whether it
         had finished or not, adds no ride twice.
         """
-        rides, earlier, dates = self.halves.add(trips, fares)
+        rides, dates = self.halves.add(trips, fares)
         self.rides.tidy(dates)
         # Halves are stored before their rides, so a ride with a new half cannot be in the table yet.
         labelled = rides.withColumn("delivery", F.lit(delivery))
-        self.rides.append_missing(labelled, suspects=earlier, identity=RIDE_SCHEMA.names)
+        self.rides.append_missing(labelled, suspects=F.col("is_known"), identity=RIDE_SCHEMA.names)
 
     def read(self) -> DataFrame:
         """All rides, with `delivery` and `pickup_date`."""

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.rules import all_of
+from meterline.sources.scratch import materialise
+
+# The most 64-bit hashes that are broadcast: 16 MB before they are put in a hash table.
+_BROADCAST_HASHES = 2_000_000
+# So few are not worth a shuffle to thin them out first.
+_FEW_HASHES = 500_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,6 +22,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All `rows` that agree with a `wanted` row in all of its columns, nulls included, and possibly others.
+
+    The rows are filtered where they lie, by the hashes of the wanted ones. Unless those are few, a shuffle of hashes
+    alone first finds the ones that both sides have; if these are too many to be broadcast, all rows are returned.
+    The exact comparison is left to the caller.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns))
+    sought = materialise(wanted.select(hashed.alias("_hash")).distinct())
+    count = sought.count()
+    if count > _FEW_HASHES:
+        sought = materialise(rows.select(hashed.alias("_hash")).distinct().join(sought, "_hash", "left_semi"))
+        count = sought.count()
+    if count > _BROADCAST_HASHES:
+        return rows
+    return materialise(rows.join(F.broadcast(sought), hashed == F.col("_hash"), "left_semi"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

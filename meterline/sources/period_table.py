@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from meterline.operators.joins import join_null_safe
+from meterline.functions.rules import fails
+from meterline.operators.joins import join_null_safe, likely_matches
 from meterline.sources.files import Files, child
 from meterline.sources.scratch import materialise
 
@@ -26,6 +27,8 @@ class PeriodTable:
 
     The partition column is derived from the date or time in the column `time`. Dates suit records, so that a late one
     costs a look at its own date only. Weeks suit small tables of totals, which would get a tiny file for each date.
+
+    Rows are shuffled by period on their way in. A writer whose rows are `grouped` by period already saves that.
     """
 
     def __init__(
@@ -36,6 +39,7 @@ class PeriodTable:
         *,
         period: Literal["date", "week"] = "week",
         time: str = "pickup_datetime",
+        grouped: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -43,6 +47,7 @@ class PeriodTable:
         self.partition_column = f"pickup_{period}"
         self._period = period
         self._time = time
+        self._grouped = grouped
         self._files = Files(spark)
         self._pending = f"{path.rstrip('/')}.pending"
         self._state = child(self._pending, "_state.json")
@@ -62,20 +67,30 @@ class PeriodTable:
     def look_up(self, wanted: DataFrame, periods: Periods) -> DataFrame:
         """The rows now stored in `periods` that agree with a `wanted` row in all of its columns, nulls included.
 
-        Most of a delivery is of periods that are not stored yet and cannot match. The rest is measured first, and if
-        it is small enough to be broadcast, the stored rows are filtered where they lie, in a single scan.
+        Most of a delivery is of periods that are not stored yet and cannot match. The rest is compared by hash first,
+        so that the stored rows are filtered where they lie.
         """
-        stored, starts = self.read(periods), [folder.rpartition("=")[2] for folder in self._folders(periods)]
-        if not starts:
+        stored = self.read(periods)
+        if not self.holds_any(periods):
             return stored
-        possible = materialise(wanted.where(F.coalesce(self._start().cast("string"), F.lit(_NULL_FOLDER)).isin(starts)))
-        return materialise(join_null_safe(stored, possible, wanted.columns, "left_semi"))
+        possible = materialise(wanted.where(self.is_in_stored(periods)))
+        return materialise(join_null_safe(likely_matches(stored, possible), possible, wanted.columns, "left_semi"))
+
+    def holds_any(self, periods: Periods) -> bool:
+        """Whether any of the `periods` is stored."""
+        return bool(self._folders(periods))
+
+    def is_in_stored(self, periods: Periods) -> Column:
+        """Whether a row's period is among those of the `periods` that are stored."""
+        starts = [folder.rpartition("=")[2] for folder in self._folders(periods)]
+        return F.coalesce(self._start().cast("string"), F.lit(_NULL_FOLDER)).isin(starts)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         if self._files.exists(self._state):
             self._files.write_json(self._state, {"waiting": False})
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        writer = self._writer(rows, self._grouped)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the periods that occur in `rows`, and leave the others alone."""
@@ -109,23 +124,28 @@ class PeriodTable:
         """Add rows."""
         # Under the default attempt number, Hadoop would also publish the files that a killed writer left behind.
         attempt = 1 + secrets.randbelow(2**31 - 2)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
+        writer = self._writer(rows, self._grouped)
+        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
 
     def append_missing(
-        self, rows: DataFrame, *, suspects: DataFrame | None = None, identity: Sequence[str] | None = None
+        self, rows: DataFrame, *, suspects: Column | None = None, identity: Sequence[str] | None = None
     ) -> None:
         """Add those of the distinct `rows` that are not stored yet.
 
         Rows are the same if they agree in the `identity` columns, by default all, with null equal to null.
         Repeating the call, also after it failed halfway, therefore stores no row twice. If only some of the rows
-        can be in the table already, passing them as `suspects` narrows the search.
+        can be in the table already, the condition `suspects` picks them; the others are added without a search.
         """
         identity = list(identity or self.schema.names)
-        suspects = (rows if suspects is None else suspects).select(*identity)
-        periods = self.periods(suspects)
+        is_suspect = F.lit(True) if suspects is None else suspects
+        doubtful = rows.where(is_suspect)
+        periods = self.periods(doubtful)
         self.tidy(periods)
-        if self._folders(periods):
-            rows = join_null_safe(rows, self.look_up(suspects, periods).select(*identity), identity, "left_anti")
+        if self.holds_any(periods):
+            stored = self.look_up(doubtful.select(*identity), periods).select(*identity)
+            missing = join_null_safe(doubtful, stored, identity, "left_anti")
+            missing = self._by_period(missing) if self._grouped else missing
+            rows = rows.where(fails(is_suspect)).select(*self.schema.names).union(missing.select(*self.schema.names))
         self.append(rows)
 
     def _folders(self, periods: Periods | None) -> list[str]:
@@ -139,7 +159,13 @@ class PeriodTable:
         date = F.to_date(self._time)
         return date if self._period == "date" else F.trunc(date, self._period)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names, self._start().alias(self.partition_column))
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._start().alias(self.partition_column))
+
+    def _by_period(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet period one file and splits a busy one between many writers.
-        return rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
+        return self._with_period(rows).hint("rebalance", self.partition_column)
+
+    def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
+        rows = self._with_period(rows) if grouped else self._by_period(rows)
+        return rows.write.partitionBy(self.partition_column)

@@ -2,7 +2,7 @@
 
 Records come weeks late and are sent again months later, and none may be lost or counted twice. No watermark
 can promise that, and without one Spark's state store would have to hold every record for ever. So each job
-keeps its history in Parquet tables by date, and a batch reads only the dates that it mentions, once.
+keeps its history in Parquet tables by date, and a batch reads only the dates that it mentions.
 
 Absorbing a batch twice has the same effect as absorbing it once: records are added only if they are missing,
 and totals remember the last batch that was added to them. With the stream's checkpoint, which hands out a failed
@@ -114,9 +114,9 @@ class AnomalyAlerts(StreamJob):
         self.alerts = self._table("alerts", f"rule string, {RIDE_SCHEMA.toDDL()}")
 
     def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
-        rides, earlier, dates = self.halves.add(trips, fares)
+        rides, dates = self.halves.add(trips, fares)
         self.alerts.tidy(dates)
-        self.alerts.append_missing(quality.anomaly_alerts(rides), suspects=quality.anomaly_alerts(earlier))
+        self.alerts.append_missing(quality.anomaly_alerts(rides), suspects=F.col("is_known"))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("rule", *RIDE_KEY, "trip_time_in_secs", "trip_distance", "total_amount")

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,11 +12,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterline.jobs.report_run import plan_text
 from meterline.schemas import FARE_SCHEMA, LINE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
+from meterline.session import using_setting
 
 TABLES = {"trips": TRIP_SCHEMA, "fares": FARE_SCHEMA, "trip_lines": LINE_SCHEMA, "fare_lines": LINE_SCHEMA}
 MONDAY = datetime(2013, 1, 7)
@@ -186,3 +190,22 @@ def fail_once(monkeypatch, owner: object, method: str, after: Callable) -> None:
         raise InterruptedError
 
     monkeypatch.setattr(owner, method, failing)
+
+
+@contextmanager
+def shuffles_of(spark: SparkSession, column: str) -> Iterator[list[set[str]]]:
+    """Yields a list that gets the columns of every shuffle that carries `column` on the way to a Parquet table.
+
+    Plans are made as on a cluster, where no table is small enough to be broadcast unasked.
+    """
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(writer._df))
+        carried = (set(re.findall(r"(\w+)#", text)) for text in inputs)
+        shuffles.extend(names for names in carried if column in names)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield shuffles
