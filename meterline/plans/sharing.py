@@ -3,17 +3,22 @@
 A trip is a point in five dimensions: its time and its two positions. One partner is all that it needs, so pairs are
 never listed. Where trips are dense, nearly all find a partner in their own small cell, for the price of one
 aggregation. Only the rest search the trips around them, and stop at the first that fits.
+
+Each task takes whole stretches of time, so a trip is copied for the cells in its reach after the shuffle and not
+before. The trips of a stretch that is too crowded for one task are shuffled by cell instead.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import full_hour, second_number, seconds
 from meterline.functions.geo import SERVICE_AREA, Area, miles_between
 from meterline.functions.rules import all_of, filled
+from meterline.operators.sizing import measure_load
 from meterline.plans.rides import valid_trips
 from meterline.schemas import CLEAN_TRIP_SCHEMA
 from meterline.sources.scratch import materialise
@@ -25,6 +30,13 @@ _SMALL_CELL = 0.65
 _LARGE_CELL = 4
 # More trips than this of one vehicle in a large cell are a crowd.
 _CROWD = 16
+# The length of a stretch of time, in large cells.
+_STRETCH = 3
+# Trips count once for each large cell that they reach in time.
+_TRIPS_PER_TASK = 200_000
+_CROWDED_STRETCH = 400_000
+# The number of parts into which the small cells of a crowded stretch are cut.
+_PARTS = 256
 
 
 def shareable_trips(
@@ -35,35 +47,44 @@ def shareable_trips(
     Two trips can share if they are in different vehicles, begin at most `within_secs` apart, and both their pickups and
     their drop-offs are at most `within_miles` apart. Of a trip's raw copies, the smallest position of each end counts.
     """
-    located = materialise(
-        valid_trips(trips)
-        .where(filled("medallion", "pickup_datetime"))
-        .groupBy(*CLEAN_TRIP_SCHEMA.names)
-        .agg(*(F.min(area.place(end)).alias(end) for end in _ENDS))
-        .where(filled(*_ENDS))
-        .select(F.struct("medallion", F.col("pickup_datetime").alias("time"), *_ENDS).alias("trip"), "trip_distance")
-    )
     trip = F.col("trip")
     axes = _axes(trip, within_secs, within_miles, area)
 
     def can_share(other: Column) -> Column:
-        close = (miles_between(trip[end], other[end], _EARTH_RADIUS_MILES) <= within_miles for end in _ENDS)
         in_time = F.abs(trip["time"] - other["time"]) <= seconds(within_secs)
-        return all_of([in_time, trip["medallion"] != other["medallion"], *close])
+        # Most pairs fail this plain comparison, which saves working out their distances.
+        reaches = _reaches(within_miles, area).items()
+        in_reach = (F.abs(trip[end][axis] - other[end][axis]) <= reach for end in _ENDS for axis, reach in reaches)
+        close = (miles_between(trip[end], other[end], _EARTH_RADIUS_MILES) <= within_miles for end in _ENDS)
+        return all_of([in_time, *in_reach, trip["medallion"] != other["medallion"], *close])
 
-    # If a small cell holds two vehicles, its first or its last trip by vehicle is a partner for each of its trips.
-    in_cells = located.withColumn("cell", _cell_of([F.floor(axis / _SMALL_CELL) for axis in axes]))
-    extremes = in_cells.groupBy("cell").agg(F.min(trip).alias("first"), F.max(trip).alias("last"))
-    mixed_cells = materialise(extremes.where(F.col("first.medallion") != F.col("last.medallion")))
-    is_settled = (can_share(F.col("first")) | can_share(F.col("last"))).eqNullSafe(True)
-    judged = materialise(
-        in_cells.join(mixed_cells, "cell", "left").select(
-            F.monotonically_increasing_id().alias("id"), trip, "trip_distance", is_settled.alias("is_settled")
-        )
+    copies = (
+        valid_trips(trips)
+        .where(filled("medallion", "pickup_datetime"))
+        .select(*CLEAN_TRIP_SCHEMA.names, *(area.place(end).alias(end) for end in _ENDS))
+        .withColumn("trip", _trip())
     )
-
-    searching, others = _meeting_places(judged.where(~F.col("is_settled")), located, axes)
-    found = searching.join(others, (F.col("sought") == F.col("place")) & can_share(F.col("other")), "left_semi")
+    load = measure_load(_in_reach(copies, axes, [0]), _stretch(), _TRIPS_PER_TASK, _CROWDED_STRETCH)
+
+    def by_stretch(step: Callable[..., DataFrame], *frames: DataFrame, crowded_part: Column) -> DataFrame:
+        # Unlike a shuffle by hash, one by task number also serves joins on `part` together with further keys.
+        task = F.pmod(_stretch(), F.lit(load.tasks)).cast("int")
+        usual = (rows.where(~load.is_crowded).withColumn("part", task) for rows in frames)
+        crowded = (rows.where(load.is_crowded).withColumn("part", crowded_part) for rows in frames)
+        done = step(*(rows.repartitionById(load.tasks, "part") for rows in usual))
+        return done.unionByName(step(*crowded)) if load.has_crowds else done
+
+    own_cell = [F.floor(axis / _LARGE_CELL) for axis in axes]
+    any_part = F.pmod(F.xxhash64(*CLEAN_TRIP_SCHEMA.names), F.lit(_PARTS))
+    copies = copies.withColumn("cell_0", own_cell[0])
+    judged = by_stretch(partial(_judge, axes, can_share), copies, crowded_part=any_part)
+    # A vehicle's name is the longest field, and takes next to no room where its trips follow each other.
+    judged = judged.sortWithinPartitions("trip.medallion")
+    judged = materialise(judged.withColumn("id", F.monotonically_increasing_id()))
+
+    searching = _in_reach(judged.where(~F.col("is_settled")), axes, [0])
+    others = judged.select(own_cell[0].alias("cell_0"), _cell_of(own_cell).alias("cell"), trip.alias("other"))
+    found = by_stretch(partial(_search, axes, can_share), searching, others, _crowds(others), crowded_part=F.lit(0))
 
     hour, shares = full_hour(trip["time"]).alias("time_hr"), F.col("shares")
     found = found.select("id", hour, "trip_distance").distinct().drop("id")
@@ -79,35 +100,88 @@ def shareable_trips(
     )
 
 
-def _meeting_places(searching: DataFrame, located: DataFrame, axes: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-    """Each searching trip with every place that it has `sought`, and each `other` trip with its one `place`.
+def _judge(axes: Sequence[Column], can_share: Callable[[Column], Column], copies: DataFrame) -> DataFrame:
+    """Each distinct `trip` with both ends, which `is_settled` if its own small cell shows that it can share.
+
+    If a small cell holds two vehicles, its first or its last trip by vehicle is a partner for each of its trips. That
+    is as true of any `part` of a cell.
+    """
+    located = (
+        copies.groupBy(*CLEAN_TRIP_SCHEMA.names, "part")
+        .agg(*(F.min(end).alias(end) for end in _ENDS))
+        .where(filled(*_ENDS))
+        .select("part", _trip().alias("trip"), "trip_distance")
+        .withColumn("cell", _cell_of([F.floor(axis / _SMALL_CELL) for axis in axes]))
+    )
+    in_cell = Window.partitionBy("cell", "part")
+    extremes = located.withColumns({"first": F.min("trip").over(in_cell), "last": F.max("trip").over(in_cell)})
+    is_settled = (can_share(F.col("first")) | can_share(F.col("last"))).eqNullSafe(True)
+    return extremes.select("trip", "trip_distance", is_settled.alias("is_settled"))
+
+
+def _crowds(others: DataFrame) -> DataFrame:
+    """The vehicle that is the largest `crowd` of each crowded cell. Crowds are rare, so hashes are counted first."""
+    others, is_crowd = others.withColumn("visit", F.xxhash64("cell", "other.medallion")), F.col("count") > _CROWD
+    frequent = materialise(others.groupBy("visit").count().where(is_crowd))
+    visits = others.join(frequent, "visit", "left_semi").groupBy("cell_0", "cell", "other.medallion").count()
+    largest = F.max_by("medallion", "count").alias("crowd")
+    return materialise(visits.where(is_crowd).groupBy("cell_0", "cell").agg(largest))
+
+
+def _search(
+    axes: Sequence[Column],
+    can_share: Callable[[Column], Column],
+    searching: DataFrame,
+    others: DataFrame,
+    crowds: DataFrame,
+) -> DataFrame:
+    """Each searching trip, once for every place that it has `sought` in which an `other` trip can share with it.
 
     A place is a large cell. If one vehicle crowds a cell, as with a stuck clock, its trips there are a place apart,
     which they need not search themselves.
     """
-    own_cell = _cell_of([F.floor(axis / _LARGE_CELL) for axis in axes])
-    others = located.select(own_cell.alias("cell"), F.col("trip").alias("other"))
-    by_vehicle = others.groupBy("cell", "other.medallion").count().where(F.col("count") > _CROWD)
-    crowds = materialise(by_vehicle.groupBy("cell").agg(F.max_by("medallion", "count").alias("crowd")))
-
-    numbers = [f"cell_{place}" for place in range(len(axes))]
-    for number, axis in zip(numbers, axes):
-        in_reach = F.sequence(F.floor((axis - 1) / _LARGE_CELL), F.floor((axis + 1) / _LARGE_CELL))
-        searching = searching.withColumn(number, F.explode(in_reach))
     cell, crowd, apart = F.col("cell"), F.col("crowd"), F.xxhash64("cell")
     sought = F.when(F.col("trip.medallion") != crowd, F.array(cell, apart)).otherwise(F.array(cell))
     place = F.when(F.col("other.medallion") == crowd, apart).otherwise(cell)
-    searching = searching.withColumn("cell", _cell_of(numbers)).join(crowds, "cell", "left")
-    others = others.join(crowds, "cell", "left")
-    return searching.withColumn("sought", F.explode(sought)), others.select(place.alias("place"), "other")
+    crowds = crowds.drop("cell_0")
+    searching = (
+        _in_reach(searching, axes, range(1, len(axes)))
+        .withColumn("cell", _cell_of([f"cell_{number}" for number in range(len(axes))]))
+        .join(crowds, ["cell", "part"], "left")
+        .withColumn("sought", F.explode(sought))
+    )
+    others = others.join(crowds, ["cell", "part"], "left")
+    others = others.select(place.alias("place"), F.col("part").alias("other_part"), "other")
+    meet = (F.col("sought") == F.col("place")) & (F.col("part") == F.col("other_part"))
+    return searching.join(others, meet & can_share(F.col("other")), "left_semi").select("id", "trip", "trip_distance")
 
 
-def _axes(trip: Column, within_secs: int, within_miles: float, area: Area) -> list[Column]:
-    """The trip's five coordinates, each in a unit by which partners differ at most, with some room for rounding."""
+def _in_reach(trips: DataFrame, axes: Sequence[Column], numbers: Sequence[int]) -> DataFrame:
+    """Each trip once for every large cell in its reach along the axes with these `numbers`, as `cell_<number>`."""
+    for number in numbers:
+        first, last = (F.floor((axes[number] + step) / _LARGE_CELL) for step in (-1, 1))
+        trips = trips.withColumn(f"cell_{number}", F.explode(F.sequence(first, last)))
+    return trips
+
+
+def _stretch() -> Column:
+    return F.floor(F.col("cell_0") / _STRETCH)
+
+
+def _trip() -> Column:
+    return F.struct("medallion", F.col("pickup_datetime").alias("time"), *_ENDS)
+
+
+def _reaches(within_miles: float, area: Area) -> dict[str, float]:
+    """The degrees by which the positions of partners differ at most, with some room for rounding."""
     latitude_reach = 1.01 * math.degrees(within_miles / _EARTH_RADIUS_MILES) + 1e-9
     longitude_reach = latitude_reach / math.cos(math.radians(max(abs(area.south), abs(area.north))))
-    reaches = {"longitude": longitude_reach, "latitude": latitude_reach}
-    positions = (trip[end][axis] / reach for end in _ENDS for axis, reach in reaches.items())
+    return {"longitude": longitude_reach, "latitude": latitude_reach}
+
+
+def _axes(trip: Column, within_secs: int, within_miles: float, area: Area) -> list[Column]:
+    """The trip's five coordinates, each in a unit by which partners differ at most, with some room for rounding."""
+    positions = (trip[end][axis] / reach for end in _ENDS for axis, reach in _reaches(within_miles, area).items())
     return [second_number(trip["time"]) / (within_secs + 1), *positions]
 
 

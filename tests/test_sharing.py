@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from meterline.plans import queries, sql
+from meterline.plans import queries, sharing, sql
 from meterline.plans.sharing import shareable_trips
-from tests.support import assert_matches_sql, at, record, rows, trips_of, write_data_folder
+from meterline.sources.scratch import materialise
+from tests.support import assert_matches_sql, at, record, rows, shuffles_of, trips_of, write_data_folder
 
 
 def test_a_partner_may_be_in_the_next_hour_but_not_in_the_same_vehicle_or_a_second_too_late(spark):
@@ -47,3 +48,28 @@ def test_a_vehicle_with_a_stuck_clock_does_not_compare_its_trips_with_each_other
     stuck = [record(trip_distance=1.0 + n, pickup_latitude=40.75 + n * 1e-9) for n in range(100_000)]
     trips = trips_of(spark, *stuck, record(medallion="van", pickup_datetime=at(0, 12, 5)))
     assert rows(shareable_trips(trips), "trips", "shareable_trips") == [(100_001, 100_001)]
+
+
+def test_trips_are_copied_for_the_cells_in_their_reach_only_after_the_shuffle(spark):
+    trips = trips_of(spark, record(), record(medallion="van", pickup_datetime=at(0, 12, 5)))
+    with shuffles_of(spark, "trip") as shuffles:
+        shared = materialise(shareable_trips(trips))
+    assert rows(shared, "trips", "shareable_trips") == [(2, 2)]
+    assert shuffles and not any(columns & {"cell", "sought"} for columns in shuffles)
+
+
+def test_partners_are_found_within_and_across_the_edges_of_a_crowded_stretch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharing, "_CROWDED_STRETCH", 1000)
+    monkeypatch.setattr(sharing, "_TRIPS_PER_TASK", 300)
+    pick, usual = random.Random(2), record()
+    axes = [f"{end}_{axis}" for end in ("pickup", "dropoff") for axis in ("longitude", "latitude")]
+    trips = [
+        record(
+            medallion=pick.choice("aaabc"),
+            pickup_datetime=at(seconds=round(pick.gauss(0, 4000))),
+            **{axis: pick.gauss(usual[axis], 0.005) for axis in axes},
+        )
+        for _ in range(3000)
+    ]
+    folder = write_data_folder(tmp_path, trips=trips + trips[:500])
+    assert_matches_sql(queries.shareable_trips(spark, folder), sql.SHAREABLE_TRIPS, folder)
