@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterline.operators.joins import likely_matches
+from meterline.functions.clock import HOUR, slot_number
+from meterline.operators.joins import likely_matches_by_slot
 from meterline.plans.pairing import pair_halves, stack_halves
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA, UNUSED_TRIP_COLUMNS
 from meterline.session import run_together
@@ -44,8 +45,8 @@ class HalfStore:
         run_together(self.spark, [partial(table.tidy, dates) for table in tables])
         if any(table.holds_any(dates) for table in tables):
             stored = stack_halves(self.trips.read(dates), self.fares.read(dates), known=True)
-            keys = halves.where(self.trips.is_in_stored(dates) | self.fares.is_in_stored(dates)).select(*RIDE_KEY)
-            halves = halves.unionByName(likely_matches(stored, keys))
+            hour = slot_number(F.col("pickup_datetime"), HOUR)
+            halves = halves.unionByName(likely_matches_by_slot(stored, halves.select(*RIDE_KEY), hour))
         trips, fares, rides = pair_halves(halves)
         appends = [partial(table.append, rows.where(~F.col("is_known"))) for table, rows in zip(tables, (trips, fares))]
         run_together(self.spark, appends)

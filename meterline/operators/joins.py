@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.rules import all_of
@@ -13,6 +13,8 @@ from meterline.sources.scratch import materialise
 _BROADCAST_HASHES = 2_000_000
 # So few are not worth a shuffle to thin them out first.
 _FEW_HASHES = 500_000
+# Storing and shuffling a whole row costs about as much as doing so with this many hashes.
+_HASHES_PER_ROW = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,6 +42,29 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialise(rows.join(F.broadcast(sought), hashed == F.col("_hash"), "left_semi"))
 
 
+def likely_matches_by_slot(rows: DataFrame, wanted: DataFrame, slot: Column) -> DataFrame:
+    """`likely_matches` for rows that can only agree within a non-null `slot` of time.
+
+    Where a slot has few `rows` and many `wanted` ones, keeping the few is cheaper than searching for the many. Only
+    the numbers of the slots that both sides have reach the driver.
+    """
+    sides = rows.select(slot.alias("slot"), F.lit(False).alias("is_wanted")).union(wanted.select(slot, F.lit(True)))
+    is_wanted = F.col("is_wanted")
+    counts = sides.groupBy("slot").agg(F.count_if(~is_wanted).alias("held"), F.count_if(is_wanted).alias("sought"))
+    shared = counts.where("held > 0 AND sought > 0").collect()
+    kept = [number for number, held, sought in shared if held * _HASHES_PER_ROW <= sought]
+    searched = [number for number, held, sought in shared if held * _HASHES_PER_ROW > sought]
+
+    def within(frame: DataFrame, slots: list[int]) -> DataFrame:
+        # As text, thousands of numbers take one call to the JVM.
+        return frame.withColumn("_slot", slot).where(f"_slot IN ({', '.join(map(str, slots))})").drop("_slot")
+
+    found = [materialise(within(rows, kept))] if kept else []
+    if searched:
+        found.append(likely_matches(within(rows, searched), within(wanted, searched)))
+    return union_all(found) if found else rows.limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The values that open blocks have given to a session's setting, the latest first and the original last.
+_overrides: dict[tuple[SparkSession, str], list[str]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(
     app_name: str = "meterline",
@@ -49,13 +54,23 @@ def build_session(
 
 @contextmanager
 def using_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give one of the session's SQL settings another value for the length of the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Give one of the session's SQL settings another value for the length of the block.
+
+    Blocks in several threads may overlap. The original value returns when the last of them ends.
+    """
+    with _overrides_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        values = _overrides.setdefault((spark, key), [before])
+        values.insert(0, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _overrides_lock:
+            values.remove(value)
+            if len(values) == 1:
+                del _overrides[spark, key]
+            spark.conf.set(key, values[0])
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], limit: int | None = None) -> list[T]:

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from meterline.functions.rules import fails
 from meterline.operators.joins import join_null_safe, likely_matches
 from meterline.sources.files import Files, child
+from meterline.sources.parquet import compact_writer, one_file_per_task
 from meterline.sources.scratch import materialise
 
 # The first dates of some periods, as yyyy-MM-dd text. None stands for the rows without a time.
@@ -90,7 +92,8 @@ class PeriodTable:
         if self._files.exists(self._state):
             self._files.write_json(self._state, {"waiting": False})
         writer = self._writer(rows, self._grouped)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        with self._small_sorts(rows):
+            writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the periods that occur in `rows`, and leave the others alone."""
@@ -125,7 +128,8 @@ class PeriodTable:
         # Under the default attempt number, Hadoop would also publish the files that a killed writer left behind.
         attempt = 1 + secrets.randbelow(2**31 - 2)
         writer = self._writer(rows, self._grouped)
-        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
+        with self._small_sorts(rows):
+            writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
 
     def append_missing(
         self, rows: DataFrame, *, suspects: Column | None = None, identity: Sequence[str] | None = None
@@ -166,6 +170,10 @@ class PeriodTable:
         # Rebalancing gives a quiet period one file and splits a busy one between many writers.
         return self._with_period(rows).hint("rebalance", self.partition_column)
 
+    def _small_sorts(self, rows: DataFrame) -> AbstractContextManager[None]:
+        # Each task sorts its rows by period. Without a shuffle to size it, a split of well-packed files would spill.
+        return one_file_per_task(rows.sparkSession) if self._grouped else nullcontext()
+
     def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
         rows = self._with_period(rows) if grouped else self._by_period(rows)
-        return rows.write.partitionBy(self.partition_column)
+        return compact_writer(rows).partitionBy(self.partition_column)

@@ -15,6 +15,7 @@ from meterline.session import run_together
 from meterline.sources.csv_files import watch_csv_folder
 from meterline.sources.files import Files, child
 from meterline.sources.line_archive import restore_folder
+from meterline.sources.parquet import compact_writer, unsorted_writes
 from meterline.sources.scratch import temporary_folder
 from meterline.streaming.jobs import StreamJob
 
@@ -44,12 +45,13 @@ def replay_files(job: StreamJob, lines: DataFrame, schema: StructType, deliverie
 
 
 def _cut(table: DataFrame, folder: str, deliveries: int) -> None:
-    """Write the table as consecutive slices, by the rows' places in their files. This needs no shuffle."""
+    """Write the table as consecutive slices, by the rows' places in their files. This needs no shuffle or sort."""
     place = F.col("_metadata.row_index")
     longest_file = table.select(place.alias("place")).agg(F.max("place") + 1).scalar()
     numbered = table.select("*", place.alias("place"))
     sliced = numbered.withColumn("delivery", F.floor(F.col("place") * deliveries / longest_file)).drop("place")
-    sliced.write.partitionBy("delivery").parquet(folder)
+    with unsorted_writes(table.sparkSession, deliveries):
+        compact_writer(sliced).partitionBy("delivery").parquet(folder)
 
 
 def _deliver(job: StreamJob, folders: Sequence[str], streams: Sequence[DataFrame], deliveries: int) -> DataFrame:
