@@ -21,12 +21,6 @@ def compact_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_COMPACT)
 
 
-def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
-    """In this block, a task that writes to at most so many partition `folders` does not sort its rows first."""
-    # Spark turns to sorting as soon as the limit is reached.
-    return using_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders + 1))
-
-
 def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
     """In this block, no task reads several files, so none has more rows to sort than one file's writer had."""
     return using_setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))

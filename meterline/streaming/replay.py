@@ -4,8 +4,10 @@ The records land in the watched folders in several deliveries. After each one th
 is new and stops, as it would under a scheduler; all it knows at the next start is what it has stored.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from meterline.session import run_together
 from meterline.sources.csv_files import watch_csv_folder
 from meterline.sources.files import Files, child
 from meterline.sources.line_archive import restore_folder
-from meterline.sources.parquet import compact_writer, unsorted_writes
+from meterline.sources.parquet import compact_writer
 from meterline.sources.scratch import temporary_folder
 from meterline.streaming.jobs import StreamJob
 
@@ -47,11 +49,12 @@ def replay_files(job: StreamJob, lines: DataFrame, schema: StructType, deliverie
 def _cut(table: DataFrame, folder: str, deliveries: int) -> None:
     """Write the table as consecutive slices, by the rows' places in their files. This needs no shuffle or sort."""
     place = F.col("_metadata.row_index")
-    longest_file = table.select(place.alias("place")).agg(F.max("place") + 1).scalar()
-    numbered = table.select("*", place.alias("place"))
-    sliced = numbered.withColumn("delivery", F.floor(F.col("place") * deliveries / longest_file)).drop("place")
-    with unsorted_writes(table.sparkSession, deliveries):
-        compact_writer(sliced).partitionBy("delivery").parquet(folder)
+    longest_file = table.select(place.alias("place")).agg(F.max("place") + 1).first()[0] or 0
+    bounds = [math.ceil(delivery * longest_file / deliveries) for delivery in range(deliveries + 1)]
+    # One partitioned write would save scans, but it sorts every split, and a large split spills.
+    for delivery, (first, end) in enumerate(pairwise(bounds)):
+        if first < end:
+            compact_writer(table.where(place.between(first, end - 1))).parquet(child(folder, f"delivery={delivery}"))
 
 
 def _deliver(job: StreamJob, folders: Sequence[str], streams: Sequence[DataFrame], deliveries: int) -> DataFrame:

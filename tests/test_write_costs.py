@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from meterline.jobs.report_run import plan_text
 from meterline.session import using_setting
 from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise
@@ -55,13 +56,11 @@ def test_a_stored_table_does_not_spell_out_the_ids_of_a_large_fleet(spark, tmp_p
 
 def test_a_table_is_cut_into_consecutive_deliveries_without_a_sort(spark, tmp_path, monkeypatch):
     numbers = materialise(spark.range(6, numPartitions=1))
-    numbers.withColumn("delivery", F.lit(0)).write.partitionBy("delivery").parquet(str(tmp_path / "alike"))
-    spark.read.parquet(str(tmp_path / "alike")).createOrReplaceTempView("by_delivery")
-    explain = "EXPLAIN INSERT INTO by_delivery SELECT * FROM {sliced}"
-    plans = before_each_write(monkeypatch, lambda sliced: spark.sql(explain, sliced=sliced).first()[0])
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
+    plans = before_each_write(monkeypatch, plan_text)
     replay._cut(numbers, str(tmp_path / "cut"), 3)
     assert rows(spark.read.parquet(str(tmp_path / "cut"))) == [(n, n // 2) for n in range(6)]
-    assert [("WriteFiles" in plan, "Sort " in plan) for plan in plans] == [(True, False)]
+    assert ["Sort" in plan for plan in plans] == [False] * 3
 
 
 @pytest.mark.parametrize("step", ["append", "overwrite"])
