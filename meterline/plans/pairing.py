@@ -71,7 +71,7 @@ def _pair_in_place(halves: DataFrame) -> Paired:
         listed(~F.col("is_trip"), _FARE_DETAILS).alias("fares"),
     ]
     keys = _without_copies(halves).groupBy(*RIDE_KEY).agg(*lists, F.bool_or("is_delivered").alias("is_delivered"))
-    keys = materialise(keys.where("is_delivered"))
+    keys = materialise(keys.where("is_delivered"), compact=True)
     pairs = keys.withColumn("trip", F.explode("trips")).withColumn("fare", F.explode("fares"))
     rides = pairs.select(
         *RIDE_KEY,

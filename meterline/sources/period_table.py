@@ -105,7 +105,7 @@ class PeriodTable:
         Replacing a period's files is not atomic. So the rows are first written in full to `<path>.pending`, from where
         `recover` completes a rewrite that was cut off.
         """
-        rows.select(*self.schema.names).write.parquet(self._pending, mode="overwrite")
+        compact_writer(rows.select(*self.schema.names)).parquet(self._pending, mode="overwrite")
         self._files.write_json(self._state, {"waiting": True})
         self.recover()
 

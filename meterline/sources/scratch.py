@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.session import run_together, using_setting
 from meterline.sources.files import Files, child
+from meterline.sources.parquet import compact_writer
 
 SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,13 +66,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute `df` now and return it as a temporary Parquet table.
 
     This cuts the lineage, lets several readers share one computation, and gives the planner the true size,
-    so that it broadcasts the table only if it is small.
+    so that it broadcasts the table only if it is small. A table with the ids of a whole fleet should be `compact`.
     """
-    return _store(df, *_removable_folder(df.sparkSession, "table"))
+    return _store(df, *_removable_folder(df.sparkSession, "table"), compact)
 
 
 def materialise_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -91,9 +92,10 @@ def release(*tables: DataFrame) -> None:
         _removers.pop(table)()
 
 
-def _store(df: DataFrame, folder: str, remove: Callable[[], None]) -> DataFrame:
+def _store(df: DataFrame, folder: str, remove: Callable[[], None], compact: bool = False) -> DataFrame:
     path = child(folder, "rows")
-    df.write.parquet(path)
+    writer = compact_writer(df) if compact else df.write
+    writer.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _removers[table] = remove
     return table

@@ -2,17 +2,20 @@
 
 from contextlib import ExitStack
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from meterline.functions.clock import seconds
 from meterline.jobs.report_run import plan_text
+from meterline.plans.pairing import pair_halves, stack_halves
 from meterline.session import using_setting
 from meterline.sources.period_table import PeriodTable
 from meterline.sources.scratch import materialise
 from meterline.streaming import replay
-from tests.support import rows
+from tests.support import record, rides_of, rows
 
 RECORDS = 600_000
 
@@ -54,6 +57,24 @@ def test_a_stored_table_does_not_spell_out_the_ids_of_a_large_fleet(spark, tmp_p
     assert bytes_in(tmp_path) < 7 * RECORDS
 
 
+def test_a_rewrite_does_not_spell_out_the_ids_of_a_large_fleet(spark, tmp_path, large_fleet):
+    table = PeriodTable(spark, str(tmp_path / "table"), large_fleet.schema, period="date")
+    table.rewrite(large_fleet)
+    assert table.read().count() == RECORDS
+    assert 0 < bytes_in(tmp_path / "table.pending") < 7 * RECORDS
+
+
+def test_paired_halves_take_less_room_than_their_ids_even_if_no_vehicle_recurs(spark):
+    vehicles, id_length = 30_000, 32
+    # The vehicles' ids are made up for this test.
+    vehicle, pickup = F.md5(F.col("id").cast("string")), F.col("pickup_datetime") + seconds(F.col("id"))
+    records = spark.range(vehicles).crossJoin(rides_of(spark, record()))
+    records = records.withColumns({"medallion": vehicle, "pickup_datetime": pickup})
+    rides = pair_halves(stack_halves(records, records)).rides
+    assert rides.count() == vehicles
+    assert 0 < sum(Path(urlparse(file).path).stat().st_size for file in rides.inputFiles()) < id_length * vehicles
+
+
 def test_a_table_is_cut_into_consecutive_deliveries_without_a_sort(spark, tmp_path, monkeypatch):
     numbers = materialise(spark.range(6, numPartitions=1))
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
