stream_anomaly_alerts: stop re-reading each batch for every step

Symptom: stream_anomaly_alerts read 63.2 million rows for 3.0 million trips and fares.
Evidence: Spark pushes no filter into a micro-batch, so splitting it by feed scanned it twice per step, and dates, hourly counts and shuffle sizing each took their own step: up to 13 scans of a batch. Its alerts were derived up to four times.
Fix: Trips and fares are filtered and stacked on the stream, one count per minute serves those three steps, and the alerts are derived once. stream_trip_fares and ride table merges share the cheaper steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1831 -> 1500 s, shuffle 2.53 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 5.02 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7210 -> 5519 s, shuffle 16.92 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 61.27 -> 30.51 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1936 -> 1434 s, shuffle 2.42 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 5.09 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,12 +8,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.functions.clock import HOUR, slot_number
 from meterline.operators.joins import likely_matches_by_slot
-from meterline.plans.pairing import pair_halves, stack_halves
+from meterline.plans.pairing import count_by_minute, pair_halves, stack_halves
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA, UNUSED_TRIP_COLUMNS
 from meterline.session import run_together
 from meterline.sources.files import child
 from meterline.sources.period_table import Periods, PeriodTable
-from meterline.sources.scratch import materialise_together, scratch_scope
+from meterline.sources.scratch import materialise, materialise_together, scratch_scope
 
 
 def parse_once(trips: DataFrame, fares: DataFrame) -> list[DataFrame]:
@@ -32,22 +32,26 @@ class HalfStore:
         self.trips = PeriodTable(spark, child(folder, "trips"), CLEAN_TRIP_SCHEMA, period="date", grouped=True)
         self.fares = PeriodTable(spark, child(folder, "fares"), FARE_SCHEMA, period="date", grouped=True)
 
-    def add(self, trips: DataFrame, fares: DataFrame) -> tuple[DataFrame, Periods]:
+    def add(self, trips: DataFrame, fares: DataFrame | None) -> tuple[DataFrame, Periods]:
         """Store the raw records that are new. Returns all rides of the delivered keys, grouped by date, and the
         delivery's dates. A ride `is_known` if its halves were both stored before.
 
         The keys are those of the whole delivery and not just of its new records, so a second try after a
-        failure returns the same rides.
+        failure returns the same rides. Without `fares`, `trips` holds both halves as `stack_halves` returns them.
         """
         tables = [self.trips, self.fares]
-        halves = stack_halves(trips, fares)
-        dates = self.trips.periods(halves)
+        halves = trips if fares is None else stack_halves(trips, fares)
+        # One pass over the delivery gives its dates, the hours to search and the size of its shuffle.
+        counts = materialise(count_by_minute(halves), compact=True)
+        dates = self.trips.periods(counts)
         run_together(self.spark, [partial(table.tidy, dates) for table in tables])
         if any(table.holds_any(dates) for table in tables):
             stored = stack_halves(self.trips.read(dates), self.fares.read(dates), known=True)
             hour = slot_number(F.col("pickup_datetime"), HOUR)
-            halves = halves.unionByName(likely_matches_by_slot(stored, halves.select(*RIDE_KEY), hour))
-        trips, fares, rides = pair_halves(halves)
+            known = likely_matches_by_slot(stored, halves.select(*RIDE_KEY), hour, counts)
+            halves = halves.unionByName(known)
+            counts = counts.unionByName(known.select("pickup_datetime", F.lit(1).alias("count")))
+        trips, fares, rides = pair_halves(halves, counts)
         appends = [partial(table.append, rows.where(~F.col("is_known"))) for table, rows in zip(tables, (trips, fares))]
         run_together(self.spark, appends)
         return rides, dates
@@ -74,11 +78,11 @@ class RideStore:
         run_together(self.spark, [partial(table.overwrite, rows) for table, rows in contents])
 
     @scratch_scope()
-    def merge(self, trips: DataFrame, fares: DataFrame, delivery: str) -> None:
+    def merge(self, trips: DataFrame, fares: DataFrame | None, delivery: str) -> None:
         """Add the rides that these raw records make with each other and with the stored halves.
 
         Only the delivery's dates are read, and only compaction rewrites any. A merge that is repeated, whether it
-        had finished or not, adds no ride twice.
+        had finished or not, adds no ride twice. Without `fares`, `trips` holds both halves, stacked.
         """
         rides, dates = self.halves.add(trips, fares)
         self.rides.tidy(dates)

@@ -42,15 +42,16 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialise(rows.join(F.broadcast(sought), hashed == F.col("_hash"), "left_semi"))
 
 
-def likely_matches_by_slot(rows: DataFrame, wanted: DataFrame, slot: Column) -> DataFrame:
+def likely_matches_by_slot(rows: DataFrame, wanted: DataFrame, slot: Column, wanted_counts: DataFrame) -> DataFrame:
     """`likely_matches` for rows that can only agree within a non-null `slot` of time.
 
     Where a slot has few `rows` and many `wanted` ones, keeping the few is cheaper than searching for the many. Only
     the numbers of the slots that both sides have reach the driver.
+    In `wanted_counts`, the column `count` adds up to the number of wanted rows in each slot.
     """
-    sides = rows.select(slot.alias("slot"), F.lit(False).alias("is_wanted")).union(wanted.select(slot, F.lit(True)))
-    is_wanted = F.col("is_wanted")
-    counts = sides.groupBy("slot").agg(F.count_if(~is_wanted).alias("held"), F.count_if(is_wanted).alias("sought"))
+    sides = rows.select(slot.alias("slot"), F.lit(1).alias("held"), F.lit(0).alias("sought"))
+    sides = sides.union(wanted_counts.select(slot, F.lit(0), "count"))
+    counts = sides.groupBy("slot").agg(F.sum("held").alias("held"), F.sum("sought").alias("sought"))
     shared = counts.where("held > 0 AND sought > 0").collect()
     kept = [number for number, held, sought in shared if held * _HASHES_PER_ROW <= sought]
     searched = [number for number, held, sought in shared if held * _HASHES_PER_ROW > sought]

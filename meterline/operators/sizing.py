@@ -18,13 +18,16 @@ class Load(NamedTuple):
     is_crowded: Column
 
 
-def measure_load(rows: DataFrame, slot: Column, rows_per_task: int, rows_per_slot: int) -> Load:
+def measure_load(
+    rows: DataFrame, slot: Column, rows_per_task: int, rows_per_slot: int, *, repeats: str | None = None
+) -> Load:
     """Count the `rows` by their non-null `slot`. One with more than `rows_per_slot` is crowded.
 
     Only the numbers of the crowded slots reach the driver.
+    If the rows are counted already, `repeats` names the column that says how many each stands for.
     """
     count = F.col("count")
-    counts = rows.groupBy(slot.alias("slot")).count()
+    counts = rows.groupBy(slot.alias("slot")).agg((F.sum(repeats) if repeats else F.count("*")).alias("count"))
     crowded, others = counts.agg(
         F.collect_list(F.when(count > rows_per_slot, F.col("slot"))),
         F.coalesce(F.sum(F.when(count <= rows_per_slot, count)), F.lit(0)),

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import MINUTE, slot_number
+from meterline.functions.clock import MINUTE, slot_number, slot_start
 from meterline.functions.measures import pickup_date
 from meterline.functions.rules import all_of, fare_rules, filled
 from meterline.operators.sizing import measure_load
@@ -42,12 +42,20 @@ def stack_halves(trips: DataFrame, fares: DataFrame, *, known: bool = False) ->
     return halves.where(filled(*RIDE_KEY)).withColumn("is_known", F.lit(known))
 
 
-def pair_halves(halves: DataFrame) -> Paired:
+def count_by_minute(halves: DataFrame) -> DataFrame:
+    """The `count` of halves in each minute that has any, with the minute's start as `pickup_datetime`."""
+    counts = halves.groupBy(_minute().alias("minute")).count()
+    return counts.select(slot_start(F.col("minute"), MINUTE).alias("pickup_datetime"), "count")
+
+
+def pair_halves(halves: DataFrame, counts: DataFrame | None = None) -> Paired:
     """Remove the copies among stacked `halves` and pair every trip with every fare of its key.
 
     A half `is_known` if any of its copies is. Keys whose records all came as known may be left out.
+    A caller that has `counts` of the halves, with the columns of `count_by_minute`, saves a pass over them.
     """
-    load = measure_load(halves, slot_number(F.col("pickup_datetime"), MINUTE), _RECORDS_PER_TASK, _CROWDED_MINUTE)
+    counted, repeats = (halves, None) if counts is None else (counts, "count")
+    load = measure_load(counted, _minute(), _RECORDS_PER_TASK, _CROWDED_MINUTE, repeats=repeats)
     paired = _pair_in_place(halves.where(~load.is_crowded).repartitionByRange(load.tasks, "pickup_datetime"))
     if not load.has_crowds:
         return paired
@@ -55,6 +63,10 @@ def pair_halves(halves: DataFrame) -> Paired:
     return Paired(*(usual.unionByName(_by_date(crowded)) for usual, crowded in zip(paired, joined)))
 
 
+def _minute() -> Column:
+    return slot_number(F.col("pickup_datetime"), MINUTE)
+
+
 def _without_copies(halves: DataFrame) -> DataFrame:
     is_known = F.col("is_known")
     return halves.groupBy(*RIDE_SCHEMA.names, "is_trip").agg(

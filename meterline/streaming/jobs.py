@@ -20,6 +20,7 @@ from meterline.functions.measures import pickup_date
 from meterline.functions.rules import filled
 from meterline.jobs.ride_store import HalfStore, RideStore
 from meterline.plans import drivers, quality, reports
+from meterline.plans.pairing import stack_halves
 from meterline.plans.rides import clean_fares, clean_trips, valid_trips
 from meterline.schemas import CLEAN_TRIP_SCHEMA, FARE_SCHEMA, RIDE_KEY, RIDE_SCHEMA
 from meterline.sources.files import Files, child
@@ -29,9 +30,13 @@ from meterline.streaming.ledgers import History, Totals
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoint in `folder`. `feeds` names the streams that it takes."""
+    """A job that keeps its tables and its checkpoint in `folder`. `feeds` names the streams that it takes.
+
+    A job that `takes_stacked` halves can also absorb its trips and fares as the one frame that `stack_halves` makes.
+    """
 
     feeds: tuple[str, ...]
+    takes_stacked = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -51,13 +56,17 @@ class StreamJob(ABC):
         The query stops once it has absorbed what is there, unless it is told to look `every` so often, as in
         "1 minute". Several feeds are read by a single query, so the tables never have two writers.
         """
-        columns = {feed: stream.columns for feed, stream in zip(self.feeds, streams, strict=True)}
-        together, *others = (stream.withColumn("feed", F.lit(feed)) for feed, stream in zip(self.feeds, streams))
+        feeds = dict(zip(self.feeds, streams, strict=True))
+        if self.takes_stacked:
+            # Spark pushes no filter into a batch: each feed that is picked out of one reads all feeds and columns.
+            feeds = {"halves": stack_halves(feeds["trips"], feeds["fares"])}
+        columns = {feed: stream.columns for feed, stream in feeds.items()}
+        together, *others = (stream.withColumn("feed", F.lit(feed)) for feed, stream in feeds.items())
         for other in others:
             together = together.unionByName(other, allowMissingColumns=True)
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            batches = [batch.where(F.col("feed") == feed).select(columns[feed]) for feed in self.feeds]
+            batches = [batch.where(F.col("feed") == feed).select(columns[feed]) for feed in feeds]
             with scratch_scope():
                 self.absorb(batch_id, *batches)
 
@@ -90,12 +99,13 @@ class RideJoin(StreamJob):
     """Adds each ride to a `RideStore` as soon as both of its halves have arrived."""
 
     feeds = ("trips", "fares")
+    takes_stacked = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = RideStore(spark, folder)
 
-    def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
+    def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame | None = None) -> None:
         self.store.merge(trips, fares, delivery=f"batch {batch_id}")
 
     def result(self) -> DataFrame:
@@ -106,6 +116,7 @@ class AnomalyAlerts(StreamJob):
     """Adds an alert for each ride and anomaly rule that it meets, as soon as both halves have arrived."""
 
     feeds = ("trips", "fares")
+    takes_stacked = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -113,10 +124,11 @@ class AnomalyAlerts(StreamJob):
         # An alert holds its whole ride, which tells a second ride with the same figures from a repeated one.
         self.alerts = self._table("alerts", f"rule string, {RIDE_SCHEMA.toDDL()}")
 
-    def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame) -> None:
+    def absorb(self, batch_id: int, trips: DataFrame, fares: DataFrame | None = None) -> None:
         rides, dates = self.halves.add(trips, fares)
         self.alerts.tidy(dates)
-        self.alerts.append_missing(quality.anomaly_alerts(rides), suspects=F.col("is_known"))
+        alerts = materialise(quality.anomaly_alerts(rides), compact=True)
+        self.alerts.append_missing(alerts, suspects=F.col("is_known"))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("rule", *RIDE_KEY, "trip_time_in_secs", "trip_distance", "total_amount")
