stream_trip_fares: look up stored records with fewer scans

Symptom: stream_trip_fares read 44.3 million rows for 3.0 million trips and fares, and each batch read more than the last as history grew.
Evidence: Looking for records that were stored before scanned all of a batch's stored dates three times, derived the batch's rides four times, recounted hash tables just written, and left so many tiny partitions that the range shuffle sampled a batch twice.
Fix: After counting, the look-up reads only the date folders that each step needs, picks out the possibly repeated rides once, counts hashes while writing them and merges its tiny partitions. An empty table is not searched. Other streams and ride table merges share the look-up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1929 -> 1605 s, shuffle 2.51 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 5.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7171 -> 6380 s, shuffle 16.83 -> 16.94 GB, spill 0.00 -> 0.00 GB, read 64.03 -> 34.27 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1968 -> 1675 s, shuffle 2.41 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 5.64 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -46,9 +46,10 @@ class HalfStore:
         dates = self.trips.periods(counts)
         run_together(self.spark, [partial(table.tidy, dates) for table in tables])
         if any(table.holds_any(dates) for table in tables):
-            stored = stack_halves(self.trips.read(dates), self.fares.read(dates), known=True)
-            hour = slot_number(F.col("pickup_datetime"), HOUR)
-            known = likely_matches_by_slot(stored, halves.select(*RIDE_KEY), hour, counts)
+            date, hour = self.trips.partition_column, slot_number(F.col("pickup_datetime"), HOUR)
+            stored_trips, stored_fares = (table.read(dates, with_partition=True) for table in tables)
+            stored = stack_halves(stored_trips, stored_fares, known=True, keep=[date])
+            known = likely_matches_by_slot(stored, halves.select(*RIDE_KEY), hour, counts, stored_by=date)
             halves = halves.unionByName(known)
             counts = counts.unionByName(known.select("pickup_datetime", F.lit(1).alias("count")))
         trips, fares, rides = pair_halves(halves, counts)

@@ -1,9 +1,10 @@
 """Joins and unions that the DataFrame API has no shorthand for."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from meterline.functions.rules import all_of
@@ -15,6 +16,8 @@ _BROADCAST_HASHES = 2_000_000
 _FEW_HASHES = 500_000
 # Storing and shuffling a whole row costs about as much as doing so with this many hashes.
 _HASHES_PER_ROW = 8
+# One task reads the matches among this many rows.
+_ROWS_PER_TASK = 500_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,38 +35,58 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The exact comparison is left to the caller.
     """
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns))
-    sought = materialise(wanted.select(hashed.alias("_hash")).distinct())
-    count = sought.count()
+    sought, count = _with_count(wanted.select(hashed.alias("_hash")).distinct())
     if count > _FEW_HASHES:
-        sought = materialise(rows.select(hashed.alias("_hash")).distinct().join(sought, "_hash", "left_semi"))
-        count = sought.count()
+        sought, count = _with_count(rows.select(hashed.alias("_hash")).distinct().join(sought, "_hash", "left_semi"))
     if count > _BROADCAST_HASHES:
         return rows
     return materialise(rows.join(F.broadcast(sought), hashed == F.col("_hash"), "left_semi"))
 
 
-def likely_matches_by_slot(rows: DataFrame, wanted: DataFrame, slot: Column, wanted_counts: DataFrame) -> DataFrame:
+def _with_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """`df` as a temporary table, and its number of rows as counted during the write."""
+    written = Observation()
+    return materialise(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
+def likely_matches_by_slot(
+    rows: DataFrame, wanted: DataFrame, slot: Column, wanted_counts: DataFrame, stored_by: str
+) -> DataFrame:
     """`likely_matches` for rows that can only agree within a non-null `slot` of time.
 
     Where a slot has few `rows` and many `wanted` ones, keeping the few is cheaper than searching for the many. Only
     the numbers of the slots that both sides have reach the driver.
     In `wanted_counts`, the column `count` adds up to the number of wanted rows in each slot.
+
+    The rows' partition column `stored_by` has one non-null value per slot, and is not returned. By it, keeping and
+    searching each read only the folders of their own slots.
     """
-    sides = rows.select(slot.alias("slot"), F.lit(1).alias("held"), F.lit(0).alias("sought"))
-    sides = sides.union(wanted_counts.select(slot, F.lit(0), "count"))
-    counts = sides.groupBy("slot").agg(F.sum("held").alias("held"), F.sum("sought").alias("sought"))
+    held = rows.select(slot.alias("slot"), F.lit(1).alias("held"), stored_by)
+    sought = wanted_counts.select(slot.alias("slot"), F.col("count").alias("sought"))
+    sides = held.unionByName(sought, allowMissingColumns=True)
+    counts = sides.groupBy("slot").agg(
+        F.sum("held").alias("held"), F.sum("sought").alias("sought"), F.max(stored_by).cast("string").alias("folder")
+    )
     shared = counts.where("held > 0 AND sought > 0").collect()
-    kept = [number for number, held, sought in shared if held * _HASHES_PER_ROW <= sought]
-    searched = [number for number, held, sought in shared if held * _HASHES_PER_ROW > sought]
+    if not shared:
+        return rows.drop(stored_by).limit(0)
+    kept = [each for each in shared if each.held * _HASHES_PER_ROW <= each.sought]
+    searched = [each for each in shared if each.held * _HASHES_PER_ROW > each.sought]
 
-    def within(frame: DataFrame, slots: list[int]) -> DataFrame:
+    def within(frame: DataFrame, slots: list[Row]) -> DataFrame:
         # As text, thousands of numbers take one call to the JVM.
-        return frame.withColumn("_slot", slot).where(f"_slot IN ({', '.join(map(str, slots))})").drop("_slot")
+        numbers = ", ".join(str(each.slot) for each in slots)
+        return frame.withColumn("_slot", slot).where(f"_slot IN ({numbers})").drop("_slot")
+
+    def stored_within(slots: list[Row]) -> DataFrame:
+        in_folders = F.col(stored_by).cast("string").isin({each.folder for each in slots})
+        return within(rows.where(in_folders).drop(stored_by), slots)
 
-    found = [materialise(within(rows, kept))] if kept else []
+    found = [materialise(stored_within(kept))] if kept else []
     if searched:
-        found.append(likely_matches(within(rows, searched), within(wanted, searched)))
-    return union_all(found) if found else rows.limit(0)
+        found.append(likely_matches(stored_within(searched), within(wanted, searched)))
+    # The matches lie in as many files as the rows did. Many tiny partitions make a range shuffle sample twice.
+    return union_all(found).coalesce(math.ceil(sum(each.held for each in shared) / _ROWS_PER_TASK))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

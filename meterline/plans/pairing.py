@@ -5,6 +5,7 @@ ride and the rows of a date. A flood of copies or a hot key would fill one task
 first, and those of a crowded minute get a shuffle for each step, as in `make_rides`.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +34,14 @@ class Paired(NamedTuple):
     rides: DataFrame
 
 
-def stack_halves(trips: DataFrame, fares: DataFrame, *, known: bool = False) -> DataFrame:
-    """The valid trips and fares in one frame, copies included. One with a null in its key never matches and goes."""
-    trips = valid_trips(trips).select(*CLEAN_TRIP_SCHEMA.names, F.lit(True).alias("is_trip"))
+def stack_halves(trips: DataFrame, fares: DataFrame, *, known: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid trips and fares in one frame, copies included. One with a null in its key never matches and goes.
+
+    Of the columns that a ride does not have, only those in `keep` stay.
+    """
+    trips = valid_trips(trips).select(*CLEAN_TRIP_SCHEMA.names, *keep, F.lit(True).alias("is_trip"))
     fares = trim_column_names(fares).where(all_of(fare_rules().values()))
-    fares = fares.select(*FARE_SCHEMA.names, F.lit(False).alias("is_trip"))
+    fares = fares.select(*FARE_SCHEMA.names, *keep, F.lit(False).alias("is_trip"))
     halves = trips.unionByName(fares, allowMissingColumns=True)
     return halves.where(filled(*RIDE_KEY)).withColumn("is_known", F.lit(known))
 

@@ -70,12 +70,14 @@ class PeriodTable:
         """The rows now stored in `periods` that agree with a `wanted` row in all of its columns, nulls included.
 
         Most of a delivery is of periods that are not stored yet and cannot match. The rest is compared by hash first,
-        so that the stored rows are filtered where they lie.
+        so that the stored rows are filtered where they lie. If all `periods` are stored, `wanted` is read twice.
         """
         stored = self.read(periods)
         if not self.holds_any(periods):
             return stored
-        possible = materialise(wanted.where(self.is_in_stored(periods)))
+        possible = wanted.where(self.is_in_stored(periods))
+        if len(self._folders(periods)) < len(periods):
+            possible = materialise(possible)
         return materialise(join_null_safe(likely_matches(stored, possible), possible, wanted.columns, "left_semi"))
 
     def holds_any(self, periods: Periods) -> bool:
@@ -140,9 +142,14 @@ class PeriodTable:
         Repeating the call, also after it failed halfway, therefore stores no row twice. If only some of the rows
         can be in the table already, the condition `suspects` picks them; the others are added without a search.
         """
+        self.recover()
+        if not self._folders(None):
+            self.append(rows)
+            return
         identity = list(identity or self.schema.names)
         is_suspect = F.lit(True) if suspects is None else suspects
-        doubtful = rows.where(is_suspect)
+        # Every step of the search reads the suspects, so they are picked out once.
+        doubtful = rows if suspects is None else materialise(rows.where(suspects))
         periods = self.periods(doubtful)
         self.tidy(periods)
         if self.holds_any(periods):

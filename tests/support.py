@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -192,6 +193,22 @@ def fail_once(monkeypatch, owner: object, method: str, after: Callable) -> None:
     monkeypatch.setattr(owner, method, failing)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that Spark's tasks read from files for `action`."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "rows read")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 @contextmanager
 def shuffles_of(spark: SparkSession, column: str) -> Iterator[list[set[str]]]:
     """Yields a list that gets the columns of every shuffle that carries `column` on the way to a Parquet table.

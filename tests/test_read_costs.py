@@ -1,14 +1,28 @@
 """The jobs that pair trips and fares pass over their records only a few times, and lose no odd record by that."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.plans import pairing
 from meterline.plans.quality import anomaly_alerts
 from meterline.plans.rides import make_rides
+from meterline.sources.period_table import PeriodTable
+from meterline.sources.scratch import materialise
 from meterline.sources.tables import read_halves
 from meterline.streaming import jobs
 from meterline.streaming.replay import replay_tables
-from tests.support import TABLES, assert_same_rows, at, fares_of, frame, record, rows, trips_of, write_data_folder
+from tests.support import (
+    TABLES,
+    assert_same_rows,
+    at,
+    fares_of,
+    frame,
+    record,
+    rows,
+    rows_read,
+    trips_of,
+    write_data_folder,
+)
 
 PAIRING_JOBS = [jobs.RideJoin, jobs.AnomalyAlerts]
 
@@ -55,3 +69,23 @@ def test_stored_halves_count_towards_a_crowded_minute(spark, tmp_path, monkeypat
     job.absorb(0, trips_of(spark, *(record(rate_code=n) for n in range(3))), fares_of(spark))
     job.absorb(1, trips_of(spark), fares_of(spark, *[record(tip_amount=11.0)] * 3))
     assert (crowds, job.result().count()) == ([6], 3)
+
+
+def test_a_batch_with_late_and_early_records_reads_the_stored_halves_twice(spark, tmp_path):
+    history = traffic(8, rides=1000)
+    late, early = history[0], record(medallion="early", pickup_datetime=at(1))
+    job = jobs.RideJoin(spark, str(tmp_path))
+    job.absorb(0, trips_of(spark, *history, early), fares_of(spark))
+    read = rows_read(spark, lambda: job.absorb(1, trips_of(spark), fares_of(spark, *traffic(24), late, early)))
+    assert rows(job.result(), "medallion") == [("car 0",), ("early",)]
+    assert read // len(history) == 2
+
+
+def test_adding_the_missing_rows_reads_those_above_suspicion_twice(spark, tmp_path):
+    fresh, suspects = traffic(9, rides=1000), [record(tip_amount=None), record(pickup_datetime=None), record()]
+    table = PeriodTable(spark, str(tmp_path), TABLES["fares"], period="date")
+    table.append(fares_of(spark, *suspects[:2]))
+    fares = materialise(fares_of(spark, *fresh, *suspects))
+    read = rows_read(spark, lambda: table.append_missing(fares, suspects=F.upper("medallion") == "CAR"))
+    assert rows(table.read()) == rows(fares)
+    assert read // len(fresh) == 2
