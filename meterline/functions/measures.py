@@ -11,6 +11,8 @@ from meterline.functions.clock import HOUR, seconds
 WEEKEND_DAYS = (1, 7)
 # The payment type of a card payment.
 CARD = "CRD"
+# Costs per mile are compared on rides of more miles than this.
+LONGER_RIDE_MILES = 5
 
 
 def pickup_date() -> Column:
@@ -43,6 +45,11 @@ def untipped() -> Column:
     return F.col("tip_amount") == 0
 
 
+def has_tolls() -> Column:
+    """Whether road tolls were charged; null where none were recorded."""
+    return F.col("tolls_amount") > 0
+
+
 def speed_mph() -> Column:
     """Mean speed in miles per hour."""
     return F.try_divide(F.col("trip_distance"), F.col("trip_time_in_secs") / HOUR)

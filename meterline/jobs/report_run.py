@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.jobs.extracts import report_inputs
 from meterline.plans.catalogue import REPORTS, Report
 from meterline.plans.rides import clean_fares, clean_trips, join_halves, make_rides
 from meterline.schemas import FARE_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from meterline.session import run_together
 from meterline.sources.csv_files import read_csv_folder, read_result, write_result
 from meterline.sources.files import Files, child
-from meterline.sources.scratch import materialise_together, scratch_scope
+from meterline.sources.scratch import materialise_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -117,8 +118,11 @@ def run_reports(
 
     rides = spark.read.schema(RIDE_SCHEMA).parquet(child(output, "rides.parquet"))
     write = partial(write_report, single_file=single_file, run_id=run["run_id"], attempt=attempt)
-    unfinished = [partial(write, report, rides, output) for report in reports if report.name not in results]
-    results.update((result.report, result) for result in run_together(spark, unfinished, at_once))
+    unfinished = [report for report in reports if report.name not in results]
+    with scratch_scope():
+        inputs = report_inputs(unfinished, rides)
+        writes = [partial(write, report, rows, output) for report, rows in zip(unfinished, inputs)]
+        results.update((result.report, result) for result in run_together(spark, writes, at_once))
 
     summary = [{**asdict(results[report.name]), **run, "position": n} for n, report in enumerate(reports, 1)]
     return _listing(spark, summary, _SUMMARY)
@@ -144,9 +148,8 @@ def _begin_run(trips: DataFrame, fares: DataFrame, output: str) -> dict:
     files, manifest = Files(spark), child(output, "run.json")
     files.write_json(manifest, {})
     with scratch_scope():
-        trips, fares = materialise_together(clean_trips(trips), clean_fares(fares))
-        store_rides = partial(join_halves(trips, fares).write.parquet, child(output, "rides.parquet"), mode="overwrite")
-        trip_count, fare_count, _ = run_together(spark, [trips.count, fares.count, store_rides])
+        (trips, trip_count), (fares, fare_count) = materialise_counted(clean_trips(trips), clean_fares(fares))
+        join_halves(trips, fares).write.parquet(child(output, "rides.parquet"), mode="overwrite")
     run = {"run_id": uuid.uuid4().hex, "clean_trips": trip_count, "clean_fares": fare_count}
     files.write_json(manifest, run)
     return run

@@ -13,44 +13,46 @@ from meterline.operators.joins import join_null_safe
 from meterline.operators.ranking import top_distinct, top_distinct_in_small_groups
 from meterline.operators.running import running_totals
 from meterline.operators.series import moving_average, previous, rising_runs
+from meterline.plans.totals import ride_count, ride_mean
 
 # Volumes and averages
 
 
 def weekend_hour_counts(rides: DataFrame, days: Sequence[int] = measures.WEEKEND_DAYS) -> DataFrame:
     """Weekend rides per hour of day, busiest hour first."""
-    hours = rides.where(measures.on_weekend(days=days)).groupBy(pickup_hour().alias("hour")).count()
-    return hours.orderBy(F.desc("count"), "hour")
+    hours = rides.where(measures.on_weekend(days=days)).groupBy(pickup_hour().alias("hour"))
+    return hours.agg(ride_count(rides).alias("count")).orderBy(F.desc("count"), "hour")
 
 
 def avg_total_by_passengers(rides: DataFrame) -> DataFrame:
     """The mean amount charged for each number of passengers, fewest passengers first."""
-    means = rides.groupBy("passenger_count").agg(F.mean("total_amount").alias("avg_total"))
+    means = rides.groupBy("passenger_count").agg(ride_mean(rides, "total_amount").alias("avg_total"))
     return means.sort("passenger_count")
 
 
 def revenue_by_payment(rides: DataFrame) -> DataFrame:
     """Revenue and mean tip for each payment type; an unknown type is a group of its own."""
     return rides.groupBy("payment_type").agg(
-        F.sum("total_amount").alias("total_revenue"), F.mean("tip_amount").alias("avg_tip")
+        F.sum("total_amount").alias("total_revenue"), ride_mean(rides, "tip_amount").alias("avg_tip")
     )
 
 
-def avg_cost_per_mile(rides: DataFrame, over_miles: float = 5) -> DataFrame:
+def avg_cost_per_mile(rides: DataFrame, over_miles: float = measures.LONGER_RIDE_MILES) -> DataFrame:
     """Each vendor's mean cost per mile on longer rides. Every ride weighs the same, however long it is."""
     longer = rides.where(F.col("trip_distance") > over_miles)
-    return longer.groupBy("vendor_id").agg(F.mean(measures.cost_per_mile()).alias("avg_cost_per_mile"))
+    return longer.groupBy("vendor_id").agg(ride_mean(rides, "cost_per_mile").alias("avg_cost_per_mile"))
 
 
 def avg_tip_by_toll(rides: DataFrame) -> DataFrame:
     """The mean tip of rides with tolls ('Yes') and of all others ('No')."""
-    has_tolls = F.when(F.col("tolls_amount") > 0, "Yes").otherwise("No")
-    return rides.groupBy(has_tolls.alias("has_tolls")).agg(F.mean("tip_amount").alias("avg_tip"))
+    has_tolls = F.when(measures.has_tolls(), "Yes").otherwise("No")
+    return rides.groupBy(has_tolls.alias("has_tolls")).agg(ride_mean(rides, "tip_amount").alias("avg_tip"))
 
 
 def distance_band_counts(rides: DataFrame, short_below: float = 2, long_above: float = 10) -> DataFrame:
     """The number of short, medium and long rides."""
-    return rides.groupBy(distance_band(short_below, long_above).alias("dist_cat")).count()
+    bands = rides.groupBy(distance_band(short_below, long_above).alias("dist_cat"))
+    return bands.agg(ride_count(rides).alias("count"))
 
 
 def busy_vehicle_daily_means(rides: DataFrame, over_rides: int = 30) -> DataFrame:
@@ -192,7 +194,7 @@ def driver_running_total(rides: DataFrame, hack_license: str | None = None) -> D
 
 def daily_avg_change(rides: DataFrame) -> DataFrame:
     """Each date's mean amount charged, and its change from the nearest earlier date with rides."""
-    days = rides.groupBy(pickup_date().alias("date")).agg(F.mean("total_amount").alias("avg_daily"))
+    days = rides.groupBy(pickup_date().alias("date")).agg(ride_mean(rides, "total_amount").alias("avg_daily"))
     before = previous("avg_daily", order="date")
     return days.withColumns({"prev_day_avg": before, "diff": F.col("avg_daily") - before})
 
@@ -200,7 +202,7 @@ def daily_avg_change(rides: DataFrame) -> DataFrame:
 def card_share_by_day(rides: DataFrame, card_code: str = measures.CARD) -> DataFrame:
     """The dates with card payments, ranked by the percentage of rides paid that way."""
     days = rides.groupBy(pickup_date().alias("date")).agg(
-        F.count("*").alias("total_count"), F.count_if(measures.paid_by_card(card_code)).alias("crd_count")
+        ride_count(rides).alias("total_count"), ride_count(rides, measures.paid_by_card(card_code)).alias("crd_count")
     )
     percent = F.col("crd_count") / F.col("total_count") * 100
     # The window sees one row per calendar date.
@@ -210,7 +212,8 @@ def card_share_by_day(rides: DataFrame, card_code: str = measures.CARD) -> DataF
 
 def hourly_counts(records: DataFrame) -> DataFrame:
     """The `count` of trips or rides for each vendor and clock hour `time_hr` that has any."""
-    return records.groupBy("vendor_id", full_hour(F.col("pickup_datetime")).alias("time_hr")).count()
+    hours = records.groupBy("vendor_id", full_hour(F.col("pickup_datetime")).alias("time_hr"))
+    return hours.agg(ride_count(records).alias("count"))
 
 
 def smooth_hourly_counts(counts: DataFrame, hours: int = 3) -> DataFrame:

@@ -11,7 +11,8 @@ from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.session import run_together, using_setting
 from meterline.sources.files import Files, child
@@ -104,3 +105,10 @@ def _store(df: DataFrame, folder: str, remove: Callable[[], None], compact: bool
 def materialise_together(*frames: DataFrame) -> list[DataFrame]:
     """`materialise` several frames side by side."""
     return run_together(frames[0].sparkSession, [partial(materialise, df) for df in frames])
+
+
+def materialise_counted(*frames: DataFrame) -> list[tuple[DataFrame, int]]:
+    """`materialise_together`, with each table's number of rows as counted during its write."""
+    written = [Observation() for _ in frames]
+    tables = materialise_together(*(df.observe(seen, F.count("*").alias("rows")) for df, seen in zip(frames, written)))
+    return [(table, seen.get["rows"]) for table, seen in zip(tables, written)]
